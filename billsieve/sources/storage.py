@@ -1,0 +1,54 @@
+"""The cluster's shared storage: folder listings, checkpoints and scratch space."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob, on any file system that Spark can read."""
+    filesystem, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, named by `spark.checkpoint.dir`.
+
+    Only a local session may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="billsieve-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the shared one. It is removed when the application ends."""
+    filesystem, location = _locate(spark, f"{shared_folder(spark)}/billsieve-{purpose}-{uuid.uuid4().hex}")
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return filesystem.makeQualified(location).toString()
