@@ -29,6 +29,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def record(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
 def first_match(cases: Iterable[tuple[str, str]], otherwise: str | None = None) -> str:
     """The label of the first (label, condition) whose condition is true."""
     branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in cases)
@@ -41,10 +46,10 @@ def holds(condition: str) -> str:
 
 
 def once(expression: str) -> str:
-    """`expression` as a column that is evaluated once per row.
+    """A costly `expression` as a column that is evaluated once per row, in a step of its own.
 
-    Catalyst copies a column's definition into each filter that it pushes down. For a parsed document that
-    would repeat the parse per filter, or per array element inside a lambda. A generator's output is never
-    inlined.
+    Catalyst copies a column's definition into every filter that it pushes down, but never a generator's output.
+    The lambda also keeps the expression out of whole-stage code, where a long one would make the generated
+    method too large for the JVM to compile.
     """
-    return f"explode(array({expression}))"
+    return f"explode(transform(array({expression}), result -> result))"

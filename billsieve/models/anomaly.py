@@ -1,15 +1,14 @@
 """Scoring invoice files by how unusual they are in size, amount, timing and price.
 
-The model is one histogram per trait (Goldstein and Dengel, "Histogram-based Outlier Score", 2012). A trait's
-*surprise* is the logarithm of how much rarer a file's bin is than the commonest one, and the score is their sum.
-It takes one aggregation to learn, needs no labels and can say which trait made a file stand out.
+The model is one histogram per trait (after Goldstein and Dengel, "Histogram-based Outlier Score", 2012). A trait's
+*surprise* is the logarithm of how much rarer a file's bin is than the commonest one. It takes one aggregation to
+learn, needs no labels and can say which trait made a file stand out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billsieve.functions import money
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, record
 from billsieve.operators import prices
 from billsieve.operators.rollups import with_exact_price
 from billsieve.operators.skew import spread_join
@@ -28,20 +27,22 @@ def _magnitude(value: str) -> str:
 
 _BINS = {
     "LINE_COUNT": _magnitude("lines"),
-    "AMOUNT": _magnitude("amount"),
     "QUANTITY": _magnitude("largest_quantity"),
+    "AMOUNT": _magnitude("amount"),
     "PRICE": _magnitude("10 * price_gap"),
     "FREE_GOODS": "ceil(2 * free_lines / lines)",
     "WEEKDAY": "dayofweek(invoice_date)",
-    "DATE": "12 * year(invoice_date) + month(invoice_date)",
+    "MONTH": "12 * year(invoice_date) + month(invoice_date)",
 }
 
+# Traits of one family tend to go together, so only a family's most surprising one counts.
+_FAMILIES = (("LINE_COUNT", "QUANTITY", "AMOUNT"), ("PRICE", "FREE_GOODS"), ("WEEKDAY", "MONTH"))
+
 
 def profiles(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per file with its traits. `price_gap` is the largest |log| of a price over its SKU's usual one."""
     usual = prices.usual_prices(prices.priced_lines(lines, rules))
     traits = named(
-        po_number="min(po_number)",
         invoice_date="min(invoice_date)",
         lines="count(*)",
         amount=f"double({money.to_cents('sum(quantity * price)')})",
@@ -52,14 +53,15 @@ def profiles(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return spread_join(with_exact_price(lines), usual, prices.ARTICLE, "left").groupBy("filename").agg(*traits)
 
 
-def _binned(files: DataFrame) -> DataFrame:
-    bins = ", ".join(f"{literal(trait)}, nvl(bigint({value}), {_MISSING_BIN})" for trait, value in _BINS.items())
-    return files.selectExpr("*", f"explode(map({bins})) AS (trait, bin)")
+def _bin(trait: str) -> str:
+    return f"nvl(bigint({_BINS[trait]}), {_MISSING_BIN})"
 
 
 def train(files: DataFrame, path: str) -> DataFrame:
     """Count the `profiles` per trait and bin, save that in the new folder `path` and return it as read back."""
-    _binned(files).groupBy("trait", "bin").agg(*named(files="count(*)")).write.parquet(path)
+    bins = ", ".join(record(trait=literal(trait), bin=_bin(trait)) for trait in _BINS)
+    binned = files.selectExpr(f"inline(array({bins}))")
+    binned.groupBy("trait", "bin").agg(*named(files="count(*)")).write.parquet(path)
     return load(files.sparkSession, path)
 
 
@@ -68,17 +70,27 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_MODEL).parquet(path)
 
 
-def score(model: DataFrame, files: DataFrame, review_from: float = 10.0) -> DataFrame:
-    """`profiles` with their `score`, the trait that adds most to it as `reason`, and whether to `review` them."""
-    peaks = model.groupBy("trait").agg(*named(peak="max(files)"))
-    # Adding decimals keeps the sum independent of the order of the traits.
-    surprise = "CAST(ln((nvl(peak, 0) + 1) / (nvl(files, 0) + 1)) AS DECIMAL(8, 4))"
+def score(model: DataFrame, files: DataFrame, review_from: float = 4.6) -> DataFrame:
+    """`profiles` with their `score`, the most surprising trait as `reason`, and whether to `review` them.
+
+    The score is the Euclidean length of the families' surprises. By default, a file is up for review if it is
+    as odd as one with a single trait that is a hundred times rarer than usual.
+    """
+    # Bins are logarithmic or follow the calendar, so the model stays small enough to travel as one value.
+    histograms = (
+        model.groupBy("trait")
+        .agg(*named(histogram=record(peak="max(files)", files="map_from_entries(collect_list(struct(bin, files)))")))
+        .selectExpr("map_from_entries(collect_list(struct(trait, histogram)))")
+    )
+    surprises = {
+        f"_{trait}": f"log1p(nvl(_model.{trait}.peak, 0)) - log1p(nvl(_model.{trait}.files[{_bin(trait)}], 0))"
+        for trait in _BINS
+    }
+    squares = " + ".join(f"power(greatest({', '.join(f'_{trait}' for trait in family)}), 2)" for family in _FAMILIES)
+    ranked = ", ".join(record(surprise=f"_{trait}", trait=literal(trait)) for trait in _BINS)
     return (
-        _binned(files)
-        .join(model, ["trait", "bin"], "left")
-        .join(F.broadcast(peaks), "trait", "left")
-        .select("*", *named(surprise=surprise))
-        .groupBy(*files.columns)
-        .agg(*named(score="double(sum(surprise))", reason="max(struct(surprise, trait)).trait"))
-        .withColumn("review", F.col("score") >= review_from)
+        files.withColumn("_model", histograms.scalar())
+        .select(*files.columns, *named(**surprises))
+        .select(*files.columns, *named(score=f"round(sqrt({squares}), 4)", reason=f"greatest({ranked}).trait"))
+        .select("*", *named(review=f"score >= {float(review_from)}"))
     )

@@ -22,35 +22,32 @@ from billsieve.schemas import INVOICE_GROUP, ORDER_LINE
 from billsieve.sources.storage import materialize
 from billsieve.sources.tables import one_row
 
-_MARKUP = "(try_divide(double(price_sum) / nullif(price_count, 0), usual_price) - 1)"
-
-# File names are 810_<supplier>_<number><mark>.txt, where a mark such as '_r' tells of a re-send.
+# File names are 810_<supplier>_<number><mark>.txt, and a longer tail, such as with '_r', tells of a re-send.
 _FEATURES = {
-    "supplier": "split_part(filename, '_', 2)",
-    "name_mark": "regexp_replace(regexp_replace(filename, '^[^_]*_[^_]*_', ''), '[0-9]+', '9')",
-    "order_form": "regexp_replace(po_number, '[0-9]', '9')",
+    "supplier": "substring_index(filename, '_', 2)",
+    "name_tail": "length(filename) - length(substring_index(filename, '_', 2))",
+    "order_form": "concat(length(po_number), regexp_replace(po_number, '[0-9]+', '9'))",
     "sku_misspelt": "sku RLIKE '[a-z]| $'",
     "unit": "measure_unit",
     "line_count": "least(lines, 3)",
     "several_files": "several_files",
     "quantity_size": "floor(signum(quantity) * log2(1 + abs(quantity)))",
-    "markup": f"round(signum({_MARKUP}) * log2(1 + 50 * abs({_MARKUP})))",
-    "billed_again": "concat(int(invoice_date > first_billed), int(invoice_date < last_billed))",
+    "markup_size": "floor(0.5 + signum(markup) * log2(1 + 50 * abs(markup)))",
+    "billed_again": "2 * int(invoice_date > first_billed) + int(invoice_date < last_billed)",
     "credited": "credited",
 }
 
 
 def features(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per dated invoice group, with the categories that the model looks at."""
-    dated = rollups.with_exact_price(rollups.eligible_invoices(lines, rules).where("invoice_date IS NOT NULL"))
+    dated = rollups.eligible_invoices(lines, rules).where("invoice_date IS NOT NULL")
     groups = dated.groupBy(*INVOICE_GROUP).agg(
         *named(
             filename="min(filename)",
             several_files="min(filename) <> max(filename)",
             lines="count(*)",
             quantity="sum(quantity)",
-            price_sum="sum(price)",
-            price_count="count(price)",
+            highest_price="max(unit_price)",
         )
     )
     billed_on = f"IF(doc_type = {literal(rules.invoice_type)}, invoice_date, NULL)"
@@ -64,7 +61,8 @@ def features(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     usual = prices.usual_prices(prices.priced_lines(lines, rules))
     described = spread_join(spread_join(groups, order_lines, ORDER_LINE), usual, prices.ARTICLE, "left")
     categories = {name: f"coalesce(string({value}), 'unknown')" for name, value in _FEATURES.items()}
-    return described.select(*INVOICE_GROUP, *named(**categories))
+    markup = named(markup="highest_price / usual_price - 1")
+    return described.select("*", *markup).select(*INVOICE_GROUP, *named(**categories))
 
 
 def with_labels(

@@ -10,7 +10,7 @@ equi-join with a few rows per description.
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.functions.sql import literal, named, once
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import never_broadcast, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import BIGINT, STRING, schema
 
@@ -33,10 +33,11 @@ def _signatures(descriptions: DataFrame) -> DataFrame:
     spellings = f"""array(
         array_distinct(transform(words, word -> xxhash64(word))),
         array_distinct(transform(words, word -> xxhash64(left(word, {_ABBREVIATED_LENGTH}), 'abbreviated'))))"""
+    last_words = combined("slice(hashes, -n, n)")
     variants = f"""concat(
         array(struct(whole AS signature, 0 AS dropped)),
         transform(hashes, word -> struct(whole ^ word AS signature, 1 AS dropped)),
-        transform(sequence(2, {_LOST_WORDS}), n -> struct(whole ^ {combined("slice(hashes, -n, n)")} AS signature, n AS dropped)))"""
+        transform(sequence(2, {_LOST_WORDS}), n -> struct(whole ^ {last_words} AS signature, n AS dropped)))"""
     kept = descriptions.columns
     return (
         descriptions.select("*", *named(words=once(words)))
@@ -56,14 +57,9 @@ def examples(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def train(lines: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Learn which SKU each signature stands for, save that in the new folder `path` and return it as read back."""
-    (
-        _signatures(examples(lines, rules))
-        .groupBy("signature", "sku")
-        .agg(*named(support="sum(lines * percent)"))
-        .groupBy("signature")
-        .agg(*named(sku="min_by(sku, struct(-support, sku))", support="max(support)", rivals="sum(support) - max(support)"))
-        .write.parquet(path)
-    )
+    uses = _signatures(examples(lines, rules)).groupBy("signature", "sku").agg(*named(weight="sum(lines * percent)"))
+    leader = named(sku="min_by(sku, struct(-weight, sku))", support="max(weight)", rivals="sum(weight) - max(weight)")
+    uses.groupBy("signature").agg(*leader).write.parquet(path)
     return load(lines.sparkSession, path)
 
 
@@ -82,7 +78,7 @@ def predict(model: DataFrame, lines: DataFrame) -> DataFrame:
     # Votes are whole numbers so that their sums do not depend on the order of the rows.
     strength = "percent / 100 * support / (support + rivals)"
     return (
-        spread_join(_signatures(descriptions), model, ["signature"])
+        spread_join(never_broadcast(_signatures(descriptions)), model, ["signature"])
         .selectExpr("description", "sku", f"{strength} AS strength")
         .union(descriptions.selectExpr("description", "NULL", "0D"))
         .groupBy("description", "sku")

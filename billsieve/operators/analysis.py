@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from billsieve.functions import money, text
-from billsieve.functions.sql import first_match, literal, named
+from billsieve.functions.sql import first_match, literal, named, once
 from billsieve.operators import discrepancies, rollups
 from billsieve.operators.skew import spread_join
 from billsieve.rules import DEFAULT_RULES, Label, Rules
 from billsieve.schemas import INVOICE_GROUP, ORDER_LINE
 
-_GROUP_OF_PAIR = ("po_number", "sku", "edi_date AS invoice_date", "edi_measure_unit AS measure_unit", "edi_total AS total")
+_GROUP_OF_PAIR = (*ORDER_LINE, "edi_date AS invoice_date", "edi_measure_unit AS measure_unit", "edi_total AS total")
 
 
 def summary(findings: DataFrame) -> DataFrame:
@@ -63,10 +63,12 @@ def tolerance_sweep(
         return replace(rules, price_tolerance=percent / 100)
 
     day = literal(as_of)
-    verdicts = ", ".join(f"{literal(percent)}, {discrepancies.verdict(day, rules_at(percent))}" for percent in percentages)
+    verdicts = ", ".join(f"{literal(pct)}, {discrepancies.verdict(day, rules_at(pct))}" for pct in percentages)
+    # What the tightest tolerance lets pass is no finding under a looser one either.
     return (
-        pairs.where(discrepancies.passes_gate(day, rules_at(min(percentages))))
-        .selectExpr("abs(edi_total - po_real_total) AS gap", f"explode(map({verdicts})) AS (tolerance_pct, finding)")
+        discrepancies.reported(pairs, as_of, rules_at(min(percentages)))
+        .select(*named(gap="abs(diff)", verdicts=once(f"map({verdicts})")))
+        .selectExpr("gap", "explode(verdicts) AS (tolerance_pct, finding)")
         .where("finding <> ''")
         .groupBy("tolerance_pct", "finding")
         .agg(*named(findings="count(*)", abs_diff="coalesce(sum(gap), 0)"))
@@ -139,11 +141,12 @@ def net_of_credits(findings: DataFrame, lines: DataFrame, as_of: date, rules: Ru
         .groupBy(*ORDER_LINE)
         .agg(*named(overbilled="sum(diff)"))
     )
+    credited = money.to_cents(f"sum(abs(quantity * {money.price('unit_price')}))")
     credits = (
         rollups.month_end_window(lines, as_of)
         .where(f"doc_type = {literal(rules.credit_type)}")
         .groupBy(*ORDER_LINE)
-        .agg(*named(credit_lines="count(*)", credited=money.to_cents(f"sum(abs(quantity * {money.price('unit_price')}))")))
+        .agg(*named(credit_lines="count(*)", credited=credited))
     )
     netted = named(
         credit_lines="coalesce(credit_lines, 0)",

@@ -89,7 +89,8 @@ def _cut_into_blocks(entries: DataFrame, block_size: int, shift: int) -> DataFra
     """
     at_once = block_size // 4
     queued = running_totals(entries, ["po_number", "cents"], ["sku"], turn="int(sku IS NOT NULL)")
-    taking_part = queued.where(f"turn <= {at_once + 1}").withColumn("copies", F.expr(f"IF(turn > {at_once}, 0, copies)"))
+    copies = F.expr(f"IF(turn > {at_once}, 0, copies)")
+    taking_part = queued.where(f"turn <= {at_once + 1}").withColumn("copies", copies)
     amounts = taking_part.groupBy("po_number", "cents").agg(*named(entries="count(*)"))
     cuts = running_totals(amounts, ["po_number"], ["cents"], place="entries").selectExpr(
         "po_number", "cents", f"(place + {shift}) DIV {block_size} AS block"
@@ -100,8 +101,8 @@ def _cut_into_blocks(entries: DataFrame, block_size: int, shift: int) -> DataFra
     for kind, test in (("orphan", "sku IS NOT NULL"), ("slot", "sku IS NULL")):
         for side, distance, direction in (("below", "-cents", "ASC"), ("above", "cents", "DESC")):
             of_block = f"min(IF({test}, struct({distance} AS distance, sku, cents), NULL))"
-            blocks_passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            nearest[f"{kind}_{side}"] = f"min({of_block}) OVER (PARTITION BY po_number ORDER BY block {direction} {blocks_passed})"
+            blocks_passed = f"ORDER BY block {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            nearest[f"{kind}_{side}"] = f"min({of_block}) OVER (PARTITION BY po_number {blocks_passed})"
     outside = (
         inside.groupBy("po_number", "block")
         .agg(*named(**nearest))

@@ -101,6 +101,7 @@ def monetary_unit_sample(groups: DataFrame, interval: int = 5000, first_point: i
         return f"({amount} + {literal(interval - first_point)}) DIV {literal(interval)}"
 
     order = ("invoice_date", "po_number", "sku", "measure_unit")
-    laid_out = running_totals(groups.where("total > 0").select(*INVOICE_GROUP, "total"), (), order, running_total="total")
+    positive = groups.where("total > 0").select(*INVOICE_GROUP, "total")
+    laid_out = running_totals(positive, (), order, running_total="total")
     hits = f"{points_up_to('running_total')} - {points_up_to('running_total - total')}"
     return laid_out.select("*", *named(hits=hits)).where("hits > 0")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from billsieve.functions import money
-from billsieve.functions.sql import first_match, holds, literal, named
+from billsieve.functions.sql import first_match, holds, literal, named, once, record
 from billsieve.operators.matching import with_variance
 from billsieve.rules import DEFAULT_RULES, Label, Rules
 
@@ -73,12 +73,13 @@ def verdict(as_of: str, rules: Rules = DEFAULT_RULES) -> str:
 def gate(pairs: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs that trip a test, with one flag per test."""
     flags = {name: holds(test) for name, test in gate_tests(literal(as_of), rules).items()}
-    return pairs.select("*", *named(**flags)).where(" OR ".join(flags))
+    tested = pairs.select("*", *named(flags=once(record(**flags))))
+    return tested.select(*pairs.columns, "flags.*").where(" OR ".join(flags))
 
 
 def classify(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All pairs with their label as `finding`, whether or not they pass the gate."""
-    return pairs.select("*", *named(finding=label(rules)))
+    return pairs.select("*", *named(finding=once(label(rules))))
 
 
 def judge(pairs: DataFrame, as_of: date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -87,7 +88,7 @@ def judge(pairs: DataFrame, as_of: date | str, rules: Rules = DEFAULT_RULES) ->
     `as_of` is a date, or an expression where it differs from row to row.
     """
     day = literal(as_of) if isinstance(as_of, date) else as_of
-    return pairs.select("*", *named(finding=verdict(day, rules)))
+    return pairs.select("*", *named(finding=once(verdict(day, rules))))
 
 
 def reported(pairs: DataFrame, as_of: date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ length of the text, and every function here also accepts a stream.
 from pyspark.sql import DataFrame
 
 from billsieve.functions import money, text, x12
-from billsieve.functions.sql import first_match, literal, named, once
+from billsieve.functions.sql import first_match, literal, named, once, record
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY
 
@@ -47,12 +47,8 @@ def item_fields(elements: str, following: str) -> dict[str, str]:
     }
 
 
-def _struct(**fields: str) -> str:
-    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
-
-
-_HEADER = _struct(pos="start", **header_fields("document[start]"))
-_ITEM = _struct(pos="pos", **item_fields("document[pos]", "get(document, pos + 1)"))
+_HEADER = record(pos="start", **header_fields("document[start]"))
+_ITEM = record(pos="pos", **item_fields("document[pos]", "get(document, pos + 1)"))
 
 # A section is a header with the items up to the next header. The first has no header: it holds early items.
 _SECTIONS = f"""
@@ -190,7 +186,7 @@ def items(parsed: DataFrame) -> DataFrame:
 
 def invoices(parsed: DataFrame) -> DataFrame:
     """One record per valid delivery: its header fields and its items in file order."""
-    item = _struct(**{name: f"item.{name}" for name in ITEM_FIELDS})
+    item = record(**{name: f"item.{name}" for name in ITEM_FIELDS})
     header = [f"header.{name} AS {name}" for name in HEADER_FIELDS]
     return valid(parsed).selectExpr(*DELIVERY, *header, f"transform(items, item -> {item}) AS items")
 

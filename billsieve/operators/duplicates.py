@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from billsieve.functions.sql import literal, named
 from billsieve.operators.rollups import eligible_invoices, with_exact_price
-from billsieve.operators.skew import running_totals, spread_join
+from billsieve.operators.skew import restrict, running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.sources.storage import materialize
 
@@ -70,11 +70,11 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     # Sizes of similar files lie in the same band or in neighbouring ones.
     band = f"floor(log({1.01 * whole / part}D, size))"
     shared = ranked.where("holders > 1").select("*", *named(rest="size - rank + 1", band=band))
-    small = shared.where(f"rest * {part + whole} >= size * {2 * part}").selectExpr(
-        *_ITEM, "band", "filename AS small", "size AS small_size", "rest AS small_rest"
+    small = shared.where(f"rest * {part + whole} >= size * {2 * part}").select(
+        *_ITEM, *named(band="band", small="filename", small_size="size", small_rest="rest")
     )
-    large = shared.where(f"rest * {whole} >= size * {part}").selectExpr(
-        *_ITEM, "explode(array(band, band - 1)) AS band", "filename AS large", "size AS large_size", "rest AS large_rest"
+    large = shared.where(f"rest * {whole} >= size * {part}").select(
+        *_ITEM, *named(band="explode(array(band, band - 1))", large="filename", large_size="size", large_rest="rest")
     )
     can_overlap_enough = f"least(small_rest, large_rest) * {part + whole} >= (small_size + large_size) * {part}"
     in_order = "(small_size < large_size OR small_size = large_size AND small < large)"
@@ -84,9 +84,10 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidate pairs whose exact overlap reaches the threshold."""
-    small_items = spread_join(items.selectExpr("filename AS small", *_ITEM), _candidate_pairs(items, threshold), ["small"])
+    candidates = _candidate_pairs(items, threshold)
+    small_items = spread_join(items.selectExpr("filename AS small", *_ITEM), candidates, ["small"])
     return (
-        spread_join(small_items, items.selectExpr("filename AS large", *_ITEM), ["large", *_ITEM], "left_semi")
+        restrict(small_items, items.selectExpr("filename AS large", *_ITEM))
         .groupBy("small", "small_size", "large", "large_size")
         .agg(*named(shared="count(*)", either="small_size + large_size - count(*)"))
         .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from billsieve.functions import text
 from billsieve.functions.sql import first_match, named
-from billsieve.operators.loading import new_files_only
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import restrict
 from billsieve.schemas import DELIVERY, RECEIPT_EXPORTS, RECEIPT_LINE
 
 _READERS = {
@@ -50,7 +49,7 @@ def rejects(checked: DataFrame) -> DataFrame:
 def new_receipts(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to append: the valid ones of each new name's earliest delivery that has any."""
     earliest = valid(checked).groupBy("filename").agg(*named(arrived_at="min(arrived_at)"))
-    return spread_join(valid(checked), new_files_only(earliest, stored), DELIVERY, "left_semi")
+    return restrict(valid(checked), earliest.join(stored.select("filename").distinct(), "filename", "left_anti"))
 
 
 def latest_receipts(checked: DataFrame) -> DataFrame:
@@ -58,4 +57,4 @@ def latest_receipts(checked: DataFrame) -> DataFrame:
     stamps = named(line=f"struct({', '.join(RECEIPT_LINE)})", delivery="struct(arrived_at, filename)")
     rows = valid(checked).select("*", *stamps)
     winners = rows.groupBy("line").agg(*named(delivery="max(delivery)"))
-    return spread_join(rows, winners, ["line", "delivery"], "left_semi").drop("line", "delivery")
+    return restrict(rows, winners).drop("line", "delivery")

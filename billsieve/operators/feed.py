@@ -47,13 +47,14 @@ def sender_quality(parsed: DataFrame) -> DataFrame:
         **{reason: f"array_contains(faults.reason, {literal(reason)})" for reason in documents.FATAL_REASONS},
     }
     ranked = ", ".join(f"struct(-{reason} AS rank, {literal(reason)} AS reason)" for reason in documents.FATAL_REASONS)
+    top_reason = f"IF(rejected > 0, least({ranked}).reason, NULL)"
     return (
         parsed.select("filename", *named(sender=x12.sender(), **flags))
         .groupBy("sender", "filename")
         .agg(*named(deliveries="count(*)", **{flag: f"count_if({flag})" for flag in flags}))
         .groupBy("sender")
         .agg(*named(deliveries="sum(deliveries)", file_names="count(*)", **{flag: f"sum({flag})" for flag in flags}))
-        .select("*", *named(reject_rate="rejected / deliveries", top_reason=f"IF(rejected > 0, least({ranked}).reason, NULL)"))
+        .select("*", *named(reject_rate="rejected / deliveries", top_reason=top_reason))
         .drop(*documents.FATAL_REASONS)
     )
 
@@ -72,13 +73,14 @@ def interchange_gaps(files: DataFrame) -> DataFrame:
     inner_gaps = """filter(
         transform(seen, (number, n) -> struct(number + 1 AS first_missing, get(seen, n + 1) - 1 AS last_missing)),
         gap -> gap.first_missing <= gap.last_missing)"""
+    gap_after_block = "struct(high + 1 AS first_missing, next_low - 1 AS last_missing)"
     next_low = "lead(low) OVER (PARTITION BY sender ORDER BY low)"
     return (
         numbers.groupBy("sender", "block")
         .agg(*named(seen="sort_array(collect_set(number))"))
         .select("sender", *named(low="seen[0]", high="element_at(seen, -1)", gaps=inner_gaps))
         .select("*", *named(next_low=next_low))
-        .selectExpr("sender", "inline(array_append(gaps, struct(high + 1 AS first_missing, next_low - 1 AS last_missing)))")
+        .selectExpr("sender", f"inline(array_append(gaps, {gap_after_block}))")
         .where("first_missing <= last_missing")
         .select("*", *named(missing="last_missing - first_missing + 1"))
     )

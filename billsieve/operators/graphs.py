@@ -93,7 +93,9 @@ def correction_chains(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     targets = links.selectExpr("invoice_number AS corrects", "corrects IS NULL AS is_original")
-    first_step = named(root="corrects", depth="1L", root_seen="is_original IS NOT NULL", finished="is_original IS NOT FALSE")
+    first_step = named(
+        root="corrects", depth="1L", root_seen="is_original IS NOT NULL", finished="is_original IS NOT FALSE"
+    )
     walks = spread_join(links.where("corrects IS NOT NULL"), targets, ["corrects"], "left")
     walks = materialize(walks.select("invoice_number", "corrects", *first_step))
 
@@ -103,6 +105,8 @@ def correction_chains(links: DataFrame) -> DataFrame:
         walks = materialize(_double_the_steps(walks))
         unfinished, before = walks.where("NOT finished").count(), unfinished
 
-    ends = named(root="IF(finished, root, NULL)", depth="int(IF(finished, depth, NULL))", root_seen="finished AND root_seen")
+    ends = named(
+        root="IF(finished, root, NULL)", depth="int(IF(finished, depth, NULL))", root_seen="finished AND root_seen"
+    )
     originals = links.where("corrects IS NULL").selectExpr("*", "invoice_number", "0", "true")
     return walks.select("invoice_number", "corrects", *ends).union(originals)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from billsieve.functions import text
 from billsieve.functions.sql import first_match, named
 from billsieve.operators import documents
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY, INVOICE_LINES
 
@@ -35,20 +35,23 @@ def new_files_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return spread_join(incoming, loaded_names(stored, incoming), ["filename"], "left_anti")
 
 
-def _lines_of_one_delivery(parsed: DataFrame, pick: str) -> DataFrame:
-    chosen = named(chosen=f"{pick}(struct(arrived_at, header, items), arrived_at)")
-    deliveries = parsed.where(LOADABLE).groupBy("filename").agg(*chosen)
-    return documents.lines(deliveries.select("filename", "chosen.*"))
+def _lines_of_one_delivery(claims: DataFrame, pick: str) -> DataFrame:
+    chosen = named(chosen=f"{pick}(struct(arrived_at, header, items), struct(arrived_at))")
+    return documents.lines(claims.groupBy("filename").agg(*chosen).select("filename", "chosen.*"))
 
 
-def new_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines to append: those of each new name's earliest delivery that has any."""
-    return _lines_of_one_delivery(new_files_only(parsed, stored), "min_by")
+def new_lines(parsed: DataFrame, taken: DataFrame) -> DataFrame:
+    """The lines to append: for each name that is not `taken`, those of its earliest delivery that has any.
+
+    A taken name enters as a claim without time or items. It sorts first and so keeps all deliveries out, which
+    saves shuffling the parsed files a second time for an anti-join.
+    """
+    return _lines_of_one_delivery(parsed.where(LOADABLE).unionByName(taken, allowMissingColumns=True), "min_by")
 
 
 def latest_lines(parsed: DataFrame) -> DataFrame:
     """The lines of each name's latest delivery that has any, loaded before or not."""
-    return _lines_of_one_delivery(parsed, "max_by")
+    return _lines_of_one_delivery(parsed.where(LOADABLE), "max_by")
 
 
 def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_GLOB) -> DataFrame:
@@ -58,7 +61,7 @@ def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_G
     # Only a name that comes more than once can be taken by an earlier delivery, so only those are parsed again.
     resent = invoices.groupBy("filename").count().where("count > 1").select("filename")
     first_loads = (
-        documents.parse(spread_join(invoices, resent, ["filename"], "left_semi"))
+        documents.parse(restrict(invoices, resent))
         .where(LOADABLE)
         .selectExpr("filename", "arrived_at", "false AS is_stored")
     )
@@ -79,8 +82,8 @@ def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_G
         reason="IF(outcome = 'REJECTED', reject_reason, NULL)", lines="IF(outcome = 'LOADED', item_count, 0L)"
     )
     judged = spread_join(verdicts, taken, ["filename"], "left").select("*", *named(outcome=outcome))
-    ignored = files.where(f"NOT {text.matches_glob('filename', glob)}")
-    return judged.select(*DELIVERY, "outcome", *details).union(ignored.selectExpr(*DELIVERY, "'IGNORED'", "NULL", "0L"))
+    ignored = files.where(f"NOT {text.matches_glob('filename', glob)}").selectExpr(*DELIVERY, "'IGNORED'", "NULL", "0L")
+    return judged.select(*DELIVERY, "outcome", *details).union(ignored)
 
 
 def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,9 +94,9 @@ def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
     """
     values = [name for name in INVOICE_LINES.names if name != "total"]
     comparable = ["round(unit_price, 6) + 0D AS unit_price" if name == "unit_price" else name for name in values]
-    names = loaded_names(stored, files)
-    resent = documents.valid(documents.parse(spread_join(files, names, ["filename"], "left_semi")))
-    kept = spread_join(stored, names, ["filename"], "left_semi")
+    names = key_set(loaded_names(stored, files), "filename")
+    resent = documents.valid(documents.parse(restrict(files, names)))
+    kept = restrict(stored, names)
 
     sent_rows = documents.lines(resent).selectExpr("arrived_at", *comparable).groupBy("arrived_at", *values)
     kept_rows = kept.selectExpr(*comparable).groupBy(*values)
@@ -105,7 +108,8 @@ def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(*named(sent_lines="sum(sent)", paired="sum(paired)"))
     )
     verdict = first_match([("CHANGED", "stored_lines > paired"), ("HALF_LOADED", "sent_lines > paired")], "SAME")
-    return spread_join(deliveries, kept.groupBy("filename").agg(*named(stored_lines="count(*)")), ["filename"]).select(
+    stored_sizes = kept.groupBy("filename").agg(*named(stored_lines="count(*)"))
+    return spread_join(deliveries, stored_sizes, ["filename"]).select(
         *DELIVERY,
         "stored_lines",
         "sent_lines",

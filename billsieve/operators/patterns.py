@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 
 from billsieve.functions import text
 from billsieve.functions.sql import literal, named, once
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import never_broadcast, spread_join
+from billsieve.sources.storage import materialize
+
+# Most stored names have the same length, so the join on length is salted.
+_LENGTH_SALTS = 64
 
 
 def lines_for_pattern(stored: DataFrame, pattern: str) -> DataFrame:
@@ -24,13 +28,13 @@ def _spans(runs: str, first: str) -> str:
     return f"filter(transform({runs}, (run, n) -> struct({start} AS start, length(run) AS width)), s -> s.width > 0)"
 
 
-def _cut(name: str) -> str:
-    """The text that `name` has where the shape has literal text."""
-    return f"array_join(transform(shape.spans, span -> substr({name}, span.start, span.width)), '')"
+def _entry(name: str, floating: str) -> str:
+    """A hash of the shape, the text that `name` has in the shape's spans, and a piece from its middle."""
+    return f"xxhash64(shape_id, transform(shape.spans, span -> substr({name}, span.start, span.width)), {floating})"
 
 
 def _with_shapes(patterns: DataFrame) -> DataFrame:
-    """Patterns with their `shape`, the `fixed` text at known positions and the longest `floating` text."""
+    """Patterns with their `shape` and their longest `floating` text, which stands between two `%`."""
     parts = named(
         head="split(substring_index(pattern, '%', 1), '_', -1)",
         tail="IF(is_open, substring_index(pattern, '%', -1), '')",
@@ -50,32 +54,31 @@ def _with_shapes(patterns: DataFrame) -> DataFrame:
         .select("*", *parts)
         .select("*", *runs)
         .select("pattern", "floating", *named(shape=once(shape)))
-        .select("*", *named(fixed=_cut("pattern")))
+        .select("*", *named(shape_id="xxhash64(shape)"))
     )
 
 
 def wildcard_join(patterns: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct `pattern` with each row of `names` whose `filename` is LIKE it."""
-    shaped = _with_shapes(patterns)
+    shaped = materialize(_with_shapes(patterns))
     longest = names.agg(*named(longest="max(length(filename))")).scalar()
     lengths = "sequence(shape.min_length, IF(shape.is_open, greatest(longest, shape.min_length), shape.min_length))"
-    shapes = shaped.select("shape").distinct().select("shape", longest.alias("longest"))
-    fitting = spread_join(
-        names.select("*", *named(name_length="length(filename)")),
-        shapes.select("shape", *named(name_length=f"explode({lengths})")),
-        ["name_length"],
+    shapes = (
+        shaped.select("shape", "shape_id")
+        .distinct()
+        .withColumn("longest", longest)
+        .select("shape", "shape_id", *named(name_length=f"explode({lengths})"))
+        .select("*", *named(salt=f"explode(sequence(0, {_LENGTH_SALTS - 1}))"))
     )
-    windows = """IF(shape.floating_width = 0, array(''), array_distinct(transform(
-        sequence(1, name_length - shape.floating_width + 1),
-        place -> substr(filename, place, shape.floating_width))))"""
-    cuts = fitting.select(
-        *names.columns, *named(shape_id="xxhash64(shape)", fixed=_cut("filename"), floating=f"explode({windows})")
+    measured = names.select("*", *named(name_length="length(filename)", salt=f"pmod(hash(filename), {_LENGTH_SALTS})"))
+    places = "sequence(1, IF(shape.floating_width = 0, 1, name_length - shape.floating_width + 1))"
+    entry = _entry("filename", "substr(filename, place, shape.floating_width)")
+    cuts = spread_join(measured, shapes, ["name_length", "salt"]).select(
+        *names.columns, *named(entry=f"explode(array_distinct(transform({places}, place -> {entry})))")
     )
-    lookups = shaped.select("pattern", "fixed", "floating", *named(shape_id="xxhash64(shape)"))
+    lookups = shaped.select("pattern", *named(entry=_entry("pattern", "floating")))
     confirmed = text.matches_wildcards("filename", "pattern")
-    return spread_join(cuts, lookups, ["shape_id", "fixed", "floating"], where=confirmed).select(
-        "pattern", *names.columns
-    )
+    return spread_join(never_broadcast(cuts), lookups, ["entry"], where=confirmed).select("pattern", *names.columns)
 
 
 def new_files_by_pattern(files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,24 +1,37 @@
-"""The daily and the month-end reconciliation, from the two stored tables to ordered findings."""
+"""The daily and the month-end reconciliation, from the two stored tables to ordered findings.
+
+Only invoices have a date window. Receipts and file lists reach back over the whole history, so both are cut
+down to the orders that are due before anything is grouped.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billsieve.functions import money
 from billsieve.functions.sql import named
 from billsieve.operators import discrepancies, rollups
 from billsieve.operators.matching import match_receipts
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import key_set, restrict, salted_join
 from billsieve.rules import DEFAULT_RULES, Rules, today
 from billsieve.schemas import FINDINGS
 
-# Date and order decide. The rest makes the order repeatable and lets a sort split a blanket order.
+# Date and order decide. The rest breaks ties and lets a sort split a blanket order over tasks.
 REPORT_ORDER = ("edi_date", "po_number", "sku", "edi_measure_unit", "po_date", "status", "po_measure_unit")
 
+# From this many files on, an order's findings are spread over several tasks to have its list attached.
+LONG_FILE_LIST = 200
+
+
+def _orders_of(due: DataFrame, rules: Rules) -> DataFrame:
+    return key_set(rollups.eligible_invoices(due, rules), "po_number")
+
 
 def month_end_pairs(lines: DataFrame, receipts: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs that the month-end check looks at."""
-    return match_receipts(rollups.month_end_window(lines, as_of), receipts, rules)
+    due = rollups.month_end_window(lines, as_of)
+    return match_receipts(due, restrict(receipts, _orders_of(due, rules)), rules)
 
 
 def month_end_discrepancies(
@@ -34,13 +47,20 @@ def reconcile(
     as_of: date | None = None,
     month_end: bool = False,
     rules: Rules = DEFAULT_RULES,
+    *,
     fold_keys: bool = False,
+    list_files: bool = True,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
-    """The findings in the `FINDINGS` schema, in no particular order.
+    """The findings in the `FINDINGS` schema, in no particular order. `as_of` defaults to today in UTC.
 
     The month-end check covers the invoices since the first of last month. The daily check covers those dated
-    on the latest day that has receipts, if that day is within the look-back. With `fold_keys`, letter case
-    and trailing spaces in keys and codes are ignored, as many databases do by default.
+    on the latest day that has receipts, if that day is within the look-back.
+
+    - `fold_keys` ignores letter case and trailing spaces in keys and codes, as many databases do by default.
+    - `list_files=False` leaves `filename` null, for histories in which an order has too many files to repeat
+      on every row. `order_files` has the same names as rows.
+    - `orders`, a `key_set` of order numbers, limits the check to those.
     """
     as_of = as_of or today()
     if fold_keys:
@@ -49,15 +69,18 @@ def reconcile(
         due = rollups.month_end_window(lines, as_of)
     else:
         due = rollups.latest_day_only(rollups.daily_window(lines, as_of, rules), receipts)
-    # Receipts and file lists have no date window, so they are cut down to the orders that are due.
-    orders = rollups.eligible_invoices(due, rules).select("po_number").distinct()
-    pairs = match_receipts(due, of_orders(receipts, orders), rules)
-    return as_findings(discrepancies.reported(pairs, as_of, rules), files_per_order(lines, orders))
-
+    if orders is None:
+        orders = _orders_of(due, rules)
+    else:
+        due = restrict(due, orders)
 
-def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows whose `po_number` is in `orders`."""
-    return spread_join(rows, orders, ["po_number"], "left_semi")
+    pairs = match_receipts(due, restrict(receipts, orders), rules)
+    findings = money.as_doubles(discrepancies.reported(pairs, as_of, rules))
+    if list_files:
+        findings = attach_source_files(findings, files_per_order(restrict(order_files(lines), orders)))
+    else:
+        findings = findings.select("*", *named(filename="string(NULL)"))
+    return findings.selectExpr(*(f"string({name}) AS {name}" if "_date" in name else name for name in FINDINGS.names))
 
 
 def order_files(lines: DataFrame) -> DataFrame:
@@ -65,26 +88,20 @@ def order_files(lines: DataFrame) -> DataFrame:
     return lines.where("po_number IS NOT NULL").select("po_number", "filename").distinct()
 
 
-def files_per_order(lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
-    """Each order's file names as one sorted, comma-separated text, optionally only for `orders`.
+def files_per_order(names: DataFrame) -> DataFrame:
+    """Rows of `order_files` as one sorted, comma-separated text per order.
 
-    The report shows the whole list in one cell, so the list is the one thing that is gathered per order.
-    Lines are reduced to distinct names first, spread by order and name.
+    The report shows the whole list in one cell, so this is the one place where an order is gathered. Its lines
+    have been reduced to distinct names by then, spread by order and name.
     """
-    names = order_files(lines) if orders is None else of_orders(order_files(lines), orders)
     listed = named(filename="array_join(sort_array(collect_list(filename)), ', ')", files="count(*)")
     return names.groupBy("po_number").agg(*listed)
 
 
-def attach_source_files(rows: DataFrame, file_lists: DataFrame) -> DataFrame:
-    """`rows` with their order's file list as `filename`."""
-    return spread_join(rows, file_lists.select("po_number", "filename"), ["po_number"], "left")
-
-
-def as_findings(reported: DataFrame, file_lists: DataFrame) -> DataFrame:
-    """Reported pairs in the `FINDINGS` schema."""
-    columns = [f"string({name}) AS {name}" if name.endswith("_date") else name for name in FINDINGS.names]
-    return attach_source_files(money.as_doubles(reported), file_lists).selectExpr(*columns)
+def attach_source_files(pairs: DataFrame, file_lists: DataFrame) -> DataFrame:
+    """Pairs with their order's file list as `filename`. Both must come from the same invoice lines."""
+    is_long = f"files >= {LONG_FILE_LIST}"
+    return salted_join(pairs, file_lists, ["po_number"], is_long, salt_by=["sku", "edi_date"]).drop("files")
 
 
 def in_report_order(findings: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def backfill_daily(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT
 
     An invoice group belongs to exactly one day, so all days are worked out in a single match.
     """
-    days = receipts.selectExpr("receipt_date AS invoice_date").distinct()
-    due = spread_join(lines, days, ["invoice_date"], "left_semi")
-    pairs = match_receipts(due, receipts, rules, hide_later_receipts=True)
+    # The calendar bounds this broadcast: it holds each date once.
+    days = F.broadcast(receipts.selectExpr("receipt_date AS invoice_date").distinct())
+    pairs = match_receipts(restrict(lines, days), receipts, rules, hide_later_receipts=True)
     return discrepancies.reported(pairs, f"date_add(edi_date, {rules.grace_days + 1})", rules)

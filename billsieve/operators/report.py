@@ -52,8 +52,8 @@ _STATUS = first_match(
 def lay_out(findings: DataFrame) -> DataFrame:
     """Findings in the `REPORT` schema."""
     values = {name: f"date({name})" if name.endswith("_date") else name for name in HEADINGS}
-    shown = {name: f"IF(status <> '', {value}, NULL)" if name in _ORDER_SIDE else value for name, value in values.items()}
-    return findings.select(*named(**shown))
+    blanked = {name: f"IF(status <> '', {values[name]}, NULL)" for name in _ORDER_SIDE}
+    return findings.select(*named(**values | blanked))
 
 
 def with_run_status(runs: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from billsieve.rules import DEFAULT_RULES, MONTH_END_SWITCH, Rules
 from billsieve.schemas import DELIVERY
 from billsieve.sources.storage import materialize
 
+_RUN = ("run_id", "run_date")
+
 # Rows that were stored before the first run have no arrival time.
 _HAS_ARRIVED = "arrived_at IS NULL OR arrived_at <= started_at"
 
@@ -64,11 +66,8 @@ def _lines_due(lines: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
     is_due = f"""IF(month_end,
         day >= trunc(add_months(run_date, -1), 'MONTH'),
         day = latest_day AND day >= date_sub(run_date, {literal(rules.lookback_days)}))"""
-    run_days = materialize(
-        runs.withColumn("billed_days", billed_days).select(
-            "run_id", "run_date", "started_at", *named(invoice_date=f"explode(filter(billed_days, day -> {is_due}))")
-        )
-    )
+    due_days = named(invoice_date=f"explode(filter(billed_days, day -> {is_due}))")
+    run_days = materialize(runs.withColumn("billed_days", billed_days).select(*_RUN, "started_at", *due_days))
     recent = lines.where(F.col("invoice_date") >= run_days.agg(F.min("invoice_date")).scalar())
     return spread_join(recent, run_days, ["invoice_date"], where=_HAS_ARRIVED)
 
@@ -85,16 +84,15 @@ def replay_runs(
 
     A run drains what arrived after the previous run's start, up to and including its own.
     """
-    new_lines = loading.new_lines(documents.parse(files), stored_lines)
+    new_lines = loading.new_lines(documents.parse(files), loading.loaded_names(stored_lines, files))
     new_receipts = exports.new_receipts(exports.check(export_rows), stored_receipts)
     lines = eligible_invoices(_stack(stored_lines, materialize(new_lines)), rules)
     receipts = _stack(stored_receipts, materialize(new_receipts))
     runs = materialize(_runs(schedule, files, export_rows, receipts))
 
-    run = ("run_id", "run_date")
     due = _lines_due(lines, runs, rules)
-    orders = due.select(*run, "started_at", "po_number").distinct()
-    pairs = match_receipts(due, spread_join(receipts, orders, ["po_number"], where=_HAS_ARRIVED), rules, scope=run)
+    orders = due.select(*_RUN, "started_at", "po_number").distinct()
+    pairs = match_receipts(due, spread_join(receipts, orders, ["po_number"], where=_HAS_ARRIVED), rules, scope=_RUN)
     counts = discrepancies.reported(pairs, "run_date", rules).groupBy("run_id").agg(*named(findings="count(*)"))
     counted = runs.join(counts, "run_id", "left").fillna({"findings": 0})
-    return with_run_status(counted.select(*run, "edi_files", "po_files", "findings"))
+    return with_run_status(counted.select(*_RUN, "edi_files", "po_files", "findings"))

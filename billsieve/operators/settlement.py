@@ -1,12 +1,12 @@
 """Which sets of partial invoices and credit memos settle which sets of receipts.
 
-A *settlement* is a set of invoices, credit memos and receipts of one order and SKU whose units add up to zero.
-As in the reconciliation, the documents of one kind and day move together. An order line therefore has at most
-three entries per calendar day, however many rows a blanket order has.
+A *settlement* is a set of invoices, credit memos and receipts of one order and SKU in which the units billed,
+less those credited, equal the units received. As in the reconciliation, the documents of one kind and day move
+together as one *entry*. An order line therefore has at most three entries per calendar day, however many rows a
+blanket order has.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,108 +18,127 @@ from billsieve.operators.rollups import eligible_credits, eligible_invoices, eli
 from billsieve.operators.skew import spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
+from billsieve.sources.storage import materialize
 
-# Trying every subset takes time that doubles with each entry, so a longer side is searched by stretches of days.
-EVERY_SUBSET_UP_TO = 10
+# Trying every subset takes time that doubles with each entry. While a side has more open entries than this,
+# every stretch of consecutive ones is tried instead.
+EVERY_SUBSET_UP_TO = 12
 
 _UNDATED = 10**9
+_IS_RECEIPT = "kind = 'RECEIPT'"
 
+_OUTCOME = {
+    "state": first_match([("OPEN", "settlement IS NULL"), ("SETTLED", "has_receipt")], otherwise="REVERSED"),
+    "amount_gap": "nvl2(settlement, billed_beyond, NULL)",
+}
 
-def _candidate_sets(places: list[int], units: list[int]) -> Iterator[tuple[int, int]]:
-    """Sets of the entries at `places`, each as its total and a bit mask."""
+
+def _sets_by_total(places: list[int], units: list[int]) -> dict[int, list[int]]:
+    """For each total that the entries at `places` can reach, the smallest sets that do, as bit masks."""
+    smallest: dict[int, list[int]] = defaultdict(list)
     growing: list[tuple[int, int]] = []
     for place in places:
         ending_here = [(total + units[place], mask | 1 << place) for total, mask in [(0, 0), *growing]]
-        yield from ending_here
         growing = growing + ending_here if len(places) <= EVERY_SUBSET_UP_TO else ending_here
-
-
-def _plainest_first(mask: int) -> tuple[int, int, int]:
-    """Few members before many, close together before far apart, early before late."""
-    return mask.bit_count(), mask.bit_length() - (mask & -mask).bit_length(), mask
-
-
-def settle(units: list[int] | None, is_receipt: list[bool]) -> list[int | None] | None:
+        for total, mask in ending_here:
+            rivals = smallest[total]
+            if rivals and mask.bit_count() < rivals[0].bit_count():
+                rivals.clear()
+            if not rivals or mask.bit_count() == rivals[0].bit_count():
+                rivals.append(mask)
+    return smallest
+
+
+def _plainest_balancing_sets(bills: list[int], receipts: list[int], units: list[int]) -> list[int]:
+    """The balancing sets with the fewest entries: close together before far apart, early before late."""
+    billed, received = _sets_by_total(bills, units), {**_sets_by_total(receipts, units), 0: [0]}
+    sizes = {total: (billed[total][0] | received[total][0]).bit_count() for total in billed.keys() & received.keys()}
+    fewest = min(sizes.values(), default=0)
+    totals = [total for total, size in sizes.items() if size == fewest]
+    sets = [one | other for total in totals for one in billed[total] for other in received[total]]
+    return sorted(sets, key=lambda mask: (mask.bit_length() - (mask & -mask).bit_length(), mask))
+
+
+def settle(units: list[int], is_receipt: list[bool]) -> list[int | None]:
     """The number of each entry's settlement, or None for an entry that stays open.
 
     Entries come in date order and credits have negative units. The smallest sets that balance are taken first,
     and then the search starts again on what is left.
     """
-    if units is None:
-        return None
-    numbers: list[int | None] = [None] * len(units)
-    settled = 0
-    while True:
-        open_places = [place for place, number in enumerate(numbers) if number is None]
-        receipt_sets = defaultdict(list, {0: [0]})
-        for total, mask in _candidate_sets([place for place in open_places if is_receipt[place]], units):
-            receipt_sets[total].append(mask)
-        bill_sets = _candidate_sets([place for place in open_places if not is_receipt[place]], units)
-        smallest: list[int] = []
-        for total, bills in sorted(bill_sets, key=lambda candidate: candidate[1].bit_count()):
-            if smallest and bills.bit_count() > smallest[0].bit_count():
-                break
-            for members in (bills | receipts for receipts in receipt_sets.get(total, ())):
-                if not smallest or members.bit_count() < smallest[0].bit_count():
-                    smallest = [members]
-                elif members.bit_count() == smallest[0].bit_count():
-                    smallest.append(members)
-        if not smallest:
-            return numbers
-        taken = 0
-        for members in sorted(smallest, key=_plainest_first):
+    settlements: list[int] = []
+    taken, before = 0, None
+    while taken != before:
+        before = taken
+        free = [place for place in range(len(units)) if not taken >> place & 1]
+        bills = [place for place in free if not is_receipt[place]]
+        receipts = [place for place in free if is_receipt[place]]
+        for members in _plainest_balancing_sets(bills, receipts, units):
             if not members & taken:
+                settlements.append(members)
                 taken |= members
-                settled += 1
-                numbers = [settled if members >> place & 1 else number for place, number in enumerate(numbers)]
+    return [
+        next((number for number, members in enumerate(settlements, 1) if members >> place & 1), None)
+        for place in range(len(units))
+    ]
 
 
 def _documents(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
     """Units and amount per order line and invoice, credit memo or receipt export of a day."""
 
-    def movements(rows: DataFrame, kind: str, day: str, document: str, units: str, amount: str) -> DataFrame:
-        columns = named(kind=literal(kind), document_date=day, document=document, units=units, amount=amount)
-        return with_exact_price(rows).select(*ORDER_LINE, *columns)
+    def movements(rows: DataFrame, kind: str, **columns: str) -> DataFrame:
+        return with_exact_price(rows).select(*ORDER_LINE, *named(kind=literal(kind), **columns))
 
-    credited = "-abs(bigint(quantity))"
+    bill = {"document_date": "invoice_date", "document": "invoice_number"}
+    export = {"document_date": "receipt_date", "document": "filename"}
+    invoices, credits = eligible_invoices(lines, rules), eligible_credits(lines, rules)
     goods = eligible_receipts(receipts, rules).where("po_number IS NOT NULL AND received > 0 AND uom_quantity > 0")
     return (
-        movements(eligible_invoices(lines, rules), "INVOICE", "invoice_date", "invoice_number", "quantity", "quantity * price")
-        .union(movements(eligible_credits(lines, rules), "CREDIT", "invoice_date", "invoice_number", credited, f"{credited} * abs(price)"))
-        .union(movements(goods, "RECEIPT", "receipt_date", "filename", RECEIVED_UNITS, "received * price"))
+        movements(invoices, "INVOICE", **bill, units="quantity", amount="quantity * price")
+        .union(movements(credits, "CREDIT", **bill, units="-abs(bigint(quantity))", amount="-abs(quantity * price)"))
+        .union(movements(goods, "RECEIPT", **export, units=RECEIVED_UNITS, amount="received * price"))
         .groupBy(*ORDER_LINE, "kind", "document_date", "document")
         .agg(*named(units="sum(units)", amount=money.to_cents("coalesce(sum(amount), 0)")))
         .where("units <> 0")
-        .select("*", *named(day_no=f"coalesce(unix_date(document_date), {_UNDATED})"))
     )
 
 
-def match_split_billing(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per order line and document that moves units, with the settlement that it belongs to.
+def _net(column: str) -> str:
+    """Aggregate: what was billed less what was received."""
+    return f"sum(IF({_IS_RECEIPT}, -{column}, {column}))"
 
-    `settlement` numbers the sets within an order line. `state` is 'SETTLED' if bills meet receipts, 'REVERSED'
-    if credits cancel invoices, and 'OPEN' for a document in no set. `amount_gap` is what the whole set billed
-    beyond the value of its receipts.
-    """
-    documents = _documents(lines, receipts, rules)
+
+def _search(documents: DataFrame) -> DataFrame:
+    """Documents with their `settlement`, and its `has_receipt` and `billed_beyond`."""
     entry = (*ORDER_LINE, "day_no", "kind")
-    search = F.udf(settle, "array<int>", useArrow=True)
-    # Most order lines have one invoice and one receipt and need no search.
-    balance = "aggregate(entries, 0L, (so_far, e) -> so_far + IF(e.kind = 'RECEIPT', -e.units, e.units))"
-    searched = search(*named(units="IF(size(entries) > 2, entries.units, NULL)", is_receipt="transform(entries, e -> e.kind = 'RECEIPT')"))
+    dated = documents.select("*", *named(day_no=f"coalesce(unix_date(document_date), {_UNDATED})"))
+    find_settlements = F.udf(settle, "array<int>", useArrow=True)
+    sides = F.expr(f"transform(entries.kind, kind -> {_IS_RECEIPT})")
+    numbered = "zip_with(entries, numbers, (e, settlement) -> struct(e.day_no, e.kind, e.amount, settlement))"
     same_set = f"OVER (PARTITION BY {', '.join(ORDER_LINE)}, settlement)"
-    outcome = named(
-        state=first_match([("OPEN", "settlement IS NULL"), ("SETTLED", f"bool_or(kind = 'RECEIPT') {same_set}")], "REVERSED"),
-        amount_gap=f"nvl2(settlement, sum(IF(kind = 'RECEIPT', -amount, amount)) {same_set}, NULL)",
-    )
     settlements = (
-        documents.groupBy(*entry)
+        dated.groupBy(*entry)
         .agg(*named(units="sum(units)", amount="sum(amount)"))
         .groupBy(*ORDER_LINE)
         .agg(*named(entries="sort_array(collect_list(struct(day_no, kind, units, amount)))"))
-        .withColumn("numbers", searched)
-        .selectExpr(*ORDER_LINE, f"coalesce(numbers, IF({balance} = 0, array(1, 1), NULL)) AS numbers", "entries")
-        .selectExpr(*ORDER_LINE, "inline(transform(entries, (e, n) -> struct(e.day_no, e.kind, e.amount, numbers[n] AS settlement)))")
-        .select(*entry, "settlement", *outcome)
+        .withColumn("numbers", find_settlements("entries.units", sides))
+        .selectExpr(*ORDER_LINE, f"inline({numbered})")
+        .select("*", *named(has_receipt=f"max({_IS_RECEIPT}) {same_set}", billed_beyond=f"{_net('amount')} {same_set}"))
     )
-    return spread_join(documents, settlements, entry).drop("day_no")
+    return spread_join(dated, settlements.drop("amount"), entry)
+
+
+def match_split_billing(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per order line and document that moves units, with the settlement that it belongs to.
+
+    `settlement` numbers the sets within an order line. `state` is 'SETTLED' if bills meet receipts, 'REVERSED'
+    if credits cancel invoices, and 'OPEN' for a document in no set. `amount_gap` is what the whole set billed
+    beyond the value of its receipts.
+    """
+    documents = _documents(lines, receipts, rules)
+    totals = named(size="count(*)", net=_net("units"), has_receipt=f"max({_IS_RECEIPT})", billed_beyond=_net("amount"))
+    sized = materialize(spread_join(documents, documents.groupBy(*ORDER_LINE).agg(*totals), ORDER_LINE))
+    # Most order lines have one invoice and one receipt, which either balance or do not.
+    plain = sized.where("size <= 2").select("*", *named(settlement="IF(net = 0, 1, NULL)"))
+    searched = _search(sized.where("size > 2").select(*documents.columns))
+    columns = [*documents.columns, "settlement", *named(**_OUTCOME)]
+    return plain.select(*columns).union(searched.select(*columns))

@@ -10,7 +10,7 @@ from billsieve.sources.storage import materialize
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
 ) -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over several tasks.
 
@@ -22,38 +22,73 @@ def spread_join(
     same types on both sides.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    payload = [f"`{name}`" for name in right.columns if name not in keys]
-    twins = {name: f"_other_{name}" for name in keys}
-    other = right.selectExpr(f"{key_hash} AS _hash", *(f"{k} AS {twin}" for k, twin in twins.items()), *payload)
-    conditions = [f"{key_hash} = _hash", *(f"{k} = {twin}" for k, twin in twins.items()), f"({where or 'true'})"]
+    twins = {key: f"_other_{key}" for key in keys}
+    other = right.selectExpr(f"{key_hash} AS _hash", *(f"{name} AS {twins.get(name, name)}" for name in right.columns))
+    conditions = [f"{key_hash} = _hash", *(f"{key} = {twin}" for key, twin in twins.items()), f"({where})"]
     return left.join(other, F.expr(" AND ".join(conditions)), how).drop("_hash", *twins.values())
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: str, salt_by: Sequence[str], salts: int = 32
+) -> DataFrame:
+    """An inner equi-join for keys that are hot in the output, which adaptive execution cannot see coming.
+
+    The rows of `right` for which `heavy` is true are copied `salts` times, and the left rows of their key are
+    dealt out over the copies by their `salt_by` columns. All other rows of `right` are joined as they are.
+    """
+    plain = -1
+    probes = left.select("*", *named(_salt=f"explode(array({plain}, pmod(hash({', '.join(salt_by)}), {salts})))"))
+    copies = right.select("*", *named(_salt=f"explode(IF({heavy}, sequence(0, {salts - 1}), array({plain})))"))
+    return spread_join(probes, copies, [*keys, "_salt"]).drop("_salt")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a join with `rows` a shuffle join. Spark takes exploded rows to be as few as those they came from."""
+    return rows.hint("merge")
+
+
+def key_set(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a text column, computed once, for cutting large tables down with `restrict`.
+
+    The set is measured, and broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. The large
+    table is then filtered as it is read. A bigger set is joined through a shuffle.
+    """
+    keys = materialize(rows.select(column).dropna().distinct())
+    size = keys.selectExpr(f"nvl(sum(16 + octet_length({column})), 0)").first()[0]
+    return F.broadcast(keys) if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else keys
+
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns."""
+    return spread_join(rows, keys, keys.columns, "left_semi")
+
+
 def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **terms: str) -> DataFrame:
     """`rows` with one more column per keyword: the sum of that term up to and including the row.
 
     A plain window would put a whole group into one task. Here the sorted rows are cut into ranges of equal
     size, each range is summed on its own, and a group that spans ranges carries its earlier sums forward.
-    `order` is ascending with nulls first and should be unique within a group. `group` may be empty.
+    `order` is ascending with nulls first and should be unique within a group. `group` may be empty, and no
+    term may be null.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    piece = [*group, "_range"]
+    piece = ", ".join([*group, "_range"])
     by_group = f"PARTITION BY {', '.join(group)}" if group else ""
     earlier = f"OVER ({by_group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     # Only a range's first group can have begun earlier, so this has fewer rows than there are ranges.
     carried = (
-        ranged.groupBy(*piece)
+        ranged.groupBy(*group, "_range")
         .agg(*named(**{f"_sum_{name}": f"sum({term})" for name, term in terms.items()}))
         .selectExpr(
-            f"struct({', '.join(piece)}) AS _piece",
+            f"struct({piece}) AS _piece",
             f"count(*) {earlier} AS _earlier_pieces",
             *(f"sum(_sum_{name}) {earlier} AS _carried_{name}" for name in terms),
         )
         .where("_earlier_pieces > 0")
     )
-    so_far = f"OVER (PARTITION BY {', '.join(piece)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY {piece} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     return (
         ranged.select("*", *named(**{f"_own_{name}": f"sum({term}) {so_far}" for name, term in terms.items()}))
-        .join(F.broadcast(carried), F.expr(f"struct({', '.join(piece)}) = _piece"), "left")
+        .join(F.broadcast(carried), F.expr(f"struct({piece}) = _piece"), "left")
         .selectExpr(*rows.columns, *(f"_own_{name} + coalesce(_carried_{name}, 0) AS {name}" for name in terms))
     )

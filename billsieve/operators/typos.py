@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 
 from billsieve.functions.sql import named
 from billsieve.operators.rollups import eligible_invoices
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import key_set, never_broadcast, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
+from billsieve.sources.storage import materialize
 
 
 def _split_at_every_place(numbers: DataFrame, column: str) -> DataFrame:
     """Each number cut before every character and at its end: text `before`, `rest`, and `after` one character."""
-    return numbers.selectExpr(column, f"explode(sequence(0, length({column}))) AS place").select(
-        column,
-        *named(before=f"left({column}, place)", rest=f"substr({column}, place + 1)", after=f"substr({column}, place + 2)"),
+    pieces = named(
+        before=f"left({column}, place)", rest=f"substr({column}, place + 1)", after=f"substr({column}, place + 2)"
     )
+    return numbers.selectExpr(column, f"explode(sequence(0, length({column}))) AS place").select(column, *pieces)
 
 
 def one_edit_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def one_edit_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
     entries = "array(xxhash64(before, 0, after), xxhash64(before, 0, rest), xxhash64(before || after))"
     asked = _split_at_every_place(unknown, "po_number").select("po_number", *named(entry=f"explode({entries})"))
-    pairs = spread_join(filed, asked, ["entry"], where="levenshtein(po_number, candidate) = 1")
+    pairs = spread_join(filed, never_broadcast(asked), ["entry"], where="levenshtein(po_number, candidate) = 1")
     return pairs.select("po_number", "candidate").distinct()
 
 
@@ -37,10 +38,12 @@ def order_candidates(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAU
     known = receipts.selectExpr("po_number AS candidate").where("candidate IS NOT NULL").distinct()
     billed = eligible_invoices(lines, rules).select("po_number", "sku")
     unknown = billed.select("po_number").distinct().join(known.toDF("po_number"), "po_number", "left_anti")
-    wanted = spread_join(billed.distinct(), one_edit_apart(unknown, known), ["po_number"])
-    ordered = receipts.selectExpr("po_number AS candidate", "sku").distinct()
+    pairs = materialize(one_edit_apart(unknown, known))
+
+    wanted = spread_join(restrict(billed, key_set(pairs, "po_number")).distinct(), pairs, ["po_number"])
+    ordered = restrict(receipts.selectExpr("po_number AS candidate", "sku"), key_set(pairs, "candidate")).distinct()
     return (
-        spread_join(wanted, ordered, ["candidate", "sku"], "left_semi")
+        restrict(wanted, ordered)
         .groupBy("po_number", "candidate")
         .agg(*named(shared_skus="count(*)"))
         .select("*", *named(place="row_number() OVER (PARTITION BY po_number ORDER BY shared_skus DESC, candidate)"))

@@ -24,7 +24,8 @@ def monthly_table(spark: SparkSession, path: str) -> ParquetTable:
 def unbalanced_months(source: DataFrame, copy: DataFrame) -> DataFrame:
     """The months in which two tables differ in rows, quantity or exact amount."""
     signed = source.selectExpr("*", "1L AS side").unionByName(copy.selectExpr("*", "-1L AS side"))
-    gaps = named(lines="sum(side)", quantity="sum(side * quantity)", amount=f"sum(side * quantity * {money.price('unit_price')})")
+    amount = f"quantity * {money.price('unit_price')}"
+    gaps = named(lines="sum(side)", quantity="sum(side * quantity)", amount=f"sum(side * {amount})")
     return signed.groupBy("invoice_month").agg(*gaps).where("lines <> 0 OR quantity <> 0 OR amount <> 0")
 
 

@@ -1,13 +1,15 @@
 """Loading the two inboxes into the stored tables.
 
-The target table is the only record of what is loaded, and each load adds to it in one all-or-nothing write.
+The target table is the only record of what is loaded, and each load changes it in one all-or-nothing write.
 After a stop, wherever it fell, running the same load again neither loses nor repeats a file.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.functions.sql import named
@@ -15,78 +17,90 @@ from billsieve.operators import documents, exports, loading
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY
 from billsieve.sources.inbox import archive_files, read_inbox
-from billsieve.sources.storage import materialize
+from billsieve.sources.storage import materialize, shared_folder
 from billsieve.sources.store import Store
+from billsieve.sources.tables import ParquetTable, Table
 
 
 @dataclass(frozen=True)
 class LoadSummary:
     """What one load did. Files that were skipped, rejected or empty count as seen."""
 
-    inbox: str
-    files_seen: int
-    files_with_rejects: int
-    files_loaded: int
-    rows_loaded: int
+    files_seen: int = 0
+    files_with_rejects: int = 0
+    files_loaded: int = 0
+    rows_loaded: int = 0
 
 
-def _record(store: Store, inbox: str, deliveries: DataFrame, loaded: DataFrame) -> LoadSummary:
+def _record(log: ParquetTable, deliveries: DataFrame, loaded: DataFrame) -> LoadSummary:
     """Count the deliveries, which carry the flag `has_rejects`, and the loaded rows, and log the load as done."""
-    seen = deliveries.selectExpr("1 AS seen", "has_rejects", "bigint(NULL) AS rows")
-    per_file = loaded.groupBy("filename").count().selectExpr("NULL", "false", "count")
-    counts = seen.union(per_file).selectExpr("count(seen)", "count_if(has_rejects)", "count(rows)", "nvl(sum(rows), 0)")
-    summary = LoadSummary(inbox, *counts.first())
-    store.load_log.append_record(**asdict(summary), finished_at=datetime.now(UTC))
+    seen = deliveries.selectExpr("has_rejects", "bigint(NULL) AS size")
+    per_file = loaded.groupBy("filename").count().selectExpr("NULL", "count")
+    counts = named(
+        files_seen="count(has_rejects)",
+        files_with_rejects="count_if(has_rejects)",
+        files_loaded="count(size)",
+        rows_loaded="coalesce(sum(size), 0)",
+    )
+    summary = LoadSummary(**seen.union(per_file).agg(*counts).first().asDict())
+    log.append_record(**asdict(summary), finished_at=datetime.now(UTC))
     return summary
 
 
-def _load_invoices(files: DataFrame, store: Store, glob: str, write: Callable[[DataFrame], DataFrame]) -> LoadSummary:
-    parsed = materialize(documents.parse(documents.invoice_files(files, glob)).drop("document", "sections"))
-    store.invoice_quarantine.append_missing(documents.rejects(parsed.where("reject_reason IS NOT NULL")))
-    loaded = write(parsed)
-    return _record(store, "invoices", parsed.selectExpr("reject_reason IS NOT NULL AS has_rejects"), loaded)
+def _replaceable(table: Table) -> ParquetTable:
+    if not isinstance(table, ParquetTable):
+        raise TypeError("only Parquet tables can have rows replaced")
+    return table
+
+
+def _screen_invoices(files: DataFrame, store: Store, glob: str) -> DataFrame:
+    """Parse every invoice file once and quarantine the faults of the rejected ones."""
+    parsed = documents.parse(documents.invoice_files(files, glob)).drop("document", "sections")
+    parsed = materialize(parsed).select("*", *named(has_rejects="reject_reason IS NOT NULL"))
+    store.invoice_quarantine.append_missing(documents.rejects(parsed.where("has_rejects")))
+    return parsed
 
 
 def ingest_invoices(files: DataFrame, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
-    """Append the lines of each invoice file whose name is new, and quarantine the faults of rejected files."""
-    table = store.invoice_lines
-    return _load_invoices(files, store, glob, lambda parsed: table.append(loading.new_lines(parsed, table.read())))
+    """Append the lines of each invoice file whose name is new, and quarantine rejected files."""
+    parsed = _screen_invoices(files, store, glob)
+    taken = loading.loaded_names(store.invoice_lines.read(), among=parsed)
+    return _record(store.invoice_loads, parsed, store.invoice_lines.append(loading.new_lines(parsed, taken)))
 
 
 def reload_invoices(files: DataFrame, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
     """Like `ingest_invoices`, but a name's latest valid delivery replaces whatever is stored under that name."""
-    table = store.invoice_lines
-
-    def replace_files(parsed: DataFrame) -> DataFrame:
-        return table.replace(loading.latest_lines(parsed), keys=parsed.where(loading.LOADABLE))
-
-    return _load_invoices(files, store, glob, replace_files)
+    table = _replaceable(store.invoice_lines)
+    parsed = _screen_invoices(files, store, glob)
+    loaded = table.replace(loading.latest_lines(parsed), keys=parsed.where(loading.LOADABLE))
+    return _record(store.invoice_loads, parsed, loaded)
 
 
-def _load_exports(export_rows: DataFrame, store: Store, write: Callable[[DataFrame], DataFrame]) -> LoadSummary:
+def _screen_exports(export_rows: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Check every export row once and quarantine the invalid ones. Returns the rows and their deliveries."""
     checked = materialize(exports.check(export_rows))
     store.receipt_quarantine.append_missing(exports.rejects(checked))
-    loaded = write(checked)
-    return _record(store, "receipts", checked.groupBy(*DELIVERY).agg(*named(has_rejects="count(reason) > 0")), loaded)
+    return checked, checked.groupBy(*DELIVERY).agg(*named(has_rejects="count(reason) > 0"))
 
 
 def load_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
     """Append the valid rows of each export whose name is new, and quarantine invalid rows."""
-    table = store.po_receipts
-    return _load_exports(export_rows, store, lambda checked: table.append(exports.new_receipts(checked, table.read())))
+    checked, deliveries = _screen_exports(export_rows, store)
+    loaded = store.po_receipts.append(exports.new_receipts(checked, store.po_receipts.read()))
+    return _record(store.receipt_loads, deliveries, loaded)
 
 
 def upsert_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
     """Merge exports into the receipts table: the last statement of an order line replaces its stored rows."""
-    table = store.po_receipts
+    table = _replaceable(store.po_receipts)
+    checked, deliveries = _screen_exports(export_rows, store)
+    loaded = table.replace(exports.latest_receipts(checked), keys=exports.valid(checked))
+    return _record(store.receipt_loads, deliveries, loaded)
 
-    def replace_lines(checked: DataFrame) -> DataFrame:
-        return table.replace(exports.latest_receipts(checked), keys=exports.valid(checked))
 
-    return _load_exports(export_rows, store, replace_lines)
-
-
-def ingest_and_archive(files: DataFrame, store: Store, inbox: str, archive: str, glob: str = INVOICE_GLOB) -> LoadSummary:
+def ingest_and_archive(
+    files: DataFrame, store: Store, inbox: str, archive: str, glob: str = INVOICE_GLOB
+) -> LoadSummary:
     """Load files that were read from `inbox`, and only then move all of them to `archive`."""
     # The folder keeps changing, so the load and the move have to work from one reading of it.
     files = materialize(files)
@@ -98,3 +112,11 @@ def ingest_and_archive(files: DataFrame, store: Store, inbox: str, archive: str,
 def drain_inbox(spark: SparkSession, inbox: str, archive: str, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
     """Load the invoice files in a folder and archive each, whether it was loaded, skipped, rejected or empty."""
     return ingest_and_archive(read_inbox(spark, inbox, glob), store, inbox, archive, glob)
+
+
+def side_by_side(spark: SparkSession, *loads: Callable[[], LoadSummary]) -> list[LoadSummary]:
+    """Run loads that write to different tables at the same time, so that each fills the other's idle moments."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(loads)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]
+    return [load.result() for load in running]

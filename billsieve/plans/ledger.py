@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from billsieve.functions.sql import first_match, literal, named
+from billsieve.operators import rollups
 from billsieve.operators.reconcile import month_end_discrepancies
 from billsieve.rules import DEFAULT_RULES, Rules, today
 from billsieve.schemas import LEDGER, PAIR
@@ -55,8 +56,13 @@ def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: date) -> DataF
     )
 
 
-def update_ledger(store: Store, as_of: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def update_ledger(
+    store: Store, as_of: date | None = None, rules: Rules = DEFAULT_RULES, *, fold_keys: bool = False
+) -> DataFrame:
     """Merge the month-end findings over the stored tables into the store's ledger, and return it as read back."""
     as_of = as_of or today()
-    findings = month_end_discrepancies(store.invoice_lines.snapshot(), store.po_receipts.snapshot(), as_of, rules)
+    lines, receipts = store.invoice_lines.snapshot(), store.po_receipts.snapshot()
+    if fold_keys:
+        lines, receipts, rules = rollups.fold_keys(lines), rollups.fold_keys(receipts), rules.folded()
+    findings = month_end_discrepancies(lines, receipts, as_of, rules)
     return store.ledger.overwrite(merge_findings(store.ledger.read(), findings, as_of))

@@ -26,14 +26,16 @@ QUALIFY place <= 20"""
 
 TOLERANCE_SWEEP = " UNION ALL ".join(
     f"""FROM (WITH {judged_pairs(percent=percent)}
-        SELECT {percent} AS tolerance_pct, finding, count(*) AS findings, coalesce(sum(abs(t - rt)), 0) / 100 AS abs_diff
+        SELECT {percent} AS tolerance_pct, finding, count(*) AS findings,
+               coalesce(sum(abs(t - rt)), 0) / 100 AS abs_diff
         FROM reported GROUP BY finding)"""
     for percent in (1, 2, 3, 5, 10)
 )
 
 NOT_FOUND_CAUSES = f"""
 WITH {JUDGED},
-known AS (SELECT DISTINCT upper(rtrim(po_number, ' ')) AS known_order, upper(rtrim(sku, ' ')) AS known_sku FROM po_receipts)
+known AS (
+    SELECT DISTINCT upper(rtrim(po_number, ' ')) AS known_order, upper(rtrim(sku, ' ')) AS known_sku FROM po_receipts)
 SELECT {_GROUP_KEY}, edi_total AS total,
        CASE WHEN bool_or(known_sku IN (upper(rtrim(sku, ' ')), 'DELETED')) THEN 'SPELLING'
             WHEN count(known_order) > 0 THEN 'SKU_MISSING' ELSE 'ORDER_MISSING' END AS cause,
@@ -69,7 +71,8 @@ SELECT po_number, sku, too_much / 100 AS overbilled, coalesce(n, 0) AS credit_li
 FROM excess LEFT JOIN credits USING (po_number, sku)"""
 
 ORDER_CANDIDATES = f"""
-WITH unknown_lines AS (SELECT DISTINCT po_number, sku FROM ({ELIGIBLE_INVOICES}) ANTI JOIN po_receipts USING (po_number))
+WITH unknown_lines AS (
+    SELECT DISTINCT po_number, sku FROM ({ELIGIBLE_INVOICES}) ANTI JOIN po_receipts USING (po_number))
 SELECT po_number, candidate, count(*) AS shared_skus,
        (row_number() OVER (PARTITION BY po_number ORDER BY count(*) DESC, candidate))::INTEGER AS place
 FROM unknown_lines JOIN (SELECT DISTINCT po_number AS candidate, sku FROM po_receipts) USING (sku)

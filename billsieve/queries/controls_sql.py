@@ -17,15 +17,22 @@ LOADED_FILES = " UNION ALL ".join(
 _MIXED_FILES = """SELECT filename FROM invoice_lines GROUP BY 1 HAVING greatest(count(DISTINCT po_number),
     count(DISTINCT invoice_number), count(DISTINCT invoice_date), count(DISTINCT doc_type)) > 1"""
 
+_TOTAL_GAP = f"{micros('total')} - quantity * {micros('unit_price')}"
+
+
+def _incomplete(table: str, optional: str) -> str:
+    return f"EXCEPT ALL FROM {table} WHERE COLUMNS(* EXCLUDE {optional}) IS NOT NULL"
+
+
 TABLE_FLAWS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{rule}' AS rule, (SELECT count(*) FROM {table}) AS checked,
                (SELECT count(*) FROM (FROM {table} {breaking})) AS violations"""
     for table, rule, breaking in (
-        ("invoice_lines", "MISSING_VALUE", "EXCEPT ALL FROM invoice_lines WHERE COLUMNS(* EXCLUDE description) NOTNULL"),
+        ("invoice_lines", "MISSING_VALUE", _incomplete("invoice_lines", optional="description")),
         ("invoice_lines", "REPEATED_ROW", "EXCEPT ALL SELECT DISTINCT * FROM invoice_lines"),
-        ("invoice_lines", "TOTAL_MISMATCH", f"WHERE abs({micros('total')} - quantity * {micros('unit_price')}) > 10000"),
+        ("invoice_lines", "TOTAL_MISMATCH", f"WHERE abs({_TOTAL_GAP}) > 10000"),
         ("invoice_lines", "MIXED_HEADER", f"WHERE filename IN ({_MIXED_FILES})"),
-        ("po_receipts", "MISSING_VALUE", "EXCEPT ALL FROM po_receipts WHERE COLUMNS(* EXCLUDE filename) NOTNULL"),
+        ("po_receipts", "MISSING_VALUE", _incomplete("po_receipts", optional="filename")),
         ("po_receipts", "REPEATED_ROW", "EXCEPT ALL SELECT DISTINCT * FROM po_receipts"),
         ("po_receipts", "UNBALANCED", "WHERE received::BIGINT + remaining <> quantity"),
         ("po_receipts", "BAD_PACK", "WHERE uom_quantity < 1"),
@@ -94,7 +101,8 @@ covered AS (
     SELECT po_number, sku, invoice_date, receipt_date,
            least(b.last_unit, r.last_unit) - greatest(b.last_unit - b.n, r.last_unit - r.n) AS shared
     FROM b JOIN r USING (po_number, sku) WHERE shared > 0)
-SELECT po_number, sku, invoice_date, receipt_date, shared::BIGINT AS units, (invoice_date - receipt_date)::INTEGER AS lag_days
+SELECT po_number, sku, invoice_date, receipt_date, shared::BIGINT AS units,
+       (invoice_date - receipt_date)::INTEGER AS lag_days
 FROM covered
 UNION ALL
 SELECT po_number, sku, invoice_date, NULL, (n - coalesce(sum(shared), 0))::BIGINT AS units, NULL
@@ -121,7 +129,8 @@ LINKED_ORDERS = """
 WITH RECURSIVE
 uses AS (SELECT DISTINCT po_number, invoice_number FROM invoice_lines WHERE lower(po_number) NOT IN ('', 'christmas')),
 links AS MATERIALIZED (
-    SELECT a.po_number AS near, b.po_number AS far FROM uses a JOIN uses b USING (invoice_number) WHERE invoice_number <> ''),
+    SELECT a.po_number AS near, b.po_number AS far
+    FROM uses a JOIN uses b USING (invoice_number) WHERE invoice_number <> ''),
 reach AS (SELECT po_number, po_number AS near FROM uses UNION SELECT po_number, far FROM reach JOIN links USING (near))
 SELECT po_number, min(near) AS cluster, count(*) AS cluster_size FROM reach GROUP BY po_number"""
 

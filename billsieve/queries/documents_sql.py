@@ -85,7 +85,8 @@ billed AS (
 sent_lines AS (SELECT * EXCLUDE (header_pos, recovered) FROM billed WHERE NOT recovered),
 envelopes AS (
     SELECT filename, arrived_at, coalesce(trim(isa[7], ' '), '') AS sender, trim(isa[14], ' ') AS control
-    FROM (SELECT filename, arrived_at, arg_min(elements, pos) FILTER (tag = 'ISA') AS isa FROM segments GROUP BY ALL))"""
+    FROM (SELECT filename, arrived_at, arg_min(elements, pos) FILTER (tag = 'ISA') AS isa
+          FROM segments GROUP BY ALL))"""
 
 ELEMENTS = f"""
 SELECT filename, arrived_at, pos, tag, (n - 1)::INTEGER AS element_no, value
@@ -101,7 +102,8 @@ ITEMS = f"WITH {PARSED} SELECT * EXCLUDE (segment) FROM items"
 
 DESCRIBED_ITEMS = f"SELECT * EXCLUDE (header_pos, attached) FROM ({ITEMS})"
 
-ATTACHED_ITEMS = f"SELECT * EXCLUDE (attached) FROM ({ITEMS}) JOIN ({LAST_HEADERS}) USING (filename, arrived_at, header_pos)"
+ATTACHED_ITEMS = f"""
+SELECT * EXCLUDE (attached) FROM ({ITEMS}) JOIN ({LAST_HEADERS}) USING (filename, arrived_at, header_pos)"""
 
 REJECTS = f"WITH {PARSED} SELECT * FROM rejects"
 

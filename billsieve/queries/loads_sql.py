@@ -1,6 +1,14 @@
 """The results of `queries.loads` in DuckDB SQL."""
 
-from billsieve.queries.documents_sql import INVOICE_FILES, PARSED, SENT_LINES, cents, finite_number, micros, whole_number
+from billsieve.queries.documents_sql import (
+    INVOICE_FILES,
+    PARSED,
+    SENT_LINES,
+    cents,
+    finite_number,
+    micros,
+    whole_number,
+)
 
 NEW_LINES = f"""
 SELECT * EXCLUDE (pos) FROM ({SENT_LINES}) ANTI JOIN invoice_lines USING (filename)
@@ -15,12 +23,16 @@ _TYPED_EXPORT_FIELDS = {
     "unit_price": finite_number("e.unit_price"),
 }
 
+_BLANK_OR_READABLE = [
+    f"(coalesce(trim(e.{name}, ' '), '') = '' OR {typed} IS NOT NULL)" for name, typed in _TYPED_EXPORT_FIELDS.items()
+]
+
 VALID_EXPORTS = f"""
 SELECT * EXCLUDE (filename, row_no)
          REPLACE ({", ".join(f"{typed} AS {name}" for name, typed in _TYPED_EXPORT_FIELDS.items())}),
        filename
 FROM receipt_exports e
-WHERE {" AND ".join(f"(coalesce(trim(e.{n}, ' '), '') = '' OR {v} IS NOT NULL)" for n, v in _TYPED_EXPORT_FIELDS.items())}"""
+WHERE {" AND ".join(_BLANK_OR_READABLE)}"""
 
 NEW_RECEIPTS = f"""
 SELECT * FROM ({VALID_EXPORTS}) ANTI JOIN po_receipts USING (filename)

@@ -80,7 +80,7 @@ def receipts_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_per_po(spark: SparkSession, folder: str) -> DataFrame:
     """The source files of each order over the whole invoice history, as one list."""
-    return reconcile.files_per_order(invoice_table_scan(spark, folder))
+    return reconcile.files_per_order(reconcile.order_files(invoice_table_scan(spark, folder)))
 
 
 def match_receipts(spark: SparkSession, folder: str, as_of: date = STORED_AS_OF) -> DataFrame:

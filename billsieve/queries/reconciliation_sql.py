@@ -134,7 +134,9 @@ AMOUNT_VARIANCES = f"WITH {JUDGED} SELECT {PAIR_KEY}, edi_total, po_real_total,
 GATED_PAIRS = f"WITH {JUDGED} SELECT {PAIR_KEY}, {_GATE_FLAGS} FROM judged WHERE gated"
 CLASSIFIED_PAIRS = f"WITH {JUDGED} SELECT {PAIR_KEY}, finding FROM judged"
 REPORTED_PAIRS = f"WITH {JUDGED} SELECT {PAIR_KEY}, finding FROM reported"
-REPORTED_PAIRS_WITH_FILES = f"SELECT * EXCLUDE (files) FROM ({REPORTED_PAIRS}) LEFT JOIN ({FILE_LISTS}) USING (po_number)"
+
+REPORTED_PAIRS_WITH_FILES = f"""
+SELECT * EXCLUDE (files) FROM ({REPORTED_PAIRS}) LEFT JOIN ({FILE_LISTS}) USING (po_number)"""
 
 ZERO_DENOMINATORS = f"""
 WITH {JUDGED}

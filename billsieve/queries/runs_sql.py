@@ -3,7 +3,14 @@
 from billsieve.queries import INBOX_AS_OF
 from billsieve.queries.documents_sql import INVOICE_FILES
 from billsieve.queries.loads_sql import NEW_LINES, NEW_RECEIPTS
-from billsieve.queries.reconciliation_sql import JUDGED, MONTH_END_FINDINGS, PAIR_KEY, findings, judged_pairs, on_latest_day
+from billsieve.queries.reconciliation_sql import (
+    JUDGED,
+    MONTH_END_FINDINGS,
+    PAIR_KEY,
+    findings,
+    judged_pairs,
+    on_latest_day,
+)
 
 _AS_OF = f"DATE '{INBOX_AS_OF}'"
 
@@ -61,7 +68,9 @@ run_lines AS (
         WHEN month_end = 'Y' THEN invoice_date >= date_trunc('month', run_date) - INTERVAL 1 MONTH
         ELSE invoice_date = latest_day AND invoice_date >= run_date - 5 END),
 run_receipts AS (SELECT * REPLACE ({_RUN_ORDER}) FROM all_receipts JOIN runs ON (arrived_at > started_at) IS NOT TRUE),
-counts AS (WITH {_EVERY_RUN} SELECT split_part(po_number, '|', 2)::BIGINT AS run_id, count(*) AS n FROM reported GROUP BY 1)
+counts AS (
+    WITH {_EVERY_RUN}
+    SELECT split_part(po_number, '|', 2)::BIGINT AS run_id, count(*) AS n FROM reported GROUP BY 1)
 SELECT *, CASE WHEN findings > 0 THEN if(edi_files * po_files > 0, 'FINDINGS', 'FINDINGS_STALE_INPUT')
                WHEN edi_files * po_files > 0 THEN 'CLEAN' WHEN edi_files + po_files = 0 THEN 'NO_INPUT'
                WHEN edi_files = 0 THEN 'NO_EDI_INPUT' ELSE 'NO_PO_INPUT' END AS status

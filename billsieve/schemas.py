@@ -102,7 +102,6 @@ INVOICE_QUARANTINE = schema(
 RECEIPT_QUARANTINE = schema(filename=STRING, arrived_at=TIMESTAMP, row_no=BIGINT, reason=STRING, value=STRING)
 
 LOAD_LOG = schema(
-    inbox=STRING,
     files_seen=BIGINT,
     files_with_rejects=BIGINT,
     files_loaded=BIGINT,

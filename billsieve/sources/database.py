@@ -1,5 +1,6 @@
 """The two stored tables in a relational database, over JDBC."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -7,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billsieve import schemas
@@ -43,6 +45,12 @@ class Database:
             yield connection
 
 
+def storable(rows: DataFrame) -> DataFrame:
+    """`rows` with null for NaN and infinity, which SQL databases refuse and which count as no amount anyway."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table that is read and written over several connections at once.
@@ -76,7 +84,7 @@ class JdbcTable:
         Each Spark task commits on its own, and a retried task may commit twice. So the tasks fill a staging
         table, and once its row count is right a single statement copies it over.
         """
-        rows = materialize(conform(rows, self.schema))
+        rows = materialize(storable(conform(rows, self.schema)))
         expected = rows.count()
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.database.properties}
         columns = ", ".join(self._quoted(*self.schema.names))
@@ -95,7 +103,8 @@ class JdbcTable:
     def _date_ranges(self) -> list[str]:
         """Conditions that split the table by date and together cover every row, undated ones included."""
         (day,) = self._quoted(self.date_column)
-        per_day = sorted(self._select(f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}"))
+        counting = f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}"
+        per_day = sorted(self._select(counting))
         earlier = [0, *accumulate(rows for _, rows in per_day)]
         first_days = {}
         for (value, _), before in zip(per_day, earlier, strict=False):

@@ -21,7 +21,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from billsieve.rules import INVOICE_GLOB
 
 _COLUMNS = pa.schema(
-    [("filename", pa.string()), ("arrived_at", pa.timestamp("us", "UTC")), ("text", pa.string()), ("size_bytes", pa.int64())]
+    {"filename": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "text": pa.string(), "size_bytes": pa.int64()}
 )
 
 # A task reads about this many bytes, with opening a file counted as a fixed cost.
@@ -119,7 +119,9 @@ def read_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> Dat
     return spark.read.format(InboxSource.name()).load(inbox, glob=glob)
 
 
-def stream_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB, files_per_batch: int = 1_000_000) -> DataFrame:
+def stream_inbox(
+    spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB, files_per_batch: int = 1_000_000
+) -> DataFrame:
     """`read_inbox` as a stream, oldest files first. A file comes again in every batch until it is archived."""
     spark.dataSource.register(InboxSource)
     return spark.readStream.format(InboxSource.name()).load(inbox, glob=glob, files_per_batch=files_per_batch)

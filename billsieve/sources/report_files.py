@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named
-from billsieve.operators.reconcile import in_report_order
+from billsieve.operators.reconcile import in_report_order, order_files
 from billsieve.operators.report import HEADINGS, REPORT, lay_out
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import key_set, restrict
 from billsieve.schemas import schema
 from billsieve.sources.storage import glob_paths, materialize
 from billsieve.sources.tables import no_rows
@@ -16,7 +16,13 @@ from billsieve.sources.tables import no_rows
 # A spreadsheet holds a little over a million rows.
 ROWS_PER_FILE = 1_000_000
 
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_report(findings: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
@@ -32,6 +38,14 @@ def write_report(findings: DataFrame, path: str, rows_per_file: int = ROWS_PER_F
     return rows
 
 
+def write_order_files(lines: DataFrame, report: str, path: str) -> None:
+    """Write the source files of the orders in a written report, one per row, to the new folder `path`."""
+    orders = key_set(read_report(lines.sparkSession, report), "po_number")
+    names = restrict(order_files(lines), orders).orderBy("po_number", "filename")
+    writer = names.toDF(*(HEADINGS[name] for name in names.columns)).write
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, **_CSV)
+
+
 def _read_with_files(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None or not glob_paths(spark, path):
         return no_rows(spark, REPORT).withColumn("part", F.lit(""))
@@ -50,10 +64,10 @@ def read_numbered_report(spark: SparkSession, path: str | None) -> DataFrame:
     """`read_report` with `row_no`, each row's position across the files, from 1."""
     # A file with quoted line breaks is read by one task from top to bottom, so its ids are consecutive.
     rows = materialize(_read_with_files(spark, path).withColumn("row_id", F.monotonically_increasing_id()))
-    # This window has no partition, but only one row per file.
+    # There is one offset per file, which bounds both the unpartitioned window and the broadcast.
     offsets = (
         rows.groupBy("part")
         .agg(*named(rows="count(*)", last_id="max(row_id)"))
         .selectExpr("part", "sum(rows) OVER (ORDER BY part) - last_id AS offset")
     )
-    return spread_join(rows, offsets, ["part"]).selectExpr("row_id + offset AS row_no", *REPORT.names)
+    return rows.join(F.broadcast(offsets), "part").selectExpr("row_id + offset AS row_no", *REPORT.names)

@@ -22,7 +22,8 @@ class Store:
     receipt_quarantine: ParquetTable
     findings: ParquetTable
     ledger: ParquetTable
-    load_log: ParquetTable
+    invoice_loads: ParquetTable
+    receipt_loads: ParquetTable
     run_log: ParquetTable
 
     @classmethod
@@ -41,7 +42,8 @@ class Store:
             "receipt_quarantine": (schemas.RECEIPT_QUARANTINE, (*schemas.DELIVERY, "row_no")),
             "findings": (schemas.FINDINGS, ("po_number",)),
             "ledger": (schemas.LEDGER,),
-            "load_log": (schemas.LOAD_LOG,),
+            "invoice_loads": (schemas.LOAD_LOG,),
+            "receipt_loads": (schemas.LOAD_LOG,),
             "run_log": (schemas.RUN_LOG,),
         }
         tables = {name: ParquetTable(spark, f"{root}/{name}", *details) for name, details in layout.items()}

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billsieve import schemas
 from billsieve.operators import documents
-from billsieve.operators.reconcile import of_orders, reconcile
+from billsieve.operators.reconcile import reconcile
+from billsieve.operators.skew import key_set
 from billsieve.plans import ingest
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
-from billsieve.sources.storage import materialize
 from billsieve.sources.store import Store
 from billsieve.streaming.feeds import COMPACT_ABOVE, start
 
@@ -52,22 +52,24 @@ def start_reconcile(
     They are taken from the batch, not from what it appended: when a batch is repeated after a stop it appends
     nothing, but its findings may not have been written yet.
     """
-    if not store.findings.exists():
+    spark = files.sparkSession
+
+    def current_findings(orders: DataFrame | None = None) -> DataFrame:
         lines, receipts = store.invoice_lines.snapshot(), store.po_receipts.snapshot()
-        store.findings.overwrite(reconcile(lines, receipts, as_of, month_end=True, rules=rules))
+        return reconcile(lines, receipts, as_of, month_end=True, rules=rules, orders=orders)
 
     def on_batch(batch: DataFrame) -> None:
         new_files = batch.where("row_no IS NULL").select(*schemas.EDI_FILES.names)
         new_rows = batch.where("row_no IS NOT NULL").select(*schemas.RECEIPT_EXPORTS.names)
-        ingest.ingest_invoices(new_files, store)
-        ingest.load_receipts(new_rows, store)
-
+        ingest.side_by_side(
+            spark, lambda: ingest.ingest_invoices(new_files, store), lambda: ingest.load_receipts(new_rows, store)
+        )
         billed = documents.headers(new_files).where("is_last").select("po_number")
-        orders = materialize(billed.union(new_rows.select("po_number")).dropna().distinct())
-        lines = materialize(of_orders(store.invoice_lines.read().drop("description"), orders))
-        receipts = materialize(of_orders(store.po_receipts.read().drop("filename"), orders))
-        store.findings.replace(reconcile(lines, receipts, as_of, month_end=True, rules=rules), keys=orders)
+        orders = key_set(billed.union(new_rows.select("po_number")), "po_number")
+        store.findings.replace(current_findings(orders), keys=orders)
         store.findings.compact(COMPACT_ABOVE)
 
+    if not store.findings.exists():
+        store.findings.overwrite(current_findings())
     both = documents.invoice_files(files).unionByName(export_rows, allowMissingColumns=True)
     return start(both, on_batch, checkpoint, every)

@@ -100,10 +100,11 @@ def feed_silences(spark: SparkSession, folder: str) -> ParquetTable:
 
 
 def _silences(sender_days: DataFrame, hours: int) -> DataFrame:
+    next_arrival = "lead(first_at) OVER (PARTITION BY sender ORDER BY day)"
     feed_time = sender_days.agg(F.max("last_at")).scalar()
     return (
         sender_days.where("sender <> ''")
-        .selectExpr("sender", "last_at AS silent_from", "lead(first_at) OVER (PARTITION BY sender ORDER BY day) AS silent_to")
+        .select("sender", *named(silent_from="last_at", silent_to=next_arrival))
         .where(F.coalesce("silent_to", feed_time) > F.expr(clock.add_hours("silent_from", hours)))
     )
 

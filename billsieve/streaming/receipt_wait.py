@@ -42,15 +42,16 @@ def exports_around(invoices: DataFrame, exports: DataFrame, hours_before: int, h
     arrivals = exports.groupBy("po_number", F.col("arrived_at").alias("at")).agg(
         *named(step=str(_EXPORT_ARRIVES), arriving="count(*)")
     )
-    timeline = running_totals(
-        readings.unionByName(arrivals, allowMissingColumns=True), ["po_number"], ["at", "step", "filename"], so_far="arriving"
-    )
+    events = readings.unionByName(arrivals, allowMissingColumns=True)
+    timeline = running_totals(events, ["po_number"], ["at", "step", "filename"], so_far="arriving")
     windows = (
         timeline.where("arriving = 0")
         .groupBy(*DELIVERY, "po_number")
         .agg(*named(earlier="min(so_far)", exports="max(so_far) - min(so_far)"))
     )
-    next_export = timeline.where("arriving > 0").selectExpr("po_number", "so_far - arriving AS earlier", "at AS first_export_at")
+    next_export = timeline.where("arriving > 0").select(
+        "po_number", *named(earlier="so_far - arriving", first_export_at="at")
+    )
     return spread_join(windows, next_export, ["po_number", "earlier"], "left", where="exports > 0").drop("earlier")
 
 
@@ -79,7 +80,8 @@ def start_receipt_wait(
     table = receipt_waits(files.sparkSession, folder)
 
     def near_news(hours_before: int, hours_after: int) -> str:
-        return f"arrived_at BETWEEN {clock.add_hours('first_news', -hours_before)} AND {clock.add_hours('last_news', hours_after)}"
+        earliest, latest = clock.add_hours("first_news", -hours_before), clock.add_hours("last_news", hours_after)
+        return f"arrived_at BETWEEN {earliest} AND {latest}"
 
     def on_batch(batch: DataFrame) -> None:
         news = mentions.append(batch.distinct())
