@@ -52,4 +52,4 @@ def once(expression: str) -> str:
     The lambda also keeps the expression out of whole-stage code, where a long one would make the generated
     method too large for the JVM to compile.
     """
-    return f"explode(transform(array({expression}), result -> result))"
+    return f"explode(filter(array({expression}), result -> true))"

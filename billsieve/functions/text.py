@@ -41,7 +41,10 @@ def iso_date(text: str) -> str:
 
 def fold(text: str) -> str:
     """A key as a case-insensitive, space-padded database collation sees it."""
-    return f"upper(rtrim({text}))"
+    key = f"rtrim({text})"
+    # Beyond ASCII, a plain upper() follows the JVM's locale.
+    any_locale = f"collate(upper(collate({key}, 'UNICODE')), 'UTF8_BINARY')"
+    return f"IF(length({text}) = octet_length({text}), upper({key}), {any_locale})"
 
 
 def equals_any_case(text: str, word: str) -> str:

@@ -1,7 +1,8 @@
 """Expressions over the text of an X12 file.
 
-A *document* is an array of segments, each an array of elements. Element 0 is the segment's tag. Positions
-count from 0, and reading past the end gives null.
+A file is a run of segments, and a segment a run of elements whose first is its tag. The functions that look
+things up expect a column `document`, the array of a file's segments. Positions count from 0, and reading past
+the end gives null.
 """
 
 from billsieve.functions.sql import literal
@@ -27,31 +28,36 @@ def elements(segment: str) -> str:
     return rf"split({segment}, '\\{ELEMENT_SEPARATOR}', -1)"
 
 
-def document(text: str) -> str:
-    """A file's text as a document."""
-    return f"transform({segments(text)}, segment -> {elements('segment')})"
+def tag(segment: str) -> str:
+    """The first element of a segment, without splitting the rest."""
+    return f"substring_index({segment}, {literal(ELEMENT_SEPARATOR)}, 1)"
 
 
-def positions(tag: str, within: str = "document") -> str:
-    """The positions of the segments with exactly this tag, ascending."""
-    return f"filter(sequence(0, size({within}) - 1), place -> {within}[place][0] = {literal(tag)})"
+def positions(name: str, first: str = "0", last: str = "size(document) - 1") -> str:
+    """The positions from `first` to `last` of the document's segments with exactly this tag, ascending."""
+    return f"filter(sequence({first}, {last}), place -> {tag('get(document, place)')} = {literal(name)})"
 
 
-def element(position: str, number: int, within: str = "document") -> str:
-    """One element of the segment at `position`."""
-    return f"get(get({within}, {position}), {number})"
+def elements_at(position: str) -> str:
+    """The elements of the document's segment at `position`."""
+    return elements(f"get(document, {position})")
 
 
-def envelope_element(number: int, within: str = "document") -> str:
-    """One element of the first interchange header, without its padding."""
-    return f"trim({element(f'get({positions("ISA", within)}, 0)', number, within)})"
+def element(position: str, number: int) -> str:
+    """One element of the document's segment at `position`."""
+    return f"get({elements_at(position)}, {number})"
 
 
-def sender(within: str = "document") -> str:
-    """Who sent the file according to its envelope; empty if it does not say."""
-    return f"coalesce({envelope_element(6, within)}, '')"
+def _envelope_element(number: int) -> str:
+    first_envelope = f"get({positions('ISA')}, 0)"
+    return f"trim({element(first_envelope, number)})"
 
 
-def control_number(within: str = "document") -> str:
-    """The sender's running number for the file, as text."""
-    return envelope_element(13, within)
+def sender() -> str:
+    """Who sent the document according to its envelope; empty if it does not say."""
+    return f"coalesce({_envelope_element(6)}, '')"
+
+
+def control_number() -> str:
+    """The sender's running number for the document, as text."""
+    return _envelope_element(13)

@@ -105,4 +105,5 @@ def load(path: str) -> PipelineModel:
 def score(model: PipelineModel, groups: DataFrame) -> DataFrame:
     """Rows of `features` with the estimated probability of a finding as `score`, in place of the categories."""
     kept = [name for name in groups.columns if name not in _FEATURES]
-    return model.transform(groups).select(*kept, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    # Rounding hides the last bits of the fit, which depend on the order in which its tasks finish.
+    return model.transform(groups).select(*kept, F.round(vector_to_array("probability")[1], 4).alias("score"))

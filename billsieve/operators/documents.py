@@ -47,17 +47,24 @@ def item_fields(elements: str, following: str) -> dict[str, str]:
     }
 
 
-_HEADER = record(pos="start", **header_fields("document[start]"))
-_ITEM = record(pos="pos", **item_fields("document[pos]", "get(document, pos + 1)"))
+# Only headers, items and the segments after items are split into elements, each once.
+_HEADERS = f"""
+    transform(
+        transform({x12.positions(HEADER_TAG)}, pos -> struct(pos, {x12.elements_at("pos")} AS elements)),
+        found -> {record(pos="found.pos", **header_fields("found.elements"))})
+"""
+
+_ITEMS = f"""
+    transform(
+        transform(
+            {x12.positions(ITEM_TAG, "coalesce(header.pos, 0)", "coalesce(next_header.pos, size(document))")},
+            pos -> struct(pos, {x12.elements_at("pos")} AS elements, {x12.elements_at("pos + 1")} AS following)),
+        found -> {record(pos="found.pos", **item_fields("found.elements", "found.following"))})
+"""
 
 # A section is a header with the items up to the next header. The first has no header: it holds early items.
 _SECTIONS = f"""
-    zip_with(concat(array(-1), header_positions), concat(header_positions, array(size(document))),
-        (start, stop) -> named_struct(
-            'header', IF(start >= 0, {_HEADER}, NULL),
-            'items', transform(
-                filter(sequence(start, stop), pos -> {x12.element("pos", 0)} = {literal(ITEM_TAG)}),
-                pos -> {_ITEM})))
+    zip_with(concat(array(NULL), headers), headers, (header, next_header) -> struct(header, {_ITEMS} AS items))
 """
 
 _HEADER_FAULT = first_match(
@@ -90,7 +97,7 @@ _VERDICTS = f"""
 _FAULTS = f"""
     transform(filter({_VERDICTS}, verdict -> verdict.reason IS NOT NULL), fault -> named_struct(
         'pos', fault.pos,
-        'segment', array_join(get(document, fault.pos), {literal(x12.ELEMENT_SEPARATOR)}),
+        'segment', get(document, fault.pos),
         'reason', fault.reason,
         'fatal', fault.reason NOT IN ({", ".join(map(literal, WARNINGS))})))
 """
@@ -121,7 +128,7 @@ def normalize(files: DataFrame) -> DataFrame:
 
 def split_documents(files: DataFrame) -> DataFrame:
     """The deliveries with their text replaced by a `document` (see `functions.x12`)."""
-    return files.select(*DELIVERY, *named(document=once(x12.document("text"))))
+    return files.select(*DELIVERY, *named(document=once(x12.segments("text"))))
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -134,7 +141,7 @@ def parse(files: DataFrame) -> DataFrame:
     """
     return (
         split_documents(files)
-        .select("*", *named(header_positions=x12.positions(HEADER_TAG)))
+        .select("*", *named(headers=once(_HEADERS)))
         .select(*DELIVERY, "document", *named(sections=once(_SECTIONS)))
         .select("*", *named(faults=once(_FAULTS)))
         .selectExpr(
@@ -158,10 +165,9 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 def headers(files: DataFrame) -> DataFrame:
     """One row per header segment, well-formed or not. `is_last` marks the one that counts."""
-    found = f"transform({x12.positions(HEADER_TAG)}, start -> {_HEADER})"
     return (
         split_documents(files)
-        .select(*DELIVERY, *named(headers=once(found)))
+        .select(*DELIVERY, *named(headers=once(_HEADERS)))
         .selectExpr(*DELIVERY, "try_element_at(headers, -1).pos AS last_pos", "headers")
         .selectExpr(*DELIVERY, "last_pos", "inline(headers)")
         .selectExpr(*DELIVERY, "pos", *HEADER_FIELDS, "pos = last_pos AS is_last")

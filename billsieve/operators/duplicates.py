@@ -82,9 +82,8 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select("small", "small_size", "large", "large_size").distinct()
 
 
-def _similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_pairs(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidate pairs whose exact overlap reaches the threshold."""
-    candidates = _candidate_pairs(items, threshold)
     small_items = spread_join(items.selectExpr("filename AS small", *_ITEM), candidates, ["small"])
     return (
         restrict(small_items, items.selectExpr("filename AS large", *_ITEM))
@@ -110,7 +109,8 @@ def near_duplicates(
     originals = spread_join(items, copies.where("filename <> original").select("filename"), ["filename"], "left_anti")
 
     within_sets = copies.where("filename = original").selectExpr("original", "original", "lines", "1D")
-    pairs = _similar_pairs(originals, Fraction(str(threshold))).union(within_sets)
+    least = Fraction(str(threshold))
+    pairs = _similar_pairs(_candidate_pairs(originals, least), items, least).union(within_sets)
     for side in ("small", "large"):
         members = copies.selectExpr(f"original AS {side}", f"filename AS {side}_copy")
         pairs = spread_join(pairs.hint("rebalance"), members, [side], "left")

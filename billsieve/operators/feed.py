@@ -19,13 +19,15 @@ def control_totals(parsed: DataFrame) -> DataFrame:
     def last(tag: str) -> str:
         return f"array_max({x12.positions(tag)})"
 
-    trailers = named(
+    stated = named(
         cents=x12.element(last("TDS"), 1),
         item_count=x12.element(last("CTT"), 1),
         set_end=last("SE"),
+        amounts=f"array_compact(transform(items, item -> item.quantity * {money.price('item.unit_price')}))",
     )
-    item_amount = f"item.quantity * {money.price('item.unit_price')}"
-    billed = f"aggregate(items, {money.amount('0')}, (so_far, item) -> so_far + coalesce({item_amount}, 0))"
+    # Items that all lack a usable price have no amount, which is not the same as an amount of zero.
+    billed = f"aggregate(amounts, {money.amount('0')}, (so_far, amount) -> so_far + amount)"
+    billed = f"IF(size(amounts) > 0 OR size(items) = 0, {billed}, NULL)"
     totals = named(
         declared_cents=text.to_integer("cents", "BIGINT"),
         actual_cents=f"try_cast(round({billed}, 2) * 100 AS BIGINT)",
@@ -35,7 +37,7 @@ def control_totals(parsed: DataFrame) -> DataFrame:
         actual_segments=f"set_end + 1L - array_max(filter({x12.positions('ST')}, start -> start < set_end))",
     )
     agree = " AND ".join(f"declared_{name} = actual_{name}" for name in ("cents", "items", "segments"))
-    checked = documents.valid(parsed).select("*", *trailers).select(*DELIVERY, *totals)
+    checked = documents.valid(parsed).select("*", *stated).select(*DELIVERY, *totals)
     return checked.select("*", *named(balanced=holds(agree)))
 
 

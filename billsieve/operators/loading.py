@@ -96,10 +96,9 @@ def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
     comparable = ["round(unit_price, 6) + 0D AS unit_price" if name == "unit_price" else name for name in values]
     names = key_set(loaded_names(stored, files), "filename")
     resent = documents.valid(documents.parse(restrict(files, names)))
-    kept = restrict(stored, names)
 
     sent_rows = documents.lines(resent).selectExpr("arrived_at", *comparable).groupBy("arrived_at", *values)
-    kept_rows = kept.selectExpr(*comparable).groupBy(*values)
+    kept_rows = restrict(stored, names).selectExpr(*comparable).groupBy(*values)
     paired = spread_join(sent_rows.agg(*named(sent="count(*)")), kept_rows.agg(*named(kept="count(*)")), values)
     deliveries = (
         resent.selectExpr(*DELIVERY, "size(items) AS sent", "0L AS paired")
@@ -108,7 +107,7 @@ def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(*named(sent_lines="sum(sent)", paired="sum(paired)"))
     )
     verdict = first_match([("CHANGED", "stored_lines > paired"), ("HALF_LOADED", "sent_lines > paired")], "SAME")
-    stored_sizes = kept.groupBy("filename").agg(*named(stored_lines="count(*)"))
+    stored_sizes = stored.groupBy("filename").agg(*named(stored_lines="count(*)"))
     return spread_join(deliveries, stored_sizes, ["filename"]).select(
         *DELIVERY,
         "stored_lines",

@@ -15,7 +15,7 @@ from billsieve.operators import discrepancies, documents, exports, loading
 from billsieve.operators.matching import match_receipts
 from billsieve.operators.report import with_run_status
 from billsieve.operators.rollups import eligible_invoices
-from billsieve.operators.skew import running_totals, spread_join
+from billsieve.operators.skew import broadcast_if_small, running_totals, spread_join, use_all_cores
 from billsieve.rules import DEFAULT_RULES, MONTH_END_SWITCH, Rules
 from billsieve.schemas import DELIVERY
 from billsieve.sources.storage import materialize
@@ -67,7 +67,7 @@ def _lines_due(lines: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
         day >= trunc(add_months(run_date, -1), 'MONTH'),
         day = latest_day AND day >= date_sub(run_date, {literal(rules.lookback_days)}))"""
     due_days = named(invoice_date=f"explode(filter(billed_days, day -> {is_due}))")
-    run_days = materialize(runs.withColumn("billed_days", billed_days).select(*_RUN, "started_at", *due_days))
+    run_days = broadcast_if_small(runs.withColumn("billed_days", billed_days).select(*_RUN, "started_at", *due_days))
     recent = lines.where(F.col("invoice_date") >= run_days.agg(F.min("invoice_date")).scalar())
     return spread_join(recent, run_days, ["invoice_date"], where=_HAS_ARRIVED)
 
@@ -84,14 +84,14 @@ def replay_runs(
 
     A run drains what arrived after the previous run's start, up to and including its own.
     """
-    new_lines = loading.new_lines(documents.parse(files), loading.loaded_names(stored_lines, files))
+    new_lines = loading.new_lines(documents.parse(use_all_cores(files)), loading.loaded_names(stored_lines, files))
     new_receipts = exports.new_receipts(exports.check(export_rows), stored_receipts)
     lines = eligible_invoices(_stack(stored_lines, materialize(new_lines)), rules)
     receipts = _stack(stored_receipts, materialize(new_receipts))
     runs = materialize(_runs(schedule, files, export_rows, receipts))
 
     due = _lines_due(lines, runs, rules)
-    orders = due.select(*_RUN, "started_at", "po_number").distinct()
+    orders = broadcast_if_small(due.select(*_RUN, "started_at", "po_number").distinct())
     pairs = match_receipts(due, spread_join(receipts, orders, ["po_number"], where=_HAS_ARRIVED), rules, scope=_RUN)
     counts = discrepancies.reported(pairs, "run_date", rules).groupBy("run_id").agg(*named(findings="count(*)"))
     counted = runs.join(counts, "run_id", "left").fillna({"findings": 0})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions import x12
-from billsieve.functions.sql import named
+from billsieve.functions.sql import named, record
 from billsieve.operators import documents
 from billsieve.operators.skew import spread_join
 from billsieve.schemas import DELIVERY
@@ -60,7 +60,8 @@ def profile(files: DataFrame) -> DataFrame:
     """Per tag and element number: how often it is sent, how often it is filled and how much it varies."""
     # Sorting a delivery's (tag, width) pairs shows which elements each segment is the first to have, so the
     # deliveries can be counted by a sum instead of a shuffle of every (tag, element, delivery).
-    shapes = "array_sort(array_distinct(transform(document, e -> named_struct('tag', e[0], 'width', size(e)))))"
+    shape = record(tag=x12.tag("segment"), width=f"size({x12.elements('segment')})")
+    shapes = f"sort_array(transform(document, segment -> {shape}))"
     first_new = "IF(get(shapes, n - 1).tag = shape.tag, shapes[n - 1].width, 1)"
     spans = f"transform(shapes, (shape, n) -> struct(shape.tag, {first_new} AS low, shape.width - 1 AS high))"
     deliveries = (

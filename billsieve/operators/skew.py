@@ -1,5 +1,6 @@
 """Joins and running totals that stay parallel when one key holds a large share of the rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,9 @@ def spread_join(
     `how` is inner or one of the left joins, and `where` is a further join condition. The keys must have the
     same types on both sides.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
+    # Seeded by the join's shape, so that two joins in a row on the same key do not share a partitioning either.
+    seed = zlib.crc32(repr((how, right.columns)).encode())
+    key_hash = f"xxhash64({seed}, {', '.join(keys)})"
     twins = {key: f"_other_{key}" for key in keys}
     other = right.selectExpr(f"{key_hash} AS _hash", *(f"{name} AS {twins.get(name, name)}" for name in right.columns))
     conditions = [f"{key_hash} = _hash", *(f"{key} = {twin}" for key, twin in twins.items()), f"({where})"]
@@ -42,20 +45,36 @@ def salted_join(
     return spread_join(probes, copies, [*keys, "_salt"]).drop("_salt")
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan that has far fewer tasks than the cluster has cores. A larger one is left as it is.
+
+    Invoice text compresses so well that a few small files can hold a lot of parsing.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep a join with `rows` a shuffle join. Spark takes exploded rows to be as few as those they came from."""
     return rows.hint("merge")
 
 
-def key_set(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a text column, computed once, for cutting large tables down with `restrict`.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and measure them, for use as the lookup side of joins. Columns must be flat.
 
-    The set is measured, and broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. The large
-    table is then filtered as it is read. A bigger set is joined through a shuffle.
+    Within `spark.sql.autoBroadcastJoinThreshold` they are broadcast, and the large side is filtered as it is
+    read. Otherwise they are joined through a shuffle. Adaptive execution would come to the same choice, but
+    only after it has shuffled the large side.
     """
-    keys = materialize(rows.select(column).dropna().distinct())
-    size = keys.selectExpr(f"nvl(sum(16 + octet_length({column})), 0)").first()[0]
-    return F.broadcast(keys) if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else keys
+    rows = materialize(rows)
+    widths = (f"16 + nvl(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in rows.dtypes)
+    size = rows.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]
+    return F.broadcast(rows) if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else rows
+
+
+def key_set(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, ready for cutting large tables down with `restrict`."""
+    return broadcast_if_small(rows.select(column).dropna().distinct())
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:

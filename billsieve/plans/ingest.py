@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.functions.sql import named
 from billsieve.operators import documents, exports, loading
+from billsieve.operators.skew import use_all_cores
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY
 from billsieve.sources.inbox import archive_files, read_inbox
@@ -55,7 +56,7 @@ def _replaceable(table: Table) -> ParquetTable:
 
 def _screen_invoices(files: DataFrame, store: Store, glob: str) -> DataFrame:
     """Parse every invoice file once and quarantine the faults of the rejected ones."""
-    parsed = documents.parse(documents.invoice_files(files, glob)).drop("document", "sections")
+    parsed = documents.parse(use_all_cores(documents.invoice_files(files, glob))).drop("document", "sections")
     parsed = materialize(parsed).select("*", *named(has_rejects="reject_reason IS NOT NULL"))
     store.invoice_quarantine.append_missing(documents.rejects(parsed.where("has_rejects")))
     return parsed

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.operators import documents, feed, graphs, segments
+from billsieve.operators.skew import use_all_cores
 from billsieve.sources.dataset import Dataset
 
 
@@ -11,7 +12,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.parse(_files(spark, folder))
+    return documents.parse(use_all_cores(_files(spark, folder)))
 
 
 def edi_normalize(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,7 +143,7 @@ SELECT *, coalesce(declared_cents = actual_cents AND declared_items = actual_ite
                    AND declared_segments = actual_segments, false) AS balanced
 FROM (SELECT filename, arrived_at,
              {whole_number("tds[2]", "BIGINT")} AS declared_cents,
-             try_cast({cents("coalesce(millionths, 0)")} AS BIGINT) AS actual_cents,
+             try_cast({cents("if(n IS NULL, 0, millionths)")} AS BIGINT) AS actual_cents,
              {whole_number("ctt[2]", "BIGINT")} AS declared_items, coalesce(n, 0) AS actual_items,
              {whole_number("se[2]", "BIGINT")} AS declared_segments,
              se_pos::BIGINT + 1 - (SELECT max(pos) FROM segments s WHERE s.filename = t.filename

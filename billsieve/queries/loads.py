@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.functions import money
-from billsieve.operators import audit, documents, loading, patterns
+from billsieve.operators import audit, documents, exports, loading, patterns
 from billsieve.plans import history, ingest
 from billsieve.queries import scratch_store
 from billsieve.sources.dataset import Dataset
@@ -26,6 +26,11 @@ def load_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return store.po_receipts.read_written()
 
 
+def receipt_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The export rows that cannot be loaded, each with its first unreadable field and what that held."""
+    return exports.rejects(exports.check(Dataset(spark, folder).receipt_exports))
+
+
 def reload_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Let each name's latest valid delivery replace its stored lines, and return the whole invoice table."""
     data = Dataset(spark, folder)

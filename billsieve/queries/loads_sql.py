@@ -23,16 +23,25 @@ _TYPED_EXPORT_FIELDS = {
     "unit_price": finite_number("e.unit_price"),
 }
 
-_BLANK_OR_READABLE = [
-    f"(coalesce(trim(e.{name}, ' '), '') = '' OR {typed} IS NOT NULL)" for name, typed in _TYPED_EXPORT_FIELDS.items()
-]
+_IS_UNREADABLE = {
+    name: f"(coalesce(trim(e.{name}, ' '), '') <> '' AND {typed} IS NULL)"
+    for name, typed in _TYPED_EXPORT_FIELDS.items()
+}
+
+_FIRST_FAULT = " ".join(
+    f"WHEN {test} THEN ['BAD_{name.upper()}', trim(e.{name}, ' ')]" for name, test in _IS_UNREADABLE.items()
+)
+
+INVALID_EXPORTS = f"""
+SELECT filename, arrived_at, row_no, fault[1] AS reason, fault[2] AS value
+FROM (SELECT *, CASE {_FIRST_FAULT} END AS fault FROM receipt_exports e) WHERE fault IS NOT NULL"""
 
 VALID_EXPORTS = f"""
 SELECT * EXCLUDE (filename, row_no)
          REPLACE ({", ".join(f"{typed} AS {name}" for name, typed in _TYPED_EXPORT_FIELDS.items())}),
        filename
 FROM receipt_exports e
-WHERE {" AND ".join(_BLANK_OR_READABLE)}"""
+WHERE NOT ({" OR ".join(_IS_UNREADABLE.values())})"""
 
 NEW_RECEIPTS = f"""
 SELECT * FROM ({VALID_EXPORTS}) ANTI JOIN po_receipts USING (filename)

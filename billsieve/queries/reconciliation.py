@@ -78,9 +78,14 @@ def receipts_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return money.as_doubles(rollups.with_mean_price(rollups.receipt_groups(receipts_table_scan(spark, folder))))
 
 
+def order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The source files of each order over the whole invoice history, one per row."""
+    return reconcile.order_files(invoice_table_scan(spark, folder))
+
+
 def files_per_po(spark: SparkSession, folder: str) -> DataFrame:
     """The source files of each order over the whole invoice history, as one list."""
-    return reconcile.files_per_order(reconcile.order_files(invoice_table_scan(spark, folder)))
+    return reconcile.files_per_order(order_files(spark, folder))
 
 
 def match_receipts(spark: SparkSession, folder: str, as_of: date = STORED_AS_OF) -> DataFrame:

@@ -108,6 +108,7 @@ MONTH_END_LINES = f"{ELIGIBLE_INVOICES} AND {SINCE_LAST_MONTH}"
 LOOKBACK_LINES = f"{ELIGIBLE_INVOICES} AND invoice_date >= DATE '{STORED_AS_OF}' - 5"
 LATEST_RECEIPT_DATE = "SELECT max(receipt_date) AS receipt_date FROM po_receipts"
 LATEST_DAY_LINES = f"{LOOKBACK_LINES} AND invoice_date = ({LATEST_RECEIPT_DATE})"
+ORDER_FILES = "SELECT DISTINCT po_number, filename FROM invoice_lines WHERE po_number IS NOT NULL"
 FILE_LISTS = file_lists()
 
 INVOICE_GROUPS = f"""

@@ -1,6 +1,6 @@
 """The Spark session that the command line and the tests run on."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings. Whatever the cluster or spark-submit sets takes precedence.
@@ -9,15 +9,27 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The duplicate monitor never forgets an invoice, so its state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than Spark keeps by default, and isolated sessions cannot share them, so
+    # every batch of a stream would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "billsieve", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with `settings`, then the cluster's own configuration, then `DEFAULTS`."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    chosen = [("spark.app.name", name), *(settings or {}).items()]
+    # What spark-submit and spark-defaults.conf set can only be read once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -38,12 +38,17 @@ class Database:
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator:
-        """A connection for single statements, each of which commits by itself."""
+        """A connection on which each statement commits by itself."""
         properties = spark._jvm.java.util.Properties()
         properties.putAll(self.properties)
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement inside the database."""
+        with self.connect(spark) as connection:
+            connection.createStatement().executeUpdate(statement)
+
 
 def storable(rows: DataFrame) -> DataFrame:
     """`rows` with null for NaN and infinity, which SQL databases refuse and which count as no amount anyway."""
@@ -94,10 +99,11 @@ class JdbcTable:
             try:
                 rows.write.jdbc(self.database.url, staging, "append", options)
                 if self._select(f"SELECT COUNT(*) AS n FROM {staging}") == [(expected,)]:
-                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+                    copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+                    self.database.execute(self.spark, copy)
                     return rows
             finally:
-                self._execute(f"DROP TABLE {staging}")
+                self.database.execute(self.spark, f"DROP TABLE {staging}")
         raise RuntimeError(f"staged rows for {self.name} were repeated or lost in {attempts} attempts")
 
     def _date_ranges(self) -> list[str]:
@@ -124,10 +130,6 @@ class JdbcTable:
         reader = self.spark.read.format("jdbc").options(**self.database.properties)
         return reader.options(url=self.database.url, query=aggregate).load().collect()
 
-    def _execute(self, statement: str) -> None:
-        with self.database.connect(self.spark) as connection:
-            connection.createStatement().executeUpdate(statement)
-
 
 def with_database_tables(
     store: Store,

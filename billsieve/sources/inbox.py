@@ -63,6 +63,8 @@ class _Sweep:
         filesystem, folder = open_folder(self.location)
         rows = []
         for file in filesystem.get_file_info([f"{folder}/{name}" for name in partition.value]):
+            if not file.is_file:
+                continue
             with filesystem.open_input_stream(file.path, compression=None) as stream:
                 content = stream.read()
             values = file.base_name, file.mtime_ns // 1000, content.decode(errors="replace"), len(content)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,28 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system, and no longer relative to the working folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -48,7 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared one. It is removed when the application ends."""
-    filesystem, location = _locate(spark, f"{shared_folder(spark)}/billsieve-{purpose}-{uuid.uuid4().hex}")
+    path = absolute_path(spark, f"{shared_folder(spark)}/billsieve-{purpose}-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
-    return filesystem.makeQualified(location).toString()
+    return path

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from billsieve import schemas
 from billsieve.sources.tables import ParquetTable, Table
@@ -28,23 +29,25 @@ class Store:
 
     @classmethod
     def open(
-        cls,
-        spark: SparkSession,
-        root: str,
-        invoice_history: str | None = None,
-        receipt_history: str | None = None,
+        cls, spark: SparkSession, root: str, invoice_history: str | None = None, receipt_history: str | None = None
     ) -> "Store":
-        """The store under `root`. A history is existing Parquet data that a table starts out with."""
-        layout = {
-            "invoice_lines": (schemas.INVOICE_LINES, ("filename",), invoice_history),
-            "po_receipts": (schemas.PO_RECEIPTS, schemas.RECEIPT_LINE, receipt_history),
-            "invoice_quarantine": (schemas.INVOICE_QUARANTINE, schemas.DELIVERY),
-            "receipt_quarantine": (schemas.RECEIPT_QUARANTINE, (*schemas.DELIVERY, "row_no")),
-            "findings": (schemas.FINDINGS, ("po_number",)),
-            "ledger": (schemas.LEDGER,),
-            "invoice_loads": (schemas.LOAD_LOG,),
-            "receipt_loads": (schemas.LOAD_LOG,),
-            "run_log": (schemas.RUN_LOG,),
-        }
-        tables = {name: ParquetTable(spark, f"{root}/{name}", *details) for name, details in layout.items()}
-        return cls(root, **tables)
+        """The store under `root`. A history is Parquet data that a table starts out with; it is remembered."""
+
+        def table(name: str, schema: StructType, *key: str, history: str | None = None) -> ParquetTable:
+            opened = ParquetTable(spark, f"{root}/{name}", schema, key)
+            if history:
+                opened.start_from(history)
+            return opened
+
+        return cls(
+            root=root,
+            invoice_lines=table("invoice_lines", schemas.INVOICE_LINES, "filename", history=invoice_history),
+            po_receipts=table("po_receipts", schemas.PO_RECEIPTS, *schemas.RECEIPT_LINE, history=receipt_history),
+            invoice_quarantine=table("invoice_quarantine", schemas.INVOICE_QUARANTINE, *schemas.DELIVERY),
+            receipt_quarantine=table("receipt_quarantine", schemas.RECEIPT_QUARANTINE, *schemas.DELIVERY, "row_no"),
+            findings=table("findings", schemas.FINDINGS, "po_number"),
+            ledger=table("ledger", schemas.LEDGER),
+            invoice_loads=table("invoice_loads", schemas.LOAD_LOG),
+            receipt_loads=table("receipt_loads", schemas.LOAD_LOG),
+            run_log=table("run_log", schemas.RUN_LOG),
+        )

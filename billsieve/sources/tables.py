@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from billsieve import schemas
 from billsieve.functions.sql import literal, named
-from billsieve.sources.storage import glob_paths
+from billsieve.sources.storage import absolute_path, glob_paths, read_note, write_note
 
 _BATCH = StructField("batch", schemas.INT)
 
@@ -56,34 +56,43 @@ class ParquetTable:
     A folder counts once Spark has put `_SUCCESS` in it, so a write that stops halfway changes nothing, also
     on object stores. Nothing is renamed, rewritten or deleted, and a write costs as much as the rows written.
     One job at a time may write.
-
-    `history` names existing Parquet data that the table starts out with. It is read in place, never changed.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
-    history: str | None = None
     partition_by: tuple[str, ...] = ()
 
+    def start_from(self, history: str) -> None:
+        """Let a new table start as a copy of existing Parquet data, which is read in place and never changed."""
+        history = absolute_path(self.spark, history)
+        if self._history() != history:
+            if self.exists():
+                raise ValueError(f"{self.path} is already in use and cannot start from {history}")
+            if not glob_paths(self.spark, history):
+                raise FileNotFoundError(history)
+            write_note(self.spark, f"{self.path}/history.txt", history)
+
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._current_batches())
+        """Whether the table has a history or a completed write."""
+        return bool(self._current_batches() or self._history())
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not show in the returned frame."""
         batches = self._current_batches()
         rows = self._read_batches(batches)
-        if self.history and not (batches and batches[0].mode == "overwrite"):
-            history = self.spark.read.schema(self.schema).parquet(self.history).withColumn("batch", F.lit(0))
-            rows = history.unionByName(rows) if batches else history
+        overwritten = any(batch.mode == "overwrite" for batch in batches)
+        if not overwritten and (history := self._history()):
+            rows = self.spark.read.schema(self.schema).parquet(history).selectExpr("*", "0 AS batch").unionByName(rows)
         return self._without_replaced(rows, batches)
 
-    snapshot = read
+    def snapshot(self) -> DataFrame:
+        """The same as `read`, since completed batches never change."""
+        return self.read()
 
     def read_written(self) -> DataFrame:
-        """The current rows that were written to this table, leaving out those of `history`."""
+        """The current rows that were written to this table, leaving out those that it started from."""
         batches = self._current_batches()
         return self._without_replaced(self._read_batches(batches), batches)
 
@@ -97,7 +106,7 @@ class ParquetTable:
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table does not hold yet, so that repeating the call adds nothing."""
-        if self.history or self.exists():
+        if self.exists():
             rows = rows.join(self.read().select(*self.key), list(self.key), "left_anti")
         return self.append(rows)
 
@@ -126,6 +135,9 @@ class ParquetTable:
         writer.parquet(batch.folder, partitionBy=list(self.partition_by) or None)
         return self._read_batches([batch]).drop("batch")
 
+    def _history(self) -> str:
+        return read_note(self.spark, f"{self.path}/history.txt")
+
     def _next_number(self) -> int:
         started = glob_paths(self.spark, f"{self.path}/*/batch=*")
         return 1 + max((int(folder.rpartition("=")[2]) for folder in started), default=0)

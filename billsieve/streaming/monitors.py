@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from billsieve.functions import clock, text, x12
 from billsieve.functions.sql import literal, named
 from billsieve.operators import documents
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import salted_join
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.schemas import BIGINT, DATE, DELIVERY, STRING, TIMESTAMP, schema
 from billsieve.sources.storage import materialize
@@ -79,17 +79,18 @@ def start_duplicate_alerts(
         .where(f"doc_type = {literal(rules.invoice_type)} AND invoice_number <> ''")
         .selectExpr(*invoice, "delivery", "explode(array(NULL, delivery)) AS entry")
         .groupBy(*invoice, "entry")
-        .agg(*named(earliest="min(delivery)"))
+        .agg(*named(earliest="min(delivery)", deliveries="count(*)"))
     )
     table = duplicate_alerts(files.sparkSession, folder)
 
     def on_batch(updates: DataFrame) -> None:
         updates = materialize(updates)
         arrivals = updates.where("entry IS NOT NULL").select(*invoice, "entry.*")
-        firsts = updates.where("entry IS NULL").selectExpr(
-            *invoice, "earliest.filename AS first_filename", "earliest.arrived_at AS first_arrived_at"
+        firsts = updates.where("entry IS NULL AND deliveries > 1").select(
+            *invoice, "deliveries", *named(first_filename="earliest.filename", first_arrived_at="earliest.arrived_at")
         )
-        table.append_missing(spread_join(arrivals, firsts, invoice, where="filename <> first_filename"))
+        repeats = salted_join(arrivals, firsts, invoice, heavy="deliveries > 1000", salt_by=DELIVERY)
+        table.append_missing(repeats.where("filename <> first_filename"))
 
     return start(entries, on_batch, f"{folder}/checkpoint", every)
 

@@ -62,6 +62,17 @@ def test_equality_in_any_case_is_literal(spark, word):
     assert evaluate(spark, text.equals_any_case("x", word), "x string", values) == [True, False, False, False]
 
 
+def test_folding_ignores_the_locale_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        folded = evaluate(spark, text.fold("x"), "x string", [(" pin  ",), ("ié straße\t ",), (None,)])
+    finally:
+        locales.setDefault(usual)
+    assert folded == [" PIN", "IÉ STRASSE\t", None]
+
+
 def test_line_total_rounds_the_double_product_to_the_even_cent(spark):
     prices = [(0.125,), (0.375,), (1.015,)]
     assert evaluate(spark, money.line_total("1", "x"), "x double", prices) == [0.12, 0.38, 1.01]

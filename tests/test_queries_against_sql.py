@@ -41,6 +41,7 @@ CASES = [
     (documents.correction_chains, documents_sql.CORRECTION_CHAINS),
     (loads.ingest_invoices, loads_sql.APPENDED_LINES),
     (loads.load_receipts, loads_sql.APPENDED_RECEIPTS),
+    (loads.receipt_rejects, loads_sql.INVALID_EXPORTS),
     (loads.reload_resent_files, loads_sql.RELOADED_INVOICE_TABLE),
     (loads.receipts_upsert, loads_sql.MERGED_RECEIPTS_TABLE),
     (loads.partition_invoice_history, loads_sql.MONTHLY_TOTALS),
@@ -60,6 +61,7 @@ CASES = [
     (reconciliation.latest_day_only, reconciliation_sql.LATEST_DAY_LINES),
     (reconciliation.invoice_rollup, reconciliation_sql.INVOICE_GROUPS),
     (reconciliation.receipts_rollup, reconciliation_sql.RECEIPT_GROUPS),
+    (reconciliation.order_files, reconciliation_sql.ORDER_FILES),
     (reconciliation.files_per_po, reconciliation_sql.FILE_LISTS),
     (reconciliation.match_receipts, reconciliation_sql.PAIRS),
     (reconciliation.amount_variance, reconciliation_sql.AMOUNT_VARIANCES),

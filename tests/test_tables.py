@@ -18,7 +18,19 @@ HISTORY = [("a", 1), ("a", 1), ("b", 2), (None, 3)]
 @pytest.fixture
 def table(spark, tmp_path) -> ParquetTable:
     frame(spark, SCHEMA, HISTORY).write.parquet(str(tmp_path / "history"))
-    return ParquetTable(spark, str(tmp_path / "my table"), SCHEMA, ("key",), str(tmp_path / "history"))
+    table = ParquetTable(spark, str(tmp_path / "my table"), SCHEMA, key=("key",))
+    table.start_from(str(tmp_path / "history"))
+    return table
+
+
+def test_a_history_is_remembered_and_cannot_be_swapped(spark, table, store, tmp_path):
+    reopened = ParquetTable(spark, table.path, SCHEMA)
+    assert_rows(reopened.read(), HISTORY)
+    reopened.start_from(f"file:{tmp_path}/history/")
+    with pytest.raises(ValueError, match="already in use"):
+        reopened.start_from(str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        store.invoice_lines.start_from(str(tmp_path / "mistyped"))
 
 
 def test_a_table_that_was_never_written_is_empty(store):
