@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from billsieve.functions import money, text
 from billsieve.functions.sql import first_match, literal, named, once
 from billsieve.operators import discrepancies, rollups
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Label, Rules
 from billsieve.schemas import INVOICE_GROUP, ORDER_LINE
+from billsieve.sources.storage import materialize
 
 _GROUP_OF_PAIR = (*ORDER_LINE, "edi_date AS invoice_date", "edi_measure_unit AS measure_unit", "edi_total AS total")
 
@@ -82,11 +83,11 @@ def not_found_causes(pairs: DataFrame, receipts: DataFrame, as_of: date, rules:
     that SKU, and 'ORDER_MISSING' has an unknown order.
     """
     folded = named(folded_order=text.fold("po_number"), folded_sku=text.fold("sku"))
-    known = receipts.select(*folded)
+    unmatched = materialize(pairs.where("NOT matched").selectExpr(*_GROUP_OF_PAIR).select("*", *folded))
+    known = restrict(receipts.select(*folded), key_set(unmatched, "folded_order"))
     has_deleted = f"bool_or(folded_sku <=> {literal(rules.folded().deleted_sku)})"
     orders = known.groupBy("folded_order").agg(*named(has_deleted=has_deleted))
     order_lines = known.distinct().select("*", *named(has_sku="true"))
-    unmatched = pairs.where("NOT matched").selectExpr(*_GROUP_OF_PAIR).select("*", *folded)
     explained = spread_join(unmatched, order_lines, ["folded_order", "folded_sku"], "left")
     cause = first_match(
         [("SPELLING", "has_sku OR has_deleted"), ("SKU_MISSING", "has_deleted IS NOT NULL")], "ORDER_MISSING"

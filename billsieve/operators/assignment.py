@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from billsieve.functions import money
 from billsieve.functions.sql import literal, named
 from billsieve.operators.rollups import eligible_invoices
-from billsieve.operators.skew import running_totals, spread_join
+from billsieve.operators.skew import key_set, restrict, running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
 from billsieve.sources.storage import materialize
@@ -122,17 +122,18 @@ def _orphans_and_slots(lines: DataFrame, receipts: DataFrame, rules: Rules) -> D
     def cents(amount: str) -> str:
         return f"CAST({amount} * 100 AS DECIMAL(38, 0))"
 
+    deleted = receipts.where(f"sku = {literal(rules.deleted_sku)}")
+    orders = key_set(deleted, "po_number")
     slots = (
-        receipts.where(f"sku = {literal(rules.deleted_sku)}")
-        .select("po_number", *named(cents=cents(money.to_cents(f"quantity * {money.price('unit_price')}"))))
+        deleted.select("po_number", *named(cents=cents(money.to_cents(f"quantity * {money.price('unit_price')}"))))
         .groupBy("po_number", "cents")
         .agg(*named(sku="string(NULL)", copies="count(*)"))
     )
     orphans = (
-        eligible_invoices(lines, rules)
+        restrict(eligible_invoices(lines, rules), orders)
         .groupBy(*ORDER_LINE)
         .agg(*named(cents=cents(money.total("quantity")), copies="1L"))
-        .join(receipts.select(*ORDER_LINE).distinct(), list(ORDER_LINE), "left_anti")
+        .join(restrict(receipts, orders).select(*ORDER_LINE).distinct(), list(ORDER_LINE), "left_anti")
     )
     return slots.unionByName(orphans).where("po_number IS NOT NULL AND cents IS NOT NULL")
 

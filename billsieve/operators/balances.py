@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from billsieve.functions import money
 from billsieve.functions.sql import first_match, literal, named
 from billsieve.operators.rollups import eligible_invoices, eligible_receipts, with_exact_price
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
+from billsieve.sources.storage import materialize
 
 ORDERED_UNITS = "bigint(quantity) * uom_quantity"
 RECEIVED_UNITS = "bigint(received) * uom_quantity"
@@ -86,10 +87,11 @@ def double_billing(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT
         last_date="max(invoice_date)",
         lines="count(*)",
     )
-    repeats = bills.groupBy(*ORDER_LINE, "quantity", "unit_price").agg(*spread).where("dates > 1")
+    repeats = materialize(bills.groupBy(*ORDER_LINE, "quantity", "unit_price").agg(*spread).where("dates > 1"))
+    billed = bills.selectExpr(*ORDER_LINE, "quantity AS billed", "0L AS ordered")
+    ordered = receipts.selectExpr(*ORDER_LINE, "0 AS billed", f"{ORDERED_UNITS} AS ordered")
     overbilled = (
-        bills.selectExpr(*ORDER_LINE, "quantity AS billed", "0L AS ordered")
-        .union(receipts.selectExpr(*ORDER_LINE, "0", ORDERED_UNITS))
+        restrict(billed.union(ordered), key_set(repeats, "po_number"))
         .groupBy(*ORDER_LINE)
         .agg(*named(billed_units="sum(billed)", ordered_units="sum(ordered)"))
         .where("billed_units > ordered_units")

@@ -1,20 +1,15 @@
-"""Invoices that were stored more than once: under another file name, or slightly changed."""
+"""Invoices that were stored more than once because the same content came under different file names."""
 
 import itertools
 from collections.abc import Sequence
-from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from billsieve.functions.sql import literal, named
-from billsieve.operators.rollups import eligible_invoices, with_exact_price
-from billsieve.operators.skew import restrict, running_totals, spread_join
-from billsieve.rules import DEFAULT_RULES, Rules
+from billsieve.functions.sql import named
+from billsieve.operators.skew import broadcast_if_small, restrict, spread_join
 from billsieve.sources.storage import materialize
 
-_ITEM = ("sku", "quantity", "price")
-
 
 def _sets_by_fingerprint(rows: DataFrame, values: Sequence[str], seed: int, hash_bits: int) -> DataFrame:
     """Files whose rows have the same count and the same sum of hashes, which needs no gathering or sorting."""
@@ -49,72 +44,9 @@ def identical_files(rows: DataFrame, hash_bits: int = 64) -> DataFrame:
     confirmed = []
     for seed in itertools.count():
         members = materialize(_sets_by_fingerprint(rows, values, seed, hash_bits))
-        member_rows = spread_join(rows, members, ["filename"])
+        member_rows = spread_join(rows, broadcast_if_small(members), ["filename"])
         mixed = materialize(_mixed_sets(member_rows, values))
         if mixed.isEmpty():
             return reduce(DataFrame.union, confirmed, members)
         confirmed.append(spread_join(members, mixed.distinct(), ["original"], "left_anti"))
-        rows = spread_join(member_rows, mixed.distinct(), ["original"], "left_semi")
-        rows = materialize(rows.select("filename", *values))
-
-
-def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a `small` and a `large` file that could reach the threshold; no true pair is left out.
-
-    This is prefix filtering (Xiao et al., WWW 2008). With every file's items ranked rarest first, two similar
-    files must share one of their first few, so items that everybody buys bring no files together.
-    """
-    part, whole = threshold.as_integer_ratio()
-    frequencies = items.groupBy(*_ITEM).agg(*named(holders="count(*)"))
-    ranked = running_totals(spread_join(items, frequencies, _ITEM), ["filename"], ["holders", *_ITEM], rank="1")
-    # Sizes of similar files lie in the same band or in neighbouring ones.
-    band = f"floor(log({1.01 * whole / part}D, size))"
-    shared = ranked.where("holders > 1").select("*", *named(rest="size - rank + 1", band=band))
-    small = shared.where(f"rest * {part + whole} >= size * {2 * part}").select(
-        *_ITEM, *named(band="band", small="filename", small_size="size", small_rest="rest")
-    )
-    large = shared.where(f"rest * {whole} >= size * {part}").select(
-        *_ITEM, *named(band="explode(array(band, band - 1))", large="filename", large_size="size", large_rest="rest")
-    )
-    can_overlap_enough = f"least(small_rest, large_rest) * {part + whole} >= (small_size + large_size) * {part}"
-    in_order = "(small_size < large_size OR small_size = large_size AND small < large)"
-    pairs = spread_join(large, small, [*_ITEM, "band"], where=f"{in_order} AND {can_overlap_enough}")
-    return pairs.select("small", "small_size", "large", "large_size").distinct()
-
-
-def _similar_pairs(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs whose exact overlap reaches the threshold."""
-    small_items = spread_join(items.selectExpr("filename AS small", *_ITEM), candidates, ["small"])
-    return (
-        restrict(small_items, items.selectExpr("filename AS large", *_ITEM))
-        .groupBy("small", "small_size", "large", "large_size")
-        .agg(*named(shared="count(*)", either="small_size + large_size - count(*)"))
-        .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
-        .selectExpr("small", "large", "shared", "shared / either AS similarity")
-    )
-
-
-def near_duplicates(
-    lines: DataFrame, threshold: float = 0.8, min_items: int = 4, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Every pair of files whose sets of (SKU, quantity, price) have a Jaccard similarity of `threshold` or more.
-
-    Files of fewer than `min_items` items agree by chance and are left out. Files with equal sets are searched
-    for once, through their original, and only come apart again in the result.
-    """
-    distinct = with_exact_price(eligible_invoices(lines, rules)).select("filename", *_ITEM).dropna().distinct()
-    sizes = distinct.groupBy("filename").agg(*named(size="count(*)")).where(f"size >= {literal(min_items)}")
-    items = materialize(spread_join(distinct, sizes, ["filename"]))
-    copies = identical_files(items)
-    originals = spread_join(items, copies.where("filename <> original").select("filename"), ["filename"], "left_anti")
-
-    within_sets = copies.where("filename = original").selectExpr("original", "original", "lines", "1D")
-    least = Fraction(str(threshold))
-    pairs = _similar_pairs(_candidate_pairs(originals, least), items, least).union(within_sets)
-    for side in ("small", "large"):
-        members = copies.selectExpr(f"original AS {side}", f"filename AS {side}_copy")
-        pairs = spread_join(pairs.hint("rebalance"), members, [side], "left")
-    one, other = "coalesce(small_copy, small)", "coalesce(large_copy, large)"
-    return pairs.where("small <> large OR small_copy < large_copy").select(
-        *named(file_a=f"least({one}, {other})", file_b=f"greatest({one}, {other})"), "shared", "similarity"
-    )
+        rows = materialize(restrict(member_rows, mixed.distinct()).select("filename", *values))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.functions import money
-from billsieve.operators import audit, balances, duplicates, graphs, prices, rollups, settlement
+from billsieve.operators import audit, balances, duplicates, graphs, prices, rollups, settlement, similarity
 from billsieve.queries import STORED_AS_OF
 from billsieve.queries.reconciliation import month_end_window, stored_tables
 from billsieve.sources.dataset import Dataset
@@ -61,7 +61,7 @@ def duplicate_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of stored files that bill nearly the same items."""
-    return duplicates.near_duplicates(Dataset(spark, folder).invoice_lines)
+    return similarity.near_duplicates(Dataset(spark, folder).invoice_lines)
 
 
 def linked_order_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from billsieve.rules import INVOICE_GLOB
+from billsieve.sources.storage import absolute_path
 
 _COLUMNS = pa.schema(
     {"filename": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "text": pa.string(), "size_bytes": pa.int64()}
@@ -118,7 +120,7 @@ class InboxSource(DataSource):
 def read_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> DataFrame:
     """The files directly in `inbox` whose name fits `glob`, each read whole as UTF-8."""
     spark.dataSource.register(InboxSource)
-    return spark.read.format(InboxSource.name()).load(inbox, glob=glob)
+    return spark.read.format(InboxSource.name()).load(absolute_path(spark, inbox), glob=glob)
 
 
 def stream_inbox(
@@ -126,7 +128,8 @@ def stream_inbox(
 ) -> DataFrame:
     """`read_inbox` as a stream, oldest files first. A file comes again in every batch until it is archived."""
     spark.dataSource.register(InboxSource)
-    return spark.readStream.format(InboxSource.name()).load(inbox, glob=glob, files_per_batch=files_per_batch)
+    reader = spark.readStream.format(InboxSource.name())
+    return reader.load(absolute_path(spark, inbox), glob=glob, files_per_batch=files_per_batch)
 
 
 def archive_files(files: DataFrame, inbox: str, archive: str) -> int:
@@ -135,10 +138,13 @@ def archive_files(files: DataFrame, inbox: str, archive: str) -> int:
     A file that has changed since it was read stays for the next sweep, and one that is gone already is passed
     over, so a task can be retried. An archived file of the same name makes way, into `<archive>-superseded`.
     """
+    inbox, archive = (absolute_path(files.sparkSession, folder) for folder in (inbox, archive))
+    if inbox == archive or urlsplit(inbox).scheme != urlsplit(archive).scheme:
+        raise ValueError("the archive must be another folder on the inbox's file system")
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, source = open_folder(inbox)
-        target = open_folder(archive)[1].rstrip("/")
+        target = open_folder(archive)[1]
         superseded = f"{target}-superseded/{uuid.uuid4().hex}"
         filesystem.create_dir(target)
         for batch in batches:
@@ -154,7 +160,5 @@ def archive_files(files: DataFrame, inbox: str, archive: str) -> int:
                 moved.append(unchanged or not waiting.is_file)
             yield batch.filter(moved)
 
-    if open_folder(inbox)[1].rstrip("/") == open_folder(archive)[1].rstrip("/"):
-        raise ValueError("the archive must be another folder than the inbox")
     names = files.selectExpr("filename", "unix_micros(arrived_at) AS read_at", "size_bytes")
     return names.mapInArrow(move, names.schema).count()

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from billsieve.operators import duplicates, graphs, patterns, typos
+from billsieve.operators import duplicates, graphs, patterns, similarity, typos
 from tests.helpers import assert_rows, executed_plan, frame, lines
 
 
@@ -64,13 +64,25 @@ def test_near_duplicates_miss_no_pair(spark, threshold):
     draw = random.Random(4)
     bases = [set(draw.sample(range(40), size)) for size in (3, 4, 5, 5, 8, 9, 10, 20, 30)]
     files = {f"f{n:03}": draw.choice(bases) ^ set(draw.sample(range(40), draw.randrange(4))) for n in range(150)}
+    # Files on both sides of the length at which the method changes, and much longer ones.
+    for own in range(30):
+        start = 1000 * (own + 1)
+        files[f"medium{own:02}"] = {*range(100, 90 + similarity.LONG_FILE), *range(start, start + own)}
+        files[f"vast{own:02}"] = {*range(-600, 0), *range(start + 100, start + 100 + 8 * own)}
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
-        for (a, one), (b, other) in combinations(files.items(), 2)
+        for (a, one), (b, other) in combinations(sorted(files.items()), 2)
         if min(len(one), len(other)) >= 4 and Fraction(len(one & other), len(one | other)) >= Fraction(str(threshold))
     ]
     billed = lines(spark, *({"filename": name, "quantity": item} for name, items in files.items() for item in items))
-    assert_rows(duplicates.near_duplicates(billed, threshold), expected)
+    assert_rows(similarity.near_duplicates(billed, threshold), expected)
+
+
+def test_long_files_of_a_blanket_order_are_not_compared_with_each_other(spark):
+    draw = random.Random(6)
+    billed = [{"filename": f"week{n}", "quantity": item} for n in range(60) for item in draw.sample(range(1500), 500)]
+    items = similarity.item_sets(lines(spark, *billed), min_items=4)
+    assert similarity.candidate_pairs(items, Fraction(4, 5)).isEmpty()
 
 
 def test_linked_orders_follow_long_chains_and_hubs(spark):
