@@ -24,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--receipt-history", help="existing Parquet receipts that the store starts out with")
     common.add_argument("--invoice-table", default="invoice_lines", help="table name if a database is configured")
     common.add_argument("--receipt-table", default="po_receipts", help="table name if a database is configured")
+    common.add_argument("--date-column", help="what both database tables call their date, if not as declared")
     common.add_argument("--glob", default=INVOICE_GLOB, help="names of invoice files (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="billsieve", description="Reconcile supplier invoices with receipts.")
@@ -77,5 +78,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     store = Store.open(spark, options.store, options.invoice_history, options.receipt_history)
     if database := Database.from_settings(spark):
-        store = with_database_tables(store, spark, database, options.invoice_table, options.receipt_table)
+        names = options.invoice_table, options.receipt_table, options.date_column
+        store = with_database_tables(store, spark, database, *names)
     options.action(spark, store, options)

@@ -6,6 +6,7 @@ the input is partitioned. A mean price is carried as its sum and count and compa
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
 
@@ -42,21 +43,27 @@ def line_total(quantity: str, unit_price: str) -> str:
 
 
 def quotient(numerator: str, denominator: str) -> str:
-    """The double nearest to the quotient of two exact numbers; null for a zero divisor."""
-    top, bottom = (f"double({amount(side)} * 1000000)" for side in (numerator, denominator))
-    return f"try_divide({top}, {bottom})"
+    """The quotient of two exact numbers as a double; null for a zero divisor.
+
+    Both are turned into whole millionths, which doubles hold exactly up to billions, so only the division rounds.
+    """
+    return f"try_divide(rint(double({numerator}) * 1e6), rint(double({denominator}) * 1e6))"
 
 
 def rounded_quotient(numerator: str, denominator: str, places: int) -> str:
-    """An exact quotient rounded once to `places`; null for a zero divisor.
+    """An exact quotient rounded once to `places`; null for a zero divisor or a numerator near 10^29.
 
-    Decimal division would round to six places first, which turns 0.0004999996 into 0.001.
+    Doubles decide wherever they cannot be wrong. Close to a half, the result comes from the remainder, because
+    decimal division would cut to six places first and so turn 0.0004999996 into 0.001.
     """
     top, bottom = amount(numerator), amount(denominator)
-    shifted = f"(abs({top}) * {2 * 10**places} + abs({bottom}))"
+    rough = f"(double({top}) * {10**places} / double({bottom}))"
+    is_clear = f"abs({rough}) < 1e9 AND abs({rough} - rint({rough})) < 0.499"
+    shifted = f"try_add(try_multiply(abs({top}), {2 * 10**places}), abs({bottom}))"
     step = f"(abs({bottom}) * 2)"
-    size = f"({shifted} - {shifted} % {step}) / {step} / {10**places}"
-    return amount(f"IF({bottom} = 0, NULL, {size} * IF(({top} < 0) = ({bottom} < 0), 1, -1))")
+    exact = f"({shifted} - {shifted} % {step}) / {step} / {10**places} * int(sign({rough}))"
+    quick = amount(f"int(rint({rough})) * {Decimal(1).scaleb(-places):f}BD")
+    return f"CASE WHEN {bottom} = 0 THEN NULL WHEN {is_clear} THEN {quick} ELSE {amount(exact)} END"
 
 
 def _exact_product(factors: Sequence[object]) -> str:

@@ -120,12 +120,13 @@ def variance_split(findings: DataFrame) -> DataFrame:
 
     The quantity part is the excess of billed units at the order's price; the price part is the rest.
     """
-    excess_value = money.rounded_quotient("excess_units * po_price_sum", "po_price_count * po_uom_quantity", 2)
+    excess_value = money.rounded_quotient("try_multiply(excess, po_price_sum)", "po_price_count * po_uom_quantity", 2)
     return (
         findings.where("matched")
-        .select("*", *named(excess_units="try_subtract(edi_qty, try_multiply(po_rev_qty, po_uom_quantity))"))
+        .select("*", *named(excess=f"edi_qty - {discrepancies.REVISED_UNITS}"))
         .select("*", *named(quantity_variance=f"IF(po_uom_quantity > 0 AND diff IS NOT NULL, {excess_value}, NULL)"))
-        .select("*", *named(price_variance="diff - quantity_variance"))
+        .select("*", *named(excess_units="try_cast(excess AS BIGINT)", price_variance="diff - quantity_variance"))
+        .drop("excess")
     )
 
 

@@ -17,8 +17,9 @@ from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
 from billsieve.sources.storage import materialize
 
-ORDERED_UNITS = "bigint(quantity) * uom_quantity"
-RECEIVED_UNITS = "bigint(received) * uom_quantity"
+# Packs times pack size. These are decimals because a few absurd rows would overflow a 64-bit sum and stop the job.
+ORDERED_UNITS = "CAST(bigint(quantity) * uom_quantity AS DECIMAL(19, 0))"
+RECEIVED_UNITS = "CAST(bigint(received) * uom_quantity AS DECIMAL(19, 0))"
 
 
 def three_way_balance(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,7 +48,8 @@ def three_way_balance(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFA
         otherwise="BALANCED",
     )
     movements = billed.unionByName(received, allowMissingColumns=True)
-    return movements.groupBy(*ORDER_LINE).agg(*named(**units, **amounts, state=state))
+    shown_units = {name: f"try_cast({total} AS BIGINT)" for name, total in units.items()}
+    return movements.groupBy(*ORDER_LINE).agg(*named(**shown_units, **amounts, state=state))
 
 
 def received_not_invoiced(
@@ -95,6 +97,7 @@ def double_billing(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT
         .groupBy(*ORDER_LINE)
         .agg(*named(billed_units="sum(billed)", ordered_units="sum(ordered)"))
         .where("billed_units > ordered_units")
+        .select(*ORDER_LINE, "billed_units", *named(ordered_units="try_cast(ordered_units AS BIGINT)"))
     )
     return spread_join(repeats, overbilled, ORDER_LINE)
 
@@ -126,8 +129,9 @@ def fifo_allocation(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAUL
         receipt_date=f"min(IF(is_billed, NULL, day)) {from_here_on}",
         units=f"last_unit - lead(last_unit, 1, 0) OVER ({order_line} ORDER BY last_unit DESC)",
     )
+    lag = "datediff(invoice_date, receipt_date)"
     return (
         ends.select(*ORDER_LINE, *stretches)
         .where("invoice_date IS NOT NULL AND units > 0")
-        .select("*", *named(lag_days="datediff(invoice_date, receipt_date)"))
+        .select(*ORDER_LINE, "invoice_date", "receipt_date", *named(units="bigint(units)", lag_days=lag))
     )

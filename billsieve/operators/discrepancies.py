@@ -14,8 +14,8 @@ from billsieve.operators.matching import with_variance
 from billsieve.rules import DEFAULT_RULES, Label, Rules
 
 # Orders count packs and invoices count single units.
-_ORDERED_UNITS = "CAST(po_qty AS DECIMAL(19, 0)) * po_uom_quantity"
-_REVISED_UNITS = "CAST(po_rev_qty AS DECIMAL(19, 0)) * po_uom_quantity"
+ORDERED_UNITS = "CAST(po_qty AS DECIMAL(19, 0)) * po_uom_quantity"
+REVISED_UNITS = "CAST(po_rev_qty AS DECIMAL(19, 0)) * po_uom_quantity"
 
 # The two mean prices over their common denominator, as factors.
 _BILLED_PRICE = ("edi_price_sum", "po_price_count")
@@ -32,9 +32,9 @@ def gate_tests(as_of: str, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
         _ORDERED_PRICE, [*_BILLED_PRICE, "po_uom_quantity"], _BILLED_PRICE, rules.price_tolerance
     )
     return {
-        "differs_from_receipts": f"edi_qty <> {_REVISED_UNITS}",
-        "differs_from_order": f"edi_qty = {_REVISED_UNITS} AND edi_qty <> {_ORDERED_UNITS}",
-        "price_off": f"edi_qty = {_REVISED_UNITS} AND {pack_price_off}",
+        "differs_from_receipts": f"edi_qty <> {REVISED_UNITS}",
+        "differs_from_order": f"edi_qty = {REVISED_UNITS} AND edi_qty <> {ORDERED_UNITS}",
+        "price_off": f"edi_qty = {REVISED_UNITS} AND {pack_price_off}",
         "overdue_unmatched": f"NOT matched AND edi_date < date_sub({as_of}, {literal(rules.grace_days)})",
         "cancelled_billed": _cancelled_but_billed(rules),
     }
@@ -55,8 +55,8 @@ def label(rules: Rules = DEFAULT_RULES) -> str:
             (Label.NOT_FOUND, "NOT matched"),
             (Label.CANCELLED, _cancelled_but_billed(rules)),
             (Label.DUPLICATE, "edi_lines > 1"),
-            (Label.SHORTAGE, f"edi_qty < {_ORDERED_UNITS} AND {amount_differs}"),
-            (Label.OVERAGE, f"edi_qty > {_ORDERED_UNITS} AND {amount_differs}"),
+            (Label.SHORTAGE, f"edi_qty < {ORDERED_UNITS} AND {amount_differs}"),
+            (Label.OVERAGE, f"edi_qty > {ORDERED_UNITS} AND {amount_differs}"),
             (Label.PRICE_DIFFERENCE, value_off),
             (Label.NEGATIVE_REMAINING, "po_remaining < 0 AND po_qty = po_rev_qty AND po_qty = edi_qty"),
             (Label.DELETED_SKU, f"po_sku = {literal(rules.deleted_sku)}"),
@@ -82,18 +82,18 @@ def classify(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return pairs.select("*", *named(finding=once(label(rules))))
 
 
-def judge(pairs: DataFrame, as_of: date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All pairs with `finding`, which is empty unless the pair is reported.
-
-    `as_of` is a date, or an expression where it differs from row to row.
-    """
-    day = literal(as_of) if isinstance(as_of, date) else as_of
-    return pairs.select("*", *named(finding=once(verdict(day, rules))))
+def judge(pairs: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All pairs with `finding`, which is empty unless the pair is reported."""
+    return pairs.select("*", *named(finding=once(verdict(literal(as_of), rules))))
 
 
 def reported(pairs: DataFrame, as_of: date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The pairs that are findings, with their label and variance."""
-    return with_variance(judge(pairs, as_of, rules).where("finding <> ''"))
+    """The pairs that are findings, with their label and variance.
+
+    `as_of` is a date, or an expression where it differs from row to row.
+    """
+    gated = pairs.where(passes_gate(literal(as_of) if isinstance(as_of, date) else as_of, rules))
+    return with_variance(classify(gated, rules).where("finding <> ''"))
 
 
 def zero_denominators(pairs: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -51,7 +51,7 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     Invoice text compresses so well that a few small files can hold a lot of parsing.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ class ControlTotalsError(RuntimeError):
 
 def monthly_table(spark: SparkSession, path: str) -> ParquetTable:
     """The invoice history at `path`, with a folder per `invoice_month`."""
-    return ParquetTable(spark, path, MONTHLY_LINES, partition_by=("invoice_month",))
+    return ParquetTable(spark, path, MONTHLY_LINES, partition_by=("invoice_month",), sort_by=("invoice_date",))
 
 
 def unbalanced_months(source: DataFrame, copy: DataFrame) -> DataFrame:

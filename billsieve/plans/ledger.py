@@ -1,10 +1,13 @@
-"""A ledger that follows each finding from run to run."""
+"""A ledger that follows each finding from run to run.
+
+A finding is resolved once it is no longer reported, which also happens when it ages out of the month-end window.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from billsieve.functions.sql import first_match, literal, named
+from billsieve.functions.sql import first_match, literal, named, record
 from billsieve.operators import rollups
 from billsieve.operators.reconcile import month_end_discrepancies
 from billsieve.rules import DEFAULT_RULES, Rules, today
@@ -28,14 +31,12 @@ def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: date) -> DataF
     resolved earlier keeps its last label and amount, and counts as new if it comes back on a later day.
     """
     day = literal(as_of)
-    stored = ledger.select(
-        *PAIR,
-        *named(
-            was=f"IF(as_of = {day} OR state = 'RESOLVED', struct(old_finding AS finding, old_diff AS diff), "
-            "struct(new_finding AS finding, new_diff AS diff))",
-            resolved_on=f"IF(as_of <> {day} AND state = 'RESOLVED', as_of, NULL)",
-        ),
+    old, new = (record(finding=f"{side}_finding", diff=f"{side}_diff") for side in ("old", "new"))
+    baseline = named(
+        was=f"IF(as_of = {day} OR state = 'RESOLVED', {old}, {new})",
+        resolved_on=f"IF(as_of <> {day} AND state = 'RESOLVED', as_of, NULL)",
     )
+    stored = ledger.select(*PAIR, *baseline)
     current = findings.selectExpr(*PAIR, "struct(finding, double(diff) AS diff) AS now")
     came_back = "resolved_on IS NOT NULL AND now IS NOT NULL"
     sides = named(

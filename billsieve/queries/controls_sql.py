@@ -57,12 +57,13 @@ r AS (
            sum(quantity::BIGINT * uom_quantity) FILTER (status IS DISTINCT FROM 'Cancelled') AS ordered,
            {cents("sum(received * price)")} AS amount
     FROM receipts WHERE po_number IS NOT NULL AND sku <> '0' GROUP BY 1, 2)
-SELECT po_number, sku, coalesce(ordered, 0)::BIGINT AS ordered_units, coalesce(r.units, 0)::BIGINT AS received_units,
+SELECT po_number, sku, try_cast(coalesce(ordered, 0) AS BIGINT) AS ordered_units,
+       try_cast(coalesce(r.units, 0) AS BIGINT) AS received_units,
        coalesce(b.units, 0)::BIGINT AS billed_units, coalesce(r.amount, 0) / 100 AS received_amount,
        coalesce(b.amount, 0) / 100 AS billed_amount,
        CASE WHEN r.n IS NULL THEN 'NO_RECEIPT' WHEN b.n IS NULL THEN 'NOT_BILLED'
-            WHEN billed_units > received_units THEN 'OVERBILLED' WHEN billed_units < received_units THEN 'UNDERBILLED'
-            ELSE 'BALANCED' END AS state
+            WHEN billed_units > coalesce(r.units, 0) THEN 'OVERBILLED'
+            WHEN billed_units < coalesce(r.units, 0) THEN 'UNDERBILLED' ELSE 'BALANCED' END AS state
 FROM b FULL JOIN r USING (po_number, sku)"""
 
 RECEIVED_NOT_INVOICED = f"""
@@ -83,7 +84,7 @@ bills AS (
 ordered AS (SELECT po_number, sku, sum(quantity::BIGINT * uom_quantity) AS units FROM receipts GROUP BY ALL)
 SELECT po_number, sku, quantity, (price::DECIMAL(24, 0) * 0.000001)::DECIMAL(18, 6) AS unit_price,
        count(DISTINCT invoice_date) AS dates, min(invoice_date) AS first_date, max(invoice_date) AS last_date,
-       count(*) AS lines, billed_units, coalesce(units, 0)::BIGINT AS ordered_units
+       count(*) AS lines, billed_units, try_cast(coalesce(units, 0) AS BIGINT) AS ordered_units
 FROM bills LEFT JOIN ordered USING (po_number, sku)
 WHERE billed_units > coalesce(units, 0) GROUP BY ALL HAVING dates >= 2"""
 

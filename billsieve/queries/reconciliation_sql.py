@@ -95,7 +95,9 @@ FROM reported LEFT JOIN ({file_lists(lines)}) USING (po_number)"""
 
 
 def _folded(table: str, *columns: str) -> str:
-    return f"(SELECT * REPLACE ({', '.join(f"upper(rtrim({name}, ' ')) AS {name}" for name in columns)}) FROM {table})"
+    # DuckDB maps letters one to one, where the default Unicode mapping turns 'ß' into 'SS'.
+    keys = ", ".join(f"upper(replace(rtrim({name}, ' '), 'ß', 'ss')) AS {name}" for name in columns)
+    return f"(SELECT * REPLACE ({keys}) FROM {table})"
 
 
 JUDGED = judged_pairs()

@@ -33,10 +33,12 @@ def month_end_run(spark: SparkSession, folder: str, as_of: date = INBOX_AS_OF) -
     return _report_of_run(spark, folder, as_of, month_end=True)
 
 
-def findings_report(spark: SparkSession, folder: str, as_of: date = STORED_AS_OF) -> DataFrame:
+def findings_report(
+    spark: SparkSession, folder: str, as_of: date = STORED_AS_OF, save_to: str | None = None
+) -> DataFrame:
     """Write the month-end findings as the report for accounts payable, and return it with its row numbers."""
     data = Dataset(spark, folder)
-    path = f"{scratch_folder(spark, 'report')}/findings"
+    path = save_to or f"{scratch_folder(spark, 'report')}/findings"
     report_files.write_report(reconcile(data.invoice_lines, data.po_receipts, as_of, month_end=True), path)
     return report_files.read_numbered_report(spark, path)
 

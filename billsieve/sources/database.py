@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
-from itertools import accumulate, pairwise
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,28 +57,48 @@ def storable(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
 
 
+def _even_cuts(rows_per_day: list[tuple[date, int]], ranges: int) -> list[date]:
+    """The days on which to start a new date range so that the ranges hold about equally many rows."""
+    share = sum(rows for _, rows in rows_per_day) / ranges
+    cuts, filled = [], 0
+    for day, rows in sorted(rows_per_day):
+        if filled >= share:
+            cuts.append(day)
+            filled = 0
+        filled += rows
+    return cuts
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table that is read and written over several connections at once.
 
     All comparing and grouping happens in Spark, so text compares exactly whatever the database's collation.
+    `date_column` is what the database calls the schema's one date, if it has another name there.
     """
 
     spark: SparkSession
     database: Database
     name: str
     schema: StructType
-    date_column: str
+    date_column: str | None = None
     connections: int = 8
 
+    @property
+    def _date_names(self) -> tuple[str, str]:
+        """The date column's name in the schema and in the database."""
+        (declared,) = (column.name for column in self.schema if column.dataType == schemas.DATE)
+        return declared, self.date_column or declared
+
     def create_if_missing(self) -> None:
-        no_rows(self.spark, self.schema).write.jdbc(self.database.url, self.name, "ignore", self.database.properties)
+        """Create the table unless it exists."""
+        self._write(no_rows(self.spark, self.schema), self.name, "ignore")
 
     def read(self) -> DataFrame:
         """All rows, fetched in date ranges of about equal size."""
         options = {"fetchsize": "10000", **self.database.properties, "pushDownPredicate": "false"}
         rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._date_ranges(), properties=options)
-        return conform(rows, self.schema)
+        return conform(rows.withColumnRenamed(*reversed(self._date_names)), self.schema)
 
     def snapshot(self) -> DataFrame:
         """All rows, fetched once into shared storage so that a job does not scan the database repeatedly."""
@@ -91,13 +112,12 @@ class JdbcTable:
         """
         rows = materialize(storable(conform(rows, self.schema)))
         expected = rows.count()
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.database.properties}
-        columns = ", ".join(self._quoted(*self.schema.names))
+        columns = ", ".join(self._quoted(*rows.withColumnRenamed(*self._date_names).columns))
         for _ in range(attempts):
             staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-            no_rows(self.spark, self.schema).write.jdbc(self.database.url, staging, "error", options)
+            self._write(rows.limit(0), staging, "error")
             try:
-                rows.write.jdbc(self.database.url, staging, "append", options)
+                self._write(rows, staging, "append")
                 if self._select(f"SELECT COUNT(*) AS n FROM {staging}") == [(expected,)]:
                     copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
                     self.database.execute(self.spark, copy)
@@ -106,16 +126,15 @@ class JdbcTable:
                 self.database.execute(self.spark, f"DROP TABLE {staging}")
         raise RuntimeError(f"staged rows for {self.name} were repeated or lost in {attempts} attempts")
 
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.database.properties}
+        rows.withColumnRenamed(*self._date_names).write.jdbc(self.database.url, table, mode, options)
+
     def _date_ranges(self) -> list[str]:
         """Conditions that split the table by date and together cover every row, undated ones included."""
-        (day,) = self._quoted(self.date_column)
-        counting = f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}"
-        per_day = sorted(self._select(counting))
-        earlier = [0, *accumulate(rows for _, rows in per_day)]
-        first_days = {}
-        for (value, _), before in zip(per_day, earlier, strict=False):
-            first_days.setdefault(before * self.connections // earlier[-1], f"{{d '{value.isoformat()[:10]}'}}")
-        cuts = list(first_days.values())[1:]
+        (day,) = self._quoted(self._date_names[1])
+        per_day = self._select(f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}")
+        cuts = [f"{{d '{cut.isoformat()[:10]}'}}" for cut in _even_cuts(per_day, self.connections)]
         if not cuts:
             return ["1 = 1"]
         between = [f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)]
@@ -127,6 +146,7 @@ class JdbcTable:
         return [f"{quote}{name}{quote}" for name in names]
 
     def _select(self, aggregate: str) -> list[tuple]:
+        """The rows of a query that gives at most one per calendar day."""
         reader = self.spark.read.format("jdbc").options(**self.database.properties)
         return reader.options(url=self.database.url, query=aggregate).load().collect()
 
@@ -137,10 +157,11 @@ def with_database_tables(
     database: Database,
     invoice_table: str = "invoice_lines",
     receipt_table: str = "po_receipts",
+    date_column: str | None = None,
 ) -> Store:
     """`store` with its invoice lines and receipts kept in `database`. Missing tables are created."""
-    lines = JdbcTable(spark, database, invoice_table, schemas.INVOICE_LINES, "invoice_date")
-    receipts = JdbcTable(spark, database, receipt_table, schemas.PO_RECEIPTS, "receipt_date")
+    lines = JdbcTable(spark, database, invoice_table, schemas.INVOICE_LINES, date_column)
+    receipts = JdbcTable(spark, database, receipt_table, schemas.PO_RECEIPTS, date_column)
     for table in (lines, receipts):
         table.create_if_missing()
     return replace(store, invoice_lines=lines, po_receipts=receipts)

@@ -16,6 +16,7 @@ class Dataset:
     folder: str
 
     def path(self, table: str) -> str:
+        """Where one of the tables lies."""
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:

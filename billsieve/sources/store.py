@@ -33,16 +33,19 @@ class Store:
     ) -> "Store":
         """The store under `root`. A history is Parquet data that a table starts out with; it is remembered."""
 
-        def table(name: str, schema: StructType, *key: str, history: str | None = None) -> ParquetTable:
-            opened = ParquetTable(spark, f"{root}/{name}", schema, key)
-            if history:
-                opened.start_from(history)
-            return opened
-
+        def table(name: str, schema: StructType, *key: str, sort_by: tuple[str, ...] = ()) -> ParquetTable:
+            return ParquetTable(spark, f"{root}/{name}", schema, key, sort_by=sort_by)
+
+        lines = table("invoice_lines", schemas.INVOICE_LINES, "filename", sort_by=("invoice_date", "filename"))
+        receipts = table("po_receipts", schemas.PO_RECEIPTS, *schemas.RECEIPT_LINE)
+        if invoice_history:
+            lines.start_from(invoice_history)
+        if receipt_history:
+            receipts.start_from(receipt_history)
         return cls(
             root=root,
-            invoice_lines=table("invoice_lines", schemas.INVOICE_LINES, "filename", history=invoice_history),
-            po_receipts=table("po_receipts", schemas.PO_RECEIPTS, *schemas.RECEIPT_LINE, history=receipt_history),
+            invoice_lines=lines,
+            po_receipts=receipts,
             invoice_quarantine=table("invoice_quarantine", schemas.INVOICE_QUARANTINE, *schemas.DELIVERY),
             receipt_quarantine=table("receipt_quarantine", schemas.RECEIPT_QUARANTINE, *schemas.DELIVERY, "row_no"),
             findings=table("findings", schemas.FINDINGS, "po_number"),

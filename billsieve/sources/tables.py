@@ -56,6 +56,9 @@ class ParquetTable:
     A folder counts once Spark has put `_SUCCESS` in it, so a write that stops halfway changes nothing, also
     on object stores. Nothing is renamed, rewritten or deleted, and a write costs as much as the rows written.
     One job at a time may write.
+
+    `key` says which rows `replace` and `append_missing` take to be the same. Each file is sorted by `sort_by`,
+    so that filters on those columns skip most of it.
     """
 
     spark: SparkSession
@@ -63,6 +66,7 @@ class ParquetTable:
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def start_from(self, history: str) -> None:
         """Let a new table start as a copy of existing Parquet data, which is read in place and never changed."""
@@ -131,6 +135,8 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, number: int, mode: str) -> DataFrame:
         batch = _Batch(number, mode, f"{self.path}/rows/batch={number}/mode={mode}")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(batch.folder, partitionBy=list(self.partition_by) or None)
         return self._read_batches([batch]).drop("batch")

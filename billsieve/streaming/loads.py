@@ -12,6 +12,7 @@ from billsieve.operators.skew import key_set
 from billsieve.plans import ingest
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
+from billsieve.sources.storage import read_note, write_note
 from billsieve.sources.store import Store
 from billsieve.streaming.feeds import COMPACT_ABOVE, start
 
@@ -51,6 +52,8 @@ def start_reconcile(
     A finding depends only on the rows of its own order, so each batch recomputes just the orders that it names.
     They are taken from the batch, not from what it appended: when a batch is repeated after a stop it appends
     nothing, but its findings may not have been written yet.
+
+    All findings are worked out at the first start, and again when the job is started with another date or rules.
     """
     spark = files.sparkSession
 
@@ -69,7 +72,11 @@ def start_reconcile(
         store.findings.replace(current_findings(orders), keys=orders)
         store.findings.compact(COMPACT_ABOVE)
 
-    if not store.findings.exists():
+    basis, basis_note = f"{as_of} {rules}", f"{store.findings.path}/basis.txt"
+    if read_note(spark, basis_note) != basis:
+        write_note(spark, basis_note, "")
         store.findings.overwrite(current_findings())
+        write_note(spark, basis_note, basis)
+
     both = documents.invoice_files(files).unionByName(export_rows, allowMissingColumns=True)
     return start(both, on_batch, checkpoint, every)

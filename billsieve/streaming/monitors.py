@@ -1,7 +1,8 @@
 """Watching the invoice feed: its hourly volume, invoices that come twice and senders that fall silent.
 
 Each monitor keeps its state in a streaming aggregate, which combines rows within every task first, so a busy
-hour, invoice or sender is no bottleneck. Each keeps its checkpoint and result under one `folder`.
+hour, invoice or sender is no bottleneck. Each keeps its checkpoint and result under one `folder`. The state
+has as many parts as `spark.sql.shuffle.partitions` says at the first start; about one per core is enough.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -23,11 +23,11 @@ TABLES = {
 }
 
 ORDERS = [f"PO{number}" for number in range(1, 40)]
-ODD_ORDERS = ["po1", "PO1 ", " PO1", "", "Christmas", "christmas ", "PO😀", "PO～", "P'O", 'P,"O', "POé", "#1", "P1"]
+ODD_ORDERS = ["po1", "PO1 ", " PO1", "", "Christmas", "christmas ", "PO😀", "PO～", "P'O", 'P,"O', "Éß", "#1", "P1"]
 SKUS = ["A", "B", "C", "D", "007"]
 ODD_SKUS = ["a", "A ", "0", "0 ", "", "Deleted", "deleted", "É", "E", "F"]
 PRICES = [2.5, 2.5, 2.5, 100.0, 103.0, 97.0, 3.0, 3.09, 1.1, 30.0]
-ODD_PRICES = [0.0, -0.0, -2.5, 0.125, 1.005, 1.015, 5e-7, 4e-7, 0.333333333, 25.0, 1e12, 99999999.999999]
+ODD_PRICES = [0.0, -0.0, -2.5, 0.125, 1.005, 1.015, 5e-7, 4e-7, 0.333333333, 25.0, 1e12, 9.99e11, 99999999.999999]
 DAYS = [date(2020, 1, 28) + timedelta(days=offset) for offset in range(4)]
 ODD_DAYS = [date(2019, 12, 31), date(2020, 1, 1), date(2019, 11, 30), date(2019, 12, 1), date(1500, 3, 1)]
 INBOX_DAYS = [date(2020, 2, 3), date(2020, 2, 7), date(2020, 2, 12), date(2020, 1, 31)]
@@ -35,6 +35,7 @@ INBOX_OPENS = datetime(2020, 2, 3, tzinfo=UTC)
 ODD_NUMBERS = ["", " ", " 7 ", "+7", "1.0", "1e2", "NaN", "1,5", "7\n", "\t7", "٧", "2147483648", "1e999", "1.5d"]
 # Pack size, ordered, received and remaining.
 RECEIPT_COUNTS = [(1, 10, 10, 0)] * 4 + [(1, 10, 8, 2), (1, 10, 8, 0), (12, 2, 2, 0), (6, 10, 12, -2)]
+ABSURD_COUNTS = [(2**31 - 1,) * 4, (-(2**31),) * 4]
 ODD_NAMES = [
     "810_.txt", "810_a b.txt", "810_a+b.txt", "810_a%20b.txt", "810_%.txt", "810_1_.txt", "810_%1%.txt", "810_[1].txt",
     "810_a\\b.txt", "810_é😀.txt", "810___.txt", "810_a:b.txt", "810_a/b.txt", "810_a,b.txt", "810_A.TXT", "810-1.txt",
@@ -87,7 +88,7 @@ class _Maker:
         return [row for rows in files for row in rows]
 
     def receipt(self, days: list[date]) -> tuple:
-        counts = self.random.choice(RECEIPT_COUNTS)
+        counts = self.pick(RECEIPT_COUNTS, RECEIPT_COUNTS + ABSURD_COUNTS)
         return (
             self.pick(ORDERS[:34], ODD_ORDERS[::2], True),
             self.pick(["Open", "Closed"], ["Cancelled", "Cancelled", "CANCELLED", "", " ", "a\r\nb"], True),
@@ -100,7 +101,7 @@ class _Maker:
 
     def po_receipts(self) -> list[tuple]:
         rows = [(*self.receipt(DAYS), self.pick(["r1.csv", "r2.csv"], ["R3.csv", ""], True)) for _ in range(260)]
-        return rows + rows[:20]
+        return rows + rows[:20] + 2 * [row for row in rows if row[5] == 2**31 - 1]
 
     def receipt_exports(self) -> list[tuple]:
         bad_dates = ["2020-02-30", "2020-2-3", " 2020-02-03 ", "0000-01-01", "20200203", "2020-02-03T00", ""]

@@ -15,7 +15,8 @@ from tests.helpers import AS_OF, assert_rows, deliveries, invoice, lines, rows_o
 @pytest.fixture
 def stored(spark, store):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return with_database_tables(store, spark, Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"))
+    database = Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+    return with_database_tables(store, spark, database, "billed", "received", date_column="date")
 
 
 def test_connection_comes_from_settings_and_hides_its_secrets(spark, configure):

@@ -47,8 +47,8 @@ def test_ingest_loads_each_name_once_although_a_batch_is_repeated(landing, store
 
 
 def test_findings_appear_change_and_vanish_even_across_a_crash(spark, landing, store, stop_before_writing):
-    def findings() -> list[tuple]:
-        loads.start_reconcile(landing.invoices, landing.receipts, store, AS_OF, landing.job).awaitTermination()
+    def findings(as_of: date = AS_OF) -> list[tuple]:
+        loads.start_reconcile(landing.invoices, landing.receipts, store, as_of, landing.job).awaitTermination()
         return sorted(rows_of(store.findings.read(), "po_number", "finding", "filename"))
 
     store.invoice_lines.append(lines(spark, {}, {"po_number": "PO2"}, {"po_number": "PO3"}))
@@ -60,6 +60,7 @@ def test_findings_appear_change_and_vanish_even_across_a_crash(spark, landing, s
     with stop_before_writing(store.findings), pytest.raises(Exception, match="Stopped"):
         findings()
     assert findings() == [("PO2", Label.DUPLICATE, "810_1.txt, 810_2.txt"), untouched]
+    assert findings(as_of=date(2020, 3, 1)) == []
 
 
 def test_arrival_counts_take_in_late_deliveries(spark, landing):
