@@ -74,6 +74,7 @@ def _watch(spark: SparkSession, store: Store, options: argparse.Namespace) -> No
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command in `arguments`, by default those of the process."""
     options = _parser().parse_args(arguments)
     spark = build_session()
     store = Store.open(spark, options.store, options.invoice_history, options.receipt_history)

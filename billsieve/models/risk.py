@@ -19,8 +19,8 @@ from billsieve.operators.matching import match_receipts
 from billsieve.operators.skew import spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import INVOICE_GROUP, ORDER_LINE
-from billsieve.sources.storage import materialize
 from billsieve.sources.tables import one_row
+from billsieve.storage import materialize
 
 # File names are 810_<supplier>_<number><mark>.txt, and a longer tail, such as with '_r', tells of a re-send.
 _FEATURES = {

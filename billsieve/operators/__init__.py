@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They read no paths and write no tables."""
+"""Functions from DataFrames to DataFrames.
+
+They read no paths and write no tables. Some checkpoint an intermediate result, and so start work when called.
+"""

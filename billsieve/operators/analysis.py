@@ -12,7 +12,7 @@ from billsieve.operators import discrepancies, rollups
 from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Label, Rules
 from billsieve.schemas import INVOICE_GROUP, ORDER_LINE
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 _GROUP_OF_PAIR = (*ORDER_LINE, "edi_date AS invoice_date", "edi_measure_unit AS measure_unit", "edi_total AS total")
 

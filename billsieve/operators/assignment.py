@@ -22,7 +22,7 @@ from billsieve.operators.rollups import eligible_invoices
 from billsieve.operators.skew import key_set, restrict, running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 # An entry is an orphan, or all slots of one amount (its SKU is null). With no copies, it lies outside the block.
 _ENTRY = ("po_number", "cents", "sku", "copies")

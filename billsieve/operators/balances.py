@@ -15,7 +15,7 @@ from billsieve.operators.rollups import eligible_invoices, eligible_receipts, wi
 from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 # Packs times pack size. These are decimals because a few absurd rows would overflow a 64-bit sum and stop the job.
 ORDERED_UNITS = "CAST(bigint(quantity) * uom_quantity AS DECIMAL(19, 0))"

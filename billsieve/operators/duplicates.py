@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from billsieve.functions.sql import named
 from billsieve.operators.skew import broadcast_if_small, restrict, spread_join
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 
 def _sets_by_fingerprint(rows: DataFrame, values: Sequence[str], seed: int, hash_bits: int) -> DataFrame:

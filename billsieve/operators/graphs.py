@@ -1,7 +1,7 @@
 """Orders and invoices that hang together over any number of steps.
 
-Both searches take a number of passes that grows with the logarithm of the longest path, and only linked rows
-take part. Every pass is checkpointed, so a lost executor costs at most the pass that was running.
+Both searches shorten all paths by a factor in every pass, so even long chains take few passes, and only linked
+rows take part. Every pass is checkpointed, so a lost executor costs at most the pass that was running.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from billsieve.functions.sql import named
 from billsieve.operators import documents
 from billsieve.operators.skew import spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from billsieve.functions import text
 from billsieve.functions.sql import literal, named, once
 from billsieve.operators.skew import never_broadcast, spread_join
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 # Most stored names have the same length, so the join on length is salted.
 _LENGTH_SALTS = 64

@@ -18,7 +18,7 @@ from billsieve.operators.rollups import eligible_invoices
 from billsieve.operators.skew import broadcast_if_small, running_totals, spread_join, use_all_cores
 from billsieve.rules import DEFAULT_RULES, MONTH_END_SWITCH, Rules
 from billsieve.schemas import DELIVERY
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 _RUN = ("run_id", "run_date")
 

@@ -18,7 +18,7 @@ from billsieve.operators.rollups import eligible_credits, eligible_invoices, eli
 from billsieve.operators.skew import spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 # Trying every subset takes time that doubles with each entry. While a side has more open entries than this,
 # every stretch of consecutive ones is tried instead.

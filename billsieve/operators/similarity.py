@@ -13,7 +13,7 @@ from billsieve.operators.duplicates import identical_files
 from billsieve.operators.rollups import eligible_invoices, with_exact_price
 from billsieve.operators.skew import broadcast_if_small, restrict, salted_join, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 _ITEM = ("sku", "quantity", "price")
 

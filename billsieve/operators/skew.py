@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 
 def spread_join(

@@ -6,7 +6,7 @@ from billsieve.functions.sql import named
 from billsieve.operators.rollups import eligible_invoices
 from billsieve.operators.skew import key_set, never_broadcast, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 
 
 def _split_at_every_place(numbers: DataFrame, column: str) -> DataFrame:

@@ -18,9 +18,9 @@ from billsieve.operators.skew import use_all_cores
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY
 from billsieve.sources.inbox import archive_files, read_inbox
-from billsieve.sources.storage import materialize, shared_folder
 from billsieve.sources.store import Store
 from billsieve.sources.tables import ParquetTable, Table
+from billsieve.storage import materialize, shared_folder
 
 
 @dataclass(frozen=True)

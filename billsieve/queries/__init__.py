@@ -7,8 +7,8 @@ modules state the same results in plain DuckDB SQL, for the tests to compare wit
 from datetime import date
 
 from billsieve.sources.dataset import Dataset
-from billsieve.sources.storage import scratch_folder
 from billsieve.sources.store import Store
+from billsieve.storage import scratch_folder
 
 # Default dates of the queries: the day on which the stored tables were taken, and the last day of the inboxes.
 STORED_AS_OF = date(2020, 2, 2)

@@ -2,10 +2,12 @@
 
 
 def whole_number(text: str, kind: str = "INTEGER") -> str:
+    """Text read as a sign and digits, else null."""
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast(trim({text}, ' ') AS {kind}) END"
 
 
 def finite_number(text: str) -> str:
+    """Text read as a finite decimal number, else null."""
     value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
     form = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     return f"CASE WHEN regexp_full_match({text}, '{form}') AND isfinite({value}) THEN {value} END"
@@ -23,6 +25,7 @@ def nearest(numerator: str, denominator: str) -> str:
 
 
 def cents(millionths: str) -> str:
+    """Millionths rounded to whole cents."""
     return nearest(millionths, "10000")
 
 

@@ -7,7 +7,7 @@ from billsieve.operators import audit, documents, exports, loading, patterns
 from billsieve.plans import history, ingest
 from billsieve.queries import scratch_store
 from billsieve.sources.dataset import Dataset
-from billsieve.sources.storage import scratch_folder
+from billsieve.storage import scratch_folder
 
 
 def ingest_invoices(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ _GATE_FLAGS = "differs_from_receipts, differs_from_order, price_off, overdue_unm
 
 
 def on_latest_day(as_of: str, receipts: str = "po_receipts") -> str:
+    """The date window of the daily check."""
     return f"invoice_date >= {as_of} - 5 AND invoice_date = (SELECT max(receipt_date) FROM {receipts})"
 
 
@@ -79,6 +80,7 @@ reported AS (SELECT * FROM judged WHERE gated AND finding <> '')"""
 
 
 def file_lists(lines: str = "invoice_lines") -> str:
+    """Each order with the list of its files."""
     return f"""
 SELECT po_number, string_agg(name, ', ' ORDER BY name) AS filename, count(*) AS files
 FROM (SELECT DISTINCT po_number, filename AS name FROM {lines} WHERE po_number IS NOT NULL) GROUP BY po_number"""

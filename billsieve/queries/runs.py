@@ -10,7 +10,7 @@ from billsieve.plans import ledger, run
 from billsieve.queries import INBOX_AS_OF, STORED_AS_OF, scratch_store
 from billsieve.sources import report_files
 from billsieve.sources.dataset import Dataset
-from billsieve.sources.storage import scratch_folder
+from billsieve.storage import scratch_folder
 
 
 def _inboxes(data: Dataset) -> run.Inboxes:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billsieve import schemas
-from billsieve.sources.storage import materialize
 from billsieve.sources.store import Store
 from billsieve.sources.tables import conform, no_rows
+from billsieve.storage import materialize
 
 SETTINGS_PREFIX = "spark.billsieve.jdbc."
 

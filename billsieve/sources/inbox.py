@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from billsieve.rules import INVOICE_GLOB
-from billsieve.sources.storage import absolute_path
+from billsieve.storage import absolute_path
 
 _COLUMNS = pa.schema(
     {"filename": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "text": pa.string(), "size_bytes": pa.int64()}

@@ -10,8 +10,8 @@ from billsieve.operators.reconcile import in_report_order, order_files
 from billsieve.operators.report import HEADINGS, REPORT, lay_out
 from billsieve.operators.skew import key_set, restrict
 from billsieve.schemas import schema
-from billsieve.sources.storage import glob_paths, materialize
 from billsieve.sources.tables import no_rows
+from billsieve.storage import glob_paths, materialize
 
 # A spreadsheet holds a little over a million rows.
 ROWS_PER_FILE = 1_000_000

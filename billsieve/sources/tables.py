@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from billsieve import schemas
 from billsieve.functions.sql import literal, named
-from billsieve.sources.storage import absolute_path, glob_paths, read_note, write_note
+from billsieve.storage import absolute_path, glob_paths, read_note, write_note
 
 _BATCH = StructField("batch", schemas.INT)
 

@@ -1,4 +1,4 @@
-"""The cluster's shared storage: folder listings, checkpoints and scratch space."""
+"""The cluster's shared storage: folder listings, small notes, checkpoints and scratch space."""
 
 import tempfile
 import uuid

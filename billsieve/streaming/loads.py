@@ -12,8 +12,8 @@ from billsieve.operators.skew import key_set
 from billsieve.plans import ingest
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
-from billsieve.sources.storage import read_note, write_note
 from billsieve.sources.store import Store
+from billsieve.storage import read_note, write_note
 from billsieve.streaming.feeds import COMPACT_ABOVE, start
 
 

@@ -15,8 +15,8 @@ from billsieve.operators import documents
 from billsieve.operators.skew import salted_join
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.schemas import BIGINT, DATE, DELIVERY, STRING, TIMESTAMP, schema
-from billsieve.sources.storage import materialize
 from billsieve.sources.tables import ParquetTable
+from billsieve.storage import materialize
 from billsieve.streaming.feeds import COMPACT_ABOVE, start
 
 _ARRIVAL_COUNTS = schema(hour_start=TIMESTAMP, deliveries=BIGINT, rejected=BIGINT, lines=BIGINT, stale=BIGINT)

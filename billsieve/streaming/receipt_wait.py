@@ -14,8 +14,8 @@ from billsieve.operators import documents
 from billsieve.operators.skew import running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import BIGINT, BOOLEAN, DELIVERY, STRING, TIMESTAMP, schema
-from billsieve.sources.storage import materialize
 from billsieve.sources.tables import ParquetTable
+from billsieve.storage import materialize
 from billsieve.streaming.feeds import COMPACT_ABOVE, start
 
 _MENTIONS = schema(filename=STRING, arrived_at=TIMESTAMP, po_number=STRING, is_invoice=BOOLEAN)

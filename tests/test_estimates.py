@@ -11,7 +11,7 @@ from billsieve.operators import sketches
 from billsieve.queries import estimates
 from billsieve.queries.reconciliation_sql import ELIGIBLE_INVOICES, JUDGED
 from billsieve.schemas import INVOICE_GROUP
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 from tests.helpers import AS_OF, assert_rows, lines, rows_of, run_sql
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from billsieve.plans.ingest import LoadSummary, drain_inbox
 from billsieve.sources.inbox import archive_files, read_inbox
-from billsieve.sources.storage import materialize
+from billsieve.storage import materialize
 from billsieve.streaming.loads import watch_inbox
 from tests.helpers import Stopped, assert_rows, invoice
 

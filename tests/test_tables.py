@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from billsieve import storage
 from billsieve.operators.audit import with_invoice_month
 from billsieve.plans import history
 from billsieve.schemas import INT, INVOICE_LINES, STRING, schema
-from billsieve.sources import storage
 from billsieve.sources.tables import ParquetTable
 from tests.helpers import assert_rows, executed_plan, frame, lines, rows_of
 
@@ -103,6 +103,17 @@ def test_scratch_space_lies_in_the_configured_shared_folder(spark, configure, tm
         spark.conf.set(storage.CHECKPOINT_SETTING, original)
 
 
+def test_materialized_rows_are_files_in_shared_storage(spark):
+    def stored_parts() -> set[str]:
+        return set(storage.glob_paths(spark, f"{spark.sparkContext.getCheckpointDir()}/*/part-*"))
+
+    storage.shared_folder(spark)
+    before = stored_parts()
+    rows = storage.materialize(spark.range(0, 10, numPartitions=2))
+    assert len(stored_parts() - before) == 2
+    assert rows.count() == 10
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
