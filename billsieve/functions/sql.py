@@ -1,9 +1,10 @@
-"""Helpers for writing column expressions as Spark SQL."""
+"""Helpers for writing queries whose column expressions are Spark SQL."""
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
@@ -29,6 +30,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def record(**fields: str) -> str:
     """A struct with one field per keyword."""
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"

@@ -87,7 +87,7 @@ def train(labelled: DataFrame, path: str) -> PipelineModel:
     examples = (
         labelled.groupBy(*_FEATURES, "label")
         .agg(*named(weight="double(count(*))"))
-        .union(prior.selectExpr("*", "explode(array(0, 1))", "0.5D"))
+        .unionByName(prior.selectExpr("*", "explode(array(0, 1)) AS label", "0.5D AS weight"))
         .orderBy(*_FEATURES, "label", "weight")
     )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**14)

@@ -80,7 +80,7 @@ def predict(model: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         spread_join(never_broadcast(_signatures(descriptions)), model, ["signature"])
         .selectExpr("description", "sku", f"{strength} AS strength")
-        .union(descriptions.selectExpr("description", "NULL", "0D"))
+        .unionByName(descriptions.selectExpr("description", "NULL AS sku", "0D AS strength"))
         .groupBy("description", "sku")
         .agg(*named(votes="sum(ceil(1e6 * power(strength, 4)))", strength="max(strength)"))
         .groupBy("description")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from billsieve.functions import money, text
-from billsieve.functions.sql import first_match, literal, named, once
+from billsieve.functions.sql import first_match, literal, named, once, stack
 from billsieve.operators import discrepancies, rollups
 from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Label, Rules
@@ -28,7 +28,7 @@ def summary(findings: DataFrame) -> DataFrame:
     blank = findings.sparkSession.range(1, numPartitions=1).select()
     rows = findings.select("edi_date", "finding", "po_number", *named(**amounts))
     return (
-        rows.unionByName(blank, allowMissingColumns=True)
+        stack(rows, blank)
         .cube("edi_date", "finding")
         .agg(
             *named(level="grouping_id()", findings="count(po_number)", order_count="count(DISTINCT po_number)"),

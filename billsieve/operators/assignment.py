@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions import money
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators.rollups import eligible_invoices
 from billsieve.operators.skew import key_set, restrict, running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
@@ -108,13 +108,13 @@ def _cut_into_blocks(entries: DataFrame, block_size: int, shift: int) -> DataFra
         .agg(*named(**nearest))
         .selectExpr("po_number", "block", f"inline(array_compact(array({', '.join(nearest)})))")
     )
-    return inside.union(outside.selectExpr("po_number", "cents", "sku", "0", "block"))
+    return stack(inside, outside.selectExpr("po_number", "cents", "sku", "0 AS copies", "block"))
 
 
 def _still_free(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    used_orphans = pairs.selectExpr("po_number", "billed", "sku", "-1")
-    used_slots = pairs.selectExpr("po_number", "ordered", "NULL", "-1")
-    balance = entries.union(used_orphans).union(used_slots).groupBy("po_number", "cents", "sku")
+    used_orphans = pairs.selectExpr("po_number", "billed AS cents", "sku", "-1 AS copies")
+    used_slots = pairs.selectExpr("po_number", "ordered AS cents", "-1 AS copies")
+    balance = stack(entries, used_orphans, used_slots).groupBy("po_number", "cents", "sku")
     return balance.agg(*named(copies="sum(copies)")).where("copies > 0")
 
 

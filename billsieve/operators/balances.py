@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from billsieve.functions import money
-from billsieve.functions.sql import first_match, literal, named
+from billsieve.functions.sql import first_match, literal, named, stack
 from billsieve.operators.rollups import eligible_invoices, eligible_receipts, with_exact_price
 from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
@@ -47,9 +47,8 @@ def three_way_balance(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFA
         ],
         otherwise="BALANCED",
     )
-    movements = billed.unionByName(received, allowMissingColumns=True)
     shown_units = {name: f"try_cast({total} AS BIGINT)" for name, total in units.items()}
-    return movements.groupBy(*ORDER_LINE).agg(*named(**shown_units, **amounts, state=state))
+    return stack(billed, received).groupBy(*ORDER_LINE).agg(*named(**shown_units, **amounts, state=state))
 
 
 def received_not_invoiced(
@@ -115,8 +114,8 @@ def fifo_allocation(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAUL
     so_far = f"OVER ({order_line} ORDER BY day ROWS UNBOUNDED PRECEDING)"
     from_here_on = f"OVER ({order_line} ORDER BY last_unit DESC RANGE UNBOUNDED PRECEDING)"
     ends = (
-        billed.selectExpr(*ORDER_LINE, "invoice_date AS day", "quantity AS billed", "0L AS received")
-        .union(received.selectExpr(*ORDER_LINE, "receipt_date", "0", RECEIVED_UNITS))
+        billed.select(*ORDER_LINE, *named(day="invoice_date", billed="quantity", received="0"))
+        .unionByName(received.select(*ORDER_LINE, *named(day="receipt_date", billed="0", received=RECEIVED_UNITS)))
         .groupBy(*ORDER_LINE, "day")
         .agg(*named(billed="sum(billed)", received="sum(received)"))
         .select("*", *named(billed_end=f"sum(billed) {so_far}", received_end=f"sum(received) {so_far}"))

@@ -54,7 +54,7 @@ def linked_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     members = connected_components(edges).selectExpr("high AS po_number", "low AS cluster")
     sizes = members.groupBy("cluster").agg(*named(cluster_size="count(*) + 1"))
-    clustered = spread_join(members, sizes, ["cluster"]).union(sizes.select("cluster", "*"))
+    clustered = spread_join(members, sizes, ["cluster"]).unionByName(sizes.selectExpr("*", "cluster AS po_number"))
     return (
         billed.select("po_number")
         .distinct()
@@ -79,10 +79,13 @@ def corrections(parsed: DataFrame) -> DataFrame:
 def _double_the_steps(walks: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the whole walk of the number that it has reached."""
     onward = walks.selectExpr("invoice_number AS root", "struct(root, depth, root_seen, finished) AS onward")
-    extended = spread_join(walks.where("NOT finished"), onward, ["root"]).selectExpr(
-        "invoice_number", "corrects", "onward.root", "depth + onward.depth", "onward.root_seen", "onward.finished"
+    extended = spread_join(walks.where("NOT finished"), onward, ["root"]).select(
+        "invoice_number",
+        "corrects",
+        *named(root="onward.root", depth="depth + onward.depth"),
+        *named(root_seen="onward.root_seen", finished="onward.finished"),
     )
-    return walks.where("finished").union(extended).hint("rebalance")
+    return walks.where("finished").unionByName(extended).hint("rebalance")
 
 
 def correction_chains(links: DataFrame) -> DataFrame:
@@ -108,5 +111,5 @@ def correction_chains(links: DataFrame) -> DataFrame:
     ends = named(
         root="IF(finished, root, NULL)", depth="int(IF(finished, depth, NULL))", root_seen="finished AND root_seen"
     )
-    originals = links.where("corrects IS NULL").selectExpr("*", "invoice_number", "0", "true")
-    return walks.select("invoice_number", "corrects", *ends).union(originals)
+    originals = links.where("corrects IS NULL").select("*", *named(root="invoice_number", depth="0", root_seen="true"))
+    return walks.select("invoice_number", "corrects", *ends).unionByName(originals)

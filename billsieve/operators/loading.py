@@ -7,7 +7,7 @@ does not use up its name, so the supplier can send a corrected one.
 from pyspark.sql import DataFrame
 
 from billsieve.functions import text
-from billsieve.functions.sql import first_match, named
+from billsieve.functions.sql import first_match, named, stack
 from billsieve.operators import documents
 from billsieve.operators.skew import key_set, restrict, spread_join
 from billsieve.rules import INVOICE_GLOB
@@ -46,7 +46,7 @@ def new_lines(parsed: DataFrame, taken: DataFrame) -> DataFrame:
     A taken name enters as a claim without time or items. It sorts first and so keeps all deliveries out, which
     saves shuffling the parsed files a second time for an anti-join.
     """
-    return _lines_of_one_delivery(parsed.where(LOADABLE).unionByName(taken, allowMissingColumns=True), "min_by")
+    return _lines_of_one_delivery(stack(parsed.where(LOADABLE), taken), "min_by")
 
 
 def latest_lines(parsed: DataFrame) -> DataFrame:
@@ -60,13 +60,9 @@ def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_G
     verdicts = documents.parse(invoices).selectExpr(*DELIVERY, "reject_reason", "size(items) AS item_count")
     # Only a name that comes more than once can be taken by an earlier delivery, so only those are parsed again.
     resent = invoices.groupBy("filename").count().where("count > 1").select("filename")
-    first_loads = (
-        documents.parse(restrict(invoices, resent))
-        .where(LOADABLE)
-        .selectExpr("filename", "arrived_at", "false AS is_stored")
-    )
+    loadable = documents.parse(restrict(invoices, resent)).where(LOADABLE).select(*DELIVERY)
     taken = (
-        first_loads.union(loaded_names(stored, invoices).selectExpr("filename", "NULL", "true"))
+        stack(loadable, loaded_names(stored, invoices).selectExpr("filename", "true AS is_stored"))
         .groupBy("filename")
         .agg(*named(taken_at="min(arrived_at)", is_stored="bool_or(is_stored)"))
     )
@@ -82,8 +78,9 @@ def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_G
         reason="IF(outcome = 'REJECTED', reject_reason, NULL)", lines="IF(outcome = 'LOADED', item_count, 0L)"
     )
     judged = spread_join(verdicts, taken, ["filename"], "left").select("*", *named(outcome=outcome))
-    ignored = files.where(f"NOT {text.matches_glob('filename', glob)}").selectExpr(*DELIVERY, "'IGNORED'", "NULL", "0L")
-    return judged.select(*DELIVERY, "outcome", *details).union(ignored)
+    ignored = files.where(f"NOT {text.matches_glob('filename', glob)}")
+    outcomes = stack(judged, ignored.selectExpr(*DELIVERY, "'IGNORED' AS outcome"))
+    return outcomes.select(*DELIVERY, "outcome", *details)
 
 
 def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
@@ -102,7 +99,7 @@ def resent_file_changes(files: DataFrame, stored: DataFrame) -> DataFrame:
     paired = spread_join(sent_rows.agg(*named(sent="count(*)")), kept_rows.agg(*named(kept="count(*)")), values)
     deliveries = (
         resent.selectExpr(*DELIVERY, "size(items) AS sent", "0L AS paired")
-        .union(paired.selectExpr(*DELIVERY, "0", "least(sent, kept)"))
+        .unionByName(paired.selectExpr(*DELIVERY, "least(sent, kept) AS paired", "0 AS sent"))
         .groupBy(*DELIVERY)
         .agg(*named(sent_lines="sum(sent)", paired="sum(paired)"))
     )

@@ -9,7 +9,7 @@ turns the comparison into an equi-join. LIKE then confirms each candidate.
 from pyspark.sql import DataFrame
 
 from billsieve.functions import text
-from billsieve.functions.sql import literal, named, once
+from billsieve.functions.sql import literal, named, once, stack
 from billsieve.operators.skew import never_broadcast, spread_join
 from billsieve.storage import materialize
 
@@ -91,5 +91,5 @@ def new_files_by_pattern(files: DataFrame, stored: DataFrame) -> DataFrame:
         exact_lines="sum(IF(filename = pattern, lines, 0))",
         is_new="sum(lines) = 0",
     )
-    matches = wildcard_join(patterns, names).union(patterns.selectExpr("pattern", "NULL", "0L"))
+    matches = stack(wildcard_join(patterns, names), patterns.selectExpr("pattern", "0L AS lines"))
     return matches.groupBy("pattern").agg(*counts).withColumnRenamed("pattern", "filename")

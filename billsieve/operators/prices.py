@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from billsieve.functions import money
-from billsieve.functions.sql import holds, literal, named
+from billsieve.functions.sql import holds, literal, named, stack
 from billsieve.operators.rollups import eligible_invoices, with_exact_price
 from billsieve.operators.skew import running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
@@ -59,9 +59,9 @@ def against_last_receipt(groups: DataFrame, receipts: DataFrame, rules: Rules =
     offer = f"struct({per_unit} AS per_unit, price, uom_quantity AS pack, receipt_date AS day)"
     offers = with_exact_price(receipts).where("receipt_date IS NOT NULL AND price > 0 AND uom_quantity > 0")
     latest = "last(offer, true) OVER (PARTITION BY sku ORDER BY invoice_date ROWS UNBOUNDED PRECEDING)"
+    asked = groups.select("sku", "invoice_date").distinct().select("*", *named(asked="true"))
     lookup = (
-        offers.selectExpr("sku", "receipt_date AS invoice_date", f"{offer} AS offer", "false AS asked")
-        .union(groups.select("sku", "invoice_date").distinct().selectExpr("*", "NULL", "true"))
+        stack(offers.select("sku", *named(invoice_date="receipt_date", offer=offer)), asked)
         .groupBy("sku", "invoice_date")
         .agg(*named(offer="min(offer)", asked="bool_or(asked)"))
         .select("sku", "invoice_date", "asked", *named(offer=latest))

@@ -4,13 +4,11 @@ Nothing loops over the runs. Each loaded row remembers when it arrived, and all
 in which every run sees the rows that had arrived by its start.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions import clock
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators import discrepancies, documents, exports, loading
 from billsieve.operators.matching import match_receipts
 from billsieve.operators.report import with_run_status
@@ -26,13 +24,9 @@ _RUN = ("run_id", "run_date")
 _HAS_ARRIVED = "arrived_at IS NULL OR arrived_at <= started_at"
 
 
-def _stack(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
 def _runs(schedule: DataFrame, files: DataFrame, export_rows: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each run with the files that it drains and the latest receipt day that it knows."""
-    timeline = _stack(
+    timeline = stack(
         files.groupBy("arrived_at").agg(*named(edi_files="count(*)")),
         export_rows.select(*DELIVERY).distinct().selectExpr("arrived_at", "1 AS po_files"),
         receipts.groupBy("arrived_at").agg(*named(receipt_date="max(receipt_date)")),
@@ -86,8 +80,8 @@ def replay_runs(
     """
     new_lines = loading.new_lines(documents.parse(use_all_cores(files)), loading.loaded_names(stored_lines, files))
     new_receipts = exports.new_receipts(exports.check(export_rows), stored_receipts)
-    lines = eligible_invoices(_stack(stored_lines, materialize(new_lines)), rules)
-    receipts = _stack(stored_receipts, materialize(new_receipts))
+    lines = eligible_invoices(stack(stored_lines, materialize(new_lines)), rules)
+    receipts = stack(stored_receipts, materialize(new_receipts))
     runs = materialize(_runs(schedule, files, export_rows, receipts))
 
     due = _lines_due(lines, runs, rules)

@@ -20,7 +20,7 @@ _ITEM = ("sku", "quantity", "price")
 # From this many items on, a file is found by its parts instead of by its rarest items.
 LONG_FILE = 100
 
-# How often a long file is cut into parts. Each cut overlooks a pair on the very threshold less than once in e times.
+# How often a long file is cut into parts. Each cut finds about three in four pairs on the very threshold.
 _CUTS = 7
 
 
@@ -129,8 +129,10 @@ def near_duplicates(
     copies = equal_sets.where("filename <> original")
     originals = spread_join(items, broadcast_if_small(copies.select("filename")), ["filename"], "left_anti")
 
-    with_itself = equal_sets.where("filename = original").selectExpr("original", "original", "lines", "1D")
-    pairs = materialize(_confirmed(candidate_pairs(originals, least), items, least).union(with_itself))
+    with_itself = equal_sets.where("filename = original").select(
+        *named(small="original", large="original", shared="lines", similarity="1D")
+    )
+    pairs = materialize(_confirmed(candidate_pairs(originals, least), items, least).unionByName(with_itself))
     pairs = _with_copies(_with_copies(pairs, "small", copies), "large", copies)
     names = named(file_a="least(small, large)", file_b="greatest(small, large)")
     return pairs.where("similarity < 1 OR small < large").select(*names, "shared", "similarity")

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.functions.sql import named
+from billsieve.functions.sql import named, stack
 from billsieve.operators import documents, exports, loading
 from billsieve.operators.skew import use_all_cores
 from billsieve.rules import INVOICE_GLOB
@@ -35,15 +35,14 @@ class LoadSummary:
 
 def _record(log: ParquetTable, deliveries: DataFrame, loaded: DataFrame) -> LoadSummary:
     """Count the deliveries, which carry the flag `has_rejects`, and the loaded rows, and log the load as done."""
-    seen = deliveries.selectExpr("has_rejects", "bigint(NULL) AS size")
-    per_file = loaded.groupBy("filename").count().selectExpr("NULL", "count")
+    files = stack(deliveries.select("has_rejects"), loaded.groupBy("filename").agg(*named(size="count(*)")))
     counts = named(
         files_seen="count(has_rejects)",
         files_with_rejects="count_if(has_rejects)",
         files_loaded="count(size)",
         rows_loaded="coalesce(sum(size), 0)",
     )
-    summary = LoadSummary(**seen.union(per_file).agg(*counts).first().asDict())
+    summary = LoadSummary(**files.agg(*counts).first().asDict())
     log.append_record(**asdict(summary), finished_at=datetime.now(UTC))
     return summary
 

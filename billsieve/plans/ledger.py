@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from billsieve.functions.sql import first_match, literal, named, record
+from billsieve.functions.sql import first_match, literal, named, record, stack
 from billsieve.operators import rollups
 from billsieve.operators.reconcile import month_end_discrepancies
 from billsieve.rules import DEFAULT_RULES, Rules, today
@@ -47,7 +47,7 @@ def merge_findings(ledger: DataFrame, findings: DataFrame, as_of: date) -> DataF
         as_of=f"IF({came_back}, {day}, coalesce(resolved_on, {day}))",
     )
     return (
-        stored.unionByName(current, allowMissingColumns=True)
+        stack(stored, current)
         .groupBy(*PAIR)
         .agg(*named(was="max(was)", now="max(now)", resolved_on="max(resolved_on)"))
         .select(*PAIR, *sides)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billsieve import schemas
+from billsieve.functions.sql import stack
 from billsieve.operators import documents
 from billsieve.operators.reconcile import reconcile
 from billsieve.operators.skew import key_set
@@ -78,5 +79,4 @@ def start_reconcile(
         store.findings.overwrite(current_findings())
         write_note(spark, basis_note, basis)
 
-    both = documents.invoice_files(files).unionByName(export_rows, allowMissingColumns=True)
-    return start(both, on_batch, checkpoint, every)
+    return start(stack(documents.invoice_files(files), export_rows), on_batch, checkpoint, every)

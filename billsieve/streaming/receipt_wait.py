@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billsieve.functions import clock, text
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators import documents
 from billsieve.operators.skew import running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
@@ -42,8 +42,7 @@ def exports_around(invoices: DataFrame, exports: DataFrame, hours_before: int, h
     arrivals = exports.groupBy("po_number", F.col("arrived_at").alias("at")).agg(
         *named(step=str(_EXPORT_ARRIVES), arriving="count(*)")
     )
-    events = readings.unionByName(arrivals, allowMissingColumns=True)
-    timeline = running_totals(events, ["po_number"], ["at", "step", "filename"], so_far="arriving")
+    timeline = running_totals(stack(readings, arrivals), ["po_number"], ["at", "step", "filename"], so_far="arriving")
     windows = (
         timeline.where("arriving = 0")
         .groupBy(*DELIVERY, "po_number")
