@@ -1,6 +1,5 @@
 """The cluster's shared storage: folder listings, small notes, checkpoints and scratch space."""
 
-import tempfile
 import uuid
 from contextlib import closing
 
@@ -26,6 +25,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is none."""
     filesystem, location = _locate(spark, path)
@@ -47,17 +52,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = absolute_path(spark, f"{parent}/billsieve-{purpose}-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Without that setting it is a new folder in the session's warehouse, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="billsieve-")
+        folder = _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -71,8 +82,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared one. It is removed when the application ends."""
-    path = absolute_path(spark, f"{shared_folder(spark)}/billsieve-{purpose}-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+    return _new_folder(spark, shared_folder(spark), purpose)
