@@ -5,16 +5,29 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = ord(" ")
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 # The multiplier of all polynomial hashes: 2**64 divided by the golden ratio.
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    Spark's default suits narrow rows. With whole documents, every running task would hold several copies of
+    64 MB outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The column `text` as valid UTF-8, with null read as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
@@ -35,6 +48,7 @@ def map_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return work(batch[part] for batch in batches for part in slices(batch, slice_bytes))
 
+    prefer_small_batches(SparkSession.active())
     apply.__name__ = work.__name__
     return F.arrow_udf(apply, returns)(whole_text())
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from billsieve.llm.batches import offsets, slices, whole_text
+from billsieve.llm.batches import offsets, prefer_small_batches, slices, whole_text
 from billsieve.llm.simple8b import Packed, pack, unpack
 from billsieve.llm.vocabulary import SLICE_BYTES, Encoder, Memo, Vocabulary
 from billsieve.operators.skew import running_totals
@@ -95,6 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, shards:
     The folder may be on any file system that both Spark and PyArrow support.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     folder = absolute_path(spark, folder)
     if glob_paths(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token files")
