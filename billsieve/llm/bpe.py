@@ -5,27 +5,17 @@ node the minimum of its children. The root therefore names the leftmost pair of
 three leaves, each with one walk up the tree, so a word of n bytes takes O(n log n) steps.
 """
 
-import re
-import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from billsieve.llm.batches import map_texts, offsets, ranges
 from billsieve.llm.corpus import with_fields
-from billsieve.llm.vocabulary import IDS, SLICE_BYTES, Encoder, Memo, Vocabulary, utf8_bytes
-
-# How byte-level BPE cuts a text into the words that it merges within, given the letters, numbers and spaces.
-WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-
-# Latin, Greek and Cyrillic, whose classes are the same in all current versions of Unicode.
-_SETTLED_CHARACTERS = "".join(map(chr, range(0x530)))
-_SETTLED_SPACES = "\t\n\v\f\r \x85\xa0"
+from billsieve.llm.vocabulary import IDS, SLICE_BYTES, Encoder, Vocabulary, text_encoder, utf8_bytes
 
 _GAP = -1
 _LEAVES_AT_ONCE = 2**17
@@ -123,35 +113,9 @@ class _Merger:
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(done)))
 
 
-def _word_splitter(added: dict[str, int]) -> Callable[[str], list[str]]:
-    """A function that cuts a text into words and added tokens.
-
-    Which of the newer characters are letters depends on the Unicode version of the `tokenizers` library, so
-    text with any such character is cut by that library's own, slower, pattern.
-    """
-    classes = {kind: "".join(c for c in _SETTLED_CHARACTERS if unicodedata.category(c)[0] == kind) for kind in "LN"}
-    split_settled = re.compile(WORD_PATTERN.format(S=_SETTLED_SPACES, **classes)).findall
-    any_added = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
-    split_added = re.compile(f"({any_added})").split
-    needs_care = re.compile(f"[^\0-{_SETTLED_CHARACTERS[-1]}]|{any_added}").search
-    pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-    def split_carefully(text: str) -> Iterator[str]:
-        for part in split_added(text):
-            yield from [part] if part in added else (part[start:end] for _, (start, end) in pre_tokenize(part))
-
-    return lambda text: list(split_carefully(text)) if needs_care(text) else split_settled(text)
-
-
 def tree_encoder(vocabulary: Vocabulary) -> Encoder:
-    """A function from texts to their ids, for one task. Added tokens are recognised wherever they stand."""
-    words_of = _word_splitter(vocabulary.added)
-
-    def encode_stretches(stretches: pa.Array) -> pa.ListArray:
-        return by_word(pa.array(map(words_of, stretches.to_numpy(zero_copy_only=False)), pa.list_(pa.string())))
-
-    by_word, by_stretch = Memo(_Merger(vocabulary).encode_words, vocabulary.added), Memo(encode_stretches, {})
-    return lambda texts: by_stretch(vocabulary.stretches(texts))
+    """A function from texts to their ids, for one task."""
+    return text_encoder(vocabulary, _Merger(vocabulary).encode_words)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -11,7 +11,6 @@ Every attempt of a task writes a shard of its own, and only shards that the inde
 index, so a task that is lost or run twice changes nothing.
 """
 
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +28,7 @@ from tokenizers import Tokenizer
 
 from billsieve.llm.batches import offsets, prefer_small_batches, slices, whole_text
 from billsieve.llm.simple8b import Packed, pack, unpack
-from billsieve.llm.vocabulary import SLICE_BYTES, Encoder, Memo, Vocabulary
+from billsieve.llm.vocabulary import SLICE_BYTES, Encoder, Vocabulary, byte_letters, text_encoder, utf8_bytes
 from billsieve.operators.skew import running_totals
 from billsieve.sources.inbox import open_folder
 from billsieve.storage import absolute_path, glob_paths, materialize, stored_bytes
@@ -40,29 +39,24 @@ _ARRAY_TYPES = ("<i8", "?", "<u4", "<u8", "<u4", "<u4", "<u4", "<u4")
 _INDEX_NUMBERS = ("shard", "offset", "bytes", "checksum", "first_doc_id", "last_doc_id", "n_tokens")
 _INDEX = pa.schema({"file": pa.string(), **dict.fromkeys(_INDEX_NUMBERS, pa.int64())})
 _INDEX_COLUMNS = ", ".join(["file string", *(f"{name} bigint" for name in _INDEX_NUMBERS)])
-_STRETCHES_PER_TEXT = 256
 _INPUT_BYTES_PER_SHARD = 2**27
 _FRAMES_PER_TASK = 16
 
 
 def library_encoder(definition: str, vocabulary: Vocabulary) -> Encoder:
     """A function from texts to the ids that the `tokenizers` library gives them, for one task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    token_bytes = pc.binary_length(vocabulary.tokens).to_numpy()
-
-    def encode_stretches(stretches: pa.Array) -> pa.ListArray:
-        texts = vocabulary.rejoined(stretches, _STRETCHES_PER_TEXT).to_pylist()
-        encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
-        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-        # Tokens spell out their text, so a stretch ends where as many bytes are used up.
-        bounds = np.searchsorted(offsets(token_bytes[ids]), offsets(pc.binary_length(stretches).to_numpy()))
-        return pa.ListArray.from_arrays(bounds, ids)
-
-    by_stretch = Memo(encode_stretches, {})
-    return lambda texts: by_stretch(vocabulary.stretches(texts))
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    letters = np.array([ord(letter) for letter in byte_letters()], "<u2")
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        data, bounds = utf8_bytes(words)
+        spelled = np.insert(letters.take(data), bounds[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+        ids = np.array([token.id for word in spelled for token in tokenize(word)], np.int32)
+        # Tokens spell out their words, so a word ends where as many bytes are used up.
+        used = offsets(pc.binary_length(vocabulary.tokens).to_numpy().take(ids))
+        return pa.ListArray.from_arrays(np.searchsorted(used, bounds), ids)
+
+    return text_encoder(vocabulary, encode_words)
 
 
 def _to_frame(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:

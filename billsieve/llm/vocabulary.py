@@ -1,13 +1,16 @@
 """Byte-level BPE vocabularies, and encoding each distinct stretch of text only once."""
 
 import json
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers.pre_tokenizers import ByteLevel
 
 from billsieve.llm.batches import offsets
 
@@ -19,10 +22,12 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 _ASCII_SPACE = b"\t\n\v\f\r "
 # The bytes that white space beyond ASCII starts with in UTF-8.
 _WIDE_SPACE = b"\xc2\xe1\xe2\xe3"
-_MEMO_BYTES = 40 * 2**20
+_ASCII_WORD = (ascii_letters + digits).encode()
+_ONE_WORD = r"^ ?\p{L}+$"
+_MEMO_BYTES = 2**25
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The byte that each letter of a vocabulary stands for. Unprintable bytes take the letters from U+0100 on."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
@@ -33,7 +38,8 @@ def _is_plain_byte_bpe(tokenizer: dict) -> bool:
     extras = [tokenizer["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in tokenizer["added_tokens"]:
-        extras += [token["single_word"], token["lstrip"], token["rstrip"], any(map(str.isspace, token["content"]))]
+        extras += [token["single_word"], token["lstrip"], token["rstrip"]]
+        extras += [token["content"].isalpha(), any(map(str.isspace, token["content"]))]
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(extras)
 
 
@@ -43,8 +49,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets(pc.binary_length(texts).to_numpy())
 
 
-def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+def _among(chosen: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(chosen))
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ class Vocabulary:
         tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_bpe(tokenizer):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        ids, letters = tokenizer["model"]["vocab"], _byte_letters()
+        ids, letters = tokenizer["model"]["vocab"], byte_letters()
         added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         spelled = {number: bytes(map(letters.get, token)) for token, number in ids.items() if token not in added}
         spelled |= {number: token.encode() for token, number in added.items()}
@@ -74,30 +80,26 @@ class Vocabulary:
             added=added,
         )
 
-    def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Marks the last white space in front of each word of some texts. No token reaches across its start."""
-        no_word = [*_ASCII_SPACE, *_WIDE_SPACE, *(token.encode()[0] for token in self.added)]
-        low = np.flatnonzero(data[:-1] <= ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_space, starts_word = np.isin(np.arange(256), list(_ASCII_SPACE)), ~np.isin(np.arange(256), no_word)
-        is_cut[low] = is_space[data[low]] & starts_word[data[low + 1]]
-        is_cut[bounds - 1] = False
-        return is_cut
-
     def stretches(self, texts: pa.Array) -> pa.ListArray:
-        """Each text cut into stretches, mostly single words, whose ids in a row are the ids of the text."""
+        """Each text cut into stretches, mostly single words, whose ids in a row are the ids of the text.
+
+        No token reaches across the start of the last white space in front of a word, nor across its end unless
+        it is a plain space, nor from a letter or digit to a punctuation mark.
+        """
         data, bounds = utf8_bytes(texts)
-        is_cut = self._safe_cuts(data, bounds)
+        added = [token.encode() for token in self.added]
+        starts_word = ~_among(_ASCII_SPACE + _WIDE_SPACE + bytes(token[0] for token in added))
+        is_mark = _among(b"!,.") & ~_among(b"".join(added))
+        is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
+        low = np.flatnonzero(data[:-1] <= ord("."))
+        spaces, marks = low[_among(_ASCII_SPACE).take(data[low])], low[is_mark.take(data[low])]
+        spaces = spaces[starts_word.take(data[spaces + 1]) & ~is_cut[spaces + 1]]
+        is_cut[spaces] = is_cut[spaces[data[spaces] != ord(" ")] + 1] = True
+        is_cut[marks[_among(_ASCII_WORD).take(data[marks - 1])]] = True
         cuts = np.flatnonzero(is_cut)
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), _strings(data, cuts))
-
-    def rejoined(self, stretches: pa.Array, at_most: int) -> pa.StringArray:
-        """Stretches joined into fewer texts, wherever that leaves their ids as they are."""
-        data, bounds = utf8_bytes(stretches)
-        apart = ~self._safe_cuts(data, bounds)[bounds]
-        apart[::at_most] = True
-        return _strings(data, bounds[apart])
+        strings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), strings)
 
     def decode(self, sequences: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Unknown and null ids are passed over, and broken UTF-8 becomes U+FFFD."""
@@ -108,7 +110,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-class Memo:
+class _Memo:
     """Encodes lists of strings, and asks `encode` only for strings that it has not met. Its size is bounded."""
 
     def __init__(self, encode: Encoder, fixed: dict[str, int]):
@@ -129,3 +131,26 @@ class Memo:
         self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
         ids = self._ids.take(places).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
+def text_encoder(vocabulary: Vocabulary, encode_words: Encoder) -> Encoder:
+    """A function from texts to their ids, for one task, given one that merges within single words.
+
+    Added tokens are recognised wherever they stand. A stretch that is not plainly one word is cut by the
+    `tokenizers` library, whose Unicode version decides which of the newer characters are letters.
+    """
+    any_added = "|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) or "(?!)"
+    split_added, split_words = re.compile(f"({any_added})").split, ByteLevel(add_prefix_space=False).pre_tokenize_str
+
+    def words_of(stretch: str) -> Iterator[str]:
+        for part in split_added(stretch):
+            yield from [part] if part in vocabulary.added else (part[a:b] for _, (a, b) in split_words(part))
+
+    def encode_stretches(stretches: pa.Array) -> pa.ListArray:
+        mixed = ~pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
+        words = pa.array([list(words_of(one)) for one in stretches.filter(mixed).to_pylist()], pa.list_(pa.string()))
+        ids = pa.concat_arrays([encode_words(stretches.filter(~mixed)), by_word(words)])
+        return ids.take(np.where(mixed, np.count_nonzero(~mixed) + np.cumsum(mixed), np.cumsum(~mixed)) - 1)
+
+    by_word, by_stretch = _Memo(encode_words, vocabulary.added), _Memo(encode_stretches, {})
+    return lambda texts: by_stretch(vocabulary.stretches(texts))

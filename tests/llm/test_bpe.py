@@ -17,7 +17,7 @@ from tests.llm.helpers import column, odd_documents, prose, python_steps
 LIBRARY, VOCABULARY = Tokenizer.from_file(default_tokenizer()), Vocabulary.load(default_tokenizer())
 ENCODERS = [bpe.tree_encoder(VOCABULARY), library_encoder(LIBRARY.to_str(), VOCABULARY)]
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'<|a1é😀\u0558\x00", "  ", "'s", "'ll", "the", "<|endoftext|>", "aaaa"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u3000',.<|a1é😀\u0558\x00", "  ", "'s", "'ll", "the", "<|endoftext|>", "aaaa"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=25).map("".join)
 
 
