@@ -52,8 +52,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place and checksum, as read back from token files that were written for the corpus."""
-    target, shards = scratch_folder(spark, "tokens"), token_files.shards_for(spark, f"{folder}/documents.parquet")
-    token_files.write_token_files(read_table(spark, folder, "documents"), target, default_tokenizer(), shards)
+    target = scratch_folder(spark, "tokens")
+    token_files.write_token_files(read_table(spark, folder, "documents"), target, default_tokenizer())
     stored = token_files.read_token_files(spark, target)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

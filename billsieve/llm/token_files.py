@@ -14,8 +14,7 @@ index, so a task that is lost or run twice changes nothing.
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
-from math import ceil
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +30,7 @@ from billsieve.llm.simple8b import Packed, pack, unpack
 from billsieve.llm.vocabulary import SLICE_BYTES, Encoder, Vocabulary, byte_letters, text_encoder, utf8_bytes
 from billsieve.operators.skew import running_totals
 from billsieve.sources.inbox import open_folder
-from billsieve.storage import absolute_path, glob_paths, materialize, stored_bytes
+from billsieve.storage import absolute_path, glob_paths, materialize
 
 MAGIC = b"S8BIDS01"
 
@@ -39,7 +38,6 @@ _ARRAY_TYPES = ("<i8", "?", "<u4", "<u8", "<u4", "<u4", "<u4", "<u4")
 _INDEX_NUMBERS = ("shard", "offset", "bytes", "checksum", "first_doc_id", "last_doc_id", "n_tokens")
 _INDEX = pa.schema({"file": pa.string(), **dict.fromkeys(_INDEX_NUMBERS, pa.int64())})
 _INDEX_COLUMNS = ", ".join(["file string", *(f"{name} bigint" for name in _INDEX_NUMBERS)])
-_INPUT_BYTES_PER_SHARD = 2**27
 _FRAMES_PER_TASK = 16
 
 
@@ -76,13 +74,17 @@ def _from_frame(frame: bytes) -> tuple[pa.Array, np.ndarray, Packed]:
     return pa.array(doc_ids, mask=is_null), lengths, Packed(*packed)
 
 
-def shards_for(spark: SparkSession, table: str) -> int:
-    """A number of shards for a stored table that keeps all cores busy and the files large."""
-    return max(spark.sparkContext.defaultParallelism, ceil(stored_bytes(spark, table) / _INPUT_BYTES_PER_SHARD))
+def _are_apart(pieces: DataFrame) -> bool:
+    """Whether all doc ids are known and no two shards overlap in them. One row per shard is collected."""
+    ranges = pieces.groupBy("shard").agg(F.min(F.struct("first_doc_id"))["first_doc_id"], F.max("last_doc_id"))
+    ranges = ranges.drop("shard").collect()
+    return all(first is not None for first, _ in ranges) and all(a[1] < b[0] for a, b in pairwise(sorted(ranges)))
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, shards: int, end_id: int = 0) -> None:
-    """Encode each whole text, append `end_id`, and write all ids as up to `shards` files to a folder without an index.
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0) -> None:
+    """Encode each whole text, append `end_id`, and write all ids to a folder that has no index yet.
+
+    The texts are shuffled into ranges of doc_id, unless their partitions are such ranges already.
 
     A null or empty text is just the end id. Null doc ids come first, rows with the same doc_id are all written,
     in the order of a hash of their texts, and other columns are ignored. An empty table gives an empty index.
@@ -114,11 +116,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, shards:
                 stream.write(frame)
         yield pa.RecordBatch.from_pylist(entries, _INDEX)
 
-    # Text is shuffled rather than ids, because choosing the ranges would otherwise encode every text twice.
+    def written(texts: DataFrame) -> DataFrame:
+        ordered = texts.sortWithinPartitions("doc_id", "digest").select("doc_id", whole_text().alias("text"))
+        return materialize(ordered.mapInArrow(write_shard, _INDEX_COLUMNS))
+
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest"))
-    ordered = texts.repartitionByRange(shards, "doc_id", "digest").sortWithinPartitions("doc_id", "digest")
-    frames = materialize(ordered.select("doc_id", whole_text().alias("text")).mapInArrow(write_shard, _INDEX_COLUMNS))
-    index = running_totals(frames, [], ["shard", "offset"], stop="n_tokens")
+    as_they_lie = texts.selectExpr("spark_partition_id() AS shard", "doc_id AS first_doc_id", "doc_id AS last_doc_id")
+    # A plan need not partition its rows alike twice, so the shards are checked again once they are written.
+    if not (_are_apart(as_they_lie) and _are_apart(frames := written(texts))):
+        # Text is shuffled rather than ids, because choosing the ranges would otherwise encode every text twice.
+        frames = written(texts.repartitionByRange("doc_id", "digest"))
+    index = running_totals(frames, [], ["first_doc_id", "shard", "offset"], stop="n_tokens")
     index.selectExpr(*_INDEX.names, "stop - n_tokens AS start").write.parquet(f"{folder}/index")
 
 

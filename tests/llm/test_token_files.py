@@ -53,20 +53,29 @@ def test_ids_beyond_a_full_dictionary_are_escaped():
 
 def test_odd_rows(spark, tmp_path):
     docs = odd_documents(spark)
-    write_token_files(docs, str(tmp_path / "odd"), default_tokenizer(), shards=3, end_id=50256)
+    write_token_files(docs, str(tmp_path / "odd"), default_tokenizer(), end_id=50256)
     rows = sorted(read_token_files(spark, str(tmp_path / "odd")).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in rows] == [None, *range(8), 50, 50, 50]
     assert sorted(map(ids_of, rows)) == sorted([*library_ids(row.text), 50256] for row in docs.collect())
     assert [row.start for row in rows] == np.cumsum([0] + [row.n_tokens for row in rows[:-1]]).tolist()
 
-    write_token_files(docs.limit(0), str(tmp_path / "empty"), default_tokenizer(), shards=3)
+    write_token_files(docs.limit(0), str(tmp_path / "empty"), default_tokenizer())
     assert read_token_files(spark, str(tmp_path / "empty")).count() == 0
 
 
+@pytest.mark.parametrize("in_ranges", [True, False])
+def test_documents_are_in_order_however_they_were_partitioned(spark, tmp_path, like_a_cluster, in_ranges):
+    ids = "59 - id" if in_ranges else "id * 7 % 60"
+    docs = spark.range(60, numPartitions=3).selectExpr(f"{ids} AS doc_id", "'two words' AS text")
+    write_token_files(docs, str(tmp_path), default_tokenizer())
+    assert column(read_token_files(spark, str(tmp_path)), "start") == list(range(0, 180, 3))
+    assert (len(list((tmp_path / "shards").iterdir())) == 3) == in_ranges
+
+
 def test_only_intact_frames_that_the_index_names_are_read(spark, tmp_path):
     random, folder = Random(2), str(tmp_path)
     texts = [prose(random, 200) for _ in range(40)]
-    write_token_files(documents(spark, texts).repartition(3), folder, default_tokenizer(), shards=2)
+    write_token_files(documents(spark, texts).repartition(3), folder, default_tokenizer())
     shard = min((tmp_path / "shards").iterdir())
     # Made up for the test: what a lost task would leave behind, and below a shard with a damaged end.
     shard.with_name("000000-lost.s8b").write_bytes(b"half a frame")
@@ -74,7 +83,7 @@ def test_only_intact_frames_that_the_index_names_are_read(spark, tmp_path):
     assert [ids_of(row) for row in some] == [[*library_ids(text), 0] for text in texts[13:28]]
 
     with pytest.raises(FileExistsError):
-        write_token_files(documents(spark, texts), folder, default_tokenizer(), shards=2)
+        write_token_files(documents(spark, texts), folder, default_tokenizer())
     shard.write_bytes(shard.read_bytes()[:-8] + b"damaged!")
     with pytest.raises(Exception, match="damaged frame"):
         read_token_files(spark, folder).collect()
