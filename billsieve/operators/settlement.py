@@ -1,12 +1,16 @@
 """Which sets of partial invoices and credit memos settle which sets of receipts.
 
 A *settlement* is a set of invoices, credit memos and receipts of one order and SKU in which the units billed,
-less those credited, equal the units received. As in the reconciliation, the documents of one kind and day move
-together as one *entry*. An order line therefore has at most three entries per calendar day, however many rows a
-blanket order has.
+less those credited, equal the units received. One rule holds for order lines of any size: the sets with the fewest
+documents per side are taken first, the oldest documents of a quantity go first, and the search ends only when no
+set of the open documents balances.
+
+The search sees each distinct quantity of an order line once, with its number of documents, and never the documents
+themselves. Its work grows with those quantities and with the totals that they can reach.
 """
 
-from collections import defaultdict
+from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +19,14 @@ from billsieve.functions import money
 from billsieve.functions.sql import first_match, literal, named
 from billsieve.operators.balances import RECEIVED_UNITS
 from billsieve.operators.rollups import eligible_credits, eligible_invoices, eligible_receipts, with_exact_price
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import running_totals, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
 from billsieve.storage import materialize
 
-# Trying every subset takes time that doubles with each entry. While a side has more open entries than this,
-# every stretch of consecutive ones is tried instead.
-EVERY_SUBSET_UP_TO = 12
-
 _UNDATED = 10**9
 _IS_RECEIPT = "kind = 'RECEIPT'"
+_SHARES = "array<struct<quantity: bigint, earlier: bigint, per_set: bigint, sets: bigint, first_set: bigint>>"
 
 _OUTCOME = {
     "state": first_match([("OPEN", "settlement IS NULL"), ("SETTLED", "has_receipt")], otherwise="REVERSED"),
@@ -33,53 +34,60 @@ _OUTCOME = {
 }
 
 
-def _sets_by_total(places: list[int], units: list[int]) -> dict[int, list[int]]:
-    """For each total that the entries at `places` can reach, the smallest sets that do, as bit masks."""
-    smallest: dict[int, list[int]] = defaultdict(list)
-    growing: list[tuple[int, int]] = []
-    for place in places:
-        ending_here = [(total + units[place], mask | 1 << place) for total, mask in [(0, 0), *growing]]
-        growing = growing + ending_here if len(places) <= EVERY_SUBSET_UP_TO else ending_here
-        for total, mask in ending_here:
-            rivals = smallest[total]
-            if rivals and mask.bit_count() < rivals[0].bit_count():
-                rivals.clear()
-            if not rivals or mask.bit_count() == rivals[0].bit_count():
-                rivals.append(mask)
+class Share(NamedTuple):
+    """After the `earlier` documents of a `quantity`, `per_set` go to each of `sets` settlements from `first_set` on."""
+
+    quantity: int
+    earlier: int
+    per_set: int
+    sets: int
+    first_set: int
+
+
+def _sets_by_total(stock: dict[int, int], most: int, limit: int) -> dict[int, tuple[int, ...]]:
+    """For each total up to `limit` that at most `most` documents of one side reach, a smallest set that does."""
+    smallest: dict[int, tuple[int, ...]] = {}
+    growing: dict[int, tuple[int, ...]] = {0: ()}
+    for quantity, documents in stock.items():
+        for _ in range(min(documents, most, limit // abs(quantity))):
+            for total, members in list(growing.items()):
+                reached = total + abs(quantity)
+                if reached <= limit and (reached not in smallest or len(members) + 1 < len(smallest[reached])):
+                    smallest[reached] = (*members, quantity)
+                    if len(members) + 1 < most:
+                        growing[reached] = smallest[reached]
     return smallest
 
 
-def _plainest_balancing_sets(bills: list[int], receipts: list[int], units: list[int]) -> list[int]:
-    """The balancing sets with the fewest entries: close together before far apart, early before late."""
-    billed, received = _sets_by_total(bills, units), {**_sets_by_total(receipts, units), 0: [0]}
-    sizes = {total: (billed[total][0] | received[total][0]).bit_count() for total in billed.keys() & received.keys()}
-    fewest = min(sizes.values(), default=0)
-    totals = [total for total, size in sizes.items() if size == fewest]
-    sets = [one | other for total in totals for one in billed[total] for other in received[total]]
-    return sorted(sets, key=lambda mask: (mask.bit_length() - (mask & -mask).bit_length(), mask))
+def _plainest_balancing_sets(stock: Counter[int], most: int) -> list[Counter[int]]:
+    """Among the balancing sets with at most `most` documents per side, one of the smallest for each total."""
+    sides = [{quantity: left for quantity, left in stock.items() if left and quantity * sign > 0} for sign in (1, -1)]
+    limit = min(sum(abs(quantity) * left for quantity, left in side.items()) for side in sides)
+    owed, covered = (_sets_by_total(side, most, limit) for side in sides)
+    sets = [owed[total] + covered[total] for total in sorted(owed.keys() & covered.keys())]
+    fewest = min(map(len, sets), default=0)
+    return [Counter(members) for members in sets if len(members) == fewest]
 
 
-def settle(units: list[int], is_receipt: list[bool]) -> list[int | None]:
-    """The number of each entry's settlement, or None for an entry that stays open.
+def settle(quantities: list[int], documents: list[int]) -> list[Share]:
+    """Share out an order line's documents, given how many it has of each quantity.
 
-    Entries come in date order and credits have negative units. The smallest sets that balance are taken first,
-    and then the search starts again on what is left.
+    Quantities that are billed are positive, and those that are credited or received negative.
     """
-    settlements: list[int] = []
-    taken, before = 0, None
-    while taken != before:
-        before = taken
-        free = [place for place in range(len(units)) if not taken >> place & 1]
-        bills = [place for place in free if not is_receipt[place]]
-        receipts = [place for place in free if is_receipt[place]]
-        for members in _plainest_balancing_sets(bills, receipts, units):
-            if not members & taken:
-                settlements.append(members)
-                taken |= members
-    return [
-        next((number for number, members in enumerate(settlements, 1) if members >> place & 1), None)
-        for place in range(len(units))
-    ]
+    whole = dict(sorted(zip(map(int, quantities), map(int, documents), strict=True)))
+    stock, shares, number, most = Counter(whole), [], 1, 1
+    while True:
+        found = _plainest_balancing_sets(stock, most)
+        for members in found:
+            if sets := min(stock[quantity] // per_set for quantity, per_set in members.items()):
+                for quantity, per_set in members.items():
+                    shares.append(Share(quantity, whole[quantity] - stock[quantity], per_set, sets, number))
+                    stock[quantity] -= per_set * sets
+                number += sets
+        if not found:
+            if most >= stock.total() - 1:
+                return shares
+            most *= 2
 
 
 def _documents(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
@@ -109,22 +117,26 @@ def _net(column: str) -> str:
 
 def _search(documents: DataFrame) -> DataFrame:
     """Documents with their `settlement`, and its `has_receipt` and `billed_beyond`."""
-    entry = (*ORDER_LINE, "day_no", "kind")
-    dated = documents.select("*", *named(day_no=f"coalesce(unix_date(document_date), {_UNDATED})"))
-    find_settlements = F.udf(settle, "array<int>", useArrow=True)
-    sides = F.expr(f"transform(entries.kind, kind -> {_IS_RECEIPT})")
-    numbered = "zip_with(entries, numbers, (e, settlement) -> struct(e.day_no, e.kind, e.amount, settlement))"
-    same_set = f"OVER (PARTITION BY {', '.join(ORDER_LINE)}, settlement)"
-    settlements = (
-        dated.groupBy(*entry)
-        .agg(*named(units="sum(units)", amount="sum(amount)"))
+    alike, same_set = (*ORDER_LINE, "quantity"), (*ORDER_LINE, "settlement")
+    signed = documents.select(
+        "*", *named(quantity=f"IF({_IS_RECEIPT}, -units, units)", day_no=f"nvl(unix_date(document_date), {_UNDATED})")
+    )
+    shares = (
+        signed.groupBy(*alike)
+        .count()
         .groupBy(*ORDER_LINE)
-        .agg(*named(entries="sort_array(collect_list(struct(day_no, kind, units, amount)))"))
-        .withColumn("numbers", find_settlements("entries.units", sides))
-        .selectExpr(*ORDER_LINE, f"inline({numbered})")
-        .select("*", *named(has_receipt=f"max({_IS_RECEIPT}) {same_set}", billed_beyond=f"{_net('amount')} {same_set}"))
+        .agg(*named(stock="collect_list(struct(quantity, count))"))
+        .select(*ORDER_LINE, F.inline(F.udf(settle, _SHARES, useArrow=True)("stock.quantity", "stock.count")))
+    )
+    oldest_first = running_totals(signed, alike, ["day_no", "kind", "document"], place="1")
+    numbered = materialize(
+        spread_join(oldest_first, shares, alike, "left", where="place - earlier BETWEEN 1 AND per_set * sets").select(
+            *documents.columns, *named(settlement="int(first_set + (place - earlier - 1) div per_set)")
+        )
     )
-    return spread_join(dated, settlements.drop("amount"), entry)
+    totals = named(has_receipt=f"max({_IS_RECEIPT})", billed_beyond=_net("amount"))
+    settlements = numbered.where("settlement IS NOT NULL").groupBy(*same_set).agg(*totals)
+    return spread_join(numbered, settlements, same_set, "left")
 
 
 def match_split_billing(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

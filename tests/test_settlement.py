@@ -1,41 +1,62 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
-from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from billsieve.functions import money
-from billsieve.operators.settlement import EVERY_SUBSET_UP_TO, match_split_billing, settle
+from billsieve.operators.settlement import match_split_billing, settle
 from billsieve.queries import controls
 from tests.helpers import assert_rows, lines, receipts, rows_of, run_sql
 
-BILLS = st.tuples(st.integers(-6, 12).filter(bool), st.just(False))
-RECEIPTS = st.tuples(st.integers(1, 12), st.just(True))
 
+def has_balancing_subset(signed: list[int]) -> bool:
+    totals = set()
+    for units in signed:
+        totals |= {units, *(total + units for total in totals)}
+    return 0 in totals
 
-def has_balancing_subset(signed: list[int], largest: int) -> bool:
-    return any(sum(subset) == 0 for size in range(1, largest + 1) for subset in combinations(signed, size))
 
+def settlements(signed: list[int]) -> list[list[int]]:
+    stock, sets = Counter(signed), defaultdict(list)
+    for share in settle(list(stock), list(stock.values())):
+        for number in range(share.first_set, share.first_set + share.sets):
+            sets[number] += [share.quantity] * share.per_set
+    return [sorted(members) for members in sets.values()]
 
-@given(st.lists(BILLS | RECEIPTS, max_size=10))
-def test_settlements_balance_cannot_be_split_and_leave_nothing_that_balances(entries):
-    numbers = settle([units for units, _ in entries], [is_receipt for _, is_receipt in entries])
-    sets = defaultdict(list)
-    for number, (units, is_receipt) in zip(numbers, entries, strict=True):
-        sets[number].append(-units if is_receipt else units)
-    left_open = sets.pop(None, [])
-    assert not has_balancing_subset(left_open, len(left_open))
-    for members in sets.values():
+
+@given(st.integers(0, 40).flatmap(lambda n: st.lists(st.integers(-60, 90).filter(bool), min_size=n, max_size=n)))
+def test_settlements_balance_cannot_be_split_and_leave_nothing_that_balances(signed):
+    left_open = Counter(signed)
+    for members in settlements(signed):
         assert sum(members) == 0
-        assert not has_balancing_subset(members, len(members) - 1)
+        assert not has_balancing_subset(members[1:])
+        left_open.subtract(members)
+    assert min(left_open.values(), default=0) >= 0
+    assert not has_balancing_subset(list(left_open.elements()))
+
+
+@pytest.mark.parametrize("bills", [12, 13, 200])
+def test_unrelated_bills_do_not_hide_a_settlement(bills):
+    assert settlements([3, *range(100, 98 + bills), 4, -7]) == [[-7, 3, 4]]
 
 
-def test_a_long_order_line_is_settled_by_stretches():
-    weeks = EVERY_SUBSET_UP_TO * 2
-    units = [size for week in range(weeks) for size in (1000 + week, 5000 + week, 6000 + 2 * week)]
-    numbers = settle(units, [True, True, False] * weeks)
-    assert numbers == [week + 1 for week in range(weeks) for _ in range(3)]
+def test_invoices_of_one_day_are_settled_one_by_one_and_the_oldest_first(spark):
+    later = {"invoice_number": "again", "invoice_date": date(2020, 2, 1)}
+    billed = lines(spark, later, {"invoice_number": "ten"}, {"invoice_number": "seven", "quantity": 7})
+    states = dict(rows_of(match_split_billing(billed, receipts(spark, {})), "document", "state"))
+    assert states == {"ten": "SETTLED", "r1.csv": "SETTLED", "seven": "OPEN", "again": "OPEN"}
+
+
+def test_standing_orders_with_thousands_of_documents_leave_nothing_that_balances(spark, sample_root):
+    tables = (spark.read.parquet(f"{sample_root}/sf0.1/instalment_{name}.parquet") for name in ("lines", "receipts"))
+    sets = defaultdict(list)
+    for *key, kind, units in rows_of(match_split_billing(*tables), "po_number", "sku", "settlement", "kind", "units"):
+        sets[*key].append(-units if kind == "RECEIPT" else units)
+    assert max(settlement or 0 for _, _, settlement in sets) > 500
+    for (_, _, settlement), members in sets.items():
+        assert sum(members) == 0 if settlement else not has_balancing_subset(members)
 
 
 def test_invoices_and_credits_settle_receipts_many_to_many(spark):
