@@ -80,11 +80,10 @@ class _BatchReader(_Sweep, DataSourceReader):
 
 
 class _StreamReader(_Sweep, DataSourceStreamReader):
-    """Starts a batch whenever files are waiting. Offsets only tell sweeps apart; they hold no names."""
+    """Starts a batch of all files whenever some are waiting. Offsets only tell sweeps apart; they hold no names."""
 
     def __init__(self, options: dict[str, str]):
         super().__init__(options)
-        self.files_per_batch = int(options["files_per_batch"])
         self.offset = {"sweep": 0}
 
     def initialOffset(self) -> dict:
@@ -96,8 +95,7 @@ class _StreamReader(_Sweep, DataSourceStreamReader):
         return self.offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        oldest_first = sorted(self.waiting_files(), key=lambda file: file.mtime_ns)
-        return self.share_out(oldest_first[: self.files_per_batch])
+        return self.share_out(self.waiting_files())
 
 
 class InboxSource(DataSource):
@@ -123,13 +121,10 @@ def read_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> Dat
     return spark.read.format(InboxSource.name()).load(absolute_path(spark, inbox), glob=glob)
 
 
-def stream_inbox(
-    spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB, files_per_batch: int = 1_000_000
-) -> DataFrame:
-    """`read_inbox` as a stream, oldest files first. A file comes again in every batch until it is archived."""
+def stream_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> DataFrame:
+    """`read_inbox` as a stream. A batch holds every waiting file, so a file comes again until it is archived."""
     spark.dataSource.register(InboxSource)
-    reader = spark.readStream.format(InboxSource.name())
-    return reader.load(absolute_path(spark, inbox), glob=glob, files_per_batch=files_per_batch)
+    return spark.readStream.format(InboxSource.name()).load(absolute_path(spark, inbox), glob=glob)
 
 
 def archive_files(files: DataFrame, inbox: str, archive: str) -> int:

@@ -90,3 +90,12 @@ def test_a_running_watch_resumes_a_batch_that_failed(spark, store, inbox, archiv
         job.stop()
     assert sorted(contents(archive)) == ["810_1.txt", "810_2.txt"]
     assert_rows(store.invoice_lines.read().select("quantity"), [(1,), (2,)])
+
+
+def test_a_single_watch_drains_more_files_than_one_task_holds(spark, store, inbox, archive, tmp_path):
+    for number in range(2500):
+        (inbox / f"810_{number}.txt").write_text(invoice(1))
+    assert read_inbox(spark, str(inbox)).rdd.getNumPartitions() > 1
+    watch_inbox(spark, str(inbox), str(archive), store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert contents(inbox) == {}
+    assert store.invoice_lines.read().count() == 2500
