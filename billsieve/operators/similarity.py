@@ -1,14 +1,15 @@
 """Invoices that bill nearly the same items as another, under whatever number, date or order.
 
 Files are never compared all with all. Each gets a few *keys* that a similar file will share and an unrelated one
-hardly ever does. Files that share a key are then compared item by item, so every reported pair is exact.
+hardly ever does. Files that share keys are then compared item by item. At every length, no true pair is missed
+and every reported pair is exact.
 """
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators.duplicates import identical_files
 from billsieve.operators.rollups import eligible_invoices, with_exact_price
 from billsieve.operators.skew import broadcast_if_small, restrict, salted_join, spread_join
@@ -17,11 +18,11 @@ from billsieve.storage import materialize
 
 _ITEM = ("sku", "quantity", "price")
 
-# From this many items on, a file is found by its parts instead of by its rarest items.
-LONG_FILE = 100
+# A part has 2**n - 1 keys and tolerates n - 1 differences. More keys per part hold more items each.
+_MASK_BITS = 6
 
-# How often a long file is cut into parts. Each cut finds about three in four pairs on the very threshold.
-_CUTS = 7
+# The holders of a key are paired with each other only up to this number. It changes the plan, not the result.
+_CROWD = 16
 
 
 def _band_width(threshold: Fraction) -> str:
@@ -36,57 +37,85 @@ def _in_both_bands(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_item_keys(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keys for short files, by prefix filtering (Xiao et al., WWW 2008). They miss no pair.
+    """Keys by prefix filtering (Xiao et al., WWW 2008).
 
     With every file's items ranked rarest first, two similar files must share one of their first few, so items
     that everybody buys bring no files together. `reach` is how many items can still be shared from there on.
     """
     part, whole = threshold.as_integer_ratio()
-    short = items.where(f"size * {part} < {LONG_FILE * whole}")
-    frequencies = short.groupBy(*_ITEM).agg(*named(holders="count(*)")).where("holders > 1")
+    frequencies = items.groupBy(*_ITEM).agg(*named(holders="count(*)")).where("holders > 1")
     commonest_first = f"row_number() OVER (PARTITION BY filename ORDER BY holders DESC, {', '.join(_ITEM)})"
     rarest = (
-        spread_join(short, frequencies, _ITEM)
+        spread_join(items, frequencies, _ITEM)
         .select("filename", "size", *named(key=f"xxhash64({', '.join(_ITEM)})", reach=commonest_first))
         .where(f"bigint(reach) * {whole} >= size * {part}")
     )
     return _in_both_bands(rarest, threshold)
 
 
-def _equal_part_keys(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keys for long files. They miss less than one in a thousand pairs on the threshold, and fewer above it.
+def _covering_keys(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Keys of which similar files are certain to share one in each of two parts (CoveringLSH; Pagh, SODA 2016).
 
-    The long files of a blanket order all share some rare item, so single items are no use as keys. Instead the
-    items are hashed into just enough parts that the differences between similar files leave about one part
-    untouched, and each part's fingerprint is a key.
+    Items are hashed into so many parts that two of them hold fewer than `bits` of the differences between similar
+    files. A key is the fingerprint of those items of a part whose hash has odd parity under a mask, and some mask
+    of that many bits leaves out all of these differences.
     """
-    differences = f"greatest(power({_band_width(threshold)}, band + 1) * {float(1 / threshold - 1)}, 8)"
-    parts = "ceil(differences / ln(differences / ln(differences)))"
+    differences = f"floor(power({_band_width(threshold)}, band + 1) * {float(1 / threshold - 1)}D + 1e-6)"
+
+    def with_layout(rows: DataFrame) -> DataFrame:
+        parts = named(parts=f"ceil(({differences} + 1) / {_MASK_BITS}) + 1")
+        return _in_both_bands(rows, threshold).select("*", *parts)
+
+    hashed = with_layout(items.select("filename", "size", *named(item=f"xxhash64({', '.join(_ITEM)})")))
+    files = with_layout(items.select("filename", "size").distinct())
+    # A part without items has keys too, since it may be the one in which two files agree.
+    placed = stack(
+        hashed.select("*", *named(part=f"pmod(shiftright(item, {_MASK_BITS}), parts)")),
+        files.select("*", *named(part="explode(sequence(0, parts - 1))")),
+    )
+    fingerprint = "aggregate(held, 0L, (so_far, item) -> IF(bit_count(item & mask) % 2 = 1, so_far ^ item, so_far))"
     return (
-        _in_both_bands(items.where(f"size >= {LONG_FILE}"), threshold)
-        .select("*", *named(differences=differences))
-        .select("*", *named(parts=parts))
-        .select("*", *named(cut=f"explode(sequence(1, {_CUTS}))"))
-        .select("*", *named(item_hash=f"xxhash64(cut, {', '.join(_ITEM)})"))
-        .groupBy("filename", "size", "own_band", "band", "cut", *named(part="pmod(item_hash, parts)"))
-        .agg(*named(key="bit_xor(item_hash)", reach="size"))
-        .drop("cut", "part")
+        placed.groupBy("filename", "size", "own_band", "band", "parts", "part")
+        .agg(*named(held="collect_list(item)", bits=f"int(ceil(({differences} + 1) / (parts - 1)))"))
+        .select("*", *named(mask="explode(sequence(1, shiftleft(1, bits) - 1))"))
+        .select("filename", "size", "own_band", "band", "part", *named(key=f"xxhash64(part, mask, {fingerprint})"))
     )
 
 
-def candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a `small` and a `large` file that share a key and could reach the threshold."""
+def _sharing_a_key(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each key that a `small` and a `large` file share, if their `reach` allows for the threshold."""
     part, whole = threshold.as_integer_ratio()
-    keys = materialize(_rarest_item_keys(items, threshold).unionByName(_equal_part_keys(items, threshold)))
 
     def side(name: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("key", "band", f"filename AS {name}", f"size AS {name}_size", f"reach AS {name}_reach")
+        return rows.withColumnsRenamed({"filename": name, "size": f"{name}_size", "reach": f"{name}_reach"})
 
-    small = side("small", keys.where(f"band = own_band AND reach * {part + whole} >= size * {2 * part}"))
+    small = keys.where(f"band = own_band AND reach * {part + whole} >= size * {2 * part}")
+    small = side("small", small.select("key", "band", "filename", "size", "reach"))
     in_order = "(small_size < large_size OR small_size = large_size AND small < large)"
     can_share_enough = f"least(small_reach, large_reach) * {part + whole} >= (small_size + large_size) * {part}"
-    pairs = spread_join(side("large", keys), small, ["key", "band"], where=f"{in_order} AND {can_share_enough}")
-    return pairs.select("small", "small_size", "large", "large_size").distinct()
+    return spread_join(side("large", keys), small, ["key", "band"], where=f"{in_order} AND {can_share_enough}")
+
+
+def candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a `small` and a `large` file that could reach the threshold. Every pair that does is among them.
+
+    A key that a crowd of files holds, such as one of items that everybody buys, would pair them all. Those files
+    are searched among themselves by their rarest items instead, which misses no pair either.
+    """
+    pair, key = ("small", "small_size", "large", "large_size"), ["key", "band"]
+    keys = _covering_keys(items, threshold)
+    holders = keys.groupBy(*key).agg(*named(holders="count(*)")).where("holders > 1")
+    shared = materialize(spread_join(keys, holders, key))
+
+    by_parts = (
+        _sharing_a_key(shared.where(f"holders <= {_CROWD}").selectExpr("*", "size AS reach"), threshold)
+        .groupBy(*pair)
+        .agg(*named(in_two_parts="min(part) < max(part)"))
+        .where("in_two_parts")
+    )
+    crowded = restrict(items, shared.where(f"holders > {_CROWD}").select("filename").distinct())
+    by_rarest_items = _sharing_a_key(materialize(_rarest_item_keys(crowded, threshold)), threshold)
+    return by_parts.select(*pair).union(by_rarest_items.select(*pair)).distinct()
 
 
 def _confirmed(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:

@@ -64,10 +64,9 @@ def test_near_duplicates_miss_no_pair(spark, threshold):
     draw = random.Random(4)
     bases = [set(draw.sample(range(40), size)) for size in (3, 4, 5, 5, 8, 9, 10, 20, 30)]
     files = {f"f{n:03}": draw.choice(bases) ^ set(draw.sample(range(40), draw.randrange(4))) for n in range(150)}
-    # Files on both sides of the length at which the method changes, and much longer ones.
     for own in range(30):
         start = 1000 * (own + 1)
-        files[f"medium{own:02}"] = {*range(100, 90 + similarity.LONG_FILE), *range(start, start + own)}
+        files[f"medium{own:02}"] = {*range(100, 190), *range(start, start + own)}
         files[f"vast{own:02}"] = {*range(-600, 0), *range(start + 100, start + 100 + 8 * own)}
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
@@ -78,6 +77,18 @@ def test_near_duplicates_miss_no_pair(spark, threshold):
     assert_rows(similarity.near_duplicates(billed, threshold), expected)
 
 
+def test_pairs_on_the_threshold_are_found_at_every_length(spark):
+    files, expected = {}, []
+    for number, size in enumerate([4, 9, 99, 100] * 25 + [5000] * 2):
+        swapped, added = (size // 9, 0) if number % 3 else (0, size // 4)
+        items = range(20_000 * number, 20_000 * (number + 1))
+        files[f"{number}a"], files[f"{number}b"] = items[:size], items[swapped : size + swapped + added]
+        files[f"{number}c"], files[f"{number}d"] = items[-size:], items[-size - swapped - added - 1 : -swapped - 1]
+        expected.append((f"{number}a", f"{number}b", size - swapped))
+    billed = lines(spark, *({"filename": name, "quantity": item} for name, items in files.items() for item in items))
+    assert_rows(similarity.near_duplicates(billed).drop("similarity"), expected)
+
+
 def test_long_files_of_a_blanket_order_are_not_compared_with_each_other(spark):
     draw = random.Random(6)
     billed = [{"filename": f"week{n}", "quantity": item} for n in range(60) for item in draw.sample(range(1500), 500)]
