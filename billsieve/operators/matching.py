@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame
 from billsieve.functions import money
 from billsieve.functions.sql import holds, literal, named
 from billsieve.operators import rollups
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import broadcast_if_small, salt_count, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 
-# Over how many tasks the pairs between one order's invoices and its deleted receipt lines are spread.
-DELETED_SALTS = 16
-
 _INVOICE_SIDE = (
     "po_number",
     "sku",
@@ -59,7 +56,7 @@ def match_receipts(
     with each other. Instead each invoice group looks up its own SKU and, if its order has deleted lines, a
     salted copy of those, so the join only ever produces true pairs.
     """
-    order = [*scope, "po_number"]
+    order, salts = [*scope, "po_number"], salt_count(lines)
     deleted = literal(rules.deleted_sku)
     invoices = rollups.invoice_groups(lines, rules, scope).selectExpr(*scope, *_INVOICE_SIDE)
     partners = rollups.receipt_groups(receipts, rules, scope).selectExpr(*scope, *_RECEIPT_SIDE)
@@ -67,7 +64,7 @@ def match_receipts(
     def visible(day: str) -> str:
         return f"coalesce({day} <= edi_date, true)" if hide_later_receipts else "true"
 
-    orders_with_deleted = (
+    orders_with_deleted = broadcast_if_small(
         partners.where(f"po_sku = {deleted}")
         .groupBy(*order)
         .agg(*named(has_deleted="true", deleted_since="IF(bool_or(po_date IS NULL), NULL, min(po_date))"))
@@ -77,10 +74,10 @@ def match_receipts(
         spread_join(invoices, orders_with_deleted, order, "left")
         .select("*", *named(sees_deleted=holds(f"has_deleted AND {visible('deleted_since')}")))
         .select("*", *named(wanted_sku=f"explode({wanted})"))
-        .select("*", *named(salt=f"IF(wanted_sku = {deleted}, pmod(hash(sku, edi_date), {DELETED_SALTS}), 0)"))
+        .select("*", *named(salt=f"IF(wanted_sku = {deleted}, pmod(hash(sku, edi_date), {salts}), 0)"))
     )
-    salts = f"sequence(0, IF(po_sku = {deleted}, {DELETED_SALTS - 1}, 0))"
-    salted = partners.select("*", *named(wanted_sku="po_sku", salt=f"explode({salts})"))
+    copies = f"sequence(0, IF(po_sku = {deleted}, {salts - 1}, 0))"
+    salted = partners.select("*", *named(wanted_sku="po_sku", salt=f"explode({copies})"))
     return (
         spread_join(lookups, salted, [*order, "wanted_sku", "salt"], "left", where=visible("po_date"))
         .where("po_sku IS NOT NULL OR NOT sees_deleted")

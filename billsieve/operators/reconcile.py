@@ -1,37 +1,67 @@
 """The daily and the month-end reconciliation, from the two stored tables to ordered findings.
 
 Only invoices have a date window. Receipts and file lists reach back over the whole history, so both are cut
-down to the orders that are due before anything is grouped.
+down to the orders that are due as they are read, provided that those are few enough to broadcast.
 """
 
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions import money
-from billsieve.functions.sql import named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators import discrepancies, rollups
 from billsieve.operators.matching import match_receipts
-from billsieve.operators.skew import key_set, restrict, salted_join
-from billsieve.rules import DEFAULT_RULES, Rules, today
+from billsieve.operators.skew import can_broadcast, measured_bytes, restrict, salted_join, spread_join
+from billsieve.rules import DEFAULT_RULES, Rules, month_end_start, today
 from billsieve.schemas import FINDINGS
+from billsieve.storage import materialize
 
 # Date and order decide. The rest breaks ties and lets a sort split a blanket order over tasks.
 REPORT_ORDER = ("edi_date", "po_number", "sku", "edi_measure_unit", "po_date", "status", "po_measure_unit")
 
-# From this many files on, an order's findings are spread over several tasks to have its list attached.
+# From this many files on, an order's list is kept apart from its findings until they are sorted.
 LONG_FILE_LIST = 200
 
+# Long lists go to every task up to this size in all. Beyond it they are joined to the findings before the sort.
+_LONG_LIST_BYTES = 64 * 2**20
 
-def _orders_of(due: DataFrame, rules: Rules) -> DataFrame:
-    return key_set(rollups.eligible_invoices(due, rules), "po_number")
+
+class Findings(NamedTuple):
+    """Findings that are cheap to store and sort: `rows` lack the long file lists, which `file_list` fills in."""
+
+    rows: DataFrame
+    file_list: Column
+
+    def whole(self) -> DataFrame:
+        """The findings in the `FINDINGS` schema, in no particular order."""
+        return self.rows.withColumn("filename", self.file_list)
+
+    def ordered(self) -> DataFrame:
+        """The findings in the `FINDINGS` schema, in the order of the report."""
+        return in_report_order(self.rows).withColumn("filename", self.file_list)
+
+
+def _narrowing(due: DataFrame, rules: Rules) -> Callable[[DataFrame], DataFrame]:
+    """Cuts a table down to the orders that are due. If that took a shuffle, it would cost more than it saves."""
+    orders = materialize(rollups.eligible_invoices(due, rules).select("po_number").dropna().distinct())
+    return (lambda rows: restrict(rows, F.broadcast(orders))) if can_broadcast(orders) else (lambda rows: rows)
+
+
+def needed_lines(lines: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All that a reconciliation reads of the invoice lines: the recent ones, and the orders' files before that."""
+    since = literal(min(month_end_start(as_of), rules.daily_start(as_of)))
+    recent = lines.where(f"invoice_date >= {since}").drop("invoice_number", "total", "description")
+    return stack(recent, order_files(lines.where(f"invoice_date < {since} OR invoice_date IS NULL")))
 
 
 def month_end_pairs(lines: DataFrame, receipts: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs that the month-end check looks at."""
     due = rollups.month_end_window(lines, as_of)
-    return match_receipts(due, restrict(receipts, _orders_of(due, rules)), rules)
+    return match_receipts(due, _narrowing(due, rules)(receipts), rules)
 
 
 def month_end_discrepancies(
@@ -41,7 +71,7 @@ def month_end_discrepancies(
     return discrepancies.reported(month_end_pairs(lines, receipts, as_of, rules), as_of, rules)
 
 
-def reconcile(
+def find_discrepancies(
     lines: DataFrame,
     receipts: DataFrame,
     as_of: date | None = None,
@@ -51,8 +81,8 @@ def reconcile(
     fold_keys: bool = False,
     list_files: bool = True,
     orders: DataFrame | None = None,
-) -> DataFrame:
-    """The findings in the `FINDINGS` schema, in no particular order. `as_of` defaults to today in UTC.
+) -> Findings:
+    """Where invoices and receipts disagree. `as_of` defaults to today in UTC.
 
     The month-end check covers the invoices since the first of last month. The daily check covers those dated
     on the latest day that has receipts, if that day is within the look-back.
@@ -70,17 +100,22 @@ def reconcile(
     else:
         due = rollups.latest_day_only(rollups.daily_window(lines, as_of, rules), receipts)
     if orders is None:
-        orders = _orders_of(due, rules)
+        narrowed = _narrowing(due, rules)
     else:
-        due = restrict(due, orders)
+        due, narrowed = restrict(due, orders), lambda rows: restrict(rows, orders)
 
-    pairs = match_receipts(due, restrict(receipts, orders), rules)
-    findings = money.as_doubles(discrepancies.reported(pairs, as_of, rules))
+    reported = money.as_doubles(discrepancies.reported(match_receipts(due, narrowed(receipts), rules), as_of, rules))
     if list_files:
-        findings = attach_source_files(findings, files_per_order(restrict(order_files(lines), orders)))
+        rows, file_list = _with_file_lists(reported, files_per_order(narrowed(order_files(lines))))
     else:
-        findings = findings.select("*", *named(filename="string(NULL)"))
-    return findings.selectExpr(*(f"string({name}) AS {name}" if "_date" in name else name for name in FINDINGS.names))
+        rows, file_list = reported.select("*", *named(filename="string(NULL)")), F.col("filename")
+    columns = (f"string({name}) AS {name}" if "_date" in name else name for name in FINDINGS.names)
+    return Findings(rows.selectExpr(*columns), file_list)
+
+
+def reconcile(lines: DataFrame, receipts: DataFrame, *arguments, **options) -> DataFrame:
+    """`find_discrepancies` as one frame in the `FINDINGS` schema, in no particular order."""
+    return find_discrepancies(lines, receipts, *arguments, **options).whole()
 
 
 def order_files(lines: DataFrame) -> DataFrame:
@@ -98,10 +133,21 @@ def files_per_order(names: DataFrame) -> DataFrame:
     return names.groupBy("po_number").agg(*listed)
 
 
+def _with_file_lists(pairs: DataFrame, file_lists: DataFrame) -> Findings:
+    lists, is_long = materialize(file_lists), f"files >= {LONG_FILE_LIST}"
+    long_bytes, file_list = measured_bytes(lists.where(is_long)), F.col("filename")
+    if long_bytes > _LONG_LIST_BYTES:
+        return Findings(salted_join(pairs, lists, ["po_number"], is_long, ["sku", "edi_date"]).drop("files"), file_list)
+    if long_bytes:
+        by_order = lists.where(is_long).agg(F.map_from_entries(F.collect_list(F.struct("po_number", "filename"))))
+        file_list = F.coalesce(file_list, F.try_element_at(by_order.scalar(), F.col("po_number")))
+    short = lists.selectExpr("po_number", f"IF({is_long}, NULL, filename) AS filename")
+    return Findings(spread_join(pairs, short, ["po_number"]), file_list)
+
+
 def attach_source_files(pairs: DataFrame, file_lists: DataFrame) -> DataFrame:
     """Pairs with their order's file list as `filename`. Both must come from the same invoice lines."""
-    is_long = f"files >= {LONG_FILE_LIST}"
-    return salted_join(pairs, file_lists, ["po_number"], is_long, salt_by=["sku", "edi_date"]).drop("files")
+    return _with_file_lists(pairs, file_lists).whole()
 
 
 def in_report_order(findings: DataFrame) -> DataFrame:

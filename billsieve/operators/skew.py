@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +32,26 @@ def spread_join(
     return left.join(other, F.expr(" AND ".join(conditions)), how).drop("_hash", *twins.values())
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Over how many tasks to spread a hot key. Each one costs a copy, so it grows with the root of the cores."""
+    return 4 * isqrt(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: str, salt_by: Sequence[str], salts: int = 32
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: str, salt_by: Sequence[str]
 ) -> DataFrame:
     """An inner equi-join for keys that are hot in the output, which adaptive execution cannot see coming.
 
-    The rows of `right` for which `heavy` is true are copied `salts` times, and the left rows of their key are
-    dealt out over the copies by their `salt_by` columns. All other rows of `right` are joined as they are.
+    The rows of `right` for which `heavy` is true, which must be all of their key, are copied. The left rows of
+    these keys are dealt out over the copies by their `salt_by` columns. All other rows are joined as they are.
     """
-    plain = -1
-    probes = left.select("*", *named(_salt=f"explode(array({plain}, pmod(hash({', '.join(salt_by)}), {salts})))"))
-    copies = right.select("*", *named(_salt=f"explode(IF({heavy}, sequence(0, {salts - 1}), array({plain})))"))
+    heavy_keys = broadcast_if_small(right.where(heavy).selectExpr(*keys, "true AS _is_heavy").distinct())
+    if heavy_keys.isEmpty():
+        return spread_join(left, right, keys)
+    salts = salt_count(left)
+    salt = named(_salt=f"IF(_is_heavy, pmod(hash({', '.join(salt_by)}), {salts}), 0)")
+    probes = spread_join(left, heavy_keys, keys, "left").select(*left.columns, *salt)
+    copies = right.select("*", *named(_salt=f"explode(sequence(0, IF({heavy}, {salts - 1}, 0)))"))
     return spread_join(probes, copies, [*keys, "_salt"]).drop("_salt")
 
 
@@ -59,6 +69,17 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory `rows` take. Columns must be flat."""
+    widths = (f"16 + nvl(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in rows.dtypes)
+    return rows.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` measure no more than `spark.sql.autoBroadcastJoinThreshold`."""
+    return measured_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and measure them, for use as the lookup side of joins. Columns must be flat.
 
@@ -67,9 +88,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     only after it has shuffled the large side.
     """
     rows = materialize(rows)
-    widths = (f"16 + nvl(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in rows.dtypes)
-    size = rows.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]
-    return F.broadcast(rows) if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else rows
+    return F.broadcast(rows) if can_broadcast(rows) else rows
 
 
 def key_set(rows: DataFrame, column: str) -> DataFrame:

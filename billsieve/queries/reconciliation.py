@@ -131,18 +131,17 @@ def recon_zero_denominators(spark: SparkSession, folder: str, as_of: date = STOR
 
 def reconcile_month_end(spark: SparkSession, folder: str, as_of: date | None = STORED_AS_OF) -> DataFrame:
     """The findings among the invoices since the first of last month. With `as_of` None, as of today."""
-    return reconcile.in_report_order(reconcile.reconcile(*stored_tables(spark, folder), as_of, month_end=True))
+    return reconcile.find_discrepancies(*stored_tables(spark, folder), as_of, month_end=True).ordered()
 
 
 def reconcile_daily(spark: SparkSession, folder: str, as_of: date | None = STORED_AS_OF) -> DataFrame:
     """The findings among the invoices dated on the latest receipt day. With `as_of` None, as of today."""
-    return reconcile.in_report_order(reconcile.reconcile(*stored_tables(spark, folder), as_of))
+    return reconcile.find_discrepancies(*stored_tables(spark, folder), as_of).ordered()
 
 
 def reconcile_fold_keys(spark: SparkSession, folder: str, as_of: date | None = STORED_AS_OF) -> DataFrame:
     """The month-end findings when letter case and trailing spaces in keys and codes are ignored."""
-    findings = reconcile.reconcile(*stored_tables(spark, folder), as_of, month_end=True, fold_keys=True)
-    return reconcile.in_report_order(findings)
+    return reconcile.find_discrepancies(*stored_tables(spark, folder), as_of, month_end=True, fold_keys=True).ordered()
 
 
 def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.operators import documents, schedule
-from billsieve.operators.reconcile import reconcile
+from billsieve.operators.reconcile import find_discrepancies
 from billsieve.plans import ledger, run
 from billsieve.queries import INBOX_AS_OF, STORED_AS_OF, scratch_store
 from billsieve.sources import report_files
@@ -39,7 +39,7 @@ def findings_report(
     """Write the month-end findings as the report for accounts payable, and return it with its row numbers."""
     data = Dataset(spark, folder)
     path = save_to or f"{scratch_folder(spark, 'report')}/findings"
-    report_files.write_report(reconcile(data.invoice_lines, data.po_receipts, as_of, month_end=True), path)
+    report_files.write_report(find_discrepancies(data.invoice_lines, data.po_receipts, as_of, month_end=True), path)
     return report_files.read_numbered_report(spark, path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named
-from billsieve.operators.reconcile import in_report_order, order_files
+from billsieve.operators.reconcile import Findings, order_files
 from billsieve.operators.report import HEADINGS, REPORT, lay_out
 from billsieve.operators.skew import key_set, restrict
 from billsieve.schemas import schema
@@ -25,15 +25,16 @@ _CSV = {
 }
 
 
-def write_report(findings: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+def write_report(findings: Findings | DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write the findings to the new folder `path` and count them. Without findings nothing is written.
 
     Every file has the headings, and the files follow each other in the order of their names.
     """
-    report = materialize(lay_out(findings))
-    rows = report.count()
+    narrow, file_list = findings if isinstance(findings, Findings) else (findings, F.col("filename"))
+    report = Findings(materialize(lay_out(narrow)), file_list)
+    rows = report.rows.count()
     if rows:
-        writer = in_report_order(report).toDF(*HEADINGS.values()).write
+        writer = report.ordered().toDF(*HEADINGS.values()).write
         writer.option("maxRecordsPerFile", rows_per_file).csv(path, **_CSV)
     return rows
 

@@ -5,7 +5,13 @@ from datetime import date, timedelta
 import pytest
 
 from billsieve.operators import discrepancies
-from billsieve.operators.reconcile import LONG_FILE_LIST, in_report_order, month_end_pairs, reconcile
+from billsieve.operators.reconcile import (
+    LONG_FILE_LIST,
+    find_discrepancies,
+    in_report_order,
+    month_end_pairs,
+    reconcile,
+)
 from billsieve.queries import reconciliation
 from billsieve.rules import Label, Rules, today
 from billsieve.schemas import FINDINGS
@@ -145,5 +151,15 @@ def test_plan_for_large_tables_pushes_filters_and_has_only_equi_joins(spark, odd
     plan = executed_plan(reconciliation.reconcile_month_end(spark, odd_folder))
     assert "GreaterThanOrEqual(invoice_date,2020-01-01)" in plan
     assert "EqualTo(doc_type,DI)" in plan
-    for unwanted in ("Broadcast", "CartesianProduct", "Python", "SinglePartition", "description"):
+    for unwanted in ("Broadcast", "CartesianProduct", "Python", "SinglePartition", "description", "LeftSemi", "_salt"):
         assert unwanted not in plan
+    assert plan.count("Exchange ") <= 12
+
+
+def test_the_list_of_an_order_with_very_many_files_stays_out_of_the_sort(spark):
+    due = lines(spark, {}, {"sku": "B"}, {"po_number": "PO2"})
+    old = spark.range(50_000).selectExpr("'PO1' AS po_number", "concat('old_', id) AS filename")
+    findings = find_discrepancies(due.unionByName(old, allowMissingColumns=True), receipts(spark), AS_OF, True)
+    assert_rows(findings.rows.select("filename"), [(None,), (None,), ("810_1.txt",)])
+    listed = [(row.po_number, row.sku, row.filename.count(", ")) for row in findings.ordered().collect()]
+    assert listed == [("PO1", "A", 50_000), ("PO1", "B", 50_000), ("PO2", "A", 0)]
