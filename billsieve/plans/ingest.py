@@ -64,7 +64,7 @@ def _screen_invoices(files: DataFrame, store: Store, glob: str) -> DataFrame:
 def ingest_invoices(files: DataFrame, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
     """Append the lines of each invoice file whose name is new, and quarantine rejected files."""
     parsed = _screen_invoices(files, store, glob)
-    taken = loading.loaded_names(store.invoice_lines.read(), among=parsed)
+    taken = loading.loaded_names(store.invoice_lines.file_names(), among=parsed)
     return _record(store.invoice_loads, parsed, store.invoice_lines.append(loading.new_lines(parsed, taken)))
 
 
@@ -86,7 +86,7 @@ def _screen_exports(export_rows: DataFrame, store: Store) -> tuple[DataFrame, Da
 def load_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
     """Append the valid rows of each export whose name is new, and quarantine invalid rows."""
     checked, deliveries = _screen_exports(export_rows, store)
-    loaded = store.po_receipts.append(exports.new_receipts(checked, store.po_receipts.read()))
+    loaded = store.po_receipts.append(exports.new_receipts(checked, store.po_receipts.file_names()))
     return _record(store.receipt_loads, deliveries, loaded)
 
 

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -100,9 +100,13 @@ class JdbcTable:
         rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._date_ranges(), properties=options)
         return conform(rows.withColumnRenamed(*reversed(self._date_names)), self.schema)
 
-    def snapshot(self) -> DataFrame:
-        """All rows, fetched once into shared storage so that a job does not scan the database repeatedly."""
-        return materialize(self.read())
+    def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The `needed` rows and columns, fetched once into shared storage so that a job need not come back."""
+        return materialize(needed(self.read()) if needed else self.read())
+
+    def file_names(self) -> DataFrame:
+        """The `filename` of every row. No other column is fetched."""
+        return self.read().select("filename")
 
     def append(self, rows: DataFrame, attempts: int = 3) -> DataFrame:
         """Add all of `rows` or none of them, and return them.

@@ -1,6 +1,8 @@
 """Tables that the jobs write to."""
 
+import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -10,9 +12,14 @@ from pyspark.sql.types import StructField, StructType
 
 from billsieve import schemas
 from billsieve.functions.sql import literal, named
-from billsieve.storage import absolute_path, glob_paths, read_note, write_note
+from billsieve.storage import absolute_path, glob_paths, read_note, stored_bytes, write_note
 
 _BATCH = StructField("batch", schemas.INT)
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# A batch below the first size is always worth merging with later ones, and one above the second never.
+_SMALL_BATCH_BYTES = 2**20
+_LARGE_BATCH_BYTES = 2**30
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -36,8 +43,11 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows of the table."""
 
-    def snapshot(self) -> DataFrame:
-        """All rows as they are now, in a form that is cheap to scan several times."""
+    def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows as they are now, cheap to scan several times. What `needed` would leave out may be missing."""
+
+    def file_names(self) -> DataFrame:
+        """Every `filename` in the table, at least once."""
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows` or none of them, and return what was added."""
@@ -47,6 +57,14 @@ class _Batch(NamedTuple):
     number: int
     mode: str
     folder: str
+    size: int
+
+
+class _Head(NamedTuple):
+    """The number of the last write that was begun, and the batches that make up the table."""
+
+    last: int
+    batches: list[_Batch]
 
 
 @dataclass(frozen=True)
@@ -54,8 +72,10 @@ class ParquetTable:
     """A Parquet table to which every write adds one folder, `rows/batch=<n>/mode=<how>`.
 
     A folder counts once Spark has put `_SUCCESS` in it, so a write that stops halfway changes nothing, also
-    on object stores. Nothing is renamed, rewritten or deleted, and a write costs as much as the rows written.
-    One job at a time may write.
+    on object stores. Nothing is renamed or deleted. One job at a time may write.
+
+    Once `merge_from` batches of like size have piled up, they are merged into a new one that supersedes them, and
+    the note `head.json` names the batches that count. So reading and writing do not slow down with the table's age.
 
     `key` says which rows `replace` and `append_missing` take to be the same. Each file is sorted by `sort_by`,
     so that filters on those columns skip most of it.
@@ -67,6 +87,7 @@ class ParquetTable:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    merge_from: int = 16
 
     def start_from(self, history: str) -> None:
         """Let a new table start as a copy of existing Parquet data, which is read in place and never changed."""
@@ -80,29 +101,49 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has a history or a completed write."""
-        return bool(self._current_batches() or self._history())
+        return bool(self._head().batches or self._history())
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not show in the returned frame."""
-        batches = self._current_batches()
+        batches = self._head().batches
         rows = self._read_batches(batches)
-        overwritten = any(batch.mode == "overwrite" for batch in batches)
-        if not overwritten and (history := self._history()):
+        if history := self._history_under(batches):
             rows = self.spark.read.schema(self.schema).parquet(history).selectExpr("*", "0 AS batch").unionByName(rows)
         return self._without_replaced(rows, batches)
 
-    def snapshot(self) -> DataFrame:
-        """The same as `read`, since completed batches never change."""
+    def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The same as `read`, since completed batches never change and scans skip what they do not need."""
         return self.read()
 
     def read_written(self) -> DataFrame:
         """The current rows that were written to this table, leaving out those that it started from."""
-        batches = self._current_batches()
+        batches = self._head().batches
         return self._without_replaced(self._read_batches(batches), batches)
 
+    def file_names(self) -> DataFrame:
+        """Every `filename` in the table, from a register to which each batch is added once, when first asked for."""
+        batches = self._head().batches
+        sources = {batch.number: f"{self.path}/{batch.folder}" for batch in batches}
+        if history := self._history_under(batches):
+            sources[0] = history
+        # A register cannot tell which names have lost all their rows under some other key.
+        if not sources or self.key != ("filename",) and any(batch.mode == "replace" for batch in batches):
+            return self.read().select("filename")
+        registers = {f"{self.path}/names/batch={number}": source for number, source in sources.items()}
+        for register, source in registers.items():
+            if not glob_paths(self.spark, f"{register}/_SUCCESS"):
+                names = self.spark.read.schema("filename string").parquet(source).select("filename").distinct()
+                names.write.options(**_MARK_SUCCESS).parquet(register, mode="append")
+        return self._without_replaced(self._read_folders("names", ["filename"], list(registers)), batches)
+
+    def current_folders(self) -> list[str]:
+        """The folders of the batches that count. All others under `rows` are superseded or were never finished."""
+        return [f"{self.path}/{batch.folder}" for batch in self._head().batches]
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` and return them as read back."""
-        return self._write(rows, self._next_number(), "append")
+        self._merge_small_batches()
+        return self._write(rows, "append")
 
     def append_record(self, **values: object) -> None:
         """Add a single row, such as a log entry."""
@@ -119,55 +160,90 @@ class ParquetTable:
 
         `keys` defaults to those of `rows`. Null equals null.
         """
-        number = self._next_number()
-        withdrawn = (rows if keys is None else keys).select(*self.key).distinct()
-        withdrawn.write.parquet(f"{self.path}/replaced/batch={number}")
-        return self._write(rows, number, "replace")
+        self._merge_small_batches()
+        return self._write(rows, "replace", rows if keys is None else keys)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(rows, self._next_number(), "overwrite")
+        return self._write(rows, "overwrite")
 
-    def compact(self, above: int = 1) -> None:
-        """Rewrite the table as one batch if it consists of more than `above`."""
-        if len(self._current_batches()) > above:
+    def compact(self) -> None:
+        """Rewrite the whole table as one batch if it consists of several."""
+        if len(self._head().batches) > 1:
             self.overwrite(self.read().hint("rebalance", *self.partition_by))
 
-    def _write(self, rows: DataFrame, number: int, mode: str) -> DataFrame:
-        batch = _Batch(number, mode, f"{self.path}/rows/batch={number}/mode={mode}")
+    def _merge_small_batches(self) -> None:
+        """Merge the latest batches back to one that outweighs them all, so each row is rewritten only a few times."""
+        tail, size = [], 0
+        for batch in reversed(self._head().batches):
+            if batch.size > min(max(size, _SMALL_BATCH_BYTES), _LARGE_BATCH_BYTES) and len(tail) > 1:
+                break
+            tail.insert(0, batch)
+            size += batch.size
+        if len(tail) >= self.merge_from:
+            rows = self._without_replaced(self._read_batches(tail), tail).hint("rebalance", *self.partition_by)
+            if tail[0].mode == "overwrite":
+                self._write(rows, "overwrite")
+            else:
+                withdrawn = self._withdrawn(tail)
+                self._write(rows, f"{'append' if withdrawn is None else 'replace'}-from-{tail[0].number}", withdrawn)
+
+    def _write(self, rows: DataFrame, mode: str, withdrawn: DataFrame | None = None) -> DataFrame:
+        number = self._head().last + 1
+        if withdrawn is not None:
+            withdrawn.select(*self.key).distinct().write.parquet(f"{self.path}/replaced/batch={number}")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(batch.folder, partitionBy=list(self.partition_by) or None)
-        return self._read_batches([batch]).drop("batch")
+        writer = conform(rows, self.schema).write.options(**_MARK_SUCCESS)
+        writer.parquet(f"{self.path}/rows/batch={number}/mode={mode}", partitionBy=list(self.partition_by) or None)
+        head = self._head()
+        write_note(self.spark, f"{self.path}/head.json", json.dumps(head))
+        return self._read_batches(head.batches[-1:]).drop("batch")
 
     def _history(self) -> str:
         return read_note(self.spark, f"{self.path}/history.txt")
 
-    def _next_number(self) -> int:
-        started = glob_paths(self.spark, f"{self.path}/*/batch=*")
-        return 1 + max((int(folder.rpartition("=")[2]) for folder in started), default=0)
-
-    def _current_batches(self) -> list[_Batch]:
-        """The completed batches from the latest overwrite on."""
-        markers = glob_paths(self.spark, f"{self.path}/rows/batch=*/mode=*/_SUCCESS")
-        found = (re.search(r"/rows/batch=(\d+)/mode=(\w+)(?=/_SUCCESS$)", marker) for marker in markers)
-        batches = sorted(_Batch(int(match[1]), match[2], self.path + match[0]) for match in found)
-        first = max((batch.number for batch in batches if batch.mode == "overwrite"), default=0)
-        return [batch for batch in batches if batch.number >= first]
+    def _history_under(self, batches: list[_Batch]) -> str:
+        return "" if batches and batches[0].mode == "overwrite" else self._history()
+
+    def _head(self) -> _Head:
+        """The note, brought up to date from the folders. These are listed in full only if the note is lost."""
+        try:
+            last, noted = json.loads(read_note(self.spark, f"{self.path}/head.json"))
+            markers = []
+        except ValueError:
+            started = glob_paths(self.spark, f"{self.path}/*/batch=*")
+            last, noted = max((int(folder.rpartition("=")[2]) for folder in started), default=0), []
+            markers = glob_paths(self.spark, f"{self.path}/rows/batch=*/mode=*/_SUCCESS")
+        while glob_paths(self.spark, f"{self.path}/{{rows,replaced}}/batch={last + 1}"):
+            last += 1
+            markers += glob_paths(self.spark, f"{self.path}/rows/batch={last}/mode=*/_SUCCESS")
+
+        batches = [_Batch(*batch) for batch in noted]
+        found = (re.search(r"rows/batch=(\d+)/mode=(\w+)(?:-from-(\d+))?(?=/_SUCCESS$)", marker) for marker in markers)
+        for match in sorted(found, key=lambda match: int(match[1])):
+            supersedes_from = 0 if match[2] == "overwrite" else int(match[3] or match[1])
+            batches = [batch for batch in batches if batch.number < supersedes_from]
+            size = stored_bytes(self.spark, f"{self.path}/{match[0]}")
+            batches.append(_Batch(int(match[1]), match[2], match[0], size))
+        return _Head(last, batches)
+
+    def _read_folders(self, parent: str, columns: list[str], folders: list[str]) -> DataFrame:
+        schema = StructType([*(self.schema[name] for name in columns), _BATCH])
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{parent}")
+        return reader.parquet(*folders).selectExpr(*schema.names)
 
     def _read_batches(self, batches: list[_Batch]) -> DataFrame:
-        schema = StructType([*self.schema, _BATCH])
-        if not batches:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
-        return reader.parquet(*(batch.folder for batch in batches)).selectExpr(*schema.names)
+        return self._read_folders("rows", self.schema.names, [f"{self.path}/{batch.folder}" for batch in batches])
+
+    def _withdrawn(self, batches: list[_Batch]) -> DataFrame | None:
+        folders = [f"{self.path}/replaced/batch={batch.number}" for batch in batches if batch.mode == "replace"]
+        return self._read_folders("replaced", list(self.key), folders) if folders else None
 
     def _without_replaced(self, rows: DataFrame, batches: list[_Batch]) -> DataFrame:
-        folders = [f"{self.path}/replaced/batch={b.number}" for b in batches if b.mode == "replace"]
-        if folders:
-            schema = StructType([*(self.schema[name] for name in self.key), _BATCH])
-            keys = self.spark.read.schema(schema).option("basePath", f"{self.path}/replaced").parquet(*folders)
+        if (keys := self._withdrawn(batches)) is not None:
             same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.key)
             superseded = F.expr(f"{same_key} AND stored.batch < later.batch")
             rows = rows.alias("stored").join(keys.alias("later"), superseded, "left_anti")

@@ -7,9 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billsieve import schemas
 
-# A table that a stream updates by key is rewritten once it consists of this many batches.
-COMPACT_ABOVE = 64
-
 
 def invoice_feed(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Invoice deliveries that land in `folder` as Parquet files. `options` go to Spark's file source."""

@@ -15,7 +15,7 @@ from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
 from billsieve.sources.store import Store
 from billsieve.storage import read_note, write_note
-from billsieve.streaming.feeds import COMPACT_ABOVE, start
+from billsieve.streaming.feeds import start
 
 
 def start_ingest(
@@ -71,7 +71,6 @@ def start_reconcile(
         billed = documents.headers(new_files).where("is_last").select("po_number")
         orders = key_set(billed.union(new_rows.select("po_number")), "po_number")
         store.findings.replace(current_findings(orders), keys=orders)
-        store.findings.compact(COMPACT_ABOVE)
 
     basis, basis_note = f"{as_of} {rules}", f"{store.findings.path}/basis.txt"
     if read_note(spark, basis_note) != basis:

@@ -17,7 +17,7 @@ from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.schemas import BIGINT, DATE, DELIVERY, STRING, TIMESTAMP, schema
 from billsieve.sources.tables import ParquetTable
 from billsieve.storage import materialize
-from billsieve.streaming.feeds import COMPACT_ABOVE, start
+from billsieve.streaming.feeds import start
 
 _ARRIVAL_COUNTS = schema(hour_start=TIMESTAMP, deliveries=BIGINT, rejected=BIGINT, lines=BIGINT, stale=BIGINT)
 _DUPLICATE_ALERTS = schema(
@@ -32,11 +32,6 @@ _SENDER_DAYS = schema(sender=STRING, day=DATE, first_at=TIMESTAMP, last_at=TIMES
 _SILENCES = schema(sender=STRING, silent_from=TIMESTAMP, silent_to=TIMESTAMP)
 
 
-def _upsert(table: ParquetTable, updates: DataFrame) -> None:
-    table.replace(materialize(updates))
-    table.compact(COMPACT_ABOVE)
-
-
 def arrival_counts(spark: SparkSession, folder: str) -> ParquetTable:
     """The result of `start_arrival_counts`: one row per UTC hour with arrivals."""
     return ParquetTable(spark, f"{folder}/hours", _ARRIVAL_COUNTS, key=("hour_start",))
@@ -56,7 +51,7 @@ def start_arrival_counts(
     parsed = documents.parse(documents.invoice_files(files))
     hours = parsed.groupBy(*named(hour_start=clock.utc_hour("arrived_at"))).agg(*counts)
     table = arrival_counts(files.sparkSession, folder)
-    return start(hours, lambda updates: _upsert(table, updates), f"{folder}/checkpoint", every)
+    return start(hours, lambda updates: table.replace(materialize(updates)), f"{folder}/checkpoint", every)
 
 
 def duplicate_alerts(spark: SparkSession, folder: str) -> ParquetTable:
@@ -91,7 +86,7 @@ def start_duplicate_alerts(
             *invoice, "deliveries", *named(first_filename="earliest.filename", first_arrived_at="earliest.arrived_at")
         )
         repeats = salted_join(arrivals, firsts, invoice, heavy="deliveries > 1000", salt_by=DELIVERY)
-        table.append_missing(repeats.where("filename <> first_filename"))
+        table.replace(repeats.where("filename <> first_filename"))
 
     return start(entries, on_batch, f"{folder}/checkpoint", every)
 
@@ -132,7 +127,7 @@ def start_feed_silences(
     table = feed_silences(files.sparkSession, folder)
 
     def on_batch(updates: DataFrame) -> None:
-        _upsert(sender_days, updates)
+        sender_days.replace(materialize(updates))
         table.overwrite(_silences(sender_days.read(), hours))
 
     return start(days, on_batch, f"{folder}/checkpoint", every)

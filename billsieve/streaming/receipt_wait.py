@@ -16,7 +16,7 @@ from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import BIGINT, BOOLEAN, DELIVERY, STRING, TIMESTAMP, schema
 from billsieve.sources.tables import ParquetTable
 from billsieve.storage import materialize
-from billsieve.streaming.feeds import COMPACT_ABOVE, start
+from billsieve.streaming.feeds import start
 
 _MENTIONS = schema(filename=STRING, arrived_at=TIMESTAMP, po_number=STRING, is_invoice=BOOLEAN)
 _WAITS = schema(
@@ -77,6 +77,7 @@ def start_receipt_wait(
     exports = export_rows.where("po_number IS NOT NULL").selectExpr(*DELIVERY, "po_number", "false AS is_invoice")
     mentions = ParquetTable(files.sparkSession, f"{folder}/mentions", _MENTIONS)
     table = receipt_waits(files.sparkSession, folder)
+    stored_orders = materialize(stored_receipts.select("po_number").distinct())
 
     def near_news(hours_before: int, hours_after: int) -> str:
         earliest, latest = clock.add_hours("first_news", -hours_before), clock.add_hours("last_news", hours_after)
@@ -93,9 +94,8 @@ def start_receipt_wait(
         affected = nearby.where(f"is_invoice AND {near_news(after, before)}")
 
         waits = exports_around(affected, nearby.where("NOT is_invoice"), before, after)
-        known = stored_receipts.select("po_number").distinct().join(spans, "po_number", "left_semi")
+        known = stored_orders.join(spans, "po_number", "left_semi")
         flagged = spread_join(waits, known.withColumn("is_known", F.lit(True)), ["po_number"], "left")
         table.replace(flagged.selectExpr("*", "exports = 0 AND is_known IS NULL AS overdue"), keys=affected)
-        table.compact(COMPACT_ABOVE)
 
     return start(invoices.unionByName(exports), on_batch, f"{folder}/checkpoint", every)

@@ -1,6 +1,6 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
@@ -8,6 +8,7 @@ from billsieve import storage
 from billsieve.operators.audit import with_invoice_month
 from billsieve.plans import history
 from billsieve.schemas import INT, INVOICE_LINES, STRING, schema
+from billsieve.sources import tables
 from billsieve.sources.tables import ParquetTable
 from tests.helpers import assert_rows, executed_plan, frame, lines, rows_of
 
@@ -114,7 +115,42 @@ def test_materialized_rows_are_files_in_shared_storage(spark):
     assert rows.count() == 10
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_setting_the_shared_folder_lies_in_the_warehouse(spark, monkeypatch, tmp_path):
+    chosen = []
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert [storage.shared_folder(spark)] == chosen
+    assert chosen[0].startswith(f"file:{tmp_path}/")
+
+
+def test_many_writes_leave_few_folders_to_list_and_read(spark, table, monkeypatch):
+    table, expected = replace(table, merge_from=4), list(HISTORY)
+    for number in range(14):
+        row = ("ac"[number % 2], number)
+        if number % 5 == 4:
+            expected = [kept for kept in expected if kept[0] != row[0]]
+        (table.replace if number % 5 == 4 else table.append)(frame(spark, SCHEMA, [row]))
+        expected.append(row)
+
+    listed = []
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "glob_paths", lambda _, pattern: listed.append(pattern))
+        assert_rows(table.read(), expected)
+    assert len(listed) == 1 and "*" not in listed[0]
+    assert len(folders := table.current_folders()) <= 4
+    assert any("/history/" in file for file in table.read().inputFiles())
+
+    # Made up for the test: a note that a crash cut short.
+    storage.write_note(spark, f"{table.path}/head.json", "[17, [")
+    assert table.current_folders() == folders
+
+
+def test_file_names_come_from_the_register_and_not_from_the_rows(spark, store, tmp_path):
+    lines(spark, {"filename": "old"}, {"filename": "gone"}).write.parquet(str(tmp_path / "history"))
+    store.invoice_lines.start_from(str(tmp_path / "history"))
+    store.invoice_lines.append(lines(spark, {"filename": "new"}, {"filename": "new"}))
+    store.invoice_lines.replace(lines(spark), keys=lines(spark, {"filename": "gone"}))
+    names = store.invoice_lines.file_names()
+    assert_rows(names, [("old",), ("new",)])
+    assert not any("/rows/" in file or "/history/" in file for file in names.inputFiles())
