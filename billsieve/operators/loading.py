@@ -49,6 +49,13 @@ def new_lines(parsed: DataFrame, taken: DataFrame) -> DataFrame:
     return _lines_of_one_delivery(stack(parsed.where(LOADABLE), taken), "min_by")
 
 
+def new_line_counts(parsed: DataFrame, taken: DataFrame) -> DataFrame:
+    """The deliveries that `new_lines` takes its lines from, each with their number as `rows_loaded`."""
+    claims = stack(parsed.where(LOADABLE).selectExpr(*DELIVERY, "size(items) AS rows_loaded"), taken)
+    firsts = claims.groupBy("filename").agg(*named(claim="min(struct(arrived_at, rows_loaded))"))
+    return firsts.select("filename", "claim.*").where("rows_loaded > 0")
+
+
 def latest_lines(parsed: DataFrame) -> DataFrame:
     """The lines of each name's latest delivery that has any, loaded before or not."""
     return _lines_of_one_delivery(parsed.where(LOADABLE), "max_by")

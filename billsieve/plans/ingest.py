@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billsieve.functions.sql import named, stack
 from billsieve.operators import documents, exports, loading
 from billsieve.operators.skew import use_all_cores
+from billsieve.plans.journal import Journal
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY
 from billsieve.sources.inbox import archive_files, read_inbox
@@ -61,10 +62,14 @@ def _screen_invoices(files: DataFrame, store: Store, glob: str) -> DataFrame:
     return parsed
 
 
-def ingest_invoices(files: DataFrame, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
+def ingest_invoices(
+    files: DataFrame, store: Store, glob: str = INVOICE_GLOB, journal: Journal | None = None
+) -> LoadSummary:
     """Append the lines of each invoice file whose name is new, and quarantine rejected files."""
     parsed = _screen_invoices(files, store, glob)
     taken = loading.loaded_names(store.invoice_lines.file_names(), among=parsed)
+    if journal:
+        journal.enter(parsed, loading.new_line_counts(parsed, taken))
     return _record(store.invoice_loads, parsed, store.invoice_lines.append(loading.new_lines(parsed, taken)))
 
 
@@ -83,11 +88,13 @@ def _screen_exports(export_rows: DataFrame, store: Store) -> tuple[DataFrame, Da
     return checked, checked.groupBy(*DELIVERY).agg(*named(has_rejects="count(reason) > 0"))
 
 
-def load_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
+def load_receipts(export_rows: DataFrame, store: Store, journal: Journal | None = None) -> LoadSummary:
     """Append the valid rows of each export whose name is new, and quarantine invalid rows."""
     checked, deliveries = _screen_exports(export_rows, store)
-    loaded = store.po_receipts.append(exports.new_receipts(checked, store.po_receipts.file_names()))
-    return _record(store.receipt_loads, deliveries, loaded)
+    new_rows = exports.new_receipts(checked, store.po_receipts.file_names())
+    if journal:
+        journal.enter(deliveries, new_rows.selectExpr(*DELIVERY, "1 AS rows_loaded"))
+    return _record(store.receipt_loads, deliveries, store.po_receipts.append(new_rows))
 
 
 def upsert_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
@@ -99,12 +106,12 @@ def upsert_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
 
 
 def ingest_and_archive(
-    files: DataFrame, store: Store, inbox: str, archive: str, glob: str = INVOICE_GLOB
+    files: DataFrame, store: Store, inbox: str, archive: str, glob: str = INVOICE_GLOB, journal: Journal | None = None
 ) -> LoadSummary:
     """Load files that were read from `inbox`, and only then move all of them to `archive`."""
     # The folder keeps changing, so the load and the move have to work from one reading of it.
     files = materialize(files)
-    summary = ingest_invoices(files, store, glob)
+    summary = ingest_invoices(files, store, glob, journal)
     archive_files(files, inbox, archive)
     return summary
 
@@ -114,7 +121,7 @@ def drain_inbox(spark: SparkSession, inbox: str, archive: str, store: Store, glo
     return ingest_and_archive(read_inbox(spark, inbox, glob), store, inbox, archive, glob)
 
 
-def side_by_side(spark: SparkSession, *loads: Callable[[], LoadSummary]) -> list[LoadSummary]:
+def side_by_side[T](spark: SparkSession, *loads: Callable[[], T]) -> list[T]:
     """Run loads that write to different tables at the same time, so that each fills the other's idle moments."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(loads)) as pool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.operators import documents, schedule
 from billsieve.operators.reconcile import find_discrepancies
-from billsieve.plans import ledger, run
+from billsieve.plans import journal, ledger, run
 from billsieve.queries import INBOX_AS_OF, STORED_AS_OF, scratch_store
 from billsieve.sources import report_files
 from billsieve.sources.dataset import Dataset
@@ -57,5 +57,5 @@ def findings_ledger_merge(
     data = Dataset(spark, folder)
     store = scratch_store(data)
     ledger.update_ledger(store, before)
-    run.load_inboxes(spark, _inboxes(data), store)
+    run.load_inboxes(spark, _inboxes(data), store, journal.open_journals(store))
     return ledger.update_ledger(store, after).drop("as_of")

@@ -109,7 +109,10 @@ LOAD_LOG = schema(
     finished_at=TIMESTAMP,
 )
 
+JOURNAL = schema(run_no=INT, filename=STRING, arrived_at=TIMESTAMP, rows_loaded=BIGINT)
+
 RUN_LOG = schema(
+    run_no=INT,
     run_date=DATE,
     month_end=BOOLEAN,
     edi_files=BIGINT,

@@ -25,6 +25,8 @@ class Store:
     ledger: ParquetTable
     invoice_loads: ParquetTable
     receipt_loads: ParquetTable
+    invoice_journal: ParquetTable
+    receipt_journal: ParquetTable
     run_log: ParquetTable
 
     @classmethod
@@ -52,5 +54,7 @@ class Store:
             ledger=table("ledger", schemas.LEDGER),
             invoice_loads=table("invoice_loads", schemas.LOAD_LOG),
             receipt_loads=table("receipt_loads", schemas.LOAD_LOG),
+            invoice_journal=table("invoice_journal", schemas.JOURNAL, *schemas.DELIVERY, "run_no"),
+            receipt_journal=table("receipt_journal", schemas.JOURNAL, *schemas.DELIVERY, "run_no"),
             run_log=table("run_log", schemas.RUN_LOG),
         )

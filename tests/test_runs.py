@@ -5,14 +5,17 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from billsieve import cli
 from billsieve.operators.report import HEADINGS, REPORT, lay_out, with_run_status
+from billsieve.plans.journal import read_journal
 from billsieve.plans.ledger import update_ledger
 from billsieve.plans.run import Inboxes, run
 from billsieve.rules import Label
 from billsieve.schemas import FINDINGS
 from billsieve.sources.report_files import read_numbered_report, read_report, write_report
-from tests.helpers import AS_OF, assert_rows, export_rows, frame, invoice, lines, receipts, rows_of
+from tests.helpers import AS_OF, Stopped, assert_rows, deliveries, export_rows, frame, invoice, lines, receipts, rows_of
 
 
 def csv_files(folder: str) -> list[list[list[str]]]:
@@ -85,7 +88,7 @@ def test_command_line_runs_the_job_and_a_rerun_loads_nothing_twice(spark, store,
     assert rows_of(read_report(spark, second["report"]), *shown) == [(Label.OVERAGE, 12, 10, None)]
     assert csv_files(second["report"] + "-files") == [[["PO", "EDI Files"], ["PO1", "810_1.txt"]]]
     logged = store.run_log.read().select("month_end", "edi_files", "po_files", "findings", "status")
-    assert_rows(logged, [(False, 1, 1, 1, "FINDINGS"), (True, 0, 1, 1, "FINDINGS_STALE_INPUT")])
+    assert_rows(logged, [(False, 1, 1, 1, "FINDINGS"), (True, 0, 0, 1, "FINDINGS_STALE_INPUT")])
     assert rows_of(store.ledger.read(), "state") == [("NEW",)]
 
 
@@ -105,3 +108,25 @@ def test_ledger_follows_findings_over_several_runs(spark, store):
 
     store.invoice_lines.append(lines(spark, {"po_number": "heals"}))
     assert states_after(3)["heals"] == "NEW"
+
+
+def test_runs_count_only_what_they_drain_also_after_a_stop(spark, store, tmp_path, stop_before_writing):
+    inboxes = Inboxes(str(tmp_path / "invoices"), str(tmp_path / "exports"))
+    deliveries(spark, ("810_1.txt", 9, invoice(10)), ("810_2.txt", 9, "")).write.parquet(inboxes.invoices)
+    export_rows(spark, {}).write.parquet(inboxes.receipts)
+    with stop_before_writing(store.run_log), pytest.raises(Stopped):
+        run(spark, inboxes, store, AS_OF)
+    for _ in range(2):
+        run(spark, inboxes, store, AS_OF)
+    deliveries(spark, ("810_late.txt", 1, invoice(1, 2))).write.parquet(inboxes.invoices, mode="append")
+    run(spark, inboxes, store, AS_OF)
+    assert_rows(
+        read_journal(store).drop("arrived_at"),
+        [
+            (1, "EDI", "810_1.txt", 1, 0, "CLEAN"),
+            (1, "EDI", "810_2.txt", 0, 0, "CLEAN"),
+            (1, "PO", "r1.csv", 1, 0, "CLEAN"),
+            (2, None, None, 0, 0, "NO_INPUT"),
+            (3, "EDI", "810_late.txt", 2, 1, "FINDINGS_STALE_INPUT"),
+        ],
+    )
