@@ -18,6 +18,12 @@ from billsieve.sources.tables import conform, no_rows
 from billsieve.storage import materialize
 
 SETTINGS_PREFIX = "spark.billsieve.jdbc."
+COLUMNS_PREFIX = "spark.billsieve.column."
+CONNECTIONS_SETTING = "spark.billsieve.connections"
+
+
+def _settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
 
 
 @dataclass(frozen=True)
@@ -30,11 +36,7 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database named by `spark.billsieve.jdbc.url`, if any. Sibling settings become its properties."""
-        settings = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
+        settings = _settings_under(spark, SETTINGS_PREFIX)
         return cls(settings.pop("url"), settings) if "url" in settings else None
 
     @contextmanager
@@ -57,16 +59,16 @@ def storable(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
 
 
-def _even_cuts(rows_per_day: list[tuple[date, int]], ranges: int) -> list[date]:
-    """The days on which to start a new date range so that the ranges hold about equally many rows."""
-    share = sum(rows for _, rows in rows_per_day) / ranges
-    cuts, filled = [], 0
+def _even_ranges(rows_per_day: list[tuple[date, int]], connections: int) -> list[tuple[date, int]]:
+    """Date ranges, each as its first day and the number of connections whose share of the rows it holds."""
+    share = sum(rows for _, rows in rows_per_day) / connections
+    firsts, sizes = [], []
     for day, rows in sorted(rows_per_day):
-        if filled >= share:
-            cuts.append(day)
-            filled = 0
-        filled += rows
-    return cuts
+        if not sizes or sizes[-1] >= share:
+            firsts.append(day)
+            sizes.append(0)
+        sizes[-1] += rows
+    return [(first, max(1, int(size / share))) for first, size in zip(firsts, sizes, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -74,31 +76,30 @@ class JdbcTable:
     """A database table that is read and written over several connections at once.
 
     All comparing and grouping happens in Spark, so text compares exactly whatever the database's collation.
-    `date_column` is what the database calls the schema's one date, if it has another name there.
+    `column_names` says what the database calls those columns of the schema that have another name there.
     """
 
     spark: SparkSession
     database: Database
     name: str
     schema: StructType
-    date_column: str | None = None
+    column_names: dict[str, str] = field(default_factory=dict)
     connections: int = 8
 
-    @property
-    def _date_names(self) -> tuple[str, str]:
-        """The date column's name in the schema and in the database."""
-        (declared,) = (column.name for column in self.schema if column.dataType == schemas.DATE)
-        return declared, self.date_column or declared
+    def _stored_name(self, column: str) -> str:
+        return self.column_names.get(column, column)
 
     def create_if_missing(self) -> None:
         """Create the table unless it exists."""
         self._write(no_rows(self.spark, self.schema), self.name, "ignore")
 
     def read(self) -> DataFrame:
-        """All rows, fetched in date ranges of about equal size."""
-        options = {"fetchsize": "10000", **self.database.properties, "pushDownPredicate": "false"}
-        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._date_ranges(), properties=options)
-        return conform(rows.withColumnRenamed(*reversed(self._date_names)), self.schema)
+        """All rows, fetched in parts of about equal size. Filters on dates and numbers run inside the database."""
+        options = {"fetchsize": "10000", **self.database.properties}
+        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._parts(), properties=options)
+        rows = conform(rows.select(*map(self._stored_name, self.schema.names)).toDF(*self.schema.names), self.schema)
+        # Spark pushes no filter through a function, which keeps text away from the database's collation.
+        return rows.withColumns({name: F.substr(name, F.lit(1)) for name, kind in rows.dtypes if kind == "string"})
 
     def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The `needed` rows and columns, fetched once into shared storage so that a job need not come back."""
@@ -116,7 +117,7 @@ class JdbcTable:
         """
         rows = materialize(storable(conform(rows, self.schema)))
         expected = rows.count()
-        columns = ", ".join(self._quoted(*rows.withColumnRenamed(*self._date_names).columns))
+        columns = ", ".join(self._quoted(*map(self._stored_name, rows.columns)))
         for _ in range(attempts):
             staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
             self._write(rows.limit(0), staging, "error")
@@ -132,17 +133,24 @@ class JdbcTable:
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.database.properties}
-        rows.withColumnRenamed(*self._date_names).write.jdbc(self.database.url, table, mode, options)
+        rows.toDF(*map(self._stored_name, rows.columns)).write.jdbc(self.database.url, table, mode, options)
 
-    def _date_ranges(self) -> list[str]:
-        """Conditions that split the table by date and together cover every row, undated ones included."""
-        (day,) = self._quoted(self._date_names[1])
+    def _parts(self) -> list[str]:
+        """Conditions that together cover every row once: ranges of dates, and peak days split by quantity."""
+        (declared,) = (column.name for column in self.schema if column.dataType == schemas.DATE)
+        day, quantity = self._quoted(self._stored_name(declared), self._stored_name("quantity"))
         per_day = self._select(f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}")
-        cuts = [f"{{d '{cut.isoformat()[:10]}'}}" for cut in _even_cuts(per_day, self.connections)]
-        if not cuts:
-            return ["1 = 1"]
+        ranges = _even_ranges(per_day, self.connections)
+        cuts = [f"{{d '{first.isoformat()[:10]}'}}" for first, _ in ranges[1:]]
         between = [f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)]
-        return [f"{day} < {cuts[0]} OR {day} IS NULL", *between, f"{day} >= {cuts[-1]}"]
+        dates = [f"({day} < {cuts[0]} OR {day} IS NULL)", *between, f"{day} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+        # Quantities are often round numbers, so they are scattered by a prime first.
+        scattered = f"{{fn ABS({{fn MOD(COALESCE({quantity}, 0), 101)}})}}"
+        return [
+            within if shares == 1 else f"{within} AND {{fn MOD({scattered}, {shares})}} = {share}"
+            for within, (_, shares) in zip(dates, ranges or [(None, 1)], strict=True)
+            for share in range(shares)
+        ]
 
     def _quoted(self, *names: str) -> list[str]:
         with self.database.connect(self.spark) as connection:
@@ -163,9 +171,17 @@ def with_database_tables(
     receipt_table: str = "po_receipts",
     date_column: str | None = None,
 ) -> Store:
-    """`store` with its invoice lines and receipts kept in `database`. Missing tables are created."""
-    lines = JdbcTable(spark, database, invoice_table, schemas.INVOICE_LINES, date_column)
-    receipts = JdbcTable(spark, database, receipt_table, schemas.PO_RECEIPTS, date_column)
+    """`store` with its invoice lines and receipts kept in `database`. Missing tables are created.
+
+    `spark.billsieve.connections` sets how many connections a table is read and written over, and
+    `spark.billsieve.column.<name>` what the database calls a column. `date_column` renames both tables' dates.
+    """
+    names = _settings_under(spark, COLUMNS_PREFIX)
+    if date_column:
+        names |= {"invoice_date": date_column, "receipt_date": date_column}
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(JdbcTable.connections)))
+    lines = JdbcTable(spark, database, invoice_table, schemas.INVOICE_LINES, names, connections)
+    receipts = JdbcTable(spark, database, receipt_table, schemas.PO_RECEIPTS, names, connections)
     for table in (lines, receipts):
         table.create_if_missing()
     return replace(store, invoice_lines=lines, po_receipts=receipts)

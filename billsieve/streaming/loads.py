@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from billsieve import schemas
 from billsieve.functions.sql import stack
 from billsieve.operators import documents
-from billsieve.operators.reconcile import reconcile
+from billsieve.operators.reconcile import needed_lines, reconcile
 from billsieve.operators.skew import key_set
 from billsieve.plans import ingest
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
@@ -59,8 +59,8 @@ def start_reconcile(
     spark = files.sparkSession
 
     def current_findings(orders: DataFrame | None = None) -> DataFrame:
-        lines, receipts = store.invoice_lines.snapshot(), store.po_receipts.snapshot()
-        return reconcile(lines, receipts, as_of, month_end=True, rules=rules, orders=orders)
+        lines = store.invoice_lines.snapshot(lambda rows: needed_lines(rows, as_of, rules))
+        return reconcile(lines, store.po_receipts.snapshot(), as_of, month_end=True, rules=rules, orders=orders)
 
     def on_batch(batch: DataFrame) -> None:
         new_files = batch.where("row_no IS NULL").select(*schemas.EDI_FILES.names)

@@ -6,10 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from billsieve.operators.reconcile import reconcile
+from billsieve.operators.reconcile import needed_lines, reconcile
 from billsieve.plans import ingest
 from billsieve.sources.database import Database, with_database_tables
-from tests.helpers import AS_OF, assert_rows, deliveries, invoice, lines, rows_of
+from tests.helpers import AS_OF, assert_rows, deliveries, executed_plan, invoice, lines, rows_of
 
 
 @pytest.fixture
@@ -45,7 +45,8 @@ def test_findings_equal_those_over_files(odd, stored):
     stored.invoice_lines.append(odd.invoice_lines)
     stored.po_receipts.append(odd.po_receipts)
     assert stored.invoice_lines.read().selectExpr("spark_partition_id()").distinct().count() > 1
-    from_database = reconcile(stored.invoice_lines.snapshot(), stored.po_receipts.snapshot(), AS_OF, month_end=True)
+    needed = stored.invoice_lines.snapshot(lambda rows: needed_lines(rows, AS_OF))
+    from_database = reconcile(needed, stored.po_receipts.snapshot(), AS_OF, month_end=True)
     assert_rows(from_database, rows_of(reconcile(odd.invoice_lines, odd.po_receipts, AS_OF, month_end=True)))
 
 
@@ -70,3 +71,20 @@ def test_rows_that_a_retried_task_stages_twice_never_reach_the_table(spark, stor
     stored.invoice_lines.append(lines(spark, {}))
     assert retried
     assert stored.invoice_lines.read().count() == 1
+
+
+def test_dates_and_columns_are_chosen_in_the_database_but_text_is_compared_in_spark(stored, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"})
+    plan = executed_plan(needed_lines(stored.invoice_lines.read(), AS_OF).where("po_number = 'PO1'"))
+    assert "GreaterThanOrEqual(date,2020-01-01)" in plan
+    assert "EqualTo(po_number" not in plan and "description" not in plan
+
+
+def test_settings_rename_columns_and_a_peak_day_is_read_over_all_connections(spark, store, stored, configure):
+    configure({"spark.billsieve.connections": "3", "spark.billsieve.column.total": "line_amount"})
+    table = with_database_tables(store, spark, stored.invoice_lines.database).invoice_lines
+    one_day = lines(spark, *({"quantity": quantity} for quantity in [None, -(2**31), *range(-9, 30)]))
+    table.append(one_day)
+    assert "line_amount" in spark.read.jdbc(table.database.url, table.name).columns
+    assert table.read().selectExpr("spark_partition_id()").distinct().count() == 3
+    assert_rows(table.read(), rows_of(one_day))
