@@ -10,6 +10,7 @@ themselves. Its work grows with those quantities and with the totals that they c
 """
 
 from collections import Counter
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from billsieve.storage import materialize
 
 _UNDATED = 10**9
 _IS_RECEIPT = "kind = 'RECEIPT'"
-_SHARES = "array<struct<quantity: bigint, earlier: bigint, per_set: bigint, sets: bigint, first_set: bigint>>"
+_SHARES = "array<struct<quantity: {}, earlier: bigint, per_set: bigint, sets: bigint, first_set: bigint>>"
 
 _OUTCOME = {
     "state": first_match([("OPEN", "settlement IS NULL"), ("SETTLED", "has_receipt")], otherwise="REVERSED"),
@@ -37,7 +38,7 @@ _OUTCOME = {
 class Share(NamedTuple):
     """After the `earlier` documents of a `quantity`, `per_set` go to each of `sets` settlements from `first_set` on."""
 
-    quantity: int
+    quantity: Decimal
     earlier: int
     per_set: int
     sets: int
@@ -69,7 +70,7 @@ def _plainest_balancing_sets(stock: Counter[int], most: int) -> list[Counter[int
     return [Counter(members) for members in sets if len(members) == fewest]
 
 
-def settle(quantities: list[int], documents: list[int]) -> list[Share]:
+def settle(quantities: list[Decimal], documents: list[int]) -> list[Share]:
     """Share out an order line's documents, given how many it has of each quantity.
 
     Quantities that are billed are positive, and those that are credited or received negative.
@@ -81,7 +82,7 @@ def settle(quantities: list[int], documents: list[int]) -> list[Share]:
         for members in found:
             if sets := min(stock[quantity] // per_set for quantity, per_set in members.items()):
                 for quantity, per_set in members.items():
-                    shares.append(Share(quantity, whole[quantity] - stock[quantity], per_set, sets, number))
+                    shares.append(Share(Decimal(quantity), whole[quantity] - stock[quantity], per_set, sets, number))
                     stock[quantity] -= per_set * sets
                 number += sets
         if not found:
@@ -121,12 +122,13 @@ def _search(documents: DataFrame) -> DataFrame:
     signed = documents.select(
         "*", *named(quantity=f"IF({_IS_RECEIPT}, -units, units)", day_no=f"nvl(unix_date(document_date), {_UNDATED})")
     )
+    find_shares = F.udf(settle, _SHARES.format(dict(signed.dtypes)["quantity"]), useArrow=True)
     shares = (
         signed.groupBy(*alike)
         .count()
         .groupBy(*ORDER_LINE)
         .agg(*named(stock="collect_list(struct(quantity, count))"))
-        .select(*ORDER_LINE, F.inline(F.udf(settle, _SHARES, useArrow=True)("stock.quantity", "stock.count")))
+        .select(*ORDER_LINE, F.inline(find_shares("stock.quantity", "stock.count")))
     )
     oldest_first = running_totals(signed, alike, ["day_no", "kind", "document"], place="1")
     numbered = materialize(

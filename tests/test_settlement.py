@@ -22,7 +22,7 @@ def settlements(signed: list[int]) -> list[list[int]]:
     stock, sets = Counter(signed), defaultdict(list)
     for share in settle(list(stock), list(stock.values())):
         for number in range(share.first_set, share.first_set + share.sets):
-            sets[number] += [share.quantity] * share.per_set
+            sets[number] += [int(share.quantity)] * share.per_set
     return [sorted(members) for members in sets.values()]
 
 
