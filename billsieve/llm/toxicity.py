@@ -76,7 +76,8 @@ def _skeleton(character: str) -> int:
     base = unicodedata.normalize("NFKD", character)[0]
     if unicodedata.category(base) in ("Mn", "Me", "Cf"):
         return _INVISIBLE
-    return ord(_LATIN.get(base) or base.lower()[0]) if base.isalnum() or base in SUBSTITUTIONS else ord(" ")
+    lower = base.lower()[0]
+    return ord(_LATIN.get(base) or _LATIN.get(lower, lower)) if base.isalnum() or base in SUBSTITUTIONS else ord(" ")
 
 
 def _spell_out(text: str) -> str:

@@ -32,6 +32,10 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
     assert column(toxicity.score(documents(spark, cases)), "terms") == list(cases.values())
 
 
+def test_capitals_fold_like_their_small_homoglyphs():
+    assert toxicity.fold(["ГУПА"]) == toxicity.fold(["гупа"]) == [["ryna"]]
+
+
 def test_scores_equal_plain_counting(spark):
     random = Random(1)
     lexicon = Lexicon({"ba": 1.5, "do*": 0.25, "ka ka": 3.0}, exceptions=("ku ba",))
