@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from billsieve.functions import money
 from billsieve.functions.sql import holds, literal, named
 from billsieve.operators import rollups
-from billsieve.operators.skew import broadcast_if_small, salt_count, spread_join
+from billsieve.operators.skew import broadcast_if_small, looks_small, salt_count, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 
 _INVOICE_SIDE = (
@@ -64,11 +64,13 @@ def match_receipts(
     def visible(day: str) -> str:
         return f"coalesce({day} <= edi_date, true)" if hide_later_receipts else "true"
 
-    orders_with_deleted = broadcast_if_small(
+    orders_with_deleted = (
         partners.where(f"po_sku = {deleted}")
         .groupBy(*order)
         .agg(*named(has_deleted="true", deleted_since="IF(bool_or(po_date IS NULL), NULL, min(po_date))"))
     )
+    if not looks_small(receipts):
+        orders_with_deleted = broadcast_if_small(orders_with_deleted)
     wanted = f"IF(sees_deleted AND sku <> {deleted}, array(sku, {deleted}), array(sku))"
     lookups = (
         spread_join(invoices, orders_with_deleted, order, "left")

@@ -80,6 +80,12 @@ def can_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the planner's estimate alone lets it broadcast `rows`, so that measuring them would gain nothing."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and measure them, for use as the lookup side of joins. Columns must be flat.
 
