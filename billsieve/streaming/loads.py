@@ -9,12 +9,12 @@ from billsieve import schemas
 from billsieve.functions.sql import stack
 from billsieve.operators import documents
 from billsieve.operators.reconcile import needed_lines, reconcile
-from billsieve.operators.skew import key_set
+from billsieve.operators.skew import key_set, restrict
 from billsieve.plans import ingest
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
 from billsieve.sources.store import Store
-from billsieve.storage import read_note, write_note
+from billsieve.storage import materialize, read_note, write_note
 from billsieve.streaming.feeds import start
 
 
@@ -50,9 +50,9 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Load both streams and keep `store.findings` equal to the month-end findings over all loaded rows.
 
-    A finding depends only on the rows of its own order, so each batch recomputes just the orders that it names.
-    They are taken from the batch, not from what it appended: when a batch is repeated after a stop it appends
-    nothing, but its findings may not have been written yet.
+    A finding depends only on the rows of its own order, so each batch scans either table once and recomputes just
+    the orders that it names. They are taken from the batch, not from what it appended: when a batch is repeated
+    after a stop it appends nothing, but its findings may not have been written yet.
 
     All findings are worked out at the first start, and again when the job is started with another date or rules.
     """
@@ -60,7 +60,10 @@ def start_reconcile(
 
     def current_findings(orders: DataFrame | None = None) -> DataFrame:
         lines = store.invoice_lines.snapshot(lambda rows: needed_lines(rows, as_of, rules))
-        return reconcile(lines, store.po_receipts.snapshot(), as_of, month_end=True, rules=rules, orders=orders)
+        receipts = store.po_receipts.snapshot()
+        if orders is not None:
+            lines, receipts = (materialize(restrict(rows.drop("description"), orders)) for rows in (lines, receipts))
+        return reconcile(lines, receipts, as_of, month_end=True, rules=rules)
 
     def on_batch(batch: DataFrame) -> None:
         new_files = batch.where("row_no IS NULL").select(*schemas.EDI_FILES.names)

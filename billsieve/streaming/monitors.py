@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billsieve.functions import clock, text, x12
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators import documents
 from billsieve.operators.skew import salted_join
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
@@ -67,28 +67,26 @@ def start_duplicate_alerts(
     Batches have to come in order of arrival; within a batch the order does not matter.
     """
     invoice = ("invoice_number", "po_number")
-    # Each row updates two entries of the state: its invoice's first delivery (`entry` is null) and its own.
-    # A batch's updates therefore hold its deliveries next to their firsts, and no history has to be scanned.
-    entries = (
+    invoices = (
         documents.valid(documents.parse(documents.invoice_files(files)))
-        .selectExpr("header.*", "struct(arrived_at, filename) AS delivery")
+        .selectExpr(*DELIVERY, "header.*")
         .where(f"doc_type = {literal(rules.invoice_type)} AND invoice_number <> ''")
-        .selectExpr(*invoice, "delivery", "explode(array(NULL, delivery)) AS entry")
-        .groupBy(*invoice, "entry")
-        .agg(*named(earliest="min(delivery)", deliveries="count(*)"))
+        .select(*invoice, *DELIVERY)
     )
+    # The state has one row per invoice. A batch holds its deliveries and the state of their invoices.
+    state = invoices.groupBy(*invoice).agg(*named(earliest="min(struct(arrived_at, filename))", deliveries="count(*)"))
     table = duplicate_alerts(files.sparkSession, folder)
 
     def on_batch(updates: DataFrame) -> None:
         updates = materialize(updates)
-        arrivals = updates.where("entry IS NOT NULL").select(*invoice, "entry.*")
-        firsts = updates.where("entry IS NULL AND deliveries > 1").select(
+        arrivals = updates.where("deliveries IS NULL").select(*invoice, *DELIVERY)
+        firsts = updates.where("deliveries > 1").select(
             *invoice, "deliveries", *named(first_filename="earliest.filename", first_arrived_at="earliest.arrived_at")
         )
         repeats = salted_join(arrivals, firsts, invoice, heavy="deliveries > 1000", salt_by=DELIVERY)
         table.replace(repeats.where("filename <> first_filename"))
 
-    return start(entries, on_batch, f"{folder}/checkpoint", every)
+    return start(stack(invoices, state), on_batch, f"{folder}/checkpoint", every)
 
 
 def feed_silences(spark: SparkSession, folder: str) -> ParquetTable:

@@ -151,8 +151,9 @@ def test_plan_for_large_tables_pushes_filters_and_has_only_equi_joins(spark, odd
     plan = executed_plan(reconciliation.reconcile_month_end(spark, odd_folder))
     assert "GreaterThanOrEqual(invoice_date,2020-01-01)" in plan
     assert "EqualTo(doc_type,DI)" in plan
-    for unwanted in ("Broadcast", "CartesianProduct", "Python", "SinglePartition", "description", "LeftSemi", " _salt#"):
+    for unwanted in ("Broadcast", "CartesianProduct", "Python", "SinglePartition", "description"):
         assert unwanted not in plan
+    assert "LeftSemi" not in plan and " _salt#" not in plan
     assert plan.count("Exchange ") <= 12
 
 
