@@ -176,7 +176,7 @@ class ParquetTable:
         """Merge the latest batches back to one that outweighs them all, so each row is rewritten only a few times."""
         tail, size = [], 0
         for batch in reversed(self._head().batches):
-            if batch.size > min(max(size, _SMALL_BATCH_BYTES), _LARGE_BATCH_BYTES) and len(tail) > 1:
+            if batch.size > _LARGE_BATCH_BYTES or len(tail) > 1 and batch.size > max(size, _SMALL_BATCH_BYTES):
                 break
             tail.insert(0, batch)
             size += batch.size
