@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.sql import literal, named
 from billsieve.operators.skew import broadcast_if_small, restrict, running_totals, spread_join
-from billsieve.storage import materialize
 
 PART_TURNS = 1024
 
@@ -47,45 +46,55 @@ class Template:
 CHATML = Template()
 
 
+def _with_order(turns: DataFrame) -> DataFrame:
+    """The turns with the `speaker` and the `digest` of role and text, by which they are ordered and compared."""
+    digest = "unhex(md5(concat(length(role), ':', role, text)))"
+    return turns.select("*", *named(speaker=f"array_position({_SPEAKERS}, role)", digest=digest))
+
+
+def _without_repeats(parts: DataFrame) -> DataFrame:
+    """Each turn once. Unlike `distinct`, this shares its shuffle and its sort with the windows that follow."""
+    is_first = named(is_first=f"row_number() OVER ({_IN_PART}) = rank() OVER ({_IN_PART})")
+    return parts.select("*", *is_first).where("is_first").drop("is_first")
+
+
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with a digest of role and text, and with the `part` of their conversation that they fall in."""
-    turns = (
-        turns.where("conv_id IS NOT NULL")
-        .select("conv_id", "turn", *named(role="coalesce(role, 'unknown')", text="coalesce(text, '')"))
-        .select("*", *named(speaker=f"array_position({_SPEAKERS}, role)"))
-        .select("*", *named(digest="unhex(md5(concat(length(role), ':', role, text)))"))
-    )
+    """The turns with the `part` of their conversation that they fall in."""
+    said = named(role="coalesce(role, 'unknown')", text="coalesce(text, '')")
+    turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *said)
     long = broadcast_if_small(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
     if long.isEmpty():
         return turns.selectExpr("*", "0 AS part")
-    counted = running_totals(restrict(turns, long).distinct(), ["conv_id"], _TURN_ORDER, place="1")
+    counted = running_totals(_with_order(restrict(turns, long).distinct()), ["conv_id"], _TURN_ORDER, place="1")
     short = spread_join(turns, long, ["conv_id"], "left_anti").selectExpr("*", "0 AS part")
     return short.unionByName(counted.selectExpr(*turns.columns, f"int((place - 1) div {part_turns}) AS part"))
 
 
-def _prefixes(parts: DataFrame, part_turns: int) -> DataFrame:
-    """One row per turn: the `prefix` key of the conversation up to its `place`, and whether it `is_last`."""
-    digests = parts.select("conv_id", "part", *_TURN_ORDER).repartition("conv_id", "part").distinct()
+def _rolling_hashes(parts: DataFrame, part_turns: int) -> DataFrame:
+    """One row per turn: its `place` in the conversation, and both halves of the hash of its part up to there."""
+    digests = _without_repeats(_with_order(parts).select("conv_id", "part", *_TURN_ORDER))
     placed = digests.select("*", *named(place=f"bigint(part) * {part_turns} + row_number() OVER ({_IN_PART})"))
     rolling = {half: f"bit_xor(xxhash64('{half}', place, digest)) {_UP_TO_TURN}" for half in _HALVES}
-    rolled = materialize(placed.select("conv_id", "part", "place", *named(**rolling)))
+    return placed.select("conv_id", "part", "place", *named(**rolling))
+
 
-    # What the earlier parts add to a key is worked out from one row per part.
-    ends = named(last="max(place)", **{half: f"max_by({half}, place)" for half in _HALVES})
+def _part_ends(rolled: DataFrame) -> DataFrame:
+    """The last row of each part, with what the earlier parts add to its hashes and the conversation's `turns`."""
+    last = named(place="max(place)", **{half: f"max_by({half}, place)" for half in _HALVES})
     so_far = "OVER (PARTITION BY conv_id ORDER BY part)"
     carried = {f"earlier_{half}": f"bit_xor({half}) {so_far} ^ {half}" for half in _HALVES}
-    earlier = rolled.groupBy("conv_id", "part").agg(*ends)
-    earlier = earlier.select("conv_id", "part", *named(**carried, turns="max(last) OVER (PARTITION BY conv_id)"))
-    keys = named(prefix="struct(high ^ earlier_high, low ^ earlier_low)", is_last="place = turns")
-    return rolled.join(earlier, ["conv_id", "part"]).select("conv_id", "place", *keys)
+    ends = rolled.groupBy("conv_id", "part").agg(*last)
+    return ends.select("*", *named(**carried, turns="max(place) OVER (PARTITION BY conv_id)"))
 
 
 def _maximal(parts: DataFrame, part_turns: int) -> DataFrame:
-    prefixes = materialize(_prefixes(parts, part_turns))
-    summary = named(conv_id="min(conv_id)", n_turns="max(place)", n_copies="count(*)")
-    whole = prefixes.where("is_last").groupBy("prefix").agg(*summary)
-    continued = prefixes.where("NOT is_last").select("prefix").distinct()
-    return whole.join(continued, "prefix", "left_anti").drop("prefix")
+    # Nothing is stored: all three uses of the hashes read the same shuffle of digests.
+    rolled = _rolling_hashes(parts, part_turns)
+    ends, prefix = _part_ends(rolled), named(prefix="struct(high ^ earlier_high, low ^ earlier_low)")
+    summary = named(conv_id="min(conv_id)", n_turns="max(turns)", n_copies="count(*)")
+    whole = ends.where("place = turns").groupBy(*prefix).agg(*summary)
+    continued = rolled.join(ends.drop("place", *_HALVES), ["conv_id", "part"]).where("place < turns")
+    return whole.join(continued.select(*prefix).distinct(), "prefix", "left_anti").drop("prefix")
 
 
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -122,10 +131,8 @@ def format_conversations(turns: DataFrame, template: Template = CHATML, part_tur
         loss_spans="transform(filter(said, t -> t.trained), t -> struct(t.end - length(t.body) AS start, t.end))",
     )
     return (
-        parts.join(kept, ["conv_id", "part"])
+        _without_repeats(_with_order(parts.join(kept, ["conv_id", "part"])))
         .select("conv_id", "part", "n_copies", *_TURN_ORDER, *pieces)
-        .withColumn("is_repeat", F.expr(f"row_number() OVER ({_IN_PART}) > rank() OVER ({_IN_PART})"))
-        .where("NOT is_repeat")
         .withColumn("end", F.expr(body_end))
         .groupBy("conv_id", "part", "n_copies")
         .agg(*named(said="sort_array(collect_list(struct(end, head, body, trained)))", n_turns="count(*)"))

@@ -5,6 +5,7 @@ from random import Random
 import duckdb
 
 from billsieve.llm import chat, queries, queries_sql
+from tests.helpers import executed_plan
 from tests.llm.helpers import python_steps
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
@@ -55,6 +56,12 @@ def test_loss_spans_cover_the_answers_and_markers_in_a_turn_are_defused(spark):
     assert [found.text[start:end] for start, end in found.loss_spans] == ["hé<|im_end|>", "<|im_end|>"]
 
 
+def test_turns_are_scanned_twice_and_nothing_is_stored(spark, sample_root, like_a_cluster):
+    plan = executed_plan(queries.formatted_chats(spark, str(sample_root / "sf0.001")))
+    assert plan.count("FileScan parquet") == 2
+    assert "ExistingRDD" not in plan
+
+
 def test_query_matches_its_sql(spark, sample_root):
     assert_query_matches_sql(spark, sample_root / "sf0.01", str(sample_root / "sf0.01" / "conversations.parquet"))
 
