@@ -66,7 +66,7 @@ def rounded_quotient(numerator: str, denominator: str, places: int) -> str:
     return f"CASE WHEN {bottom} = 0 THEN NULL WHEN {is_clear} THEN {quick} ELSE {amount(exact)} END"
 
 
-def _exact_product(factors: Sequence[object]) -> str:
+def _decimal_product(factors: Sequence[object]) -> str:
     return reduce(lambda left, right: f"try_multiply({left}, {right})", factors)
 
 
@@ -74,24 +74,44 @@ def _double_product(factors: Sequence[object]) -> str:
     return " * ".join(f"double({factor})" for factor in factors)
 
 
-def differs(left: Sequence[str], right: Sequence[str]) -> str:
-    """Whether two products differ. Each is an amount followed by whole numbers.
+def _sum_is_negative(*products: Sequence[object]) -> str:
+    """Whether products as in `differs` add up to less than zero, by long multiplication. No factor may be null.
 
-    The test is exact while the products fit 38 digits, and falls back to doubles beyond that.
+    A number is an array of signed columns, units first. Carrying waits until the end, where it leaves the sign.
     """
-    exact = f"{_exact_product(left)} <> {_exact_product(right)}"
-    return f"coalesce({exact}, {_double_product(left)} <> {_double_product(right)})"
+    written = (", ".join(f"string({factor})" for factor in (amount(first), *rest)) for first, *rest in products)
+    terms = ", ".join(f"array({factors})" for factors in written)
+    digits = "transform(reverse(split(translate(n, '-.', ''), '')), d -> bigint(d) * IF(n LIKE '-%', -1, 1))"
+    column = "aggregate(transform(b, (d, j) -> d * nvl(get(a, k - j), 0)), 0L, (x, y) -> x + y)"
+    times = f"transform(sequence(0, size(a) + size(b) - 2), k -> {column})"
+    product = f"aggregate(transform(term, n -> {digits}), array(1L), (a, b) -> {times})"
+    added = f"zip_with(so_far, {product}, (x, y) -> nvl(x, 0) + nvl(y, 0))"
+    columns = f"aggregate(array({terms}), array(0L), (so_far, term) -> {added})"
+    return f"aggregate({columns}, 0L, (carry, c) -> (carry + c - pmod(carry + c, 10)) div 10) < 0"
+
+
+def differs(left: Sequence[str], right: Sequence[str]) -> str:
+    """Whether two products differ, exactly at any size. Each is an amount followed by whole numbers."""
+    within_38_digits = f"{_decimal_product(left)} <> {_decimal_product(right)}"
+    is_known = " AND ".join(f"{factor} IS NOT NULL" for factor in (*left, *right))
+    beyond = f"exists(array(1, -1), side -> {_sum_is_negative([*left, 'side'], [*right, '-side'])})"
+    return f"coalesce({within_38_digits}, IF({is_known}, {beyond}, NULL))"
 
 
 def deviates(left: Sequence[str], right: Sequence[str], base: Sequence[str], tolerance: float) -> str:
-    """Whether |(left - right) / base| >= tolerance, for products as in `differs`; false for a zero base."""
+    """Whether |(left - right) / base| >= tolerance, for products as in `differs`; false for a zero base.
+
+    The test is exact at any size. Doubles decide wherever they cannot be wrong, and long multiplication elsewhere.
+    """
     parts, whole = Fraction(str(tolerance)).as_integer_ratio()
-    gap = f"abs(try_subtract({_exact_product(left)}, {_exact_product(right)}))"
-    exact = f"{_exact_product([gap, whole])} >= abs({_exact_product([*base, parts])})"
-    rough_gap = f"abs({_double_product(left)} - {_double_product(right)})"
-    rough = f"{rough_gap} * {whole} >= abs({_double_product([*base, parts])})"
+    one, other, allowed = map(_double_product, ([*left, whole], [*right, whole], [*base, parts]))
+    margin = f"(abs({one} - {other}) - abs({allowed}))"
+    doubt = f"1e-12 * (abs({one}) + abs({other}) + abs({allowed}))"
+    less_allowed = [*base, parts, f"-int(sign({allowed}))"]
+    falls_short = _sum_is_negative([*left, whole, "side"], [*right, whole, "-side"], less_allowed)
+    exact = f"NOT forall(array(1, -1), side -> {falls_short})"
     base_is_not_zero = " AND ".join(f"{factor} <> 0" for factor in base)
-    return f"({base_is_not_zero} AND coalesce({exact}, {rough}))"
+    return f"({base_is_not_zero} AND IF(abs({margin}) <= {doubt}, {exact}, {margin} > 0))"
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:

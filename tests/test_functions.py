@@ -110,6 +110,21 @@ def test_tolerance(spark, scale, cases):
     assert evaluate(spark, test, "x decimal(38,6)", [(Decimal(price),) for price in cases]) == list(cases.values())
 
 
+def test_products_are_compared_exactly_at_any_size(spark):
+    draw, cases = random.Random(3), []
+    for _ in range(400):
+        hundredth = draw.choice([-1, 1]) * draw.randrange(10 ** draw.choice([1, 9, 20, 35]))
+        millionths = hundredth * draw.choice([97, 100, 103, -100]) + draw.choice([-1, 0, 1])
+        cases.append((millionths, 100 * hundredth, draw.choice([0, -7, 2**63 - 1, -(2**63)]), draw.randint(1, 2**62)))
+    rows = [(Decimal(f"{a}e-6"), Decimal(f"{b}e-6"), m, n) for a, b, m, n in cases] + [(None, Decimal(1), 1, 1)]
+    columns, left, right = "a decimal(38,6), b decimal(38,6), m bigint, n bigint", ["a", "m", "n"], ["b", "n", "m"]
+
+    different = [a * m != b * m for a, b, m, _ in cases]
+    assert evaluate(spark, money.differs(left, right), columns, rows) == [*different, None]
+    off = [b * m != 0 and abs(Fraction(a - b, b)) >= Fraction(3, 100) for a, b, m, _ in cases]
+    assert evaluate(spark, money.deviates(left, right, right, 0.03), columns, rows) == [*off, None]
+
+
 def test_clock_ignores_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     times = one_row(spark, t=hour(23.9)).selectExpr(clock.utc_date("t"), clock.utc_hour("t"), clock.add_hours("t", -24))
