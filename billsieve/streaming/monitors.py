@@ -1,8 +1,8 @@
 """Watching the invoice feed: its hourly volume, invoices that come twice and senders that fall silent.
 
-Each monitor keeps its state in a streaming aggregate, which combines rows within every task first, so a busy
-hour, invoice or sender is no bottleneck. Each keeps its checkpoint and result under one `folder`. The state
-has as many parts as `spark.sql.shuffle.partitions` says at the first start; about one per core is enough.
+Each monitor aggregates within every task first, so a busy hour, invoice or sender is no bottleneck. Each keeps its
+checkpoint and result under one `folder`. The state of a streaming aggregate has as many parts as
+`spark.sql.shuffle.partitions` says at the first start; about one per core is enough.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,8 @@ _DUPLICATE_ALERTS = schema(
     first_filename=STRING,
     first_arrived_at=TIMESTAMP,
 )
-_SENDER_DAYS = schema(sender=STRING, day=DATE, first_at=TIMESTAMP, last_at=TIMESTAMP)
-_SILENCES = schema(sender=STRING, silent_from=TIMESTAMP, silent_to=TIMESTAMP)
+_GAPS = schema(sender=STRING, silent_from=TIMESTAMP, silent_to=TIMESTAMP, due_at=TIMESTAMP)
+_GAP = ("sender", "silent_from")
 
 
 def arrival_counts(spark: SparkSession, folder: str) -> ParquetTable:
@@ -89,18 +89,35 @@ def start_duplicate_alerts(
     return start(stack(invoices, state), on_batch, f"{folder}/checkpoint", every)
 
 
-def feed_silences(spark: SparkSession, folder: str) -> ParquetTable:
+def _feed_gaps(spark: SparkSession, folder: str) -> ParquetTable:
+    """Each sender's silences, and the open-ended gaps before its first arrival and after its last."""
+    return ParquetTable(spark, f"{folder}/gaps", _GAPS, key=_GAP)
+
+
+def feed_silences(spark: SparkSession, folder: str) -> DataFrame:
     """The result of `start_feed_silences`. `silent_to` is null while a silence lasts."""
-    return ParquetTable(spark, f"{folder}/silences", _SILENCES)
+    gaps = _feed_gaps(spark, folder).read()
+    feed_time = gaps.agg(F.max("silent_from")).scalar()
+    return gaps.where("sender <> ''").where(F.coalesce("silent_to", feed_time) > F.col("due_at")).drop("due_at")
+
 
+def _broken_gaps(gaps: DataFrame, days: DataFrame) -> DataFrame:
+    """Each day of arrivals with every gap that it reaches into. A new sender has one gap without either end."""
+    earliest = days.agg(F.min("first_at")).scalar()
+    recent = gaps.where(F.isnull("silent_to") | (F.col("silent_to") > earliest))
+    return days.join(recent, "sender", "left").where("nvl(last_at > silent_from AND first_at < silent_to, true)")
 
-def _silences(sender_days: DataFrame, hours: int) -> DataFrame:
-    next_arrival = "lead(first_at) OVER (PARTITION BY sender ORDER BY day)"
-    feed_time = sender_days.agg(F.max("last_at")).scalar()
+
+def _remaining_gaps(broken: DataFrame, hours: int) -> DataFrame:
+    """What is left of `_broken_gaps` before, between and after their days of arrivals, if it is long enough."""
+    in_gap = f"OVER (PARTITION BY {', '.join(_GAP)} ORDER BY first_at)"
+    neighbours = named(is_first=f"row_number() {in_gap} = 1", next_at=f"nvl(lead(first_at) {in_gap}, silent_to)")
+    around = "stack(2, is_first, silent_from, first_at, true, last_at, next_at) AS (is_gap, silent_from, silent_to)"
     return (
-        sender_days.where("sender <> ''")
-        .select("sender", *named(silent_from="last_at", silent_to=next_arrival))
-        .where(F.coalesce("silent_to", feed_time) > F.expr(clock.add_hours("silent_from", hours)))
+        broken.select("*", *neighbours)
+        .selectExpr("sender", around)
+        .select("*", *named(due_at=clock.add_hours("silent_from", hours)))
+        .where("is_gap AND nvl(silent_to > due_at, true)")
     )
 
 
@@ -109,23 +126,20 @@ def start_feed_silences(
 ) -> StreamingQuery:
     """Report each stretch of more than `hours` in which a sender delivered no invoice file.
 
-    Such a stretch cannot lie within one day, so the first and last arrival per sender and day are all the
-    state that is needed. The clock is the latest arrival of any file, invoice or not.
+    The stored gaps are the only state, and a batch rewrites just those that its arrivals fall into, in whatever
+    order batches come. A repeated batch finds none. A silence cannot lie within one day, so only each sender's first
+    and last arrival of a day are looked at. The clock is the latest arrival of any file, invoice or not.
     """
     if hours < 24:
         raise ValueError("a silence must last at least 24 hours")
     sender = f"IF({text.matches_glob('filename', glob)}, {x12.sender()}, '')"
-    days = (
-        documents.split_documents(files)
-        .select("arrived_at", *named(sender=sender, day=clock.utc_date("arrived_at")))
-        .groupBy("sender", "day")
-        .agg(*named(first_at="min(arrived_at)", last_at="max(arrived_at)"))
-    )
-    sender_days = ParquetTable(files.sparkSession, f"{folder}/sender_days", _SENDER_DAYS, key=("sender", "day"))
-    table = feed_silences(files.sparkSession, folder)
+    arrivals = documents.split_documents(files).select("arrived_at", *named(sender=sender)).dropna()
+    table = _feed_gaps(files.sparkSession, folder)
 
-    def on_batch(updates: DataFrame) -> None:
-        sender_days.replace(materialize(updates))
-        table.overwrite(_silences(sender_days.read(), hours))
+    def on_batch(batch: DataFrame) -> None:
+        by_day = batch.groupBy("sender", *named(day=clock.utc_date("arrived_at")))
+        days = materialize(by_day.agg(*named(first_at="min(arrived_at)", last_at="max(arrived_at)")))
+        broken = materialize(_broken_gaps(table.read(), days))
+        table.replace(_remaining_gaps(broken, hours), keys=broken)
 
-    return start(days, on_batch, f"{folder}/checkpoint", every)
+    return start(arrivals, on_batch, f"{folder}/checkpoint", every)

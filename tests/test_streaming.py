@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -94,7 +95,7 @@ def test_duplicates_are_alerted_once_also_when_their_batch_fails(spark, landing,
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, landing):
     def silences() -> list[tuple]:
         monitors.start_feed_silences(landing.invoices, landing.job).awaitTermination()
-        return rows_of(monitors.feed_silences(spark, landing.job).read())
+        return rows_of(monitors.feed_silences(spark, landing.job))
 
     landing.deliver(("810_1.txt", 1, invoice()), ("810_2.txt", 25, invoice()), ("notes.txt", 49.1, invoice()))
     assert silences() == [("ONE", hour(25), None)]
@@ -102,6 +103,18 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, lan
     assert silences() == [("ONE", hour(25), hour(50))]
 
 
+def test_late_deliveries_split_silences_and_only_those_are_rewritten(spark, landing):
+    waves, seen = [[300, 310, 400, 500, 600], [100, 305, 311, 335, 360, 399, 401, 700], [450]], []
+    for wave in waves:
+        landing.deliver(*((f"810_{at}.txt", at, invoice()) for at in wave))
+        monitors.start_feed_silences(landing.invoices, landing.job).awaitTermination()
+        seen = sorted(seen + wave)
+        expected = [("ONE", hour(start), hour(end)) for start, end in pairwise(seen) if end - start > 24]
+        assert_rows(monitors.feed_silences(spark, landing.job), expected)
+    last_write = spark.read.parquet(f"{landing.job}/gaps/rows/batch={len(waves)}")
+    assert_rows(last_write.select("silent_from", "silent_to"), [(hour(401), hour(450)), (hour(450), hour(500))])
+
+
 def test_a_waiting_invoice_is_cleared_by_an_export_of_a_later_batch(spark, landing):
     def waits() -> list[tuple]:
         stored = receipts(spark, {"po_number": "known"})
