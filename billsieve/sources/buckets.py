@@ -1,0 +1,57 @@
+"""Reading the rows of a few keys from large Parquet data that never changes, without scanning the rest.
+
+The data is copied once into folders by a hash of the key. Larger data gets more folders, not larger ones, so what
+a lookup reads depends on how many keys it asks for and not on how much is stored.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from billsieve.storage import MARK_SUCCESS, glob_paths
+
+# The most folders that one copy has, and so the most bucket numbers that a lookup collects.
+MAX_BUCKETS = 2**16
+
+
+@dataclass(frozen=True)
+class BucketLookup:
+    """One lookup of `keys`, a single column, in the copies under `path`. Buckets hold `bucket_bytes` or more."""
+
+    path: str
+    keys: DataFrame
+    bucket_bytes: int
+
+    def pays_off(self, size: int) -> bool:
+        """Whether the keys leave at least half of the buckets of data of this size untouched."""
+        buckets = self._bucket_count(size)
+        return buckets > 1 and 2 * len(self._touched(buckets)) <= buckets
+
+    def folders(self, name: str, size: int, read: Callable[[], DataFrame]) -> list[str]:
+        """The buckets of the data called `name` that can hold the keys. `read` is called if there is no copy yet."""
+        spark, buckets = self.keys.sparkSession, self._bucket_count(size)
+        copies = f"{self.path}/{name}/{self.keys.columns[0]}-{buckets}"
+        if not glob_paths(spark, f"{copies}/*/_SUCCESS"):
+            # Every attempt has a folder of its own, so what a stopped one left behind is never read.
+            rows = read().select("*", self._bucket(buckets)).hint("rebalance", "bucket")
+            rows.write.options(**MARK_SUCCESS).parquet(f"{copies}/{uuid.uuid4().hex}", partitionBy="bucket")
+        copy = min(glob_paths(spark, f"{copies}/*/_SUCCESS")).removesuffix("/_SUCCESS")
+        return glob_paths(spark, f"{copy}/bucket={{{','.join(map(str, self._touched(buckets)))}}}")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys.columns[0]), buckets).alias("bucket")
+
+    def _bucket_count(self, size: int) -> int:
+        """A power of two, so that a key's bucket follows from the one that it has among `MAX_BUCKETS`."""
+        return min(MAX_BUCKETS, 2 ** (max(1, size // self.bucket_bytes).bit_length() - 1))
+
+    def _touched(self, buckets: int) -> set[int]:
+        return {finest % buckets for finest in self._finest_touched}
+
+    @cached_property
+    def _finest_touched(self) -> list[int]:
+        return [row.bucket for row in self.keys.select(self._bucket(MAX_BUCKETS)).distinct().collect()]

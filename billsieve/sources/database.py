@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from billsieve import schemas
 from billsieve.sources.store import Store
-from billsieve.sources.tables import conform, no_rows
+from billsieve.sources.tables import Narrowing, conform, no_rows
 from billsieve.storage import materialize
 
 SETTINGS_PREFIX = "spark.billsieve.jdbc."
@@ -101,7 +101,7 @@ class JdbcTable:
         # Spark pushes no filter through a function, which keeps text away from the database's collation.
         return rows.withColumns({name: F.substr(name, F.lit(1)) for name, kind in rows.dtypes if kind == "string"})
 
-    def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def snapshot(self, needed: Narrowing | None = None, among: DataFrame | None = None) -> DataFrame:
         """The `needed` rows and columns, fetched once into shared storage so that a job need not come back."""
         return materialize(needed(self.read()) if needed else self.read())
 

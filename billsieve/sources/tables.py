@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructField, StructType
 
 from billsieve import schemas
 from billsieve.functions.sql import literal, named
-from billsieve.storage import absolute_path, glob_paths, read_note, stored_bytes, write_note
+from billsieve.sources.buckets import BucketLookup
+from billsieve.storage import MARK_SUCCESS, absolute_path, glob_paths, read_note, stored_bytes, write_note
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 _BATCH = StructField("batch", schemas.INT)
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # A batch below the first size is always worth merging with later ones, and one above the second never.
 _SMALL_BATCH_BYTES = 2**20
@@ -43,8 +46,11 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows of the table."""
 
-    def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows as they are now, cheap to scan several times. What `needed` would leave out may be missing."""
+    def snapshot(self, needed: Narrowing | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, cheap to scan several times.
+
+        What `needed` would leave out may be missing, and so may rows whose value is not in the one column of `among`.
+        """
 
     def file_names(self) -> DataFrame:
         """Every `filename` in the table, at least once."""
@@ -88,6 +94,7 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     merge_from: int = 16
+    bucket_bytes: int = 2**24
 
     def start_from(self, history: str) -> None:
         """Let a new table start as a copy of existing Parquet data, which is read in place and never changed."""
@@ -106,14 +113,29 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not show in the returned frame."""
         batches = self._head().batches
-        rows = self._read_batches(batches)
-        if history := self._history_under(batches):
-            rows = self.spark.read.schema(self.schema).parquet(history).selectExpr("*", "0 AS batch").unionByName(rows)
-        return self._without_replaced(rows, batches)
+        return self._without_replaced(self._read_with(self._history_under(batches), batches), batches)
 
-    def snapshot(self, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The same as `read`, since completed batches never change and scans skip what they do not need."""
-        return self.read()
+    def snapshot(self, needed: Narrowing | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Like `read`, since completed batches never change and scans skip what they do not need.
+
+        Of a large history or batch, only the buckets that can hold the values of `among` are read. They come from a
+        copy in buckets of about `bucket_bytes`, which is made when it is first of use.
+        """
+        if among is None:
+            return self.read()
+        batches, lookup = self._head().batches, BucketLookup(f"{self.path}/buckets", among, self.bucket_bytes)
+        history, scanned, buckets = self._history_under(batches), [], []
+        if history and lookup.pays_off(size := stored_bytes(self.spark, history)):
+            history, buckets = "", lookup.folders("history", size, partial(self._read_with, history, []))
+        for batch in batches:
+            if lookup.pays_off(batch.size):
+                buckets += lookup.folders(f"batch-{batch.number}", batch.size, partial(self._read_batches, [batch]))
+            else:
+                scanned.append(batch)
+        rows = self._read_with(history, scanned)
+        if buckets:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*buckets))
+        return self._without_replaced(rows, batches)
 
     def read_written(self) -> DataFrame:
         """The current rows that were written to this table, leaving out those that it started from."""
@@ -133,7 +155,7 @@ class ParquetTable:
         for register, source in registers.items():
             if not glob_paths(self.spark, f"{register}/_SUCCESS"):
                 names = self.spark.read.schema("filename string").parquet(source).select("filename").distinct()
-                names.write.options(**_MARK_SUCCESS).parquet(register, mode="append")
+                names.write.options(**MARK_SUCCESS).parquet(register, mode="append")
         return self._without_replaced(self._read_folders("names", ["filename"], list(registers)), batches)
 
     def current_folders(self) -> list[str]:
@@ -194,7 +216,7 @@ class ParquetTable:
             withdrawn.select(*self.key).distinct().write.parquet(f"{self.path}/replaced/batch={number}")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = conform(rows, self.schema).write.options(**_MARK_SUCCESS)
+        writer = conform(rows, self.schema).write.options(**MARK_SUCCESS)
         writer.parquet(f"{self.path}/rows/batch={number}/mode={mode}", partitionBy=list(self.partition_by) or None)
         head = self._head()
         write_note(self.spark, f"{self.path}/head.json", json.dumps(head))
@@ -238,6 +260,12 @@ class ParquetTable:
     def _read_batches(self, batches: list[_Batch]) -> DataFrame:
         return self._read_folders("rows", self.schema.names, [f"{self.path}/{batch.folder}" for batch in batches])
 
+    def _read_with(self, history: str, batches: list[_Batch]) -> DataFrame:
+        rows = self._read_batches(batches)
+        if history:
+            rows = self.spark.read.schema(self.schema).parquet(history).selectExpr("*", "0 AS batch").unionByName(rows)
+        return rows
+
     def _withdrawn(self, batches: list[_Batch]) -> DataFrame | None:
         folders = [f"{self.path}/replaced/batch={batch.number}" for batch in batches if batch.mode == "replace"]
         return self._read_folders("replaced", list(self.key), folders) if folders else None

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writer options that make Spark put `_SUCCESS` in a finished folder, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,9 +29,9 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+    """The size of a file, of all files under a folder, or of all that a glob matches."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    return sum(filesystem.getContentSummary(one.getPath()).getLength() for one in filesystem.globStatus(location) or [])
 
 
 def read_note(spark: SparkSession, path: str) -> str:

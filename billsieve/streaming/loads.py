@@ -50,17 +50,17 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Load both streams and keep `store.findings` equal to the month-end findings over all loaded rows.
 
-    A finding depends only on the rows of its own order, so each batch scans either table once and recomputes just
-    the orders that it names. They are taken from the batch, not from what it appended: when a batch is repeated
-    after a stop it appends nothing, but its findings may not have been written yet.
+    A finding depends only on the rows of its own order, so each batch recomputes just the orders that it names, and
+    reads only their buckets of a large table. The orders are taken from the batch, not from what it appended: when a
+    batch is repeated after a stop it appends nothing, but its findings may not have been written yet.
 
     All findings are worked out at the first start, and again when the job is started with another date or rules.
     """
     spark = files.sparkSession
 
     def current_findings(orders: DataFrame | None = None) -> DataFrame:
-        lines = store.invoice_lines.snapshot(lambda rows: needed_lines(rows, as_of, rules))
-        receipts = store.po_receipts.snapshot()
+        lines = store.invoice_lines.snapshot(lambda rows: needed_lines(rows, as_of, rules), among=orders)
+        receipts = store.po_receipts.snapshot(among=orders)
         if orders is not None:
             lines, receipts = (materialize(restrict(rows.drop("description"), orders)) for rows in (lines, receipts))
         return reconcile(lines, receipts, as_of, month_end=True, rules=rules)
