@@ -1,13 +1,17 @@
 """Language identification by interpolated Kneser-Ney character models, one per language.
 
-Spark counts the character n-grams of all training texts and derives the continuation counts. The most frequent
-n-grams become sorted arrays of hashes, which tasks search. A text gets the language that needs the fewest bits
-per character for it, and is rejected if these are more than that language needs for nearly all of its own texts.
+Spark counts the character n-grams of all training texts and derives the continuation counts. The n-grams become
+sorted arrays of hashes, which tasks search. A text gets the language that needs the fewest bits per character for
+it, and is rejected if these are more than that language needs for nearly all of its own texts.
+
+No n-gram is pruned. Of models too large for a task, the arrays hold the frequent contexts, and the rest of each text
+is scored by joins with the whole table. The result is the same either way.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,8 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named, stack
 from billsieve.llm.batches import HASH_FACTOR, SPACE, map_texts, places_in, plain_words, slices, whole_text
-from billsieve.llm.corpus import spare_name
+from billsieve.llm.corpus import spare_name, stored
+from billsieve.operators.skew import broadcast_if_small, never_broadcast, spread_join
 from billsieve.storage import materialize
 
 UNDETERMINED = "und"
@@ -27,6 +32,7 @@ UNDETERMINED = "und"
 _SLICE_BYTES = 2**21
 # Below single characters, the models fall back on equal chances for this many.
 _ALPHABET = 2**16
+_LEAST_BACKOFF = float(np.finfo(float).eps)
 # Beyond this length, texts of one language differ by their subject more than by chance.
 _STEADY_LENGTH = 1000
 _SHARPNESS_CHOICES = [2.0**power for power in range(-3, 4)]
@@ -67,6 +73,19 @@ class _Grams(NamedTuple):
         """Which distinct n-grams end within a text, and not in the padding between two."""
         return (self.distinct[:, -2:] != SPACE).any(axis=1)
 
+    def spelled(self, which: np.ndarray) -> pa.StringArray:
+        """Some of the distinct n-grams as strings."""
+        return pa.array(self.distinct[which].view(f"<U{self.distinct.shape[1]}").ravel().tolist(), pa.string())
+
+    def counted(self, is_wanted: np.ndarray) -> pa.MapArray:
+        """For each text, how often it holds each of the wanted distinct n-grams."""
+        places = np.flatnonzero(is_wanted.take(self.sequence))
+        text_of = np.searchsorted(self.starts, places, "right") - 1
+        pairs, counts = np.unique(text_of * len(self.distinct) + self.sequence[places], return_counts=True)
+        text_of, which = np.divmod(pairs, len(self.distinct))
+        bounds = np.searchsorted(text_of, np.arange(len(self.starts) + 1))
+        return pa.MapArray.from_arrays(bounds, self.spelled(which), counts)
+
 
 class HashArray(NamedTuple):
     """Numbers under sorted hashes. The last number stands for every hash that is missing."""
@@ -92,25 +111,28 @@ class CharacterModel(NamedTuple):
     @classmethod
     def of(cls, grams: pd.DataFrame) -> "CharacterModel":
         """From the discounted `share` of each `gram`. What a context has not shared out goes to the shorter one."""
-        hashed = []
-        for size, level in grams.sort_values("gram").groupby("size"):
-            points = level["gram"].to_numpy(f"<U{size}").view("<u4").reshape(-1, size)
-            hashed.append(level.assign(gram=_hashes(points), context=_hashes(points[:, :-1])))
-        table = pd.concat(hashed)
-        shares, backoffs = table.set_index("gram")["share"], 1 - table.groupby("context")["share"].sum()
-        return cls(HashArray.of(shares, 0), HashArray.of(backoffs.clip(lower=np.finfo(float).eps), 1))
+        grams = grams.sort_values("gram")
+        wholes, contexts = np.empty((2, len(grams)), np.uint64)
+        for size, rows in grams.groupby("size").indices.items():
+            points = grams["gram"].iloc[rows].to_numpy(f"<U{size}").view("<u4").reshape(-1, size)
+            wholes[rows], contexts[rows] = _hashes(points), _hashes(points[:, :-1])
+        shares = pd.Series(grams["share"].to_numpy(), wholes)
+        backoffs = (1 - shares.groupby(contexts).sum()).clip(lower=_LEAST_BACKOFF)
+        return cls(HashArray.of(shares, 0), HashArray.of(backoffs, 1))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
     """The model of each language, with what calibration found.
 
+    `table` has all n-grams if `models` hold only those of the frequent contexts, and is None if they hold all.
     `usual_entropy` is a language's mean on texts that its model has not seen, `tolerance` bounds how far a text
     may lie above that, and `sharpness` turns differences between languages into probabilities.
     """
 
     order: int
     models: dict[str, CharacterModel]
+    table: DataFrame | None = None
     usual_entropy: dict[str, float] = field(default_factory=dict)
     tolerance: float = float("inf")
     sharpness: float = 1.0
@@ -126,23 +148,73 @@ class LanguageModels:
                 chance = model.shares.get(whole)[whole_of] + model.backoffs.get(context)[context_of] * chance
             yield chance
 
-    def measure(self) -> Column:
-        """The `entropies` of `text` in bits per character, by language, and its `length`: 0 without a letter."""
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the arrays hold each n-gram's context. If so, they hold its endings too, in every language."""
+        contexts, context_of = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+        found = [places_in(model.backoffs.hashes, contexts) >= 0 for model in self.models.values()]
+        return np.any(found, axis=0)[context_of]
+
+    def _measure_in_tasks(self) -> Column:
+        """What `measure` gives, but without the cost of the `rare` n-grams, which the arrays cannot tell."""
+        held, is_whole = replace(self, table=None), self.table is None
 
         def cross_entropies(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for part in parts:
                 texts = part.to_pylist()
-                grams = _Grams.of(texts, self.order)
-                bits = np.empty((len(texts), len(self.models)))
-                for language, chance in enumerate(self.chances(grams.distinct)):
-                    costs = -np.log2(chance) * grams.is_text
+                grams = _Grams.of(texts, held.order)
+                is_scored = grams.is_text & (is_whole or held.holds(grams.distinct))
+                bits = np.empty((len(texts), len(held.models)))
+                for language, chance in enumerate(held.chances(grams.distinct)):
+                    costs = -np.log2(chance) * is_scored
                     bits[:, language] = np.add.reduceat(costs.take(grams.sequence), grams.starts)
                 entropies = np.round(bits / np.maximum(grams.lengths, 1)[:, None], 9).tolist()
                 lengths = grams.lengths * [any(map(str.isalpha, text)) for text in texts]
-                fields = [pa.array(entropies, pa.list_(pa.float64())), pa.array(lengths)]
-                yield pa.StructArray.from_arrays(fields, ["entropies", "length"])
-
-        return map_texts(cross_entropies, "entropies array<double>, length bigint", _SLICE_BYTES)
+                rare = grams.counted(grams.is_text & ~is_scored)
+                fields = [pa.array(entropies, pa.list_(pa.float64())), pa.array(lengths), rare]
+                yield pa.StructArray.from_arrays(fields, ["entropies", "length", "rare"])
+
+        returns = "entropies array<double>, length bigint, rare map<string, bigint>"
+        return map_texts(cross_entropies, returns, _SLICE_BYTES)
+
+    def _chances_by_join(self, grams: DataFrame) -> DataFrame:
+        """Each `gram` with its `chances` by language, from the whole table."""
+
+        def by_language(rows: DataFrame, key: str, value: str) -> DataFrame:
+            return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(value))
+
+        def interpolate(lang: Column, shorter: Column) -> Column:
+            share, backoff = F.try_element_at("share", lang), F.try_element_at("backoff", lang)
+            return F.coalesce(share, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * shorter
+
+        grams = grams.withColumn("chances", F.lit([1 / _ALPHABET] * len(self.models)))
+        left_over = named(backoff=f"greatest(1 - sum(share), {_LEAST_BACKOFF})")
+        for size in range(1, self.order + 1):
+            level = self.table.where(F.col("size") == size).withColumnRenamed("gram", "ending")
+            shares = by_language(level, "ending", "share")
+            backoffs = by_language(level.groupBy("context", "lang").agg(*left_over), "context", "backoff")
+            keyed = grams.select("*", *named(ending=f"right(gram, {size})", context=f"left(ending, {size - 1})"))
+            found = spread_join(spread_join(keyed, shares, ["ending"], "left"), backoffs, ["context"], "left")
+            grams = found.select("gram", F.zip_with(F.lit(list(self.models)), "chances", interpolate).alias("chances"))
+        return grams
+
+    def measure(self, docs: DataFrame, into: str) -> DataFrame:
+        """`docs` with a struct: the `entropies` of `text` in bits per character, by language, and its `length`.
+
+        The length of a text without a letter is 0.
+        """
+        if self.table is None:
+            return docs.withColumn(into, self._measure_in_tasks())
+        digest, key = F.unhex(F.sha2(whole_text(), 256)), spare_name(docs, "digest")
+        begun = docs.select(digest.alias("digest"), self._measure_in_tasks().alias("begun"))
+        texts = stored(begun.dropDuplicates(["digest"]).select("digest", "begun.*"))
+        rare = texts.selectExpr("digest", "explode(rare) AS (gram, n)")
+        rare = spread_join(never_broadcast(rare), self._chances_by_join(rare.select("gram").distinct()), ["gram"])
+        bits = ", ".join(f"-sum(n * log2(chances[{language}]))" for language in range(len(self.models)))
+        rest = rare.groupBy("digest").agg(*named(bits=f"array({bits})"))
+        completed = "round(begun + more / greatest(length, 1), 9)"
+        entropies = f"nvl(zip_with(entropies, bits, (begun, more) -> {completed}), entropies)"
+        whole = texts.join(rest, "digest", "left").selectExpr("digest", f"struct({entropies} AS entropies, length)")
+        return docs.withColumn(key, digest).join(materialize(whole).toDF(key, into), key, "left").drop(key)
 
 
 def _count_grams(examples: DataFrame, order: int) -> DataFrame:
@@ -155,10 +227,9 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
                 texts = pc.take(batch["text"], rows)
                 for part in slices(texts, _SLICE_BYTES):
                     grams = _Grams.of(texts[part].to_pylist(), order)
-                    strings = pa.array(grams.distinct[grams.is_text].view(f"<U{order}").ravel().tolist(), pa.string())
                     counts = pa.array(np.bincount(grams.sequence)[grams.is_text])
                     group = batch.select(["lang", "aside"]).take(np.full(len(counts), rows[0]))
-                    yield group.append_column("gram", strings).append_column("n", counts)
+                    yield group.append_column("gram", grams.spelled(grams.is_text)).append_column("n", counts)
 
     return (
         examples.mapInArrow(count, "lang string, aside boolean, gram string, n bigint")
@@ -169,35 +240,35 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _discounted_shares(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """Kneser-Ney estimates for n-grams of every size, the rarest left out where there are more than `max_grams`."""
-    levels = [counts]
+def _discounted_shares(counts: DataFrame, order: int) -> DataFrame:
+    """Kneser-Ney estimates for the n-grams of every size.
+
+    `magnitude` says how often a context occurs in all languages together, so it is no less for a context's endings.
+    """
+    levels, continued = [counts.withColumn("uses", F.col("n"))], named(n="count(*)", uses="sum(uses)")
     for _ in range(order - 1):
-        levels.append(levels[-1].groupBy("trial", "lang", *named(gram="substr(gram, 2)")).agg(*named(n="count(*)")))
-    same_context = Window.partitionBy("trial", "lang", F.expr("left(gram, length(gram) - 1)"))
-    grams = stack(*levels).select("*", F.sum("n").over(same_context).alias("total"))
-    grams = materialize(grams.select("*", *named(size="length(gram)", magnitude="floor(4 * log2(n))")))
-
-    # A histogram of the counts gives both the discounts and the cut-offs, so no language's n-grams are sorted.
-    level = ["trial", "lang", "size"]
-    in_level = f"PARTITION BY {', '.join(level)}"
-    allowance = max_grams // (order * max(1, counts.select("lang").distinct().count()))
-    kept = (
-        grams.groupBy(*level, "magnitude")
-        .agg(*named(grams="count(*)", once="count_if(n = 1)", twice="count_if(n = 2)"))
-        .select(
-            *level,
-            "magnitude",
-            *named(discount=f"(sum(once) OVER ({in_level}) + 1) / (sum(once + 2 * twice) OVER ({in_level}) + 2)"),
-            *named(as_frequent=f"sum(grams) OVER ({in_level} ORDER BY magnitude DESC)"),
-        )
-        .where(F.col("as_frequent") <= allowance)
+        levels.append(levels[-1].groupBy("trial", "lang", *named(gram="substr(gram, 2)")).agg(*continued))
+    totals = named(
+        magnitude="floor(4 * log2(sum(uses) OVER (PARTITION BY trial, context)))",
+        total="sum(n) OVER (PARTITION BY trial, context, lang)",
     )
-    return grams.join(kept, [*level, "magnitude"]).select(*level, "gram", *named(share="(n - discount) / total"))
+    grams = stack(*levels).select("*", *named(size="length(gram)", context="left(gram, length(gram) - 1)"))
+    grams, level = materialize(grams.select("*", *totals)), ["trial", "lang", "size"]
+    discount = named(discount="(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2)")
+    discounted = grams.join(broadcast_if_small(grams.groupBy(*level).agg(*discount)), level)
+    return discounted.select(*level, "gram", "context", "magnitude", *named(share="(n - discount) / total"))
 
 
-def _models(shares: pd.DataFrame, order: int) -> LanguageModels:
-    return LanguageModels(order, {lang: CharacterModel.of(grams) for lang, grams in shares.groupby("lang")})
+def _models(shares: DataFrame, order: int, max_grams: int) -> LanguageModels:
+    """Models whose arrays hold the n-grams of the most frequent contexts, as far as `max_grams` allows."""
+    per_magnitude = shares.groupBy("magnitude").agg(*named(grams="count(*)", langs="collect_set(lang)"))
+    histogram = sorted(per_magnitude.collect(), reverse=True)
+    so_far = accumulate(row.grams for row in histogram)
+    too_rare = next((row.magnitude for row, grams in zip(histogram, so_far, strict=True) if grams > max_grams), -1)
+    held = shares.where(F.col("magnitude") > too_rare).select("lang", "size", "gram", "share").toArrow().to_pandas()
+    langs = sorted({lang for row in histogram for lang in row.langs})
+    models = {lang: CharacterModel.of(held[held["lang"] == lang]) for lang in langs}
+    return LanguageModels(order, models, None if too_rare < 0 else shares)
 
 
 def _posterior(measured: Column, entropy: Column, sharpness: float) -> Column:
@@ -219,7 +290,7 @@ def _calibrated(models: LanguageModels, trial: LanguageModels, unseen: DataFrame
     if not trial.models:
         return models
     measured, own, lang = F.col("measured"), F.col("own"), F.col("lang")
-    scored = materialize(unseen.where(lang.isin(*trial.models)).select("lang", trial.measure().alias("measured")))
+    scored = materialize(trial.measure(unseen.where(lang.isin(*trial.models)), "measured").select("lang", "measured"))
     place = F.array_position(F.lit(list(trial.models)), lang).cast("int")
     scored = scored.where(measured["length"] > 0).withColumn("own", F.element_at(measured["entropies"], place))
     usual = dict(scored.groupBy("lang").agg(F.round(F.avg("own"), 6)).collect())
@@ -236,8 +307,8 @@ def _calibrated(models: LanguageModels, trial: LanguageModels, unseen: DataFrame
 def fit(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000, reject_rate: float = 0.01) -> LanguageModels:
     """Learn from the whole `text` of every row that has a `lang`. Repeated rows count as often as they occur.
 
-    The models hold at most `max_grams` n-grams in all, which bounds what is collected and sent to the tasks.
-    They are calibrated to reject about `reject_rate` of a known language's texts: a tenth of the texts is set
+    At most `max_grams` n-grams are collected and sent to the tasks, which changes the plan and not the result.
+    The models are calibrated to reject about `reject_rate` of a known language's texts: a tenth of the texts is set
     aside and scored by trial models that were built without it. If that tenth is empty, nothing is rejected.
     """
     if order < 2:
@@ -245,8 +316,8 @@ def fit(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000, reject_rate
     examples = docs.where("lang IS NOT NULL").select(
         F.col("lang").cast("string"), whole_text().alias("text"), *named(aside="pmod(xxhash64(text), 10) = 0")
     )
-    shares = _discounted_shares(materialize(_count_grams(examples, order)), order, max_grams).toArrow().to_pandas()
-    models, trial = _models(shares[~shares["trial"]], order), _models(shares[shares["trial"]], order)
+    shares = _discounted_shares(materialize(_count_grams(examples, order)), order)
+    models, trial = (_models(shares.where(which), order, max_grams) for which in ("NOT trial", "trial"))
     return _calibrated(models, trial, examples.where("aside"), reject_rate)
 
 
@@ -269,4 +340,4 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
         "cross_entropy": entropy,
         "rejected": F.coalesce(unusual, lang.isNull()),
     }
-    return docs.withColumn(name, models.measure()).withColumns(verdict).drop(name)
+    return models.measure(docs, name).withColumns(verdict).drop(name)

@@ -3,6 +3,8 @@ from math import log2
 from random import Random
 
 import pytest
+from pandas.testing import assert_frame_equal
+from pyspark.sql import functions as F
 
 from billsieve.llm import language, queries
 from tests.llm.helpers import column, documents, odd_documents, prose, python_steps
@@ -73,6 +75,20 @@ def test_models_keep_to_their_size_bound(spark):
     assert column(language.identify(documents(spark, [text for _, text in rows]), small), "lang_pred") == [*CONSONANTS]
 
 
+@pytest.mark.parametrize("max_grams", [0, 400])
+def test_models_too_large_for_a_task_give_the_same_results(spark, max_grams):
+    random, odd = Random(5), odd_documents(spark)
+    examples = labelled(spark, [(lang, prose(random, 300, letters)) for lang, letters in CONSONANTS.items()])
+    texts = [prose(random, 30, letters + "x𐐨") for letters in CONSONANTS.values()] * 2 + ["\u0301\u0301"]
+    docs = odd.unionByName(odd.limit(1).drop("text").withColumn("text", F.explode(F.lit(texts))))
+    split = language.fit(examples, max_grams=max_grams)
+    assert split.table is not None
+
+    found, expected = (language.identify(docs, one).toPandas() for one in (split, language.fit(examples)))
+    found, expected = (rows.sort_values(["doc_id", "text"], ignore_index=True) for rows in (found, expected))
+    assert_frame_equal(found, expected, rtol=0, atol=1e-6)
+
+
 def test_odd_rows(spark, models):
     docs = odd_documents(spark)
     rows = language.identify(docs, models).collect()
