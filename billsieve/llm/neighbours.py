@@ -9,7 +9,7 @@ Queries and index are both cut into blocks, and each task meets one block of eit
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from billsieve.functions.sql import named
 from billsieve.storage import materialize
 
-_ESTIMATES_AT_ONCE = 2**20
+_ESTIMATES_AT_ONCE = 2**22
+_BLOCK_BYTES = 2**27
+# In smaller blocks the error bounds would spare few exact scores.
+_MIN_BLOCK_ROWS = 8192
+_TASKS_PER_CORE = 4
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -132,15 +136,30 @@ def search_block(quantizer: Quantizer, queries: pa.Table, block: pa.Table, k: in
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], _FOUND)
 
 
-def search(index: Index, queries: DataFrame, k: int, confidence: float = 3.0, block_rows: int = 8192) -> DataFrame:
+def rows_per_block(quantizer: Quantizer, estimates: int, cores: int) -> int:
+    """The largest blocks that fit a task's memory and still give every core some of the `estimates` to make.
+
+    Each side is copied once per block of the other, so blocks twice as large halve the shuffle.
+    """
+    width, bits = quantizer.rotation.shape
+    # A task holds each vector in floats and in doubles, and its signs in floats.
+    fitting = max(1, _BLOCK_BYTES // (12 * width + 4 * bits))
+    return min(fitting, max(_MIN_BLOCK_ROWS, isqrt(estimates // (_TASKS_PER_CORE * cores))))
+
+
+def search(
+    index: Index, queries: DataFrame, k: int, confidence: float = 3.0, block_rows: int | None = None
+) -> DataFrame:
     """For each `usable` query, the `k` indexed vectors with the largest inner products, or all if there are fewer.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact `score`. Ties go to the smaller vec_id, and a query
     never finds its own id. A neighbour is missed only if its estimate is `confidence` standard errors too low.
-    Other columns are ignored, and an empty side gives no rows.
+    Other columns are ignored, and an empty side gives no rows. `block_rows` defaults to `rows_per_block`.
     """
     quantizer, queries = index.quantizer, materialize(usable(queries))
-    query_blocks, index_blocks = (max(1, ceil(rows / block_rows)) for rows in (queries.count(), index.size))
+    query_count, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or rows_per_block(quantizer, query_count * index.size, cores)
+    query_blocks, index_blocks = (max(1, ceil(rows / block_rows)) for rows in (query_count, index.size))
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")

@@ -46,6 +46,15 @@ def test_estimates_are_unbiased_within_their_errors_and_spare_most_exact_scores(
     assert sum(scored) < 0.12 * 50 * 4000
 
 
+def test_blocks_grow_with_the_search_and_shrink_with_the_vectors():
+    def rows(width: int, vectors: int) -> int:
+        quantizer = neighbours.Quantizer(np.zeros(width), np.zeros((width, max(width, 256))))
+        return neighbours.rows_per_block(quantizer, vectors * vectors // 20, cores=1000)
+
+    assert rows(64, 0) == rows(64, 10**5) < rows(64, 10**7) < rows(64, 10**9) == rows(64, 10**11)
+    assert rows(4096, 10**9) * 4096 * 8 < 100 * 2**20
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [2.0]), (1, [2.0]), (2, [2.0, 3e38]), (None, [9.0, 9.0]), *enumerate(unusable, 3)]
