@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from billsieve.functions.sql import named, stack
 from billsieve.llm.batches import code_points, map_texts, offsets, plain_words, ranges, whole_text
 from billsieve.llm.corpus import spare_name
+from billsieve.operators.skew import can_broadcast
 from billsieve.storage import materialize
 
 ERROR_RATE = 0.1
@@ -180,7 +181,8 @@ def with_leaks(
     of `docs` gives one row, and a null or empty text, like any text against an empty benchmark, has no leaks.
 
     Tasks hold at most `shard_chars` characters of items. Within that size the corpus is read once and not
-    shuffled. A larger benchmark takes one pass per shard, and the leaks are then joined to the documents.
+    shuffled. A larger benchmark takes one pass per shard. Its leaks are then broadcast if they measure small
+    enough, and otherwise joined through a shuffle in which a text with many copies is split over tasks.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")
@@ -191,8 +193,11 @@ def with_leaks(
 
     digest, key, found = F.sha2(whole_text(), 256), spare_name(docs, "digest"), spare_name(docs, f"{into}_found")
     passes = (docs.select(digest.alias(key), F.explode(search).alias("leak")) for search in chain(first_two, searches))
-    by_text = stack(*map(materialize, passes)).groupBy(key).agg(*named(**{found: "sort_array(collect_set(leak))"}))
-    joined = docs.join(materialize(by_text), digest == F.col(key), "left")
+    hits = stack(*(materialize(one_pass.distinct()) for one_pass in passes))
+    by_text = materialize(hits.groupBy(key).agg(*named(**{found: "sort_array(collect_set(leak))"})))
+    if can_broadcast(hits.select(key, "leak.*")):
+        by_text = F.broadcast(by_text)
+    joined = docs.join(by_text, digest == F.col(key), "left")
     return joined.withColumn(into, F.coalesce(found, F.array())).drop(key, found)
 
 

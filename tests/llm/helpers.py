@@ -11,6 +11,14 @@ ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "😀 \u200b\ufeff İß \x00\x1f",
 # Extra columns with names that operators use for their own purposes.
 CLASHING = ["score", "spans", "ids", "leaks", "fingerprint", "identity", "count", "place", "measured", "digest", "a.b"]
 
+# Settings under which every join shuffles, and a few kilobytes on one key count as skew.
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
 
 def documents(spark, texts, partitions: int = 3) -> DataFrame:
     """The texts with the doc ids 0, 1, 2 and so on."""
@@ -40,6 +48,12 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[1] for row in sorted(rows.select("doc_id", name).collect(), key=lambda row: row[0])]
 
 
+def shuffles_text(rows: DataFrame) -> bool:
+    """Whether the plan sends the column `text` through a shuffle."""
+    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return bool(re.search(r"\) Exchange\nInput.*\btext#", described))
+
+
 def python_steps(rows: DataFrame) -> int:
     """How many steps of the plan run Python."""
     return len(re.findall(r"EvalPython|InArrow|InPandas", rows._jdf.queryExecution().sparkPlan().toString()))

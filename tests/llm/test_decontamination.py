@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from billsieve.llm import queries
 from billsieve.llm.decontamination import drop_contaminated, edit_distance_within, with_leaks
-from tests.llm.helpers import column, documents, odd_documents, prose, python_steps
+from tests.helpers import executed_plan
+from tests.llm.helpers import SKEW_SETTINGS, column, documents, odd_documents, prose, python_steps, shuffles_text
 
 
 def benchmark(spark, items):
@@ -66,6 +67,24 @@ def test_odd_rows(spark):
     assert with_leaks(docs.limit(0), items).count() == 0
 
 
+def test_odd_rows_against_several_shards_are_not_shuffled(spark):
+    docs, leaked = odd_documents(spark), "long text long text long text"
+    items = benchmark(spark, [(1, leaked), (None, leaked.upper()), (2, None), (3, "nowhere to be found at all")])
+    found = with_leaks(docs, items, shard_chars=10)
+    assert not shuffles_text(found)
+    assert found.collect() == with_leaks(docs, items).collect()
+
+
+def test_many_copies_of_a_leak_are_split_over_tasks(spark, configure):
+    configure(SKEW_SETTINGS)
+    random = Random(2)
+    items = [prose(random, 12) for _ in range(2)]
+    texts = [items[0] if number % 3 else prose(random, 12) for number in range(3000)]
+    found = with_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), shard_chars=10)
+    assert shuffles_text(found) and "skew=true" in executed_plan(found)
+    assert column(found, "leaks") == [[(0, 0)] if number % 3 else [] for number in range(3000)]
+
+
 def test_query_finds_every_literal_leak_and_little_else(spark, sample_root):
     folder = str(sample_root / "sf0.01")
     items = [row.text for row in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
