@@ -5,13 +5,15 @@ does not use up its name, so the supplier can send a corrected one.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billsieve.functions import text
 from billsieve.functions.sql import first_match, named, stack
 from billsieve.operators import documents
-from billsieve.operators.skew import key_set, restrict, spread_join
+from billsieve.operators.skew import can_broadcast, key_set, looks_small, restrict, spread_join
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY, INVOICE_LINES
+from billsieve.storage import materialize
 
 LOADABLE = "reject_reason IS NULL AND size(items) > 0"
 
@@ -35,18 +37,36 @@ def new_files_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return spread_join(incoming, loaded_names(stored, incoming), ["filename"], "left_anti")
 
 
-def _lines_of_one_delivery(claims: DataFrame, pick: str) -> DataFrame:
-    chosen = named(chosen=f"{pick}(struct(arrived_at, header, items), struct(arrived_at))")
-    return documents.lines(claims.groupBy("filename").agg(*chosen).select("filename", "chosen.*"))
+def _lines_of_one_delivery(parsed: DataFrame, pick: str, taken: DataFrame | None = None) -> DataFrame:
+    """For each name that is not `taken`, the lines of the loadable delivery that `pick` chooses by time.
+
+    The names are counted first, so that only the items of re-sent ones are shuffled. If there are few deliveries,
+    or too many contested names to broadcast, all are shuffled once instead. A taken name then enters as a claim
+    without time or items, which sorts first and so keeps all deliveries out.
+    """
+
+    def one_per_name(claims: DataFrame) -> DataFrame:
+        chosen = named(chosen=f"{pick}(struct(arrived_at, header, items), struct(arrived_at))")
+        return claims.groupBy("filename").agg(*chosen).select("filename", "chosen.*")
+
+    loadable = parsed.where(LOADABLE).select(*DELIVERY, "header", "items")
+    claims = loadable if taken is None else stack(loadable, taken)
+    if not looks_small(loadable):
+        counts = named(claims="count(*)", deliveries="count(items)")
+        contested = materialize(claims.groupBy("filename").agg(*counts).where("claims > 1"))
+        if can_broadcast(contested):
+            sole = spread_join(loadable, F.broadcast(contested), ["filename"], "left_anti")
+            resent = restrict(loadable, F.broadcast(contested.where("claims = deliveries").select("filename")))
+            return documents.lines(stack(sole, one_per_name(resent)))
+    return documents.lines(one_per_name(claims))
 
 
 def new_lines(parsed: DataFrame, taken: DataFrame) -> DataFrame:
     """The lines to append: for each name that is not `taken`, those of its earliest delivery that has any.
 
-    A taken name enters as a claim without time or items. It sorts first and so keeps all deliveries out, which
-    saves shuffling the parsed files a second time for an anti-join.
+    `parsed` may be read several times, so it should be stored.
     """
-    return _lines_of_one_delivery(stack(parsed.where(LOADABLE), taken), "min_by")
+    return _lines_of_one_delivery(parsed, "min_by", taken)
 
 
 def new_line_counts(parsed: DataFrame, taken: DataFrame) -> DataFrame:
@@ -58,7 +78,7 @@ def new_line_counts(parsed: DataFrame, taken: DataFrame) -> DataFrame:
 
 def latest_lines(parsed: DataFrame) -> DataFrame:
     """The lines of each name's latest delivery that has any, loaded before or not."""
-    return _lines_of_one_delivery(parsed.where(LOADABLE), "max_by")
+    return _lines_of_one_delivery(parsed, "max_by")
 
 
 def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_GLOB) -> DataFrame:

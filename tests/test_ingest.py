@@ -2,10 +2,11 @@
 
 import pytest
 
-from billsieve.operators import loading
+from billsieve.operators import documents, loading
 from billsieve.plans import ingest
 from billsieve.plans.ingest import LoadSummary
-from tests.helpers import Stopped, assert_rows, deliveries, export_rows, hour, invoice, lines, receipts
+from billsieve.storage import materialize
+from tests.helpers import Stopped, assert_rows, deliveries, executed_plan, export_rows, hour, invoice, lines, receipts
 
 INBOX = [
     ("810_stored.txt", 1, invoice(1)),
@@ -40,6 +41,26 @@ def test_each_name_loads_once_from_its_first_usable_delivery(files, store):
     assert_rows(store.invoice_loads.read().select("files_seen", "rows_loaded"), [(7, 3), (7, 0)])
 
 
+def test_a_large_load_shuffles_only_the_items_of_resent_names(spark, files, store, monkeypatch):
+    monkeypatch.setattr(loading, "looks_small", lambda rows: False)
+    taken = store.invoice_lines.file_names()
+    ingest.ingest_invoices(files, store)
+    assert_loaded_once(store)
+
+    def shuffles_items(inbox) -> bool:
+        return "min_by" in executed_plan(loading.new_lines(materialize(documents.parse(inbox)), taken))
+
+    assert shuffles_items(files)
+    assert not shuffles_items(files.where("filename <> '810_fixed.txt'"))
+    latest = loading.latest_lines(documents.parse(files.union(files))).select("quantity")
+    assert_rows(latest, [(1,), (4,), (5,), (6,)])
+
+
+def test_a_load_with_too_many_contested_names_to_broadcast(files, store, like_a_cluster):
+    ingest.ingest_invoices(files, store)
+    assert_loaded_once(store)
+
+
 def test_dry_run_says_what_the_load_would_do(files, store):
     outcomes = loading.delivery_outcomes(files, store.invoice_lines.read()).select("filename", "arrived_at", "outcome")
     expected = ["ALREADY_LOADED", "REJECTED", "NO_ITEMS", "LOADED", "ALREADY_LOADED", "LOADED", "REJECTED", "IGNORED"]
