@@ -51,15 +51,29 @@ def match_receipts(
     A receipt group whose SKU was deleted from the catalogue could stand for anything, so it pairs with every
     invoice group of its order. An invoice group without any partner gives one row with `matched` false.
     With `hide_later_receipts`, a group only sees the receipts that are undated or not later than itself.
+    """
+    billed, received = rollups.invoice_groups(lines, rules, scope), rollups.receipt_groups(receipts, rules, scope)
+    return match_groups(billed, received, rules, scope, hide_later_receipts, few_receipts=looks_small(receipts))
+
+
+def match_groups(
+    invoice_groups: DataFrame,
+    receipt_groups: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    scope: Sequence[str] = (),
+    hide_later_receipts: bool = False,
+    few_receipts: bool = False,
+) -> DataFrame:
+    """`match_receipts` for rows that are summed already. `few_receipts` spares the job that measures a lookup.
 
     Joining on the order alone and testing the SKUs afterwards would compare all groups of a blanket order
     with each other. Instead each invoice group looks up its own SKU and, if its order has deleted lines, a
     salted copy of those, so the join only ever produces true pairs.
     """
-    order, salts = [*scope, "po_number"], salt_count(lines)
+    order, salts = [*scope, "po_number"], salt_count(invoice_groups)
     deleted = literal(rules.deleted_sku)
-    invoices = rollups.invoice_groups(lines, rules, scope).selectExpr(*scope, *_INVOICE_SIDE)
-    partners = rollups.receipt_groups(receipts, rules, scope).selectExpr(*scope, *_RECEIPT_SIDE)
+    invoices = invoice_groups.selectExpr(*scope, *_INVOICE_SIDE)
+    partners = receipt_groups.selectExpr(*scope, *_RECEIPT_SIDE)
 
     def visible(day: str) -> str:
         return f"coalesce({day} <= edi_date, true)" if hide_later_receipts else "true"
@@ -69,7 +83,7 @@ def match_receipts(
         .groupBy(*order)
         .agg(*named(has_deleted="true", deleted_since="IF(bool_or(po_date IS NULL), NULL, min(po_date))"))
     )
-    if not looks_small(receipts):
+    if not few_receipts:
         orders_with_deleted = broadcast_if_small(orders_with_deleted)
     wanted = f"IF(sees_deleted AND sku <> {deleted}, array(sku, {deleted}), array(sku))"
     lookups = (

@@ -15,6 +15,7 @@ from billsieve.schemas import INVOICE_GROUP, RECEIPT_GROUP
 _FOLDED_COLUMNS = ("po_number", "sku", "measure_unit", "doc_type", "status")
 
 _MEAN_PRICE_PARTS = {"price_sum": money.amount("sum(price)"), "price_count": "count(price)"}
+_TOTALS = ("total", "real_total")
 
 
 def eligible_invoices(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -65,25 +66,14 @@ def with_exact_price(table: DataFrame) -> DataFrame:
     return table.select("*", *named(price=money.price("unit_price")))
 
 
-def invoice_groups(lines: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
-    """Eligible lines summed per order, SKU, date and unit. The stored line total is not trusted.
-
-    `scope` names further grouping columns that keep independent reconciliations apart.
-    """
-    sums = named(
-        quantity="sum(quantity)",
-        **_MEAN_PRICE_PARTS,
-        total=money.to_cents("sum(quantity * price)"),
-        lines="count(*)",
-    )
+def invoice_sums(lines: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """`invoice_groups` with the total not yet rounded, so that `merge_sums` can add them up further."""
+    sums = named(quantity="sum(quantity)", **_MEAN_PRICE_PARTS, total="sum(quantity * price)", lines="count(*)")
     return with_exact_price(eligible_invoices(lines, rules)).groupBy(*scope, *INVOICE_GROUP).agg(*sums)
 
 
-def receipt_groups(receipts: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
-    """Eligible receipts summed per order, status, SKU, date and unit.
-
-    The revised quantity is what was received plus what is still expected; `real_total` is its value.
-    """
+def receipt_sums(receipts: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """`receipt_groups` with the totals not yet rounded, so that `merge_sums` can add them up further."""
     revised = "(bigint(received) + remaining)"
     sums = named(
         uom_quantity="max(uom_quantity)",
@@ -92,12 +82,38 @@ def receipt_groups(receipts: DataFrame, rules: Rules = DEFAULT_RULES, scope: Seq
         remaining="sum(remaining)",
         rev_quantity=f"sum({revised})",
         **_MEAN_PRICE_PARTS,
-        total=money.to_cents("sum(quantity * price)"),
-        real_total=money.to_cents(f"sum({revised} * price)"),
+        total="sum(quantity * price)",
+        real_total=f"sum({revised} * price)",
     )
     return with_exact_price(eligible_receipts(receipts, rules)).groupBy(*scope, *RECEIPT_GROUP).agg(*sums)
 
 
+def _in_cents(sums: DataFrame) -> DataFrame:
+    return sums.selectExpr(*(f"{money.to_cents(c)} AS {c}" if c in _TOTALS else c for c in sums.columns))
+
+
+def merge_sums(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups by `keys` that rows of `invoice_sums` or `receipt_sums` add up to. All other columns are sums."""
+    merged = {c: f"{'max' if c == 'uom_quantity' else 'sum'}({c})" for c in parts.columns if c not in keys}
+    return _in_cents(parts.groupBy(*keys).agg(*named(**merged)))
+
+
+def invoice_groups(lines: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """Eligible lines summed per order, SKU, date and unit. The stored line total is not trusted.
+
+    `scope` names further grouping columns that keep independent reconciliations apart.
+    """
+    return _in_cents(invoice_sums(lines, rules, scope))
+
+
+def receipt_groups(receipts: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """Eligible receipts summed per order, status, SKU, date and unit.
+
+    The revised quantity is what was received plus what is still expected; `real_total` is its value.
+    """
+    return _in_cents(receipt_sums(receipts, rules, scope))
+
+
 def with_mean_price(groups: DataFrame) -> DataFrame:
     """Invoice or receipt groups with the unweighted mean `unit_price` in place of its sum and count."""
     mean = f"{money.quotient('price_sum', 'price_count')} AS unit_price"

@@ -1,21 +1,22 @@
 """Replaying a schedule of runs: what each would have drained, found and reported.
 
 Nothing loops over the runs. Each loaded row remembers when it arrived, and all runs are reconciled in one match
-in which every run sees the rows that had arrived by its start.
+in which every run sees the rows that had arrived by its start. Rows are summed before they are handed to the runs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions import clock
 from billsieve.functions.sql import literal, named, stack
-from billsieve.operators import discrepancies, documents, exports, loading
-from billsieve.operators.matching import match_receipts
+from billsieve.operators import discrepancies, documents, exports, loading, rollups
+from billsieve.operators.matching import match_groups
 from billsieve.operators.report import with_run_status
-from billsieve.operators.rollups import eligible_invoices
 from billsieve.operators.skew import broadcast_if_small, running_totals, spread_join, use_all_cores
 from billsieve.rules import DEFAULT_RULES, MONTH_END_SWITCH, Rules
-from billsieve.schemas import DELIVERY
+from billsieve.schemas import DELIVERY, INVOICE_GROUP, RECEIPT_GROUP
 from billsieve.storage import materialize
 
 _RUN = ("run_id", "run_date")
@@ -54,8 +55,22 @@ def _runs(schedule: DataFrame, files: DataFrame, export_rows: DataFrame, receipt
     )
 
 
-def _lines_due(lines: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
-    """Each invoice line once for every run that would have checked it."""
+def _arriving_with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """`rows` with each arrival put off to the start of the first run that sees it, which no run can tell apart."""
+    first_start = "nvl(array_min(filter(starts, start -> start >= arrived_at)), arrived_at)"
+    return (
+        rows.withColumn("starts", runs.agg(F.collect_set("started_at")).scalar())
+        .withColumn("arrived_at", F.expr(f"IF(arrived_at IS NULL, NULL, {first_start})"))
+        .drop("starts")
+    )
+
+
+def _groups_per_run(sums: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rollups.merge_sums(sums.drop("arrived_at", "started_at"), [*_RUN, *group])
+
+
+def _sums_due(lines: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
+    """The lines summed per group and first run that sees them, once for every run that would have checked them."""
     billed_days = lines.select("invoice_date").distinct().agg(F.collect_list("invoice_date")).scalar()
     is_due = f"""IF(month_end,
         day >= trunc(add_months(run_date, -1), 'MONTH'),
@@ -63,7 +78,8 @@ def _lines_due(lines: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
     due_days = named(invoice_date=f"explode(filter(billed_days, day -> {is_due}))")
     run_days = broadcast_if_small(runs.withColumn("billed_days", billed_days).select(*_RUN, "started_at", *due_days))
     recent = lines.where(F.col("invoice_date") >= run_days.agg(F.min("invoice_date")).scalar())
-    return spread_join(recent, run_days, ["invoice_date"], where=_HAS_ARRIVED)
+    sums = rollups.invoice_sums(_arriving_with_runs(recent, runs), rules, ["arrived_at"])
+    return spread_join(sums, run_days, ["invoice_date"], where=_HAS_ARRIVED)
 
 
 def replay_runs(
@@ -78,15 +94,18 @@ def replay_runs(
 
     A run drains what arrived after the previous run's start, up to and including its own.
     """
-    new_lines = loading.new_lines(documents.parse(use_all_cores(files)), loading.loaded_names(stored_lines, files))
+    parsed = materialize(documents.parse(use_all_cores(files)).drop("document", "sections", "faults"))
+    new_lines = loading.new_lines(parsed, loading.loaded_names(stored_lines, files))
     new_receipts = exports.new_receipts(exports.check(export_rows), stored_receipts)
-    lines = eligible_invoices(stack(stored_lines, materialize(new_lines)), rules)
+    lines = rollups.eligible_invoices(stack(stored_lines, new_lines), rules)
     receipts = stack(stored_receipts, materialize(new_receipts))
     runs = materialize(_runs(schedule, files, export_rows, receipts))
 
-    due = _lines_due(lines, runs, rules)
+    due = materialize(_sums_due(lines, runs, rules))
     orders = broadcast_if_small(due.select(*_RUN, "started_at", "po_number").distinct())
-    pairs = match_receipts(due, spread_join(receipts, orders, ["po_number"], where=_HAS_ARRIVED), rules, scope=_RUN)
+    received = rollups.receipt_sums(_arriving_with_runs(receipts, runs), rules, ["arrived_at"])
+    seen = spread_join(received, orders, ["po_number"], where=_HAS_ARRIVED)
+    pairs = match_groups(_groups_per_run(due, INVOICE_GROUP), _groups_per_run(seen, RECEIPT_GROUP), rules, _RUN)
     counts = discrepancies.reported(pairs, "run_date", rules).groupBy("run_id").agg(*named(findings="count(*)"))
     counted = runs.join(counts, "run_id", "left").fillna({"findings": 0})
     return with_run_status(counted.select(*_RUN, "edi_files", "po_files", "findings"))
