@@ -8,6 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -54,54 +55,72 @@ def _replaceable(table: Table) -> ParquetTable:
     return table
 
 
-def _screen_invoices(files: DataFrame, store: Store, glob: str) -> DataFrame:
-    """Parse every invoice file once and quarantine the faults of the rejected ones."""
+def _load_and_quarantine(load: Callable[[], DataFrame], rejects: DataFrame, quarantine: ParquetTable) -> DataFrame:
+    """The rows that `load` adds, once the rejects are stored too. Without any, the quarantine is not even read."""
+
+    def set_aside() -> None:
+        if not rejects.isEmpty():
+            quarantine.append_missing(rejects)
+
+    return side_by_side(rejects.sparkSession, load, set_aside)[0]
+
+
+def _screen_invoices(files: DataFrame, glob: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every invoice file once. Returns the deliveries and the faults of the rejected ones."""
     parsed = documents.parse(use_all_cores(documents.invoice_files(files, glob))).drop("document", "sections")
     parsed = materialize(parsed).select("*", *named(has_rejects="reject_reason IS NOT NULL"))
-    store.invoice_quarantine.append_missing(documents.rejects(parsed.where("has_rejects")))
-    return parsed
+    return parsed, documents.rejects(parsed.where("has_rejects"))
 
 
 def ingest_invoices(
     files: DataFrame, store: Store, glob: str = INVOICE_GLOB, journal: Journal | None = None
 ) -> LoadSummary:
     """Append the lines of each invoice file whose name is new, and quarantine rejected files."""
-    parsed = _screen_invoices(files, store, glob)
-    taken = loading.loaded_names(store.invoice_lines.file_names(), among=parsed)
-    if journal:
-        journal.enter(parsed, loading.new_line_counts(parsed, taken))
-    return _record(store.invoice_loads, parsed, store.invoice_lines.append(loading.new_lines(parsed, taken)))
+    parsed, rejects = _screen_invoices(files, glob)
+
+    def load() -> DataFrame:
+        taken = loading.loaded_names(store.invoice_lines.file_names(), among=parsed)
+        if journal:
+            journal.enter(parsed, loading.new_line_counts(parsed, taken))
+        return store.invoice_lines.append(loading.new_lines(parsed, taken))
+
+    return _record(store.invoice_loads, parsed, _load_and_quarantine(load, rejects, store.invoice_quarantine))
 
 
 def reload_invoices(files: DataFrame, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
     """Like `ingest_invoices`, but a name's latest valid delivery replaces whatever is stored under that name."""
     table = _replaceable(store.invoice_lines)
-    parsed = _screen_invoices(files, store, glob)
-    loaded = table.replace(loading.latest_lines(parsed), keys=parsed.where(loading.LOADABLE))
-    return _record(store.invoice_loads, parsed, loaded)
+    parsed, rejects = _screen_invoices(files, glob)
+    load = partial(table.replace, loading.latest_lines(parsed), keys=parsed.where(loading.LOADABLE))
+    return _record(store.invoice_loads, parsed, _load_and_quarantine(load, rejects, store.invoice_quarantine))
 
 
-def _screen_exports(export_rows: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Check every export row once and quarantine the invalid ones. Returns the rows and their deliveries."""
+def _screen_exports(export_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check every export row once. Returns the rows and their deliveries."""
     checked = materialize(exports.check(export_rows))
-    store.receipt_quarantine.append_missing(exports.rejects(checked))
     return checked, checked.groupBy(*DELIVERY).agg(*named(has_rejects="count(reason) > 0"))
 
 
 def load_receipts(export_rows: DataFrame, store: Store, journal: Journal | None = None) -> LoadSummary:
     """Append the valid rows of each export whose name is new, and quarantine invalid rows."""
-    checked, deliveries = _screen_exports(export_rows, store)
-    new_rows = exports.new_receipts(checked, store.po_receipts.file_names())
-    if journal:
-        journal.enter(deliveries, new_rows.selectExpr(*DELIVERY, "1 AS rows_loaded"))
-    return _record(store.receipt_loads, deliveries, store.po_receipts.append(new_rows))
+    checked, deliveries = _screen_exports(export_rows)
+
+    def load() -> DataFrame:
+        new_rows = exports.new_receipts(checked, store.po_receipts.file_names())
+        if journal:
+            journal.enter(deliveries, new_rows.selectExpr(*DELIVERY, "1 AS rows_loaded"))
+        return store.po_receipts.append(new_rows)
+
+    loaded = _load_and_quarantine(load, exports.rejects(checked), store.receipt_quarantine)
+    return _record(store.receipt_loads, deliveries, loaded)
 
 
 def upsert_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
     """Merge exports into the receipts table: the last statement of an order line replaces its stored rows."""
     table = _replaceable(store.po_receipts)
-    checked, deliveries = _screen_exports(export_rows, store)
-    loaded = table.replace(exports.latest_receipts(checked), keys=exports.valid(checked))
+    checked, deliveries = _screen_exports(export_rows)
+    load = partial(table.replace, exports.latest_receipts(checked), keys=exports.valid(checked))
+    loaded = _load_and_quarantine(load, exports.rejects(checked), store.receipt_quarantine)
     return _record(store.receipt_loads, deliveries, loaded)
 
 

@@ -75,6 +75,13 @@ def test_a_load_can_be_repeated_wherever_it_stopped(files, store, stop_before_wr
     assert_loaded_once(store)
 
 
+def test_loads_without_rejects_leave_the_quarantines_alone(spark, store):
+    ingest.ingest_invoices(deliveries(spark, ("810_good.txt", 1, invoice(1))), store)
+    ingest.load_receipts(export_rows(spark, {}), store)
+    assert not store.invoice_quarantine.exists() and not store.receipt_quarantine.exists()
+    assert_rows(store.invoice_quarantine.read(), [])
+
+
 def test_reloading_replaces_whole_files_and_can_be_repeated(spark, files, store):
     store.invoice_lines.append(lines(spark, {"filename": "810_empty.txt"}))
     expected = [("810_stored.txt", 1), ("810_fixed.txt", 4), ("810_sto_ed.txt", 5), ("810_empty.txt", 10)]
