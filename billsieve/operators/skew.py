@@ -3,12 +3,14 @@
 import zlib
 from collections.abc import Sequence
 from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named
-from billsieve.storage import materialize
+from billsieve.operators import bloom
+from billsieve.storage import materialize, materialize_measuring
 
 
 def spread_join(
@@ -69,21 +71,67 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for about how much memory a row takes. Columns must be flat."""
+    return " + ".join(f"16 + nvl(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in rows.dtypes)
+
+
+def fits_broadcast(rows: DataFrame, size: int) -> bool:
+    """Whether `size` bytes are within `spark.sql.autoBroadcastJoinThreshold` in the session of `rows`."""
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory `rows` take. Columns must be flat."""
-    widths = (f"16 + nvl(octet_length({name}), 0)" if kind == "string" else "16" for name, kind in rows.dtypes)
-    return rows.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]
+    return rows.selectExpr(f"nvl(sum({row_bytes(rows)}), 0)").first()[0]
 
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` measure no more than `spark.sql.autoBroadcastJoinThreshold`."""
-    return measured_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return fits_broadcast(rows, measured_bytes(rows))
 
 
 def looks_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate alone lets it broadcast `rows`, so that measuring them would gain nothing."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return fits_broadcast(rows, int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+
+
+class Lookup(NamedTuple):
+    """The lookup side of joins, computed once and measured while it was stored."""
+
+    stored: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute `rows`, whose columns must be flat."""
+        stored, measured = materialize_measuring(rows, count="count(*)", size=f"nvl(sum({row_bytes(rows)}), 0)")
+        return cls(stored, **measured)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return fits_broadcast(self.stored, self.size)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, marked for a broadcast if they are small. If there are none, the optimizer knows that."""
+        if not self.count:
+            return self.stored.limit(0)
+        return F.broadcast(self.stored) if self.is_small else self.stored
+
+    def narrow(self, table: DataFrame, max_filter_bytes: int = bloom.MAX_BYTES) -> DataFrame:
+        """`table` cut down as it is read, without a shuffle. Every row that agrees with one of these stays.
+
+        A small lookup lets no other row through, and a larger one, as a Bloom filter, hardly any. One that is
+        too large even for that leaves the table whole.
+        """
+        if self.is_small or not self.count:
+            return restrict(table, self.rows)
+        if bloom.is_worth_building(self.count, max_filter_bytes):
+            return bloom.BloomFilter(self.stored, self.count, max_filter_bytes).sift(table)
+        return table
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -93,8 +141,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     read. Otherwise they are joined through a shuffle. Adaptive execution would come to the same choice, but
     only after it has shuffled the large side.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if can_broadcast(rows) else rows
+    return Lookup.of(rows).rows
 
 
 def key_set(rows: DataFrame, column: str) -> DataFrame:

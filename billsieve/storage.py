@@ -1,9 +1,13 @@
 """The cluster's shared storage: folder listings, small notes, checkpoints and scratch space."""
 
 import uuid
+import warnings
+from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from billsieve.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,6 +76,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         folder = _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+        if folder.startswith("file:") and not runs_in_one_process(spark):
+            warnings.warn(f"other machines may not reach {folder}: set {CHECKPOINT_SETTING}", stacklevel=2)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -83,6 +89,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measuring[T](rows: DataFrame, write: Callable[[DataFrame], T], **aggregates: str) -> tuple[T, dict]:
+    """What `write` returns, and SQL aggregates over the rows that it wrote. They cost no job and no second pass.
+
+    `write` must not shuffle the rows. Spark counts each task of a job's last stage once, however often it runs, but
+    an earlier stage may be run again, sampled or left out.
+    """
+    observation = Observation()
+    return write(rows.observe(observation, *named(**aggregates))), observation.get
+
+
+def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`materialize`, and SQL aggregates over the rows that are worked out on the way."""
+    return measuring(rows, materialize, **aggregates)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared one. It is removed when the application ends."""
     return _new_folder(spark, shared_folder(spark), purpose)
