@@ -21,9 +21,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.repartition(cores) if split_bytes < size < cores * split_bytes else documents
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names; by default the byte-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -57,3 +57,10 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     # Without this filter every task would put forward `size` rows of its own.
     likely = rows.where(draw * rows.count() < 2 * size + 100)
     return likely.orderBy(draw, *rows.columns).limit(size)
+
+
+def in_blocks(rows: DataFrame, key: str, block_bytes: int) -> list[DataFrame]:
+    """`rows` dealt by a hash of `key` into at least one block, each with about `block_bytes` of `text` at most."""
+    size = rows.selectExpr("nvl(sum(16L + octet_length(text)), 0)").first()[0]
+    blocks = 1 + size // block_bytes
+    return [rows.where(F.pmod(F.xxhash64(key), blocks) == block) for block in range(blocks)]

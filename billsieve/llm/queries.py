@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named
 from billsieve.llm import (
+    alignment,
     bpe,
     chat,
     decontamination,
     language,
+    lexical_search,
+    minhash,
     neighbours,
     pii,
     secret_scan,
@@ -110,3 +113,24 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what has a known shape, and all spans."""
     tagger = pii.fit(read_table(spark, folder, "documents"))
     return _span_report(pii.find_personal_data(read_documents(spark, folder), tagger), pii.KNOWN_KINDS)
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and the least doc_id that it reaches in steps of 80% similarity."""
+    return minhash.near_duplicates(read_documents(spark, folder), minhash.Scheme(shingle_words=4))
+
+
+def default_tokenizer_pair() -> alignment.TokenizerPair:
+    """The byte-level BPE and the SentencePiece model in the folder of tokenizers."""
+    return alignment.TokenizerPair.load(default_tokenizer(), default_tokenizer("piece_bpe_32k.model"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, and how usual that is in the corpus."""
+    aligned = alignment.align(read_documents(spark, folder), default_tokenizer_pair())
+    return aligned.select("*", *named(groups_sha256="IF(groups = '', '', sha2(groups, 256))")).drop("groups")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its terms best."""
+    return lexical_search.search(read_documents(spark, folder), read_table(spark, folder, "benchmark"), k=50)

@@ -49,6 +49,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets(pc.binary_length(texts).to_numpy())
 
 
+def cut_strings(data: np.ndarray, cuts: np.ndarray) -> pa.StringArray:
+    """The strings between consecutive `cuts` of UTF-8 bytes."""
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+
+
 def _among(chosen: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(chosen))
 
@@ -98,8 +103,7 @@ class Vocabulary:
         is_cut[spaces] = is_cut[spaces[data[spaces] != ord(" ")] + 1] = True
         is_cut[marks[_among(_ASCII_WORD).take(data[marks - 1])]] = True
         cuts = np.flatnonzero(is_cut)
-        strings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), strings)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), cut_strings(data, cuts))
 
     def decode(self, sequences: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Unknown and null ids are passed over, and broken UTF-8 becomes U+FFFD."""
@@ -110,7 +114,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-class _Memo:
+class Memo:
     """Encodes lists of strings, and asks `encode` only for strings that it has not met. Its size is bounded."""
 
     def __init__(self, encode: Encoder, fixed: dict[str, int]):
@@ -152,5 +156,5 @@ def text_encoder(vocabulary: Vocabulary, encode_words: Encoder) -> Encoder:
         ids = pa.concat_arrays([encode_words(stretches.filter(~mixed)), by_word(words)])
         return ids.take(np.where(mixed, np.count_nonzero(~mixed) + np.cumsum(mixed), np.cumsum(~mixed)) - 1)
 
-    by_word, by_stretch = _Memo(encode_words, vocabulary.added), _Memo(encode_stretches, {})
+    by_word, by_stretch = Memo(encode_words, vocabulary.added), Memo(encode_stretches, {})
     return lambda texts: by_stretch(vocabulary.stretches(texts))

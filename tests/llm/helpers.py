@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 # Texts that every operator has to take: null, empty, blank, wide and control characters, and very long ones.
@@ -57,3 +59,19 @@ def shuffles_text(rows: DataFrame) -> bool:
 def python_steps(rows: DataFrame) -> int:
     """How many steps of the plan run Python."""
     return len(re.findall(r"EvalPython|InArrow|InPandas", rows._jdf.queryExecution().sparkPlan().toString()))
+
+
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The sorted rows of DuckDB SQL over a folder's `documents` and `benchmark`."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return sorted(connection.execute(sql).fetchall())
+
+
+def least_reached(linked: np.ndarray) -> list[int]:
+    """For each row of a symmetric matrix of links, the first place that it reaches."""
+    linked, least = linked | np.eye(len(linked), dtype=bool), np.arange(len(linked))
+    while not np.array_equal(lower := np.where(linked, least, len(linked)).min(axis=1), least):
+        least = lower[lower]
+    return least.tolist()
