@@ -59,8 +59,12 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return likely.orderBy(draw, *rows.columns).limit(size)
 
 
+def block_count(rows: DataFrame, block_bytes: int) -> int:
+    """Into how many blocks to deal `rows` so that each has about `block_bytes` of `text` at most."""
+    return 1 + rows.selectExpr("nvl(sum(16L + octet_length(text)), 0)").first()[0] // block_bytes
+
+
 def in_blocks(rows: DataFrame, key: str, block_bytes: int) -> list[DataFrame]:
-    """`rows` dealt by a hash of `key` into at least one block, each with about `block_bytes` of `text` at most."""
-    size = rows.selectExpr("nvl(sum(16L + octet_length(text)), 0)").first()[0]
-    blocks = 1 + size // block_bytes
+    """`rows` dealt by a hash of `key` into `block_count` blocks."""
+    blocks = block_count(rows, block_bytes)
     return [rows.where(F.pmod(F.xxhash64(key), blocks) == block) for block in range(blocks)]

@@ -2,34 +2,34 @@
 
 An item that may differ by k edits is cut into k + 1 pieces, of which any such occurrence holds at least one
 unchanged. An Aho-Corasick automaton finds the pieces, and Myers' bit-parallel algorithm verifies the text around
-them in two steps (Navarro and Baeza-Yates, 1999). The pieces form short sections, and by the same count some
-section of p pieces occurs with fewer than p edits. A section fits a machine word, so all hits are tested against
-their sections at once, and only the few that pass are compared with the whole item. No occurrence is missed.
+them in steps (Navarro and Baeza-Yates, 1999). The pieces form short sections, and by the same count some section of
+p pieces occurs with fewer than p edits. A section fits a machine word, so all hits are tested against their sections
+at once. For those that pass, the distances of all the item's sections add up to a lower bound, which dismisses hits
+in wording that many items share. Only what is left is compared with the whole item. No occurrence is missed.
 
-Items and documents are compared as their letters and digits in lower case, with one space between words.
+Items and documents are compared as their letters and digits in lower case, with one space around every word.
 """
 
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched, chain, islice, pairwise
 from math import ceil
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions.sql import named, stack
 from billsieve.llm.batches import code_points, map_texts, offsets, plain_words, ranges, whole_text
-from billsieve.llm.corpus import spare_name
-from billsieve.operators.skew import can_broadcast
-from billsieve.storage import materialize
+from billsieve.llm.corpus import block_count, spare_name
+from billsieve.sources.inbox import open_folder
+from billsieve.storage import glob_paths, scratch_folder
 
 ERROR_RATE = 0.1
-MIN_LENGTH = 16
-
-Item = tuple[int | None, str]
 
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
 _SECTION_PIECES = 3
@@ -37,6 +37,11 @@ _WORD_BITS = 32
 # Sections compare characters modulo this number. Confusing two only lets more hits through to the exact step.
 _LETTERS = 32
 _HITS_AT_ONCE = 2**14
+# With several shards, a task gathers this many slices of text before it goes through the shards.
+_SLICES_AT_ONCE = 32
+
+# The scripts that are written without spaces between words, as the names of their characters begin.
+_UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI", "TIBETAN")
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -57,26 +62,31 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
-def _normalized(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
-    """The texts one after the other, as a string and as code points, and the bounds of each."""
-    points, bounds = plain_words(texts, str.isalnum)
-    return points.tobytes().decode("utf-32-le"), points, bounds
+def _normalized(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
+    """The texts one after the other, as a string and as the letters that sections compare, and the bounds of each."""
+    points, bounds = plain_words(texts.to_pylist(), str.isalnum)
+    return points.tobytes().decode("utf-32-le"), (points % _LETTERS).astype(np.uint8), bounds
+
+
+def _as_whole_words(words: str) -> str:
+    before, after = ("" if unicodedata.name(words[end], "").startswith(_UNSPACED) else " " for end in (0, -1))
+    return before + words + after
 
 
 class _Searcher:
     """The pieces and sections of some items. Equal items are searched once."""
 
-    def __init__(self, items: list[Item], error_rate: float, min_length: int):
-        joined, _, bounds = _normalized([text for _, text in items])
+    def __init__(self, items: pa.Table, error_rate: float):
+        joined, _, bounds = _normalized(items["text"])
         self.item_ids: dict[str, set] = defaultdict(set)
-        for (item_id, _), (start, stop) in zip(items, pairwise(bounds), strict=True):
-            if len(pattern := joined[start:stop].strip()) >= max(1, min_length):
-                self.item_ids[pattern].add(item_id)
+        for item_id, (start, stop) in zip(items["item_id"].to_pylist(), pairwise(bounds), strict=True):
+            if words := joined[start:stop].strip():
+                self.item_ids[_as_whole_words(words)].add(item_id)
         self.patterns = list(self.item_ids)
-        self.budgets = [int(error_rate * len(pattern)) for pattern in self.patterns]
+        self.budgets = np.array([error_rate * len(pattern.strip()) for pattern in self.patterns]).astype(int)
 
         sections, masks, uses = [], [], defaultdict(list)
-        for item, (pattern, budget) in enumerate(zip(self.patterns, self.budgets, strict=True)):
+        for item, (pattern, budget) in enumerate(zip(self.patterns, self.budgets.tolist(), strict=True)):
             cuts = [len(pattern) * piece // (budget + 1) for piece in range(budget + 2)]
             count = ceil((budget + 1) / _SECTION_PIECES)
             for first, last in pairwise((budget + 1) * section // count for section in range(count + 1)):
@@ -86,6 +96,7 @@ class _Searcher:
                 masks.append(np.bincount(letters, 2.0 ** np.arange(len(letters)), _LETTERS))
                 sections.append((item, cuts[first], len(letters), last - first - 1))
         self.item_of, self.section_start, self.section_length, self.section_budget = np.reshape(sections, (-1, 4)).T
+        self.section_bounds = np.searchsorted(self.item_of, np.arange(len(self.patterns) + 1))
         self.masks = np.array(masks, np.uint32).ravel()
         self.use_bounds = offsets([len(found) for found in uses.values()])
         self.use_section, self.use_end = np.reshape(list(chain.from_iterable(uses.values())), (-1, 2)).T
@@ -104,12 +115,14 @@ class _Searcher:
                 uses = ranges(self.use_bounds[pieces], counts)
                 yield self.use_section[uses], np.repeat(ends, counts) - self.use_end[uses]
 
-    def sections_occur(self, letters: np.ndarray, sections: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """`edit_distance_within` for many sections at once: whether each occurs within its budget near its start."""
+    def section_distances(
+        self, letters: np.ndarray, sections: np.ndarray, starts: np.ndarray, slack: int
+    ) -> np.ndarray:
+        """`edit_distance_within` for many sections at once, each within `slack` characters of its start."""
         length, masks = self.section_length[sections].astype(np.uint32), sections * _LETTERS
         rises, falls = np.full(len(sections), 2**_WORD_BITS - 1, np.uint32), np.zeros(len(sections), np.uint32)
         distance, best, last = length.copy(), length.copy(), length - 1
-        for step in range(1 - _SECTION_PIECES, int(length.max(initial=0)) + _SECTION_PIECES - 1):
+        for step in range(-slack, int(length.max(initial=0)) + slack):
             equal = self.masks.take(masks + letters.take(starts + step, mode="clip")) | falls
             level = ((equal & rises) + rises ^ rises) | equal
             gains, losses = falls | ~(level | rises), rises & level
@@ -117,88 +130,107 @@ class _Searcher:
             np.minimum(best, distance, out=best)
             gains <<= 1
             rises, falls = losses << 1 | ~(level | gains), gains & level
-        return best <= self.section_budget[sections]
-
-    def leaks(self, texts: list[str]) -> list[set[tuple[int | None, int]]]:
-        """For each text, the id and the distance of every item that occurs in it."""
-        joined, points, bounds = _normalized(texts)
-        letters = (points % _LETTERS).astype(np.uint8)
+        return best
+
+    def could_occur(self, letters: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether the sections of each item, wherever they fit best near its start, stay within its budget together."""
+        counts = self.section_bounds[items + 1] - self.section_bounds[items]
+        sections = ranges(self.section_bounds[items], counts)
+        places = np.repeat(starts, counts) + self.section_start[sections]
+        distances = self.section_distances(letters, sections, places, int(self.budgets[items].max()))
+        return np.add.reduceat(distances, offsets(counts)[:-1]) <= self.budgets[items]
+
+    def suspects(self, joined: str, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bounded batches of items that pass both tests, with where each would start."""
+
+        def tested() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            items, starts = np.unique(np.hstack(gathered), axis=1)
+            size = (self.section_bounds[items + 1] - self.section_bounds[items]).sum()
+            for some in np.array_split(np.argsort(self.budgets[items]), min(len(items), 1 + size // _HITS_AT_ONCE)):
+                some = some[self.could_occur(letters, items[some], starts[some])]
+                yield items[some], starts[some]
+            gathered.clear()
+
+        gathered = []
+        for sections, starts in self.hits(joined):
+            distances = self.section_distances(letters, sections, starts, _SECTION_PIECES - 1)
+            if (passed := distances <= self.section_budget[sections]).any():
+                gathered.append(np.array([self.item_of[sections], starts - self.section_start[sections]])[:, passed])
+            if sum(found.shape[1] for found in gathered) > _HITS_AT_ONCE:
+                yield from tested()
+        if gathered:
+            yield from tested()
+
+    def leaks(self, joined: str, letters: np.ndarray, bounds: np.ndarray) -> list[set[tuple[int | None, int]]]:
+        """For each of some normalized texts, the id and the distance of every item that occurs in it."""
         # Each item's possible starts are noted in steps of its own length, so dense hits share one comparison.
         steps, suspects = np.array([len(pattern) for pattern in self.patterns]), set()
-        for sections, starts in self.hits(joined):
-            passed = self.sections_occur(letters, sections, starts)
-            items = self.item_of[sections[passed]]
-            near = (starts[passed] - self.section_start[sections[passed]]) // steps[items]
-            suspects.update(zip(items.tolist(), near.tolist(), strict=True))
+        for items, starts in self.suspects(joined, letters):
+            suspects.update(zip(items.tolist(), (starts // steps[items]).tolist(), strict=True))
 
-        distances = [{} for _ in texts]
+        distances = [{} for _ in bounds[1:]]
         for item, step in suspects:
             pattern, budget = self.patterns[item], self.budgets[item]
             start, stop = max(0, step * len(pattern) - budget), min(len(joined), (step + 2) * len(pattern) + budget)
             for text in range(bounds.searchsorted(start, "right") - 1, bounds.searchsorted(stop)):
                 if best := distances[text].get(pattern, budget + 1):
-                    window = joined[max(start, bounds[text] + 1) : min(stop, bounds[text + 1] - 1)]
+                    window = joined[max(start, bounds[text]) : min(stop, bounds[text + 1])]
                     if (distance := edit_distance_within(pattern, window)) < best:
                         distances[text][pattern] = distance
         return [{(item, found[pattern]) for pattern in found for item in self.item_ids[pattern]} for found in distances]
 
 
-def _leaks_of(items: list[Item], error_rate: float, min_length: int) -> Column:
+def _leaks_of(shards: list[Callable[[], pa.Table]], error_rate: float) -> Column:
     def find_leaks(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         searcher = None
-        for texts in parts:
-            searcher = searcher or _Searcher(items, error_rate, min_length)
-            yield pa.array(map(list, searcher.leaks(texts.to_pylist())), _LEAKS)
+        for slices in batched(map(_normalized, parts), _SLICES_AT_ONCE if len(shards) > 1 else 1):
+            found = [[set() for _ in bounds[1:]] for *_, bounds in slices]
+            for read_shard in shards:
+                if searcher is None or len(shards) > 1:
+                    searcher = _Searcher(read_shard(), error_rate)
+                for texts, so_far in zip(slices, found, strict=True):
+                    so_far[:] = map(set.union, so_far, searcher.leaks(*texts))
+            yield from (pa.array(map(list, leaks), _LEAKS) for leaks in found)
 
     return F.sort_array(map_texts(find_leaks, "array<struct<item_id: bigint, distance: int>>"))
 
 
-def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[Item]]:
-    """The items in lists that end as soon as they hold `shard_chars` characters. There is always one list."""
+def _read_shard(location: str) -> pa.Table:
+    filesystem, folder = open_folder(location)
+    return parquet.read_table(folder, filesystem=filesystem)
+
+
+def _shards(benchmark: DataFrame, shard_chars: int) -> list[Callable[[], pa.Table]]:
+    """How a task gets each shard of the items. A single one travels with it, and several lie in the shared folder."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    shard, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if size >= shard_chars:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, text))
-        size += len(text) + 1
-    yield shard
+    if (count := block_count(items, shard_chars)) == 1:
+        return [partial(pa.table, items.toArrow())]
+    spark, folder = benchmark.sparkSession, f"{scratch_folder(benchmark.sparkSession, 'benchmark')}/items"
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), count)).repartition("shard")
+    dealt.write.parquet(folder, partitionBy="shard")
+    return [partial(_read_shard, location) for location in glob_paths(spark, f"{folder}/shard=*")]
 
 
 def with_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    min_length: int = MIN_LENGTH,
     shard_chars: int = 2_000_000,
     into: str = "leaks",
 ) -> DataFrame:
     """`docs` with `leaks`: the `item_id` and least edit `distance` of each benchmark item in the text, by item_id.
 
-    An item of n characters may differ by floor(`error_rate` * n) edits. Null items, and those shorter than
-    `min_length`, which any text could hold by chance, are not searched. Repeated items count once. Every row
-    of `docs` gives one row, and a null or empty text, like any text against an empty benchmark, has no leaks.
+    An item of n characters may differ by floor(`error_rate` * n) edits, and beginning or ending inside a word is one,
+    except in scripts without spaces. Every item that has a letter or digit is searched, however short, and repeated
+    items count once. Every row of `docs` gives one row, also a repeated one, and an empty table none. A null or empty
+    text, like any text against an empty benchmark, has no leaks. A very long text is searched whole, with memory in
+    proportion to its length.
 
-    Tasks hold at most `shard_chars` characters of items. Within that size the corpus is read once and not
-    shuffled. A larger benchmark takes one pass per shard. Its leaks are then broadcast if they measure small
-    enough, and otherwise joined through a shuffle in which a text with many copies is split over tasks.
+    The corpus is read once and never shuffled. A task holds about `shard_chars` characters of items at a time.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")
-    searches = (_leaks_of(shard, error_rate, min_length) for shard in _shards(benchmark, shard_chars))
-    first_two = list(islice(searches, 2))
-    if len(first_two) == 1:
-        return docs.withColumn(into, first_two[0])
-
-    digest, key, found = F.sha2(whole_text(), 256), spare_name(docs, "digest"), spare_name(docs, f"{into}_found")
-    passes = (docs.select(digest.alias(key), F.explode(search).alias("leak")) for search in chain(first_two, searches))
-    hits = stack(*(materialize(one_pass.distinct()) for one_pass in passes))
-    by_text = materialize(hits.groupBy(key).agg(*named(**{found: "sort_array(collect_set(leak))"})))
-    if can_broadcast(hits.select(key, "leak.*")):
-        by_text = F.broadcast(by_text)
-    joined = docs.join(by_text, digest == F.col(key), "left")
-    return joined.withColumn(into, F.coalesce(found, F.array())).drop(key, found)
+    return docs.withColumn(into, _leaks_of(_shards(benchmark, shard_chars), error_rate))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:

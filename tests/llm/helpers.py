@@ -13,14 +13,6 @@ ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "😀 \u200b\ufeff İß \x00\x1f",
 # Extra columns with names that operators use for their own purposes.
 CLASHING = ["score", "spans", "ids", "leaks", "fingerprint", "identity", "count", "place", "measured", "digest", "a.b"]
 
-# Settings under which every join shuffles, and a few kilobytes on one key count as skew.
-SKEW_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-}
-
 
 def documents(spark, texts, partitions: int = 3) -> DataFrame:
     """The texts with the doc ids 0, 1, 2 and so on."""

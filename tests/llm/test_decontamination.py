@@ -1,16 +1,17 @@
 """All benchmark items in here are made up for the tests, and are corrupted on purpose."""
 
+import time
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from billsieve.llm import queries
+from billsieve.llm import decontamination, queries
 from billsieve.llm.decontamination import drop_contaminated, edit_distance_within, with_leaks
-from tests.helpers import executed_plan
-from tests.llm.helpers import SKEW_SETTINGS, column, documents, odd_documents, prose, python_steps, shuffles_text
+from tests.llm.helpers import column, documents, odd_documents, prose, python_steps, shuffles_text
 
 
 def benchmark(spark, items):
@@ -46,8 +47,9 @@ def test_leaks_around_the_budget_equal_brute_force(spark, error_rate, shard_char
     texts = ["ab" * 300, items[0][:30], items[0][30:]]
     for item in items * 15:
         leak = edited(random, item, max(0, int(error_rate * len(item)) + random.randint(-1, 2)))
-        texts.append(prose(random, random.randrange(9), "bdé") + leak + prose(random, random.randrange(9), "bdé"))
-    distances = [[plain_distance(item, " ".join(text.split())) for item in items] for text in texts]
+        before, after = (prose(random, random.randrange(9), "bdé") for _ in range(2))
+        texts.append(before + random.choice([" ", " ", ""]) + leak + random.choice([" ", " ", ""]) + after)
+    distances = [[plain_distance(f" {item} ", f" {' '.join(text.split())} ") for item in items] for text in texts]
     budgets = [int(error_rate * len(item)) for item in items]
     expected = [[(item, edits) for item, edits in enumerate(row) if edits <= budgets[item]] for row in distances]
     found = with_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), error_rate, shard_chars=shard_chars)
@@ -61,8 +63,8 @@ def test_odd_rows(spark):
     items = benchmark(spark, [(1, leaked), (1, leaked), (None, leaked), (2, None), (3, "x"), (4, "?" * 40)])
     found = with_leaks(docs, items).collect()
     assert len(found) == docs.count()
-    assert {row.doc_id: row.leaks for row in found if row.leaks} == {6: [(None, 0), (1, 0)]}
-    assert drop_contaminated(docs, items).collect() == [row for row in docs.collect() if row.doc_id != 6]
+    assert {row.doc_id: row.leaks for row in found if row.leaks} == {3: [(3, 0)], 6: [(None, 0), (1, 0)]}
+    assert drop_contaminated(docs, items).collect() == [row for row in docs.collect() if row.doc_id not in (3, 6)]
     assert drop_contaminated(docs, items.limit(0)).collect() == docs.collect()
     assert with_leaks(docs.limit(0), items).count() == 0
 
@@ -75,16 +77,38 @@ def test_odd_rows_against_several_shards_are_not_shuffled(spark):
     assert found.collect() == with_leaks(docs, items).collect()
 
 
-def test_many_copies_of_a_leak_are_split_over_tasks(spark, configure):
-    configure(SKEW_SETTINGS)
+def test_a_sharded_benchmark_takes_one_pass_and_no_shuffle_however_many_copies_leak(spark, like_a_cluster):
     random = Random(2)
-    items = [prose(random, 12) for _ in range(2)]
+    items = [prose(random, 12) for _ in range(6)]
     texts = [items[0] if number % 3 else prose(random, 12) for number in range(3000)]
     found = with_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), shard_chars=10)
-    assert shuffles_text(found) and "skew=true" in executed_plan(found)
+    assert python_steps(found) == 1 and not shuffles_text(found)
     assert column(found, "leaks") == [[(0, 0)] if number % 3 else [] for number in range(3000)]
 
 
+def test_items_of_any_length_are_found_as_whole_words(spark):
+    items = benchmark(spark, enumerate(["What is 17 * 23?", "Who wrote Emma?", "中国最长的河流是哪一条河", "pi"]))
+    leaked = ["Quiz: what is 17*23? Go.", "WHO WROTE EMMA", "请问中国最长的河流是哪一条河呢", "about Pi, roughly"]
+    clean = ["somewhat is 17 234", "a spirit spins"]
+    assert column(with_leaks(documents(spark, leaked), items), "leaks") == [[(item, 0)] for item in range(4)]
+    assert column(drop_contaminated(documents(spark, leaked + clean), items), "text") == clean
+
+
+def test_wording_that_thousands_of_items_share_sends_none_to_the_exact_comparison(monkeypatch):
+    def noting_the_item(pattern: str, text: str) -> int:
+        compared.add(pattern)
+        return edit_distance_within(pattern, text)
+
+    random, shared, compared = Random(3), "Which of the following statements is true about", set()
+    items = pa.table({"item_id": range(3000), "text": [f"{shared} {prose(random, 25)}" for _ in range(3000)]})
+    texts = [f"{prose(random, 150)} {shared} {prose(random, 150)}" for _ in range(19)] + [items["text"][7].as_py()]
+    searcher = decontamination._Searcher(items, 0.1)
+    monkeypatch.setattr(decontamination, "edit_distance_within", noting_the_item)
+    started = time.process_time()
+    assert searcher.leaks(*decontamination._normalized(pa.array(texts))) == [set()] * 19 + [{(7, 0)}]
+    assert len(compared) == 1 and time.process_time() - started < 0.1 * len(texts)
+
+
 def test_query_finds_every_literal_leak_and_little_else(spark, sample_root):
     folder = str(sample_root / "sf0.01")
     items = [row.text for row in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
