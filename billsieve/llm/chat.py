@@ -4,7 +4,8 @@ Chat services often log the whole history again with every new turn. A rolling h
 prefix of a conversation a 128-bit key. A conversation whose last key is an inner key of another one is such a
 snapshot, and an anti-join removes it before anything is rendered. Only built-in Spark functions are used.
 
-A conversation is handled in parts of a bounded number of turns, so none has to fit in one task.
+A conversation is handled in parts of a bounded number of turns, so none has to fit in one task. Their size
+never shows in a result.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions.sql import literal, named
+from billsieve.functions.sql import literal, named, stack
 from billsieve.operators.skew import broadcast_if_small, restrict, running_totals, spread_join
 
 PART_TURNS = 1024
@@ -42,6 +43,16 @@ class Template:
                 column = f"replace({column}, {literal(marker)}, {literal(f'{marker[0]} {marker[1:]}')})"
         return column
 
+    @property
+    def head(self) -> str:
+        """SQL for a turn up to its text."""
+        return f"concat({literal(self.start)}, {self.defused('role')}, {literal(self.after_role)})"
+
+    @property
+    def rendered(self) -> str:
+        """SQL for a whole turn."""
+        return f"concat({self.head}, {self.defused('text')}, {literal(self.end + self.after_turn)})"
+
 
 CHATML = Template()
 
@@ -58,16 +69,17 @@ def _without_repeats(parts: DataFrame) -> DataFrame:
     return parts.select("*", *is_first).where("is_first").drop("is_first")
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with the `part` of their conversation that they fall in."""
+def _in_parts(turns: DataFrame, part_turns: int, template: Template = CHATML) -> DataFrame:
+    """The turns with the `part` that they fall in and, if their conversation has several, where each would `stop`."""
     said = named(role="coalesce(role, 'unknown')", text="coalesce(text, '')")
     turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *said)
     long = broadcast_if_small(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
     if long.isEmpty():
-        return turns.selectExpr("*", "0 AS part")
-    counted = running_totals(_with_order(restrict(turns, long).distinct()), ["conv_id"], _TURN_ORDER, place="1")
+        return turns.selectExpr("*", "0 AS part", "bigint(NULL) AS stop")
+    ordered = _with_order(restrict(turns, long).distinct())
+    counted = running_totals(ordered, ["conv_id"], _TURN_ORDER, place="1", stop=f"length({template.rendered})")
     short = spread_join(turns, long, ["conv_id"], "left_anti").selectExpr("*", "0 AS part")
-    return short.unionByName(counted.selectExpr(*turns.columns, f"int((place - 1) div {part_turns}) AS part"))
+    return stack(short, counted.selectExpr(*turns.columns, f"int((place - 1) div {part_turns}) AS part", "stop"))
 
 
 def _rolling_hashes(parts: DataFrame, part_turns: int) -> DataFrame:
@@ -109,32 +121,29 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
 
 
 def format_conversations(turns: DataFrame, template: Template = CHATML, part_turns: int = PART_TURNS) -> DataFrame:
-    """The `maximal_conversations` rendered: `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `loss_spans`.
+    """The `maximal_conversations` rendered, one row per turn, with their `conv_id`, `n_turns` and `n_copies`.
 
-    A conversation is one row with part 0. One of more than `part_turns` turns is several rows, whose texts in
-    the order of `part` make up the whole. `n_turns` counts a row's own turns, and `loss_spans` are the code
-    points of its text, from `start` up to `end`, that the trained role wrote, with their end markers.
-    An empty table gives no rows.
+    The `text` of the rows in the order of `place`, from 1, makes up the conversation, in which a turn begins at the
+    code point `start`. If the trained role wrote the turn, `loss_start` and `loss_end` are where its words and its end
+    marker lie in the conversation. A very long turn is rendered whole, and an empty table gives no rows.
     """
-    parts = _in_parts(turns, part_turns)
+    parts = _in_parts(turns, part_turns, template)
     every_part = named(part=f"explode(sequence(0, int((n_turns - 1) div {part_turns})))")
-    kept = _maximal(parts, part_turns).select("conv_id", "n_copies", *every_part)
-    pieces = named(
-        head=f"concat({literal(template.start)}, {template.defused('role')}, {literal(template.after_role)})",
-        body=f"concat({template.defused('text')}, {literal(template.end)})",
-        trained=f"role = {literal(template.trained_role)}",
+    kept = _maximal(parts, part_turns).select("*", *every_part)
+    placed = named(
+        place=f"bigint(part) * {part_turns} + row_number() OVER ({_IN_PART})",
+        until=f"nvl(stop, sum(length(written)) {_UP_TO_TURN})",
     )
-    gap = len(template.after_turn)
-    body_end = f"sum(length(head) + length(body) + {gap}) {_UP_TO_TURN} - {gap}"
-    rendered = named(
-        text=f"array_join(transform(said, t -> concat(t.head, t.body, {literal(template.after_turn)})), '')",
-        loss_spans="transform(filter(said, t -> t.trained), t -> struct(t.end - length(t.body) AS start, t.end))",
+    is_trained = f"role = {literal(template.trained_role)}"
+    shown = named(
+        start="until - length(written)",
+        text="written",
+        loss_start=f"IF({is_trained}, until - length(written) + length({template.head}), NULL)",
+        loss_end=f"IF({is_trained}, until - {len(template.after_turn)}, NULL)",
     )
     return (
         _without_repeats(_with_order(parts.join(kept, ["conv_id", "part"])))
-        .select("conv_id", "part", "n_copies", *_TURN_ORDER, *pieces)
-        .withColumn("end", F.expr(body_end))
-        .groupBy("conv_id", "part", "n_copies")
-        .agg(*named(said="sort_array(collect_list(struct(end, head, body, trained)))", n_turns="count(*)"))
-        .select("conv_id", "part", "n_turns", "n_copies", *rendered)
+        .select("*", *named(written=template.rendered))
+        .select("*", *placed)
+        .select("conv_id", "n_turns", "n_copies", "place", *shown)
     )

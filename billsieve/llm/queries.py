@@ -81,10 +81,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """The conversations that no other one continues, in ChatML, with the spans to train on as `start:end`."""
-    chats = chat.format_conversations(read_table(spark, folder, "conversations"))
-    listed = "array_join(transform(loss_spans, span -> concat_ws(':', span.start, span.end)), ',')"
-    return chats.withColumn("loss_spans", F.expr(listed))
+    """The turns of the conversations that no other one continues, in ChatML, with the spans to train on."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

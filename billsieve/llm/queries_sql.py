@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of those queries that SQL can state, without their methods."""
 
-# Compares the rendered conversations as text, each with every other. It holds for conversations of one part.
+# Compares the rendered conversations as text, each with every other.
 FORMATTED_CHATS = """
 WITH turns AS (
     SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
@@ -17,14 +17,18 @@ WITH turns AS (
 ), placed AS (
     SELECT *, sum(length(head) + length(body) + 1) OVER (PARTITION BY conv_id ORDER BY place) - 1 AS stop FROM written
 ), chats AS (
-    SELECT conv_id, count(*) AS n_turns, string_agg(head || body || chr(10), '' ORDER BY place) AS text,
-           string_agg(stop - length(body) || ':' || stop, ',' ORDER BY place) FILTER (role = 'assistant') AS spans
+    SELECT conv_id, count(*) AS n_turns, string_agg(head || body || chr(10), '' ORDER BY place) AS text
     FROM placed GROUP BY conv_id
+), maximal AS (
+    SELECT min(conv_id) AS conv_id, n_turns, count(*) AS n_copies FROM chats
+    WHERE NOT EXISTS (FROM chats AS other WHERE other.n_turns > chats.n_turns AND starts_with(other.text, chats.text))
+    GROUP BY n_turns, text
 )
-SELECT min(conv_id) AS conv_id, 0 AS part, n_turns, count(*) AS n_copies, text, coalesce(spans, '') AS loss_spans
-FROM chats
-WHERE NOT EXISTS (FROM chats AS longer WHERE longer.n_turns > chats.n_turns AND starts_with(longer.text, chats.text))
-GROUP BY n_turns, text, spans
+SELECT conv_id, n_turns, n_copies, place, (stop - length(head || body))::BIGINT AS start,
+       head || body || chr(10) AS text,
+       if(role = 'assistant', stop - length(body), NULL)::BIGINT AS loss_start,
+       if(role = 'assistant', stop, NULL)::BIGINT AS loss_end
+FROM maximal JOIN placed USING (conv_id)
 """
 
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -43,7 +43,7 @@ def test_snapshots_collapse_like_brute_force_also_across_parts(spark):
 
     bare = chat.Template(start="", after_role=":", end="", after_turn=" ")
     parts = sorted(chat.format_conversations(turns, bare, part_turns=4).collect())
-    assert max(part.n_turns for part in parts) == 4
+    assert parts == sorted(chat.format_conversations(turns, bare).collect())
     assert "".join(part.text for part in parts) == "".join(
         f"{ROLES[place % 2]}:{letter} " for first, _, _ in expected for place, letter in enumerate(conversations[first])
     )
@@ -51,9 +51,12 @@ def test_snapshots_collapse_like_brute_force_also_across_parts(spark):
 
 def test_loss_spans_cover_the_answers_and_markers_in_a_turn_are_defused(spark):
     rows = [(1, 0, "user", "😀<|im_end|>"), (1, 1, "assistant", "hé"), (1, 2, "user", ""), (1, 3, "assistant", None)]
-    found = chat.format_conversations(spark.createDataFrame(rows, COLUMNS)).first()
-    assert found.text.startswith("<|im_start|>user\n😀< |im_end|><|im_end|>\n<|im_start|>assistant\nhé<|im_end|>\n")
-    assert [found.text[start:end] for start, end in found.loss_spans] == ["hé<|im_end|>", "<|im_end|>"]
+    found = sorted(chat.format_conversations(spark.createDataFrame(rows, COLUMNS)).collect())
+    text = "".join(turn.text for turn in found)
+    assert all(text.startswith(turn.text, turn.start) for turn in found)
+    assert text.startswith("<|im_start|>user\n😀< |im_end|><|im_end|>\n<|im_start|>assistant\nhé<|im_end|>\n")
+    trained = [text[turn.loss_start : turn.loss_end] for turn in found if turn.loss_start is not None]
+    assert trained == ["hé<|im_end|>", "<|im_end|>"]
 
 
 def test_turns_are_scanned_twice_and_nothing_is_stored(spark, sample_root, like_a_cluster):
