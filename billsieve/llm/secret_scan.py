@@ -24,7 +24,6 @@ from billsieve.llm.batches import whole_text
 from billsieve.llm.spans import in_order, let, matches, redact
 
 KNOWN_KINDS = ("assign", "access", "hex")
-MIN_LENGTH = 20
 FDR = 0.02
 
 # The known shapes: a value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
@@ -45,13 +44,16 @@ ENCODINGS = {
     "base64url": UPPER + LOWER + DIGITS + "_-",
 }
 
+# A chi-squared test needs every symbol to be expected at least once (Cochran, 1954). Below this length that holds for
+# no encoding, so the battery could clear next to nothing and every short identifier would pass for a key.
+MIN_LENGTH = min(map(len, ENCODINGS.values()))
+
 # Classes of symbols that writing uses in other proportions than chance does.
 SYMBOL_CLASSES = (DIGITS, "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "+/_-")
 
 _SYMBOL = r"[\w+/-]"
 # A number, or letters that are all of one case after the first, is in none of the encodings.
 _PLAIN = rf"(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{_SYMBOL})"
-_TOKEN = rf"(?<!{_SYMBOL})(?={_SYMBOL}{{{MIN_LENGTH}}})(?!{_PLAIN}){_SYMBOL}++={{0,2}}"
 
 
 def _total(numbers: Column) -> Column:
@@ -125,20 +127,26 @@ def not_discovered(tested: Column, fdr: float) -> Column:
     return let(F.array_max(within), lambda cutoff: F.filter(tested, lambda one: cutoff.isNull() | (one["p"] > cutoff)))
 
 
-def _random_tokens(text: Column, fdr: float) -> Column:
+def _random_tokens(text: Column, fdr: float, min_length: int) -> Column:
     def weighted_p(token: Column) -> Column:
         # The tests depend on each other, so they are combined by Bonferroni's bound.
         combined = let(p_values(token), lambda found: F.array_min(found) * F.size(found))
-        return F.coalesce(combined * F.length(token) / MIN_LENGTH, F.lit(0.0))
+        return F.coalesce(combined * F.length(token) / min_length, F.lit(0.0))
 
     def tested(token: Column) -> Column:
         return token.withField("p", let(F.rtrim(token["value"], F.lit("=")), weighted_p))
 
-    return let(F.transform(matches(text, _TOKEN), tested), lambda tokens: not_discovered(tokens, fdr))
+    pattern = rf"(?<!{_SYMBOL})(?={_SYMBOL}{{{min_length}}})(?!{_PLAIN}){_SYMBOL}++={{0,2}}"
+    return let(F.transform(matches(text, pattern), tested), lambda tokens: not_discovered(tokens, fdr))
+
 
+def secret_spans(fdr: float = FDR, min_length: int = MIN_LENGTH) -> Column:
+    """The spans of `text` that hold a secret: of the `KNOWN_KINDS`, or 'random'. Spans of two kinds may overlap.
 
-def secret_spans(fdr: float = FDR) -> Column:
-    """The spans of `text` that hold a secret: of the `KNOWN_KINDS`, or 'random'. Spans of two kinds may overlap."""
+    Tokens of `min_length` characters or more take the tests. A lower value finds shorter keys, and more false ones.
+    """
+    if min_length < 2:
+        raise ValueError("the tests need tokens of at least two characters")
 
     def long_enough(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED
@@ -151,17 +159,22 @@ def secret_spans(fdr: float = FDR) -> Column:
             assign=F.filter(matches(if_it_holds("=", ":"), ASSIGNMENT), long_enough),
             access=matches(if_it_holds("AKIA"), ACCESS_KEY),
             hex=matches(text, HEX_NUMBER),
-            random=_random_tokens(text, fdr),
+            random=_random_tokens(text, fdr, min_length),
         )
 
     return let(whole_text(), scan)
 
 
-def find_secrets(docs: DataFrame, fdr: float = FDR) -> DataFrame:
-    """`docs` with the `spans` of the secrets in each whole text, row by row. A null or empty text has none."""
-    return docs.withColumn("spans", secret_spans(fdr))
+def find_secrets(docs: DataFrame, fdr: float = FDR, min_length: int = MIN_LENGTH) -> DataFrame:
+    """`docs` with the `secret_spans` of each text as `spans`. A null or empty text has none.
+
+    Every row gives one row, also a repeated one, and an empty table none. A very long text is scanned whole.
+    """
+    return docs.withColumn("spans", secret_spans(fdr, min_length))
 
 
-def redact_secrets(docs: DataFrame, fdr: float = FDR, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, fdr: float = FDR, mask: str = "[SECRET]", min_length: int = MIN_LENGTH
+) -> DataFrame:
     """`docs` with every secret replaced by `mask`, as `spans.redact` does it. No row is dropped."""
-    return redact(docs, secret_spans(fdr), mask)
+    return redact(docs, secret_spans(fdr, min_length), mask)

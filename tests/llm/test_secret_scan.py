@@ -1,10 +1,13 @@
 """All keys and passwords in here are made up for the tests."""
 
+import math
 import re
 from hashlib import sha256
+from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from billsieve.llm import queries, secret_scan
@@ -69,6 +72,50 @@ def test_keys_of_every_encoding_are_found_and_structured_tokens_are_not(spark):
     assert found[len(keys) :] == [[]] * len(structured)
 
 
+def chi_squared_tail(observed: list[int], expected: list[float]) -> float:
+    half = sum((seen - due) ** 2 / due for seen, due in zip(observed, expected, strict=True) if due) / 2
+    shape = (np.count_nonzero(expected) - 1) / 2
+    terms = (math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in range(2000))
+    return 1 - sum(terms) if half else 1
+
+
+def plain_p_values(token: str) -> list[float]:
+    alphabet = next(letters for letters in secret_scan.ENCODINGS.values() if set(token) <= set(letters))
+    places = (np.array([*map(alphabet.index, token)]) - (len(alphabet) - 1) / 2) / np.std(range(len(alphabet)))
+    p = []
+    for cells in (alphabet, secret_scan.SYMBOL_CLASSES):
+        counts = ([sum(symbol in cell for symbol in text) for cell in cells] for text in (token, alphabet))
+        p.append(chi_squared_tail(next(counts), [size * len(token) / len(alphabet) for size in next(counts)]))
+    changes = sum((one > 0) != (next_ > 0) for one, next_ in pairwise(places))
+    sums = [len(token) - 1 - 2 * changes, places[:-1] @ places[1:]]
+    return p + [math.erfc(abs(total) / math.sqrt(2 * (len(token) - 1))) for total in sums]
+
+
+def test_the_battery_and_the_weighted_step_up_equal_plain_arithmetic(spark):
+    random, alphabets = Random(4), [*secret_scan.ENCODINGS.values()] * 50
+    tokens = ["".join(random.choices(random.sample(one, 12), k=random.randint(14, 40))) + one[-1] for one in alphabets]
+    tokens = [token + ("7" if token.isalpha() else "A" if token.isdigit() else token[0]) for token in tokens]
+    p = np.array(column(documents(spark, tokens).withColumn("p", secret_scan.p_values(F.col("text"))), "p"))
+    exact = np.array([plain_p_values(token) for token in tokens])
+    assert p[exact < 0.5] == pytest.approx(exact[exact < 0.5], abs=0.01) and (p[exact >= 0.5] > 0.49).all()
+
+    texts, expected = [tokens[start : start + 10] for start in range(0, len(tokens), 10)], []
+    for words, least in zip(texts, p.min(axis=1).reshape(-1, 10), strict=True):
+        weighted = [4 * one * len(word) / secret_scan.MIN_LENGTH for word, one in zip(words, least, strict=True)]
+        within = [one for rank, one in enumerate(sorted(weighted), 1) if one <= secret_scan.FDR * rank / len(words)]
+        expected.append([word for word, one in zip(words, weighted, strict=True) if one > max(within, default=-1)])
+    found = column(secret_scan.find_secrets(documents(spark, map(" ".join, texts))), "spans")
+    for words, spans, kept in zip(texts, found, expected, strict=True):
+        assert [" ".join(words)[start:end] for start, end, kind in spans if kind == "random"] == kept
+    assert 30 < sum(map(len, expected)) < len(tokens) - 30
+
+
+def test_keys_of_sixteen_characters_are_found_and_shorter_ones_on_request(spark):
+    docs = documents(spark, [KEY[:16], KEY[:12]])
+    assert column(secret_scan.find_secrets(docs), "spans") == [[(0, 16, "random")], []]
+    assert column(secret_scan.redact_secrets(docs, min_length=12), "text") == ["[SECRET]"] * 2
+
+
 def test_discoveries_step_up(spark):
     values = [(0.5,), (0.029,), (0.015,), (0.028,), (0.041,)]
     tested = spark.createDataFrame([(values,)], "tested array<struct<p: double>>")
