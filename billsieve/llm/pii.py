@@ -1,18 +1,21 @@
 """Personal data in text: known shapes by pattern, and the rest by a skip-chain conditional random field.
 
-The field (Sutton and McCallum, 2004) has a node for each token that is capitalised, holds a digit or is part of
-an e-mail address. Other tokens, and stuttered words, are fixed as no entity and serve as context. Chain edges join
-neighbours. Skip edges join repeated and similar tokens anywhere in a document, and all edges of one kind share
-their potentials. Loopy message passing then carries a label from a mention that shows what it is, such as
+The field (Sutton and McCallum, 2004) has a node for each token that is capitalised, holds a digit, is part of
+an e-mail address, or follows a cue such as "my name is". Other tokens, and stuttered words, are
+fixed as no entity and serve as context. Chain edges join neighbours. Skip edges join repeated and similar tokens
+of any length anywhere in a document, and all edges of one kind share their potentials.
+Loopy message passing then carries a label from a mention that shows what it is, such as
 "Dr. Okafor" or okafor@example.org, to the mentions that do not.
 """
 
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from billsieve.llm.batches import HASH_FACTOR, code_points, map_texts, offsets, places_in, ranges, translate, whole_text
 from billsieve.llm.corpus import bounded_sample
 from billsieve.llm.crf import Field, Graph, train
-from billsieve.llm.pii_examples import Example, Span, invent_example
+from billsieve.llm.pii_examples import EVERYDAY_WORDS, GIVEN_NAMES, NAME_CUES, TITLES, Example, Span, invent_example
 from billsieve.llm.spans import SPANS, redact
 from billsieve.storage import materialize
 
@@ -37,13 +40,13 @@ PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KIND_ORDER = {kind: place for place, kind in enumerate([*KNOWN_KINDS, *TAGGED_KINDS.values()])}
 _SPAN_LISTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
-# Stands around every text, so that a token's two neighbours on either side never belong to another text.
-_MARGIN = "\n\nx\nx\n\n"
+# Stands around every text, so that a token's three neighbours on either side never belong to another text.
+_MARGIN = "\n\nx\nx\nx\n\n"
 # A mention is tied to the next one of its word, and to farther ones, which evidence then reaches in few sweeps.
 _SKIP_STRIDES = (1, 4, 16, 64)
-_MIN_SKIP_LENGTH = 3
 _MAX_CHAIN_GAP = 2
-_BACKGROUND_CHARS = 400
+# A line of the corpus, or a piece of a long one that ends with a word if it can.
+_BACKGROUND = r"\S.{0,399}(?!\S)|\S{400}"
 
 
 def _digits(text: str) -> list[int]:
@@ -83,6 +86,13 @@ def _mixed(*columns: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+@cache
+def _hashes_of(*words: str) -> np.ndarray:
+    """The sorted hashes that tokens with these words in lower case have."""
+    spelled = (code_points(word).astype(np.uint64) for word in words)
+    return np.sort([np.cumprod(np.full(len(letters), HASH_FACTOR)) @ letters for letters in spelled])
+
+
 class _Tokens:
     """The runs of letters and digits in some texts, and the graph over those of them that could be an entity."""
 
@@ -101,10 +111,29 @@ class _Tokens:
         ]
         self.in_mailbox = self.covering(mailboxes, ["", "email"]) > 0
         self.known = self.covering(known, ["", *KNOWN_KINDS])
-        stutters = (self.words == np.roll(self.words, 1)) | (self.words == np.roll(self.words, -1))
-        self.is_node = (held & _UPPER > 0) & ~stutters | self.has_digit | self.in_mailbox
-        self.nodes = np.flatnonzero(self.is_node)
+        again = (self.words == np.roll(self.words, 1)) & (self.starts - np.roll(self.ends, 1) == 1)
+        stutters = again | np.roll(again, -1)
+        self.is_given, self.is_everyday = self._is_one_of(*GIVEN_NAMES), self._is_one_of(*EVERYDAY_WORDS)
+        self.is_title = self._is_one_of(*TITLES)
         self.text_of = np.searchsorted(self.text_starts, self.starts, "right") - 1
+        may_be_name = (held & _UPPER > 0) | self._opened(held == _LOWER)
+        self.is_node = may_be_name & ~stutters | self.has_digit | self.in_mailbox
+        self.nodes = np.flatnonzero(self.is_node)
+
+    def _is_one_of(self, *words: str) -> np.ndarray:
+        return pc.is_in(self.words, pa.array(_hashes_of(*words))).to_numpy(zero_copy_only=False)
+
+    def _opened(self, is_lower: np.ndarray) -> np.ndarray:
+        """Whether each token's word follows a cue somewhere in its text, at once or after one more in lower case."""
+        first = self.is_title.copy()
+        for cue in NAME_CUES:
+            words = enumerate(reversed(cue.split()))
+            first |= np.all([np.roll(self.words == _hashes_of(word), back) for back, word in words], axis=0)
+        could_go_on = is_lower & ~self.is_everyday & (self.points[self.starts - 1] == ord(" "))
+        first = np.roll(first, 1) & could_go_on
+        cued = first | np.roll(first, 1) & could_go_on
+        in_text = _mixed(self.text_of, self.words)
+        return places_in(np.sort(in_text[cued]), in_text) >= 0
 
     def _hashes(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of each token in lower case, with and without a final s."""
@@ -133,7 +162,14 @@ class _Tokens:
         digits = np.minimum(self.ends - self.starts, 12) * self.has_digit
         in_text = _mixed(self.text_of, word)
         also_in_lower_case = places_in(np.sort(in_text[~self.is_node]), in_text[node]) >= 0
+        kind = _mixed(shape, self.is_given, self.is_everyday)
         templates = [
+            (kind[node],),
+            (self.is_title[node - 1], self.is_everyday[node]),
+            (kind[node], kind[node - 1], before),
+            (kind[node], kind[node + 1], after),
+            (digits[node] > 0, np.where(digits[node - 1], 0, word[node - 1]), before),
+            (word[node - 3], word[node - 2], word[node - 1]),
             (self.in_mailbox[node],),
             (shape[node], digits[node], self.known[node], self.in_mailbox[node]),
             (shape[node], also_in_lower_case),
@@ -148,16 +184,15 @@ class _Tokens:
         return np.array([_mixed(number, *columns) for number, columns in enumerate(templates)])
 
     def chained(self) -> np.ndarray:
-        """Whether each node but the last is directly followed by the next one, on the same line."""
+        """Whether each node but the last is directly followed by the next one, in the same line and clause."""
         end, start = self.ends[self.nodes[:-1]], self.starts[self.nodes[1:]]
-        same_line = (self.points[end] != ord("\n")) & (self.points[start - 1] != ord("\n"))
+        same_line = ~np.isin(self.points[end], code_points("\n;")) & (self.points[start - 1] != ord("\n"))
         return (np.diff(self.nodes) == 1) & (start - end <= _MAX_CHAIN_GAP) & same_line
 
     def skips(self, anchors: np.ndarray) -> np.ndarray:
         """Pairs of nodes in one text that have the same stem, for the stems of the nodes marked as `anchors`."""
         keys = _mixed(self.text_of[self.nodes], self.stems[self.nodes])
-        long_enough = (self.ends - self.starts)[self.nodes] >= _MIN_SKIP_LENGTH
-        linkable = np.flatnonzero(long_enough & (places_in(np.sort(keys[anchors]), keys) >= 0))
+        linkable = np.flatnonzero(places_in(np.sort(keys[anchors]), keys) >= 0)
         keys = keys[linkable]
         order = np.argsort(keys, kind="stable")
         keys, mentions = keys[order], linkable[order]
@@ -204,12 +239,12 @@ def train_tagger(examples: list[Example]) -> Field:
 def fit(docs: DataFrame, examples: int = 1200, seed: int = 7) -> Field:
     """Train a tagger without annotations, on invented mentions set among lines of `docs`.
 
-    At most `examples` documents are sampled and as many short lines taken from them, to show what ordinary text
-    looks like in this corpus. Without any, the invented sentences have to do.
+    At most `examples` documents are sampled and as many lines, or pieces of long ones, taken from them, to show what
+    ordinary text looks like in this corpus. Without any, the invented sentences have to do.
     """
     sampled = bounded_sample(docs.select("doc_id", "text"), examples, "doc_id")
-    lines = sampled.select(F.explode(F.split(whole_text(), "\n")).alias("line")).distinct()
-    lines = materialize(lines.where(F.length("line").between(1, _BACKGROUND_CHARS)))
+    pieces = F.regexp_extract_all(whole_text(), F.lit(_BACKGROUND), 0)
+    lines = materialize(sampled.select(F.explode(pieces).alias("line")).distinct())
     background = [row.line for row in bounded_sample(lines, examples, "line").collect()]
     random = Random(seed)
     return train_tagger([invent_example(line, random) for line in background + [""] * (examples - len(background))])
@@ -240,7 +275,11 @@ def personal_spans(tagger: Field) -> Column:
 
 
 def find_personal_data(docs: DataFrame, tagger: Field) -> DataFrame:
-    """`docs` with the `spans` of the personal data in each whole text, row by row. A null or empty text has none."""
+    """`docs` with the `spans` of the personal data in each text. A null or empty text has none.
+
+    Every row gives one row, also a repeated one, and an empty table none. A very long text is tagged whole, which
+    takes some 40 bytes of memory per character.
+    """
     return docs.withColumn("spans", personal_spans(tagger))
 
 

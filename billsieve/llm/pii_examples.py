@@ -1,7 +1,8 @@
 """Invented mentions of people, from which the entity tagger learns when nobody has annotated a corpus.
 
-Names are random syllables, so the tagger has to go by context, shape and repetition. People and things stand in
-the same neutral sentences, which leaves a cue elsewhere in the text as the only way to tell them apart there.
+Most names are random syllables, so the tagger has to go by context, shape and repetition. People and things stand in
+the same neutral sentences, where only a common given name, or a cue elsewhere in the text, tells them apart. Things
+are also named by everyday words and by the corpus's own, and cue words also occur where they introduce nobody.
 """
 
 import re
@@ -10,6 +11,35 @@ from random import Random
 Span = tuple[int, int, str]
 Example = tuple[str, list[Span]]
 
+# Given names that are common in many countries and are seldom anything else.
+GIVEN_NAMES = """
+    aaron adam ahmed aisha alan albert alex alexander ali alice amanda amy ana andrea andrew angela anna anne anthony
+    antonio barbara benjamin betty brian carlos carmen catherine charles charlotte chris christopher claire daniel
+    david deborah diego donald dorothy edward elena elizabeth emily emma eric fatima francisco gary george giovanni
+    hannah hans helen henry hiroshi ibrahim isabel ivan jacob james jane jason jean jeffrey jennifer jessica john
+    jonathan jorge josé joseph joshua juan julia karen katherine kenneth kevin laura linda lisa lucas luis manuel
+    margaret maria marie martin mary matthew melissa michael michelle miguel mohammed nancy natalia nicholas nicole
+    olga oliver olivia omar patricia patrick paul pedro peter pierre priya rachel rahul rebecca richard robert ronald
+    ruth ryan samuel sandra sara sarah scott sharon sofia sophie stefan stephanie stephen steven susan thomas timothy
+    victor wei william yuki
+""".split()
+
+# Words that often open a sentence or stand in a heading, and are no names.
+EVERYDAY_WORDS = """
+    a about account after all also an and any are as at be because before but by called can center class click company
+    could customer data default department do does during each error every example false file first for from general
+    had has have he help her here his home how however i if in information is it its last let list madam manager many
+    me more most my name new next no none not note now number of office on once one only or other our page please
+    price privacy product report return returns sales section see service services set she should since sir so some
+    such support system table team terms thank thanks that the their then there these they this those to today true
+    type under unknown until us use used user using value was we were what when where which while who why will with
+    without would yes you your
+""".split()
+
+# Words after which even a word in lower case may be a name.
+TITLES = ("dr", "frau", "herr", "madame", "monsieur", "mr", "mrs", "ms", "prof", "señor", "señora")
+NAME_CUES = ("name is", "name ist", "appelle", "llamo")
+
 # Phrases that show a word to be a person's name, in English, German, French and Spanish.
 INTRODUCTIONS = (
     "Mr. {last}", "Mr {full}", "Mrs. {last}", "Ms. {full}", "Dr. {last}", "Dr. {full}", "Prof. {last}",
@@ -37,6 +67,11 @@ HEADINGS = (
     "{other} {other} {other}", "The {other} Of {thing}", "{other}, {other}, {thing}", "{other}. {thing}",
     "{other}: {thing}", "{other}. {other}. {other}",
 )
+FALSE_CUES = (
+    "the name {other}", "a name. {other}", "(name)\n\n   {other}", 'its name is "{other}"', "the name is {word} {word}",
+    "name, {other}", "name: {everyday}", "contact {everyday} {everyday}", "contact {word}", "Dear {everyday},",
+    "in contact. {other}", "call {other}", "its address. {other}", "regards {word}", "signed by {word} {other}",
+)
 
 # The shapes of numbers and addresses.
 SHAPES = {
@@ -45,24 +80,33 @@ SHAPES = {
     "address": ("### {other} Street", "## {other} Avenue", "#### {other} {other} Road", "# {other} Lane"),
 }
 
+_CUED_INTRODUCTIONS = [one for one in INTRODUCTIONS if any(f"{cue} {{full}}" in one for cue in NAME_CUES)]
 _NAME_SLOTS = ("first", "last", "full")
 _REPEATS = (0, 1, 1, 2, 3, 5, 12)
+_SYLLABLES = (1, 2, 2, 2, 3, 3, 3, 4)
 _THINGS = ("{thing}", "{thing}", "{thing}", "{thing}s")
 
 
 def _word(random: Random) -> str:
-    syllables = (random.choice("bdfgjklmprstvw") + random.choice("aeiou") for _ in range(random.randint(2, 4)))
+    syllables = (random.choice("bdfgjklmprstvw") + random.choice("aeiou") for _ in range(random.choice(_SYLLABLES)))
     return ("".join(syllables) + random.choice(("", "n", "r", "k"))).capitalize()
 
 
-def _filled(template: str, values: dict[str, str], random: Random) -> Example:
+def _no_name(slot: str, words: list[str], random: Random) -> str:
+    """An everyday word, one of the corpus's `words` or an invented one, capitalised unless the slot is `word`."""
+    choices = [random.choice(EVERYDAY_WORDS), random.choice(words), _word(random)]
+    chosen = choices[0] if slot == "everyday" else random.choice(choices)
+    return chosen.lower() if slot == "word" else chosen.capitalize()
+
+
+def _filled(template: str, values: dict[str, str], words: list[str], random: Random) -> Example:
     text, spans = "", []
     for place, part in enumerate(re.split(r"\{(\w+)\}", template)):
         if place % 2 == 0:
             text += re.sub("#", lambda _: str(random.randrange(10)), part)
             continue
-        value = _filled(random.choice(SHAPES[part]), values, random)[0] if part in SHAPES else values.get(part)
-        value = _word(random) if value is None else value
+        value = _filled(random.choice(SHAPES[part]), values, words, random)[0] if part in SHAPES else values.get(part)
+        value = _no_name(part, words, random) if value is None else value
         if part in SHAPES or part in _NAME_SLOTS:
             spans.append((len(text), len(text) + len(value), part if part in SHAPES else "name"))
         text += value
@@ -70,6 +114,7 @@ def _filled(template: str, values: dict[str, str], random: Random) -> Example:
 
 
 def _sentence(phrase: str, words: list[str], random: Random) -> str:
+    words = random.choice([words, EVERYDAY_WORDS])
     before, after = (random.choices(words, k=random.randrange(4)) for _ in range(2))
     sentence = " ".join([*before, phrase, *after])
     return sentence[0].upper() + sentence[1:] + random.choice((". ", ". ", ".\n", "\n"))
@@ -77,20 +122,26 @@ def _sentence(phrase: str, words: list[str], random: Random) -> str:
 
 def invent_example(background: str, random: Random) -> Example:
     """A text with the spans of its personal data: `background` among invented sentences, padded with its words."""
-    first, last = _word(random), _word(random)
-    values = {"first": first, "last": last, "full": f"{first} {last}", "background": background}
-    values["email"] = f"{first}{random.choice('._')}{last}@example.org".lower()
-    values["thing"] = " ".join(_word(random) for _ in range(random.choice((1, 1, 2))))
+    words = [word for word in background.split() if word.isalpha() and word.islower()] + [_word(random).lower()]
+    is_common = random.random() < 0.35
+    first, last = random.choice(GIVEN_NAMES).capitalize() if is_common else _word(random), _word(random)
+    values = {"first": first, "last": last, "full": f"{first} {last}"}
+    introduction = random.choice(INTRODUCTIONS)
+    if is_common and random.random() < 0.7:
+        introduction = random.choice(NEUTRAL).format(random.choice(("{first}", "{full}")))
+    if random.random() < 0.1:
+        introduction = random.choice(_CUED_INTRODUCTIONS)
+        values = {slot: name.lower() for slot, name in values.items()}
+    values |= {"background": background, "email": f"{first}{random.choice('._')}{last}@example.org".lower()}
+    values["thing"] = " ".join(_no_name("thing", words, random) for _ in range(random.choice((1, 1, 2))))
     values["code"] = random.choice((str.lower, str.upper))(random.randbytes(random.randint(2, 12)).hex())
 
-    phrases = [random.choice(NUMBERS), random.choice(HEADINGS + DETAILS)]
+    phrases = [random.choice(NUMBERS), random.choice(HEADINGS + DETAILS), random.choice(FALSE_CUES)]
     phrases += [random.choice(NEUTRAL).format(thing) for thing in random.choices(_THINGS, k=random.choice(_REPEATS))]
     if random.random() < 0.8:
-        introduction = random.choice(INTRODUCTIONS)
         known = [slot for slot in ("{first}", "{last}") if slot in introduction] or ["{first}", "{last}", "{full}"]
         mentions = random.choices(known, k=random.choice(_REPEATS))
         phrases += [introduction, *(random.choice(NEUTRAL).format(mention) for mention in mentions)]
-    words = [word for word in background.split() if word.isalpha() and word.islower()] + [_word(random).lower()]
     sentences = ["{background}\n", *(_sentence(phrase, words, random) for phrase in phrases)]
     random.shuffle(sentences)
-    return _filled("".join(sentences), values, random)
+    return _filled("".join(sentences), values, words, random)

@@ -1,6 +1,7 @@
 """All people, addresses and numbers in here are made up for the tests."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -98,6 +99,50 @@ def test_accuracy_on_unseen_invented_mentions(tagger):
     assert 2 * len(found & truth) / (len(found) + len(truth)) > 0.9
 
 
+def test_short_names_get_skip_edges_too(tagger):
+    assert tagged("Dr. Wu came in. Later we spoke with Wu about it.", tagger) == [("name", "Wu")] * 2
+
+
+def test_a_corpus_of_long_paragraphs_is_learned_from(spark, monkeypatch):
+    random, learned = Random(6), []
+    paragraphs = [prose(random, 400) for _ in range(5)] + ["".join(random.choices("日本語", k=1000))]
+    monkeypatch.setattr(pii, "invent_example", lambda line, _: learned.append(line) or (line + " Roe", []))
+    pii.fit(documents(spark, paragraphs), examples=60)
+    assert sorted("".join(learned).replace(" ", "")) == sorted("".join(paragraphs).replace(" ", ""))
+
+
+# Written by hand, in none of the phrases that the tagger learns from. Brackets mark the names.
+ANNOTATED = """
+[John Smith] was born in 1980 and works with [Maria Garcia].
+hello, my name is [john smith] and i need help
+The committee elected [Laura Brennan] as chair. [Brennan] thanked [Omar Haddad] for his years of service.
+Yesterday [Priya Raman] presented the Quarterly Review, and afterwards [Raman] took questions.
+According to [Thomas Keller], sales in Northern Europe doubled.
+[Sarah] and [David] moved to Lisbon last spring.
+Please forward the contract to Ms. [Adeyemi]; [Adeyemi] signs for the Finance Department.
+Our neighbour [Ingrid Solberg] keeps bees.
+When [Kevin O] left, [Nkechi] stayed on.
+The goal was scored by [Diego Morales] after a pass from [Tanaka].
+Contact Customer Support if the Reset button does not work.
+Called when the instance is created. See the section on Special Methods. Returns None otherwise.
+If the name is not found in the current scope, a NameError is raised.
+The United Nations met in New York on Monday, and the Security Council voted on Friday.
+Dear Customer, your Premium Account expires in March.
+Python and Java are both taught at Stanford University.
+"""
+
+
+def test_precision_and_recall_on_text_written_by_hand(tagger):
+    found, truth = Counter(), Counter()
+    for line in ANNOTATED.strip().splitlines():
+        truth.update((line, name) for name in re.findall(r"\[(.*?)\]", line))
+        found.update((line, span) for _, span in tagged(re.sub(r"[][]", "", line), tagger))
+    right = (found & truth).total()
+    assert right >= 0.9 * found.total() and right >= 0.75 * truth.total()
+    assert {"John Smith", "Maria Garcia", "john smith"} <= {name for _, name in found}
+    assert all("[" in line for line, _ in found)
+
+
 def test_odd_rows_and_redaction(spark, tagger):
     docs = odd_documents(spark)
     assert [row.spans for row in pii.find_personal_data(docs, tagger).collect()] == [[]] * docs.count()
