@@ -1,6 +1,6 @@
 """Toxicity from a weighted lexicon, matched by Aho-Corasick in text whose disguises have been folded away.
 
-A text's evidence is the sum of the weights of its matches, scaled by the inverse square root of its length, and
+A text's evidence is the sum of the weights of its matches, scaled by a bounded factor that falls with its length, and
 its score is the logistic function of that. A word that is repeated counts with the root of its repeats, and
 matches inside an exception phrase do not count. `fit` learns further terms and all weights from labels.
 """
@@ -36,6 +36,9 @@ INSULTS = (
     "piece of shit", "scum", "scumbag*", "shut up", "stupid*", "trash", "worthless",
 )
 
+# Those of them that are also everyday words, so that one alone does not make a text toxic.
+MILD_INSULTS = ("clown", "disgusting", "loser", "losers", "pathetic", "scum", "trash", "worthless")
+
 # Harmless phrases that contain one of the insults.
 EXCEPTIONS = (
     "circus clown*", "clown fish*", "idiot proof", "idiotyp*", "pathetic fallacy", "pond scum", "soap scum",
@@ -62,7 +65,10 @@ _INVISIBLE = 0
 
 # Weights are log-odds for one match in a text of this many words.
 _USUAL_WORDS = 300
-_SEED_WEIGHT = 4.0
+_SEED_WEIGHT = 4.5
+_MILD_WEIGHT = 2.5
+# In the shortest texts a match counts this much more, and in the longest this much less.
+_LENGTH_EFFECT = 0.5
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A term may be learned if toxic examples use it this many times as often as clean ones.
 _MIN_LIFT = 3
@@ -81,11 +87,16 @@ def _skeleton(character: str) -> int:
 
 
 def _spell_out(text: str) -> str:
-    """Read digits and signs as letters in words that have a letter. Signs around a word only decorate it."""
+    """Read digits and signs as letters in words that have a letter. Signs around a word only decorate it.
+
+    An exclamation mark within a word may also part two words, so both readings are given.
+    """
     parts, done = [], 0
     for found in _SUBSTITUTED.finditer(text):
         start = text.rfind(" ", done, found.start()) + 1
         word = _DECORATION.sub(" ", text[start : found.end()])
+        if "!" in word:
+            word = f"{word} {word.replace('!', ' ')}"
         parts += text[done:start], word.translate(_AS_LETTERS) if any(map(str.isalpha, word)) else word
         done = found.end()
     return "".join([*parts, text[done:]])
@@ -111,7 +122,7 @@ class Lexicon:
     bias: float = -5.0
 
 
-SEED_LEXICON = Lexicon(dict.fromkeys(INSULTS, _SEED_WEIGHT))
+SEED_LEXICON = Lexicon(dict.fromkeys(INSULTS, _SEED_WEIGHT) | dict.fromkeys(MILD_INSULTS, _MILD_WEIGHT))
 
 
 class _Matcher:
@@ -146,7 +157,7 @@ class _Matcher:
 
 
 def _length_factor(words: list[str]) -> float:
-    return sqrt(_USUAL_WORDS / max(1, len(words)))
+    return 1 + _LENGTH_EFFECT * (_USUAL_WORDS - len(words)) / (_USUAL_WORDS + len(words))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -172,7 +183,11 @@ def toxicity(lexicon: Lexicon) -> Column:
 
 
 def score(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
-    """`docs` with the `score` and matched `terms` of each whole text. A null or empty text has no match."""
+    """`docs` with the `score` and matched `terms` of each whole text. A null or empty text has no match.
+
+    Every row gives one row, also a repeated one, and an empty table none. A very long text is scored whole, with
+    memory in proportion to its length.
+    """
     return with_fields(docs, toxicity(lexicon), "score", "terms")
 
 

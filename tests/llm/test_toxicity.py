@@ -21,6 +21,7 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
         "such a 1o$er": ["loser"],
         "p@thetic, worthle$$": ["pathetic", "worthless"],
         "mоrоn": ["moron"],
+        "you moron!you stup!d": ["moron", "stupid*"],
         "ｓｔüp\u200bid": ["stupid*"],
         "scum$$$ @clown": ["clown", "scum"],
         "just SHUT,\n up": ["shut up"],
@@ -32,6 +33,11 @@ def test_disguises_are_seen_through_and_exceptions_respected(spark):
     assert column(toxicity.score(documents(spark, cases)), "terms") == list(cases.values())
 
 
+def test_length_neither_makes_nor_hides_toxicity(spark):
+    texts = ["He emptied the trash.", "You idiot.", f"Shut up, moron. {prose(Random(3), 2000)}"]
+    assert column(toxicity.drop_toxic(documents(spark, texts)), "text") == texts[:1]
+
+
 def test_capitals_fold_like_their_small_homoglyphs():
     assert toxicity.fold(["ГУПА"]) == toxicity.fold(["гупа"]) == [["ryna"]]
 
@@ -44,7 +50,7 @@ def test_scores_equal_plain_counting(spark):
         pairs = list(zip(["", *words], words, strict=False))
         weight = 1.5 * sqrt(words.count("ba") - pairs.count(("ku", "ba"))) + 3.0 * sqrt(pairs.count(("ka", "ka")))
         weight += 0.25 * sum(sqrt(words.count(word)) for word in set(words) if word.startswith("do"))
-        expected.append(1 / (1 + exp(-lexicon.bias - weight * sqrt(300 / len(words)))))
+        expected.append(1 / (1 + exp(-lexicon.bias - weight * (0.5 + 300 / (300 + len(words))))))
     assert column(toxicity.score(documents(spark, texts), lexicon), "score") == pytest.approx(expected)
 
 
@@ -68,7 +74,8 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     for labels in ([], [0] * 8, [1] * 8):
         assert toxicity.fit(docs, labels_of(spark, labels)) == toxicity.SEED_LEXICON
-    assert toxicity.fit(documents(spark, ["trash"]), labels_of(spark, [0])).weights["trash"] < 1
+    demoted = toxicity.fit(documents(spark, ["trash"]), labels_of(spark, [0]))
+    assert demoted.weights["trash"] < 0.75 * toxicity.SEED_LEXICON.weights["trash"]
     assert [(row.score < 0.01, row.terms) for row in toxicity.score(docs).collect()] == [(True, [])] * docs.count()
     assert toxicity.drop_toxic(docs).collect() == docs.collect()
     assert toxicity.score(docs.limit(0)).count() == 0
