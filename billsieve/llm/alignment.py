@@ -259,7 +259,9 @@ def _describe(aligned: _Aligned, identity: np.ndarray, pairs: np.ndarray, scores
     return pa.StructArray.from_arrays(columns, [*_NUMBERS, "groups", "unknown"])
 
 
-def align(docs: DataFrame, pair: TokenizerPair, links: DataFrame | None = None, max_pairs: int = MAX_PAIRS) -> DataFrame:
+def align(
+    docs: DataFrame, pair: TokenizerPair, links: DataFrame | None = None, max_pairs: int = MAX_PAIRS
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, its `groups` like `a1,a2|b1;a3|b2,b3`, and these numbers.
 
     - `n_a`, `n_b`, `n_groups`, `n_links`: its tokens on either side, groups and links
@@ -289,7 +291,8 @@ def align(docs: DataFrame, pair: TokenizerPair, links: DataFrame | None = None,
             yield _describe(aligner(texts), tokenizers.identity, *table)
 
     returns = ", ".join([*(f"{name} long" for name in _NUMBERS), "groups string, unknown array<long>"])
-    rows = docs.select("doc_id", map_texts(align_texts, returns, SLICE_BYTES).alias("found")).select("doc_id", "found.*")
+    found = map_texts(align_texts, returns, SLICE_BYTES)
+    rows = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
     if distinct <= max_pairs:
         return rows.drop("unknown")
 

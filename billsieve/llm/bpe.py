@@ -119,7 +119,11 @@ def tree_encoder(vocabulary: Vocabulary) -> Encoder:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`docs` with the `ids` of each whole text, row by row. A null or empty text has no ids."""
+    """`docs` with the `ids` of each text. A null or empty text has no ids.
+
+    Every row gives one row, also a repeated one, and an empty table none. A very long text is encoded whole, with
+    memory in proportion to its length.
+    """
 
     def encode_texts(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(tree_encoder(vocabulary), parts)

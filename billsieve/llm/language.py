@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named, stack
@@ -327,6 +327,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Adds `lang_pred`, its probability `score`, its `cross_entropy` in bits per character, and `rejected` for a
     text that even this language explains badly. Ties go to the language that sorts first. A text that is null
     or has no letter is 'und' and rejected, with score 0, and so is every text if no language was learned.
+    A very long text is scored whole, with memory in proportion to its length. An empty table gives no rows.
     """
     name = spare_name(docs, "measured")
     measured = F.col(name)

@@ -157,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Null and empty texts have the fingerprint zero and link like any other. Repeated rows stay repeated. A row
     without doc_id links others, and its component_id is null only if it reaches no doc_id. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A very long text counts whole, with memory in proportion to its length.
     """
     prints = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     grouped = group_fingerprints(prints, max_distance)

@@ -88,6 +88,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     A null or empty text is just the end id. Null doc ids come first, rows with the same doc_id are all written,
     in the order of a hash of their texts, and other columns are ignored. An empty table gives an empty index.
+    A very long text is encoded whole and lies in one frame, with memory in proportion to its length.
     The folder may be on any file system that both Spark and PyArrow support.
     """
     spark = docs.sparkSession

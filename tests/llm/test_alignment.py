@@ -98,7 +98,8 @@ def test_query_equals_walking_whole_texts(spark, sample_root):
 def test_odd_rows(spark, pair):
     docs = odd_documents(spark)
     given = docs.select("doc_id", "text").collect()
-    expected = [(row.doc_id, *rest) for row, rest in zip(given, plain_alignment([r.text for r in given])[0], strict=True)]
+    walked, _ = plain_alignment([row.text for row in given])
+    expected = [(row.doc_id, *rest) for row, rest in zip(given, walked, strict=True)]
     assert Counter(map(tuple, alignment.align(docs, pair).collect())) == Counter(expected)
     assert alignment.align(docs.limit(0), pair).count() == 0
     assert alignment.align(docs.where("text IS NULL"), pair).collect() == [(0, 0, 0, 0, 0, 0, 0, "")]

@@ -30,7 +30,11 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     docs = odd_documents(spark)
     folder = write_corpus(spark, tmp_path, docs)
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
-    assert [len(result.collect()) for result in results] == [12, 9, 12, 12, 12]
+    given, (harmless, unique, unleaked, masked, encoded) = docs.collect(), [result.collect() for result in results]
+    assert harmless == unleaked == given
+    assert sorted(unique, key=str) == sorted({row for row in given if row.doc_id not in (1, 2)}, key=str)
+    assert [row.text for row in masked] == ["[SECRET]" if row.doc_id == 7 else row.text for row in given]
+    assert [row.ids for row in encoded] == [library_ids(row.text or "") for row in given]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
 
