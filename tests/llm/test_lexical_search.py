@@ -56,10 +56,13 @@ def test_bounds_skip_most_of_the_tree(monkeypatch):
     tree, visited = tree_of(paths), []
     bounds = tree.bounds
     monkeypatch.setattr(tree, "bounds", lambda nodes, *query: visited.extend(nodes) or bounds(nodes, *query))
-    best = tree.search(np.array([1, 150, 170]), np.array([1, 900, 900]), Ranking(), 3)
+    terms, weights = np.array([1, 150, 170]), np.array([1, 900, 900])
+    best = tree.search(terms, weights, Ranking(), 3)
     by_score = sorted(range(5000), key=lambda doc: (-len({150, 170} & set(paths[doc])), 1 not in paths[doc], doc))
     assert best.doc_ids.tolist() == by_score[:3]
-    assert sum(node < tree.leaves for node in visited) < 500
+    # No search can avoid the children of the forks whose bounds reach the last score.
+    promising = bounds(np.arange(tree.root + 1), terms, weights) >= best.scores[-1]
+    assert len(visited) < 1.5 * np.diff(tree.child_bounds)[promising].sum() < tree.root / 4
 
 
 @pytest.mark.parametrize(("block_bytes", "tree_terms"), [(900, 60), (2**22, 2**19)])
