@@ -1,158 +1,122 @@
 """Which sets of partial invoices and credit memos settle which sets of receipts.
 
-A *settlement* is a set of invoices, credit memos and receipts of one order and SKU in which the units billed,
-less those credited, equal the units received. One rule holds for order lines of any size: the sets with the fewest
-documents per side are taken first, the oldest documents of a quantity go first, and the search ends only when no
-set of the open documents balances.
+A *settlement* is a set of documents of one order and SKU whose units add up to zero: what was billed, less what was
+credited, equals what was received. Documents are taken in the order of their dates, and each settles at once with
+open ones if it can. Of several ways to do so, that with the earliest last document wins, then the earliest
+next-to-last, and so on. One rule holds for order lines of any size.
 
-The search sees each distinct quantity of an order line once, with its number of documents, and never the documents
-themselves. Its work grows with those quantities and with the totals that they can reach.
+This is subset sum. Reachable totals are kept as bit sets, so time and memory grow with the range of totals that can
+still lead to a balance, and not with the number of subsets.
 """
 
-from collections import Counter
-from decimal import Decimal
-from typing import NamedTuple
+from collections.abc import Sequence
+from math import gcd
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions import money
-from billsieve.functions.sql import first_match, literal, named
-from billsieve.operators.balances import RECEIVED_UNITS
-from billsieve.operators.rollups import eligible_credits, eligible_invoices, eligible_receipts, with_exact_price
-from billsieve.operators.skew import running_totals, spread_join
+from billsieve.functions.sql import named, stack
+from billsieve.operators.rollups import eligible_credits, eligible_invoices, eligible_receipts
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.schemas import ORDER_LINE
-from billsieve.storage import materialize
 
-_UNDATED = 10**9
-_IS_RECEIPT = "kind = 'RECEIPT'"
-_SHARES = "array<struct<quantity: {}, earlier: bigint, per_set: bigint, sets: bigint, first_set: bigint>>"
-
-_OUTCOME = {
-    "state": first_match([("OPEN", "settlement IS NULL"), ("SETTLED", "has_receipt")], otherwise="REVERSED"),
-    "amount_gap": "nvl2(settlement, billed_beyond, NULL)",
-}
-
-
-class Share(NamedTuple):
-    """After the `earlier` documents of a `quantity`, `per_set` go to each of `sets` settlements from `first_set` on."""
-
-    quantity: Decimal
-    earlier: int
-    per_set: int
-    sets: int
-    first_set: int
-
-
-def _sets_by_total(stock: dict[int, int], most: int, limit: int) -> dict[int, tuple[int, ...]]:
-    """For each total up to `limit` that at most `most` documents of one side reach, a smallest set that does."""
-    smallest: dict[int, tuple[int, ...]] = {}
-    growing: dict[int, tuple[int, ...]] = {0: ()}
-    for quantity, documents in stock.items():
-        for _ in range(min(documents, most, limit // abs(quantity))):
-            for total, members in list(growing.items()):
-                reached = total + abs(quantity)
-                if reached <= limit and (reached not in smallest or len(members) + 1 < len(smallest[reached])):
-                    smallest[reached] = (*members, quantity)
-                    if len(members) + 1 < most:
-                        growing[reached] = smallest[reached]
-    return smallest
-
-
-def _plainest_balancing_sets(stock: Counter[int], most: int) -> list[Counter[int]]:
-    """Among the balancing sets with at most `most` documents per side, one of the smallest for each total."""
-    sides = [{quantity: left for quantity, left in stock.items() if left and quantity * sign > 0} for sign in (1, -1)]
-    limit = min(sum(abs(quantity) * left for quantity, left in side.items()) for side in sides)
-    owed, covered = (_sets_by_total(side, most, limit) for side in sides)
-    sets = [owed[total] + covered[total] for total in sorted(owed.keys() & covered.keys())]
-    fewest = min(map(len, sets), default=0)
-    return [Counter(members) for members in sets if len(members) == fewest]
-
-
-def settle(quantities: list[Decimal], documents: list[int]) -> list[Share]:
-    """Share out an order line's documents, given how many it has of each quantity.
-
-    Quantities that are billed are positive, and those that are credited or received negative.
-    """
-    whole = dict(sorted(zip(map(int, quantities), map(int, documents), strict=True)))
-    stock, shares, number, most = Counter(whole), [], 1, 1
-    while True:
-        found = _plainest_balancing_sets(stock, most)
-        for members in found:
-            if sets := min(stock[quantity] // per_set for quantity, per_set in members.items()):
-                for quantity, per_set in members.items():
-                    shares.append(Share(Decimal(quantity), whole[quantity] - stock[quantity], per_set, sets, number))
-                    stock[quantity] -= per_set * sets
-                number += sets
-        if not found:
-            if most >= stock.total() - 1:
-                return shares
-            most *= 2
+# A set of totals maps the number of each stretch of so many totals to their bits. Empty stretches are left out.
+_STRETCH = 2**13
+_WHOLE_STRETCH = 2**_STRETCH - 1
+
+
+def _holds(totals: dict[int, int], total: int) -> bool:
+    stretch, bit = divmod(total, _STRETCH)
+    return bool(totals.get(stretch, 0) >> bit & 1)
+
+
+def _newly_reached(totals: dict[int, int], units: int, useful: range) -> dict[int, int]:
+    """The totals in `useful` stretches that one more document of so many units adds."""
+    (stretches, bits_over), new = divmod(units, _STRETCH), {}
+    for stretch, bits in totals.items():
+        moved = bits << bits_over
+        for place, piece in (stretch + stretches, moved & _WHOLE_STRETCH), (stretch + stretches + 1, moved >> _STRETCH):
+            if place in useful and (piece := piece & ~totals.get(place, 0)):
+                new[place] = new.get(place, 0) | piece
+    return new
+
+
+def _earliest_set(units: Sequence[int], target: int) -> list[int]:
+    """The places of the earliest set of `units` that adds up to `target`, which is not zero. Empty if none does."""
+    factor = gcd(*units)
+    if target % factor:
+        return []
+    units, target = [one // factor for one in units], target // factor
+    to_gain, to_lose = sum(one for one in units if one > 0), sum(one for one in units if one < 0)
+    totals, first_reached = {0: 1}, []
+    for one in units:
+        to_gain, to_lose = to_gain - max(one, 0), to_lose - min(one, 0)
+        useful = range((target - to_gain) // _STRETCH, (target - to_lose) // _STRETCH + 1)
+        first_reached.append(new := _newly_reached(totals, one, useful))
+        if _holds(new, target):
+            break
+        totals = {place: totals.get(place, 0) | new.get(place, 0) for place in totals | new if place in useful}
+    places = []
+    for place in reversed(range(len(first_reached))):
+        if _holds(first_reached[place], target):
+            places.append(place)
+            target -= units[place]
+    return places
+
+
+def settle(units: Sequence[int]) -> list[int | None]:
+    """For an order line's documents in their order, the number of each one's settlement, or None if it stays open."""
+    numbers, waiting, made = [None] * len(units), {}, 0
+    open_units = {True: 0, False: 0}
+    for place, one in enumerate(units):
+        partners = _earliest_set(list(waiting.values()), -one) if 0 < abs(one) <= open_units[one < 0] else []
+        if partners:
+            made, places = made + 1, list(waiting)
+            numbers[place] = made
+            for partner in map(places.__getitem__, partners):
+                numbers[partner] = made
+                open_units[units[partner] > 0] -= abs(waiting.pop(partner))
+        elif one:
+            waiting[place] = one
+            open_units[one > 0] += abs(one)
+    return numbers
+
+
+def _settle_lines(lines: pa.Array) -> pa.Array:
+    return pa.array([units and settle(list(map(int, units))) for units in lines.to_pylist()], pa.list_(pa.int32()))
 
 
 def _documents(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """Units and amount per order line and invoice, credit memo or receipt export of a day."""
-
-    def movements(rows: DataFrame, kind: str, **columns: str) -> DataFrame:
-        return with_exact_price(rows).select(*ORDER_LINE, *named(kind=literal(kind), **columns))
-
-    bill = {"document_date": "invoice_date", "document": "invoice_number"}
-    export = {"document_date": "receipt_date", "document": "filename"}
-    invoices, credits = eligible_invoices(lines, rules), eligible_credits(lines, rules)
-    goods = eligible_receipts(receipts, rules).where("po_number IS NOT NULL AND received > 0 AND uom_quantity > 0")
-    return (
-        movements(invoices, "INVOICE", **bill, units="quantity", amount="quantity * price")
-        .union(movements(credits, "CREDIT", **bill, units="-abs(bigint(quantity))", amount="-abs(quantity * price)"))
-        .union(movements(goods, "RECEIPT", **export, units=RECEIVED_UNITS, amount="received * price"))
-        .groupBy(*ORDER_LINE, "kind", "document_date", "document")
-        .agg(*named(units="sum(units)", amount=money.to_cents("coalesce(sum(amount), 0)")))
-        .where("units <> 0")
-    )
-
-
-def _net(column: str) -> str:
-    """Aggregate: what was billed less what was received."""
-    return f"sum(IF({_IS_RECEIPT}, -{column}, {column}))"
-
-
-def _search(documents: DataFrame) -> DataFrame:
-    """Documents with their `settlement`, and its `has_receipt` and `billed_beyond`."""
-    alike, same_set = (*ORDER_LINE, "quantity"), (*ORDER_LINE, "settlement")
-    signed = documents.select(
-        "*", *named(quantity=f"IF({_IS_RECEIPT}, -units, units)", day_no=f"nvl(unix_date(document_date), {_UNDATED})")
-    )
-    find_shares = F.udf(settle, _SHARES.format(dict(signed.dtypes)["quantity"]), useArrow=True)
-    shares = (
-        signed.groupBy(*alike)
-        .count()
-        .groupBy(*ORDER_LINE)
-        .agg(*named(stock="collect_list(struct(quantity, count))"))
-        .select(*ORDER_LINE, F.inline(find_shares("stock.quantity", "stock.count")))
+    """The units of each order line per day, kind and file. Those that are billed are positive."""
+    bill = ("invoice_date AS doc_date", "doc_type AS kind", "filename")
+    goods = ("receipt_date AS doc_date", "'RECEIPT' AS kind", "filename", "-bigint(received) * uom_quantity AS units")
+    movements = stack(
+        eligible_invoices(lines, rules).selectExpr(*ORDER_LINE, *bill, "bigint(quantity) AS units"),
+        eligible_credits(lines, rules).selectExpr(*ORDER_LINE, *bill, "-abs(bigint(quantity)) AS units"),
+        eligible_receipts(receipts, rules).where("po_number IS NOT NULL").selectExpr(*ORDER_LINE, *goods),
     )
-    oldest_first = running_totals(signed, alike, ["day_no", "kind", "document"], place="1")
-    numbered = materialize(
-        spread_join(oldest_first, shares, alike, "left", where="place - earlier BETWEEN 1 AND per_set * sets").select(
-            *documents.columns, *named(settlement="int(first_set + (place - earlier - 1) div per_set)")
-        )
-    )
-    totals = named(has_receipt=f"max({_IS_RECEIPT})", billed_beyond=_net("amount"))
-    settlements = numbered.where("settlement IS NOT NULL").groupBy(*same_set).agg(*totals)
-    return spread_join(numbered, settlements, same_set, "left")
+    units = named(units="nvl(sum(CAST(units AS DECIMAL(19, 0))), 0)")
+    return movements.groupBy(*ORDER_LINE, "doc_date", "kind", "filename").agg(*units)
 
 
 def match_split_billing(lines: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per order line and document that moves units, with the settlement that it belongs to.
+    """One row per document, with its signed `units` and its `settlement_no` within the order line, null if it is open.
 
-    `settlement` numbers the sets within an order line. `state` is 'SETTLED' if bills meet receipts, 'REVERSED'
-    if credits cancel invoices, and 'OPEN' for a document in no set. `amount_gap` is what the whole set billed
-    beyond the value of its receipts.
+    A document is the rows of an order line that share their date, their `kind` (the document type, or 'RECEIPT') and
+    their file, and that is also their order, with nulls last. Each settlement depends on all before it, so one task
+    works through an order line's documents. Units beyond 64 bits are settled exactly but shown as null.
     """
-    documents = _documents(lines, receipts, rules)
-    totals = named(size="count(*)", net=_net("units"), has_receipt=f"max({_IS_RECEIPT})", billed_beyond=_net("amount"))
-    sized = materialize(spread_join(documents, documents.groupBy(*ORDER_LINE).agg(*totals), ORDER_LINE))
+    in_order = "struct(isnull(doc_date) AS undated, doc_date, kind, isnull(filename) AS unnamed, filename, units)"
+    gathered = named(documents=f"sort_array(collect_list({in_order}))", two_sided="min(units) < 0 AND max(units) > 0")
+    order_lines = _documents(lines, receipts, rules).groupBy(*ORDER_LINE).agg(*gathered)
     # Most order lines have one invoice and one receipt, which either balance or do not.
-    plain = sized.where("size <= 2").select("*", *named(settlement="IF(net = 0, 1, NULL)"))
-    searched = _search(sized.where("size > 2").select(*documents.columns))
-    columns = [*documents.columns, "settlement", *named(**_OUTCOME)]
-    return plain.select(*columns).union(searched.select(*columns))
+    is_pair = "two_sided AND size(documents) = 2 AND documents[0].units + documents[1].units = 0"
+    to_search = F.expr("IF(two_sided AND size(documents) > 2, documents.units, NULL)")
+    numbered = f"arrays_zip(documents, IF({is_pair}, array(1, 1), nvl(searched, array())))"
+    shown = ("doc.doc_date", "doc.kind", "doc.filename", "try_cast(doc.units AS BIGINT) AS units", "settlement_no")
+    return (
+        order_lines.withColumn("searched", F.arrow_udf(_settle_lines, "array<int>")(to_search))
+        .selectExpr(*ORDER_LINE, f"inline({numbered}) AS (doc, settlement_no)")
+        .selectExpr(*ORDER_LINE, *shown)
+    )

@@ -50,8 +50,10 @@ def fifo_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_billing_match(spark: SparkSession, folder: str) -> DataFrame:
-    """The sets of partial invoices and credit memos that settle sets of receipts, and what stays open."""
-    return money.as_doubles(settlement.match_split_billing(*stored_tables(spark, folder)))
+    """The sets of invoices and credit memos that settle sets of receipts, standing orders included."""
+    data = Dataset(spark, folder)
+    lines, receipts = data.invoice_lines.union(data.instalment_lines), data.po_receipts.union(data.instalment_receipts)
+    return settlement.match_split_billing(lines, receipts)
 
 
 def duplicate_invoice_files(spark: SparkSession, folder: str) -> DataFrame:

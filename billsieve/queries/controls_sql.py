@@ -170,3 +170,15 @@ medians AS (
 SELECT filename, po_number, invoice_date, sku, measure_unit, unit_price, twice / 2000000 AS median_price, peers,
        2 * price / twice AS ratio
 FROM priced JOIN medians USING (sku, measure_unit) WHERE peers >= 5 AND (price >= twice OR 4 * price <= twice)"""
+
+# The documents that split billing settles, in their order. SQL cannot state the settlements themselves.
+SETTLEMENT_DOCUMENTS = """
+SELECT po_number, sku, doc_date, kind, filename, coalesce(sum(units), 0) AS units
+FROM (SELECT po_number, sku, invoice_date AS doc_date, doc_type AS kind, filename,
+             if(doc_type = 'DI', quantity, -abs(quantity::BIGINT)) AS units
+      FROM (FROM invoice_lines UNION ALL FROM instalment_lines)
+      WHERE doc_type IN ('DI', 'CR') AND lower(po_number) <> 'christmas'
+      UNION ALL
+      SELECT po_number, sku, receipt_date, 'RECEIPT', filename, -(received::BIGINT) * uom_quantity
+      FROM (FROM po_receipts UNION ALL FROM instalment_receipts))
+WHERE po_number IS NOT NULL AND sku <> '0' GROUP BY ALL ORDER BY ALL NULLS LAST"""

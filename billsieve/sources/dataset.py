@@ -1,4 +1,4 @@
-"""A folder that holds the five input tables as `<name>.parquet`."""
+"""A folder that holds the input tables as `<name>.parquet`."""
 
 from dataclasses import dataclass
 
@@ -42,6 +42,16 @@ class Dataset:
         """Stored order lines with what was received."""
         return self._read("po_receipts", schemas.PO_RECEIPTS)
 
+    @property
+    def instalment_lines(self) -> DataFrame:
+        """The stored invoice lines of standing orders, which are billed in instalments."""
+        return self._read("instalment_lines", schemas.INVOICE_LINES)
+
+    @property
+    def instalment_receipts(self) -> DataFrame:
+        """The stored receipts of standing orders."""
+        return self._read("instalment_receipts", schemas.PO_RECEIPTS)
+
     @property
     def run_schedule(self) -> DataFrame:
         """One row per run of the whole job."""

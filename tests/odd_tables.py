@@ -20,6 +20,8 @@ TABLES = {
     "po_receipts": schemas.PO_RECEIPTS,
     "receipt_exports": schemas.RECEIPT_EXPORTS,
     "run_schedule": schemas.RUN_SCHEDULE,
+    "instalment_lines": schemas.INVOICE_LINES,
+    "instalment_receipts": schemas.PO_RECEIPTS,
 }
 
 ORDERS = [f"PO{number}" for number in range(1, 40)]
@@ -163,6 +165,8 @@ class _Maker:
         switches = ["N", "Y", None, "y", "N", "N", "Y", "N", "Y", "N"]
         return list(zip(self.random.sample(range(100), len(starts)), starts, switches, strict=True))
 
+    instalment_lines, instalment_receipts = invoice_lines, po_receipts
+
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write a dataset folder. A table that is not given is empty."""

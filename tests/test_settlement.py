@@ -1,13 +1,14 @@
-from collections import Counter, defaultdict
+import time
+from collections import defaultdict
 from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from billsieve.functions import money
 from billsieve.operators.settlement import match_split_billing, settle
-from billsieve.queries import controls
+from billsieve.queries import controls, controls_sql
 from tests.helpers import assert_rows, lines, receipts, rows_of, run_sql
 
 
@@ -18,50 +19,87 @@ def has_balancing_subset(signed: list[int]) -> bool:
     return 0 in totals
 
 
-def settlements(signed: list[int]) -> list[list[int]]:
-    stock, sets = Counter(signed), defaultdict(list)
-    for share in settle(list(stock), list(stock.values())):
-        for number in range(share.first_set, share.first_set + share.sets):
-            sets[number] += [int(share.quantity)] * share.per_set
-    return [sorted(members) for members in sets.values()]
+def settlements(signed: list[int]) -> dict[int | None, list[int]]:
+    sets = defaultdict(list)
+    for units, number in zip(signed, settle(signed), strict=True):
+        sets[number].append(units)
+    return sets
+
+
+def settle_by_trying_all_sets(signed: list[int]) -> list[int | None]:
+    """Read as binary numbers, sets ascend by their last document, then by the next-to-last, and so on."""
+    numbers, made = [None] * len(signed), 0
+    for members in range(1, 2 ** len(signed)):
+        places = [place for place in range(len(signed)) if members >> place & 1]
+        if all(signed[place] and not numbers[place] for place in places) and not sum(signed[p] for p in places):
+            made += 1
+            numbers = [made if place in places else number for place, number in enumerate(numbers)]
+    return numbers
+
+
+def settle_by_listing_totals(signed: list[int]) -> list[int | None]:
+    numbers, made = [None] * len(signed), 0
+    for last, units in enumerate(signed):
+        earliest = {0: ()}
+        for place in range(last):
+            if not numbers[place] and -units not in earliest:
+                earliest = {total + signed[place]: (*places, place) for total, places in earliest.items()} | earliest
+        if earliest.get(-units):
+            made += 1
+            for place in (*earliest[-units], last):
+                numbers[place] = made
+    return numbers
+
+
+@given(st.lists(st.tuples(st.integers(-6, 9), st.sampled_from([1, 1, 3000, 8192, 2**40 + 1])), max_size=9))
+def test_the_set_with_the_earliest_last_documents_is_settled_first(factors):
+    signed = [units * size for units, size in factors]
+    assert settle(signed) == settle_by_trying_all_sets(signed) == settle_by_listing_totals(signed)
 
 
 @given(st.integers(0, 40).flatmap(lambda n: st.lists(st.integers(-60, 90).filter(bool), min_size=n, max_size=n)))
 def test_settlements_balance_cannot_be_split_and_leave_nothing_that_balances(signed):
-    left_open = Counter(signed)
-    for members in settlements(signed):
+    sets = settlements(signed)
+    assert not has_balancing_subset(sets.pop(None, []))
+    for members in sets.values():
         assert sum(members) == 0
         assert not has_balancing_subset(members[1:])
-        left_open.subtract(members)
-    assert min(left_open.values(), default=0) >= 0
-    assert not has_balancing_subset(list(left_open.elements()))
 
 
 @pytest.mark.parametrize("bills", [12, 13, 200])
 def test_unrelated_bills_do_not_hide_a_settlement(bills):
-    assert settlements([3, *range(100, 98 + bills), 4, -7]) == [[-7, 3, 4]]
+    assert settlements([3, *range(100, 98 + bills), 4, -7])[1] == [3, 4, -7]
+
+
+@pytest.mark.parametrize("share", [1, 2])
+@pytest.mark.parametrize(("bills", "least", "most"), [(40, 1000, 50_000), (200, 1, 5000), (2000, 1, 500)])
+def test_many_different_bills_against_one_large_receipt_settle_quickly(bills, least, most, share):
+    billed = Random(1).choices(range(least, most), k=bills)
+    started = time.process_time()
+    assert sum(settlements([*billed, -sum(billed[::share])])[1][:-1]) == sum(billed[::share])
+    assert time.process_time() - started < 2
 
 
 def test_invoices_of_one_day_are_settled_one_by_one_and_the_oldest_first(spark):
-    later = {"invoice_number": "again", "invoice_date": date(2020, 2, 1)}
-    billed = lines(spark, later, {"invoice_number": "ten"}, {"invoice_number": "seven", "quantity": 7})
-    states = dict(rows_of(match_split_billing(billed, receipts(spark, {})), "document", "state"))
-    assert states == {"ten": "SETTLED", "r1.csv": "SETTLED", "seven": "OPEN", "again": "OPEN"}
+    later = {"filename": "again", "invoice_date": date(2020, 2, 1)}
+    billed = lines(spark, later, {"filename": "ten"}, {"filename": "seven", "quantity": 7})
+    numbers = dict(rows_of(match_split_billing(billed, receipts(spark, {})), "filename", "settlement_no"))
+    assert numbers == {"ten": 1, "r1.csv": 1, "seven": None, "again": None}
 
 
 def test_standing_orders_with_thousands_of_documents_leave_nothing_that_balances(spark, sample_root):
     tables = (spark.read.parquet(f"{sample_root}/sf0.1/instalment_{name}.parquet") for name in ("lines", "receipts"))
-    sets = defaultdict(list)
-    for *key, kind, units in rows_of(match_split_billing(*tables), "po_number", "sku", "settlement", "kind", "units"):
-        sets[*key].append(-units if kind == "RECEIPT" else units)
+    moving, sets = match_split_billing(*tables).where("units <> 0"), defaultdict(list)
+    for *key, units in rows_of(moving, "po_number", "sku", "settlement_no", "units"):
+        sets[*key].append(units)
     assert max(settlement or 0 for _, _, settlement in sets) > 500
     for (_, _, settlement), members in sets.items():
         assert sum(members) == 0 if settlement else not has_balancing_subset(members)
 
 
 def test_invoices_and_credits_settle_receipts_many_to_many(spark):
-    def bill(order, number, day, quantity, **more):
-        return {"po_number": order, "invoice_number": number, "invoice_date": day, "quantity": quantity, **more}
+    def bill(order, name, day, quantity, **more):
+        return {"po_number": order, "filename": name, "invoice_date": day, "quantity": quantity, **more}
 
     def goods(order, name, day, received, **more):
         return {"po_number": order, "filename": name, "receipt_date": day, "received": received, **more}
@@ -69,10 +107,11 @@ def test_invoices_and_credits_settle_receipts_many_to_many(spark):
     one, two, three = (date(2020, 1, day) for day in (1, 2, 3))
     billed = lines(
         spark,
-        bill("split", "a", one, 7, unit_price=3.0),
+        bill("split", "a", one, 7),
         bill("split", "stray", two, 50),
         bill("split", "b", None, 9),
         bill("split", "credit", three, 1, doc_type="CR"),
+        bill("split", "blank", one, None),
         bill("void", "c", one, 4),
         bill("void", "d", two, -4, doc_type="CR"),
         bill("packs", "e", one, 24),
@@ -81,29 +120,25 @@ def test_invoices_and_credits_settle_receipts_many_to_many(spark):
     received = receipts(
         spark,
         goods("split", "x", one, 10),
-        goods("split", "y", two, 5),
-        goods("packs", "z", two, 2, uom_quantity=12, unit_price=30.0),
+        goods("split", None, two, 5),
+        goods("packs", "z", two, 2, uom_quantity=12),
         goods("short", "w", one, 10),
     )
-    result = money.as_doubles(match_split_billing(billed, received))
+    settled = {"a": 7, "b": 9, "credit": -1, "x": -10, None: -5, "c": 4, "d": -4, "e": 24, "z": -24}
+    left_open = {"stray": 50, "blank": 0, "f": 9, "w": -10}
     assert_rows(
-        result.select("document", "settlement", "state", "amount_gap"),
-        [
-            *((document, 1, "SETTLED", 3.5) for document in ("a", "b", "credit", "x", "y")),
-            *((document, 1, "REVERSED", 0.0) for document in "cd"),
-            *((document, 1, "SETTLED", 0.0) for document in "ez"),
-            *((document, None, "OPEN", None) for document in ("stray", "f", "w")),
-        ],
+        match_split_billing(billed, received).select("filename", "units", "settlement_no"),
+        [*((*one, 1) for one in settled.items()), *((*one, None) for one in left_open.items())],
     )
 
 
-def test_query_keeps_all_received_units_and_its_settlements_balance(spark, folders):
-    all_received = """SELECT coalesce(sum(received::BIGINT * uom_quantity), 0) FROM po_receipts
-        WHERE po_number IS NOT NULL AND sku <> '0' AND received > 0 AND uom_quantity > 0"""
+def test_query_equals_settling_the_documents_of_the_sql_plainly(spark, folders):
     for folder in folders:
-        rows = rows_of(controls.split_billing_match(spark, folder), "po_number", "sku", "settlement", "kind", "units")
-        balances = defaultdict(int)
-        for *key, kind, units in rows:
-            balances[*key] += -units if kind == "RECEIPT" else units
-        assert all(balance == 0 for (_, _, settlement), balance in balances.items() if settlement)
-        assert [(sum(units for *_, kind, units in rows if kind == "RECEIPT"),)] == run_sql(folder, all_received)[1]
+        order_lines, expected = defaultdict(list), []
+        for document in run_sql(folder, controls_sql.SETTLEMENT_DOCUMENTS)[1]:
+            order_lines[document[:2]].append(document)
+        for documents in order_lines.values():
+            numbers = settle_by_listing_totals([units for *_, units in documents])
+            for (*key, units), number in zip(documents, numbers, strict=True):
+                expected.append((*key, units if -(2**63) <= units < 2**63 else None, number))
+        assert_rows(controls.split_billing_match(spark, folder), expected)
