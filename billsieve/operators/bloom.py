@@ -7,11 +7,12 @@ Singler, 2007). So it is built by one `bit_or` aggregate, and probed by one look
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.functions.sql import named
 
+SIZE_SETTING = "spark.billsieve.bloomFilterBytes"
 MAX_BYTES = 128 * 2**20
 
 # With the first number of bits per key, about 1 in 250 other keys passes. With the second, a third do.
@@ -22,24 +23,27 @@ _BITS = {f"_word{word}": f"shiftleft(1L, int(shiftright(_key_hash, {6 * word}) &
 _BLOCK_BYTES = 8 * len(_BITS)
 
 
-def is_worth_building(count: int, max_bytes: int = MAX_BYTES) -> bool:
-    """Whether a filter of `count` keys within `max_bytes` still stops most other keys."""
-    return count * _FEWEST_BITS_PER_KEY <= 8 * max_bytes
+def _max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SIZE_SETTING, str(MAX_BYTES)))
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The rows of `keys`, about `count` distinct ones, in at most `max_bytes`. That bounds what is broadcast.
+    """The rows of `keys`, of which there are about `count`. A count that is too low lets more other keys through.
 
-    A count that is too low, or too large for the size, only lets more other keys through.
+    The setting `spark.billsieve.bloomFilterBytes` (128 MB) bounds the filter, and so what is broadcast.
     """
 
     keys: DataFrame
     count: int
-    max_bytes: int = MAX_BYTES
 
     def sift(self, rows: DataFrame) -> DataFrame:
-        """All rows that agree with a key in its columns, which must have the same types, and a few others."""
+        """All rows that agree with a key in its columns, which must have the same types, and a few others.
+
+        If the keys are too many for the filter to stop most others, it is not built and all rows pass.
+        """
+        if self.count * _FEWEST_BITS_PER_KEY > 8 * _max_bytes(self.keys.sparkSession):
+            return rows
         blocks = self._hashed(self.keys).groupBy("_block").agg(*named(**{w: f"bit_or({b})" for w, b in _BITS.items()}))
         all_set = " AND ".join(f"{word} & {bit} <> 0" for word, bit in _BITS.items())
         blocks = F.broadcast(blocks.withColumnRenamed("_block", "_filled"))
@@ -47,6 +51,6 @@ class BloomFilter:
         return passed.drop("_key_hash", "_block")
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        size = min(ceil(self.count * _BITS_PER_KEY / 8), self.max_bytes)
+        size = min(ceil(self.count * _BITS_PER_KEY / 8), _max_bytes(self.keys.sparkSession))
         block = named(_block=f"pmod(xxhash64(_key_hash), {max(1, size // _BLOCK_BYTES)})")
         return rows.withColumn("_key_hash", F.xxhash64(*self.keys.columns)).select("*", *block)

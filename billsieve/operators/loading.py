@@ -5,15 +5,13 @@ does not use up its name, so the supplier can send a corrected one.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billsieve.functions import text
 from billsieve.functions.sql import first_match, named, stack
 from billsieve.operators import documents
-from billsieve.operators.skew import can_broadcast, key_set, looks_small, restrict, spread_join
+from billsieve.operators.skew import Lookup, key_set, looks_small, restrict, spread_join
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY, INVOICE_LINES
-from billsieve.storage import materialize
 
 LOADABLE = "reject_reason IS NULL AND size(items) > 0"
 
@@ -37,8 +35,8 @@ def new_files_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return spread_join(incoming, loaded_names(stored, incoming), ["filename"], "left_anti")
 
 
-def _lines_of_one_delivery(parsed: DataFrame, pick: str, taken: DataFrame | None = None) -> DataFrame:
-    """For each name that is not `taken`, the lines of the loadable delivery that `pick` chooses by time.
+def _one_delivery_per_name(parsed: DataFrame, pick: str, taken: DataFrame | None = None) -> DataFrame:
+    """For each name that is not `taken`, the loadable delivery that `pick` chooses by time.
 
     The names are counted first, so that only the items of re-sent ones are shuffled. If there are few deliveries,
     or too many contested names to broadcast, all are shuffled once instead. A taken name then enters as a claim
@@ -53,32 +51,37 @@ def _lines_of_one_delivery(parsed: DataFrame, pick: str, taken: DataFrame | None
     claims = loadable if taken is None else stack(loadable, taken)
     if not looks_small(loadable):
         counts = named(claims="count(*)", deliveries="count(items)")
-        contested = materialize(claims.groupBy("filename").agg(*counts).where("claims > 1"))
-        if can_broadcast(contested):
-            sole = spread_join(loadable, F.broadcast(contested), ["filename"], "left_anti")
-            resent = restrict(loadable, F.broadcast(contested.where("claims = deliveries").select("filename")))
-            return documents.lines(stack(sole, one_per_name(resent)))
-    return documents.lines(one_per_name(claims))
+        contested = Lookup.of(claims.groupBy("filename").agg(*counts).where("claims > 1 AND deliveries > 0"))
+        if contested.is_small:
+            sole = spread_join(loadable, contested.rows, ["filename"], "left_anti")
+            resent = restrict(loadable, contested.rows.where("claims = deliveries").select("filename"))
+            return stack(sole, one_per_name(resent))
+    return one_per_name(claims).where("items IS NOT NULL")
 
 
-def new_lines(parsed: DataFrame, taken: DataFrame) -> DataFrame:
-    """The lines to append: for each name that is not `taken`, those of its earliest delivery that has any.
+def new_deliveries(parsed: DataFrame, taken: DataFrame) -> DataFrame:
+    """The deliveries to load: for each name that is not `taken`, the earliest one that has lines.
 
     `parsed` may be read several times, so it should be stored.
     """
-    return _lines_of_one_delivery(parsed, "min_by", taken)
+    return _one_delivery_per_name(parsed, "min_by", taken)
+
+
+def new_lines(parsed: DataFrame, taken: DataFrame) -> DataFrame:
+    """The lines of `new_deliveries`."""
+    return documents.lines(new_deliveries(parsed, taken))
 
 
-def new_line_counts(parsed: DataFrame, taken: DataFrame) -> DataFrame:
-    """The deliveries that `new_lines` takes its lines from, each with their number as `rows_loaded`."""
-    claims = stack(parsed.where(LOADABLE).selectExpr(*DELIVERY, "size(items) AS rows_loaded"), taken)
+def first_usable(deliveries: DataFrame, taken: DataFrame) -> DataFrame:
+    """For each name that is not `taken`, the earliest delivery that has `usable_rows`, with these as `rows_loaded`."""
+    claims = stack(deliveries.where("usable_rows > 0").selectExpr(*DELIVERY, "usable_rows AS rows_loaded"), taken)
     firsts = claims.groupBy("filename").agg(*named(claim="min(struct(arrived_at, rows_loaded))"))
     return firsts.select("filename", "claim.*").where("rows_loaded > 0")
 
 
-def latest_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of each name's latest delivery that has any, loaded before or not."""
-    return _lines_of_one_delivery(parsed, "max_by")
+def latest_deliveries(parsed: DataFrame) -> DataFrame:
+    """Each name's latest delivery that has lines, loaded before or not."""
+    return _one_delivery_per_name(parsed, "max_by")
 
 
 def delivery_outcomes(files: DataFrame, stored: DataFrame, glob: str = INVOICE_GLOB) -> DataFrame:

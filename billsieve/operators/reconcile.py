@@ -1,10 +1,9 @@
 """The daily and the month-end reconciliation, from the two stored tables to ordered findings.
 
 Only invoices have a date window. Receipts and file lists reach back over the whole history, so both are cut
-down to the orders that are due as they are read, provided that those are few enough to broadcast.
+down to the orders that are due as they are read: by those orders themselves, or by a Bloom filter of many.
 """
 
-from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -12,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions import money
-from billsieve.functions.sql import literal, named, stack
+from billsieve.functions.sql import named
 from billsieve.operators import discrepancies, rollups
 from billsieve.operators.matching import match_receipts
-from billsieve.operators.skew import can_broadcast, measured_bytes, restrict, salted_join, spread_join
-from billsieve.rules import DEFAULT_RULES, Rules, month_end_start, today
+from billsieve.operators.skew import Lookup, restrict, row_bytes, salted_join, spread_join
+from billsieve.rules import DEFAULT_RULES, Rules, today
 from billsieve.schemas import FINDINGS
-from billsieve.storage import materialize
+from billsieve.storage import materialize_measuring
 
 # Date and order decide. The rest breaks ties and lets a sort split a blanket order over tasks.
 REPORT_ORDER = ("edi_date", "po_number", "sku", "edi_measure_unit", "po_date", "status", "po_measure_unit")
@@ -45,23 +44,15 @@ class Findings(NamedTuple):
         return in_report_order(self.rows).withColumn("filename", self.file_list)
 
 
-def _narrowing(due: DataFrame, rules: Rules) -> Callable[[DataFrame], DataFrame]:
-    """Cuts a table down to the orders that are due. If that took a shuffle, it would cost more than it saves."""
-    orders = materialize(rollups.eligible_invoices(due, rules).select("po_number").dropna().distinct())
-    return (lambda rows: restrict(rows, F.broadcast(orders))) if can_broadcast(orders) else (lambda rows: rows)
-
-
-def needed_lines(lines: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All that a reconciliation reads of the invoice lines: the recent ones, and the orders' files before that."""
-    since = literal(min(month_end_start(as_of), rules.daily_start(as_of)))
-    recent = lines.where(f"invoice_date >= {since}").drop("invoice_number", "total", "description")
-    return stack(recent, order_files(lines.where(f"invoice_date < {since} OR invoice_date IS NULL")))
+def due_orders(due: DataFrame, rules: Rules = DEFAULT_RULES) -> Lookup:
+    """The orders that the eligible ones of these lines bill."""
+    return Lookup.of(rollups.eligible_invoices(due, rules).select("po_number").dropna().distinct())
 
 
 def month_end_pairs(lines: DataFrame, receipts: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs that the month-end check looks at."""
     due = rollups.month_end_window(lines, as_of)
-    return match_receipts(due, _narrowing(due, rules)(receipts), rules)
+    return match_receipts(due, due_orders(due, rules).narrow(receipts), rules)
 
 
 def month_end_discrepancies(
@@ -80,6 +71,7 @@ def find_discrepancies(
     *,
     fold_keys: bool = False,
     list_files: bool = True,
+    latest_day: str | None = None,
 ) -> Findings:
     """Where invoices and receipts disagree. `as_of` defaults to today in UTC.
 
@@ -89,18 +81,27 @@ def find_discrepancies(
     - `fold_keys` ignores letter case and trailing spaces in keys and codes, as many databases do by default.
     - `list_files=False` leaves `filename` null, for histories in which an order has too many files to repeat
       on every row. `order_files` has the same names as rows.
+    - `latest_day` is the latest day that has receipts, as ISO text, if it is known without scanning them.
     """
     as_of = as_of or today()
     if fold_keys:
         lines, receipts, rules = rollups.fold_keys(lines), rollups.fold_keys(receipts), rules.folded()
     if month_end:
         due = rollups.month_end_window(lines, as_of)
+    elif latest_day:
+        due = rollups.on_day(rollups.daily_window(lines, as_of, rules), latest_day)
     else:
         due = rollups.latest_day_only(rollups.daily_window(lines, as_of, rules), receipts)
-    narrowed = _narrowing(due, rules)
-    reported = money.as_doubles(discrepancies.reported(match_receipts(due, narrowed(receipts), rules), as_of, rules))
-    if list_files:
-        rows, file_list = _with_file_lists(reported, files_per_order(narrowed(order_files(lines))))
+    orders = due_orders(due, rules)
+    pairs = match_receipts(due, orders.narrow(receipts), rules)
+    return findings_among(pairs, orders.restrict(lines) if list_files else None, as_of, rules)
+
+
+def findings_among(pairs: DataFrame, files: DataFrame | None, as_of: date, rules: Rules = DEFAULT_RULES) -> Findings:
+    """The pairs that are reported. `files` has every `filename` of their `po_number`, or is None to list none."""
+    reported = money.as_doubles(discrepancies.reported(pairs, as_of, rules))
+    if files is not None:
+        rows, file_list = _with_file_lists(reported, files_per_order(order_files(files)))
     else:
         rows, file_list = reported.select("*", *named(filename="string(NULL)")), F.col("filename")
     columns = (f"string({name}) AS {name}" if "_date" in name else name for name in FINDINGS.names)
@@ -128,8 +129,9 @@ def files_per_order(names: DataFrame) -> DataFrame:
 
 
 def _with_file_lists(pairs: DataFrame, file_lists: DataFrame) -> Findings:
-    lists, is_long = materialize(file_lists), f"files >= {LONG_FILE_LIST}"
-    long_bytes, file_list = measured_bytes(lists.where(is_long)), F.col("filename")
+    is_long = f"files >= {LONG_FILE_LIST}"
+    lists, measured = materialize_measuring(file_lists, long=f"sum(IF({is_long}, {row_bytes(file_lists)}, 0))")
+    long_bytes, file_list = measured["long"] or 0, F.col("filename")
     if long_bytes > _LONG_LIST_BYTES:
         return Findings(salted_join(pairs, lists, ["po_number"], is_long, ["sku", "edi_date"]).drop("files"), file_list)
     if long_bytes:

@@ -56,6 +56,11 @@ def latest_day_only(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     return lines.where(F.col("invoice_date") == latest_receipt_date(receipts).scalar())
 
 
+def on_day(lines: DataFrame, day: str | None) -> DataFrame:
+    """Lines dated on a day that is given as ISO text; none without a day."""
+    return lines.where(f"invoice_date = date({literal(day)})")
+
+
 def fold_keys(table: DataFrame) -> DataFrame:
     """Either stored table with letter case and trailing spaces taken out of its keys and codes."""
     return table.selectExpr(*(f"{text.fold(c)} AS {c}" if c in _FOLDED_COLUMNS else c for c in table.columns))

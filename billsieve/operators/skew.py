@@ -2,16 +2,23 @@
 
 import zlib
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from math import isqrt
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions.sql import named
-from billsieve.operators import bloom
+from billsieve.functions.sql import literal, named
+from billsieve.operators.bloom import BloomFilter
 from billsieve.storage import materialize, materialize_measuring
 
+# The most keys that are spelled out in a filter, where a scan can skip data by them.
+MAX_LISTED_KEYS = 10_000
+
+# Up to this many rows are grouped or sorted sooner by one task than a shuffle is set up.
+FEW_ROWS = 20_000
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
@@ -66,6 +73,16 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
 
 
+def in_one_task_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """`rows`, known to be at most about `count`, so that grouping or sorting a few of them takes no shuffle."""
+    return rows.coalesce(1) if count <= FEW_ROWS else rows
+
+
+def in_fitting_tasks(stored: DataFrame, count: int) -> DataFrame:
+    """Stored rows of a known `count`, read by no more tasks than they are worth, however many wrote them."""
+    return stored.coalesce(max(stored.sparkSession.sparkContext.defaultParallelism, count // FEW_ROWS))
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep a join with `rows` a shuffle join. Spark takes exploded rows to be as few as those they came from."""
     return rows.hint("merge")
@@ -81,22 +98,13 @@ def fits_broadcast(rows: DataFrame, size: int) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory `rows` take. Columns must be flat."""
-    return rows.selectExpr(f"nvl(sum({row_bytes(rows)}), 0)").first()[0]
-
-
-def can_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` measure no more than `spark.sql.autoBroadcastJoinThreshold`."""
-    return fits_broadcast(rows, measured_bytes(rows))
-
-
 def looks_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate alone lets it broadcast `rows`, so that measuring them would gain nothing."""
     return fits_broadcast(rows, int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
 
 
-class Lookup(NamedTuple):
+@dataclass(frozen=True)
+class Lookup:
     """The lookup side of joins, computed once and measured while it was stored."""
 
     stored: DataFrame
@@ -107,7 +115,7 @@ class Lookup(NamedTuple):
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute `rows`, whose columns must be flat."""
         stored, measured = materialize_measuring(rows, count="count(*)", size=f"nvl(sum({row_bytes(rows)}), 0)")
-        return cls(stored, **measured)
+        return cls(in_fitting_tasks(stored, measured["count"]), **measured)
 
     @property
     def is_small(self) -> bool:
@@ -121,17 +129,24 @@ class Lookup(NamedTuple):
             return self.stored.limit(0)
         return F.broadcast(self.stored) if self.is_small else self.stored
 
-    def narrow(self, table: DataFrame, max_filter_bytes: int = bloom.MAX_BYTES) -> DataFrame:
+    @cached_property
+    def as_condition(self) -> str | None:
+        """For one column of text: SQL that spells out its values other than null, or None if they are too many."""
+        if self.count > MAX_LISTED_KEYS:
+            return None
+        values = sorted({value for (value,) in self.stored.dropna().collect()})
+        return f"{self.stored.columns[0]} IN ({', '.join(map(literal, values))})" if values else "false"
+
+    def narrow(self, table: DataFrame) -> DataFrame:
         """`table` cut down as it is read, without a shuffle. Every row that agrees with one of these stays.
 
-        A small lookup lets no other row through, and a larger one, as a Bloom filter, hardly any. One that is
-        too large even for that leaves the table whole.
+        A small lookup lets no other row through, and a larger one, as a Bloom filter, hardly any.
         """
-        if self.is_small or not self.count:
-            return restrict(table, self.rows)
-        if bloom.is_worth_building(self.count, max_filter_bytes):
-            return bloom.BloomFilter(self.stored, self.count, max_filter_bytes).sift(table)
-        return table
+        return restrict(table, self.rows) if self.is_small else BloomFilter(self.stored, self.count).sift(table)
+
+    def restrict(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows of `table` that agree with one of these. Only what `narrow` leaves is shuffled."""
+        return restrict(table if self.is_small else self.narrow(table), self.rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

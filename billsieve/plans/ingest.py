@@ -2,6 +2,8 @@
 
 The target table is the only record of what is loaded, and each load changes it in one all-or-nothing write.
 After a stop, wherever it fell, running the same load again neither loses nor repeats a file.
+
+A load observes its counts while the rows are written, so they cost no job and no pass of their own.
 """
 
 from collections.abc import Callable
@@ -9,20 +11,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.functions.sql import named, stack
+from billsieve.functions.sql import named
 from billsieve.operators import documents, exports, loading
-from billsieve.operators.skew import use_all_cores
+from billsieve.operators.skew import Lookup, looks_small, row_bytes, use_all_cores
 from billsieve.plans.journal import Journal
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY
 from billsieve.sources.inbox import archive_files, read_inbox
 from billsieve.sources.store import Store
 from billsieve.sources.tables import ParquetTable, Table
-from billsieve.storage import materialize, shared_folder
+from billsieve.storage import materialize, materialize_measuring, measuring, shared_folder
 
 
 @dataclass(frozen=True)
@@ -35,18 +38,36 @@ class LoadSummary:
     rows_loaded: int = 0
 
 
-def _record(log: ParquetTable, deliveries: DataFrame, loaded: DataFrame) -> LoadSummary:
-    """Count the deliveries, which carry the flag `has_rejects`, and the loaded rows, and log the load as done."""
-    files = stack(deliveries.select("has_rejects"), loaded.groupBy("filename").agg(*named(size="count(*)")))
-    counts = named(
-        files_seen="count(has_rejects)",
-        files_with_rejects="count_if(has_rejects)",
-        files_loaded="count(size)",
-        rows_loaded="coalesce(sum(size), 0)",
-    )
-    summary = LoadSummary(**files.agg(*counts).first().asDict())
-    log.append_record(**asdict(summary), finished_at=datetime.now(UTC))
-    return summary
+class _Screened(NamedTuple):
+    """An inbox that was checked once: its deliveries, each with its `usable_rows`, and their names."""
+
+    deliveries: DataFrame
+    names: Lookup
+    files_with_rejects: int
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> "_Screened":
+        size = f"nvl(sum({row_bytes(deliveries.select('filename'))}), 0)"
+        deliveries, seen = materialize_measuring(deliveries, files="count(*)", size=size, bad="count_if(has_rejects)")
+        return cls(deliveries, Lookup(deliveries.select("filename"), seen["files"], seen["size"]), seen["bad"])
+
+    def taken_in(self, table: Table) -> DataFrame:
+        """Names that the table holds: all that are also in this inbox, and not many others."""
+        names = table.file_names(self.names)
+        return names if looks_small(names) else materialize(self.names.restrict(names))
+
+    def carry_out(
+        self, load: Callable[[], dict], rejects: DataFrame, quarantine: ParquetTable, log: ParquetTable
+    ) -> LoadSummary:
+        """Run `load`, which returns its counts, set the rejects aside meanwhile, and log both as done.
+
+        Without rejects the quarantine is not even read.
+        """
+        set_aside = [partial(quarantine.append_missing, rejects, self.names)] if self.files_with_rejects else []
+        loaded = side_by_side(rejects.sparkSession, load, *set_aside)[0]
+        summary = LoadSummary(self.names.count, self.files_with_rejects, loaded["files"], loaded["rows"] or 0)
+        log.append_record(**asdict(summary), finished_at=datetime.now(UTC))
+        return summary
 
 
 def _replaceable(table: Table) -> ParquetTable:
@@ -55,73 +76,79 @@ def _replaceable(table: Table) -> ParquetTable:
     return table
 
 
-def _load_and_quarantine(load: Callable[[], DataFrame], rejects: DataFrame, quarantine: ParquetTable) -> DataFrame:
-    """The rows that `load` adds, once the rejects are stored too. Without any, the quarantine is not even read."""
-
-    def set_aside() -> None:
-        if not rejects.isEmpty():
-            quarantine.append_missing(rejects)
-
-    return side_by_side(rejects.sparkSession, load, set_aside)[0]
+def _load_invoices(files: DataFrame, store: Store, glob: str, load: Callable[[_Screened], dict]) -> LoadSummary:
+    """Parse every invoice file once, hand the deliveries to `load` and quarantine the rejected ones."""
+    parsed = documents.parse(use_all_cores(documents.invoice_files(files, glob))).drop("document", "sections")
+    verdict = named(has_rejects="reject_reason IS NOT NULL", usable_rows=f"IF({loading.LOADABLE}, size(items), 0)")
+    inbox = _Screened.of(parsed.select("*", *verdict))
+    rejects = documents.rejects(inbox.deliveries.where("has_rejects"))
+    return inbox.carry_out(partial(load, inbox), rejects, store.invoice_quarantine, store.invoice_loads)
 
 
-def _screen_invoices(files: DataFrame, glob: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every invoice file once. Returns the deliveries and the faults of the rejected ones."""
-    parsed = documents.parse(use_all_cores(documents.invoice_files(files, glob))).drop("document", "sections")
-    parsed = materialize(parsed).select("*", *named(has_rejects="reject_reason IS NOT NULL"))
-    return parsed, documents.rejects(parsed.where("has_rejects"))
+def _write_lines(chosen: DataFrame, write: Callable[[DataFrame], object]) -> dict:
+    return measuring(chosen, lambda rows: write(documents.lines(rows)), files="count(*)", rows="sum(size(items))")[1]
 
 
 def ingest_invoices(
     files: DataFrame, store: Store, glob: str = INVOICE_GLOB, journal: Journal | None = None
 ) -> LoadSummary:
     """Append the lines of each invoice file whose name is new, and quarantine rejected files."""
-    parsed, rejects = _screen_invoices(files, glob)
 
-    def load() -> DataFrame:
-        taken = loading.loaded_names(store.invoice_lines.file_names(), among=parsed)
+    def load(inbox: _Screened) -> dict:
+        taken = inbox.taken_in(store.invoice_lines)
         if journal:
-            journal.enter(parsed, loading.new_line_counts(parsed, taken))
-        return store.invoice_lines.append(loading.new_lines(parsed, taken))
+            journal.enter(inbox.deliveries, inbox.names.count, loading.first_usable(inbox.deliveries, taken))
+        return _write_lines(loading.new_deliveries(inbox.deliveries, taken), store.invoice_lines.append)
 
-    return _record(store.invoice_loads, parsed, _load_and_quarantine(load, rejects, store.invoice_quarantine))
+    return _load_invoices(files, store, glob, load)
 
 
 def reload_invoices(files: DataFrame, store: Store, glob: str = INVOICE_GLOB) -> LoadSummary:
     """Like `ingest_invoices`, but a name's latest valid delivery replaces whatever is stored under that name."""
     table = _replaceable(store.invoice_lines)
-    parsed, rejects = _screen_invoices(files, glob)
-    load = partial(table.replace, loading.latest_lines(parsed), keys=parsed.where(loading.LOADABLE))
-    return _record(store.invoice_loads, parsed, _load_and_quarantine(load, rejects, store.invoice_quarantine))
 
+    def load(inbox: _Screened) -> dict:
+        replace = partial(table.replace, keys=inbox.deliveries.where("usable_rows > 0"))
+        return _write_lines(loading.latest_deliveries(inbox.deliveries), replace)
+
+    return _load_invoices(files, store, glob, load)
 
-def _screen_exports(export_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check every export row once. Returns the rows and their deliveries."""
+
+def _load_exports(export_rows: DataFrame, store: Store, load: Callable[[_Screened, DataFrame], dict]) -> LoadSummary:
+    """Check every export row once, hand the deliveries and rows to `load` and quarantine the invalid rows."""
     checked = materialize(exports.check(export_rows))
-    return checked, checked.groupBy(*DELIVERY).agg(*named(has_rejects="count(reason) > 0"))
+    verdict = named(has_rejects="count(reason) > 0", usable_rows="count_if(reason IS NULL)")
+    inbox = _Screened.of(checked.groupBy(*DELIVERY).agg(*verdict))
+    rejects = exports.rejects(checked)
+    return inbox.carry_out(partial(load, inbox, checked), rejects, store.receipt_quarantine, store.receipt_loads)
 
 
 def load_receipts(export_rows: DataFrame, store: Store, journal: Journal | None = None) -> LoadSummary:
     """Append the valid rows of each export whose name is new, and quarantine invalid rows."""
-    checked, deliveries = _screen_exports(export_rows)
 
-    def load() -> DataFrame:
-        new_rows = exports.new_receipts(checked, store.po_receipts.file_names())
+    def load(inbox: _Screened, checked: DataFrame) -> dict:
+        chosen = loading.first_usable(inbox.deliveries, inbox.taken_in(store.po_receipts))
+        size = f"nvl(sum({row_bytes(chosen)}), 0)"
+        chosen, counts = materialize_measuring(chosen, files="count(*)", rows="sum(rows_loaded)", size=size)
         if journal:
-            journal.enter(deliveries, new_rows.selectExpr(*DELIVERY, "1 AS rows_loaded"))
-        return store.po_receipts.append(new_rows)
+            journal.enter(inbox.deliveries, inbox.names.count, chosen)
+        wanted = Lookup(chosen.select(*DELIVERY), counts["files"], counts["size"])
+        store.po_receipts.append(wanted.restrict(exports.valid(checked)))
+        return counts
 
-    loaded = _load_and_quarantine(load, exports.rejects(checked), store.receipt_quarantine)
-    return _record(store.receipt_loads, deliveries, loaded)
+    return _load_exports(export_rows, store, load)
 
 
 def upsert_receipts(export_rows: DataFrame, store: Store) -> LoadSummary:
     """Merge exports into the receipts table: the last statement of an order line replaces its stored rows."""
     table = _replaceable(store.po_receipts)
-    checked, deliveries = _screen_exports(export_rows)
-    load = partial(table.replace, exports.latest_receipts(checked), keys=exports.valid(checked))
-    loaded = _load_and_quarantine(load, exports.rejects(checked), store.receipt_quarantine)
-    return _record(store.receipt_loads, deliveries, loaded)
+
+    def load(_: _Screened, checked: DataFrame) -> dict:
+        written = table.replace(exports.latest_receipts(checked), keys=exports.valid(checked))
+        # Any of a file's rows may be left, and Spark cannot observe a count of distinct values.
+        return written.agg(*named(files="count(DISTINCT filename)", rows="count(*)")).first().asDict()
+
+    return _load_exports(export_rows, store, load)
 
 
 def ingest_and_archive(

@@ -10,6 +10,7 @@ from billsieve.operators import discrepancies, matching, reconcile, rollups
 from billsieve.queries import STORED_AS_OF
 from billsieve.rules import Label
 from billsieve.schemas import PAIR
+from billsieve.sources import pruning
 from billsieve.sources.dataset import Dataset
 
 
@@ -58,14 +59,19 @@ def daily_window(spark: SparkSession, folder: str, as_of: date = STORED_AS_OF) -
     return rollups.daily_window(eligible_invoices(spark, folder), as_of)
 
 
+def _latest_receipt(spark: SparkSession, folder: str) -> pruning.Greatest:
+    data = Dataset(spark, folder)
+    return pruning.greatest(data.po_receipts, "receipt_date", [data.path("po_receipts")])
+
+
 def latest_receipt_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest day that has receipts."""
-    return rollups.latest_receipt_date(receipts_table_scan(spark, folder))
+    """The latest day that has receipts, found through the footers of their files."""
+    return _latest_receipt(spark, folder).query
 
 
 def latest_day_only(spark: SparkSession, folder: str, as_of: date = STORED_AS_OF) -> DataFrame:
     """The lines that the daily check looks at: within the look-back and dated on the latest receipt day."""
-    return rollups.latest_day_only(daily_window(spark, folder, as_of), receipts_table_scan(spark, folder))
+    return rollups.on_day(daily_window(spark, folder, as_of), _latest_receipt(spark, folder).value)
 
 
 def invoice_rollup(spark: SparkSession, folder: str, as_of: date = STORED_AS_OF) -> DataFrame:
@@ -136,7 +142,8 @@ def reconcile_month_end(spark: SparkSession, folder: str, as_of: date | None = S
 
 def reconcile_daily(spark: SparkSession, folder: str, as_of: date | None = STORED_AS_OF) -> DataFrame:
     """The findings among the invoices dated on the latest receipt day. With `as_of` None, as of today."""
-    return reconcile.find_discrepancies(*stored_tables(spark, folder), as_of).ordered()
+    latest_day = _latest_receipt(spark, folder).value
+    return reconcile.find_discrepancies(*stored_tables(spark, folder), as_of, latest_day=latest_day).ordered()
 
 
 def reconcile_fold_keys(spark: SparkSession, folder: str, as_of: date | None = STORED_AS_OF) -> DataFrame:

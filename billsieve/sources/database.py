@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billsieve import schemas
+from billsieve.functions.sql import named
+from billsieve.operators.skew import Lookup
 from billsieve.sources.store import Store
 from billsieve.sources.tables import Narrowing, conform, no_rows
-from billsieve.storage import materialize
+from billsieve.storage import materialize, materialize_measuring
 
 SETTINGS_PREFIX = "spark.billsieve.jdbc."
 COLUMNS_PREFIX = "spark.billsieve.column."
 CONNECTIONS_SETTING = "spark.billsieve.connections"
+EXACT_TEXT_SETTING = "spark.billsieve.exactText"
+
+# By the kind of database: SQL that differs for any two texts that its collation may take to be the same.
+_EXACT_TEXT = {
+    "mariadb": "CAST({} AS BINARY)",
+    "mysql": "CAST({} AS BINARY)",
+    "postgresql": "convert_to({}, 'UTF8')",
+    "sqlserver": "CAST({} AS VARBINARY(MAX))",
+}
+
+# Derby cannot compare the large objects that Spark stores text in. This is its longest type that it can.
+_DERBY_TEXT = "VARCHAR(32672)"
 
 
 def _settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
@@ -39,6 +54,11 @@ class Database:
         settings = _settings_under(spark, SETTINGS_PREFIX)
         return cls(settings.pop("url"), settings) if "url" in settings else None
 
+    @property
+    def kind(self) -> str:
+        """The product that the address names, such as `postgresql`."""
+        return self.url.split(":")[1]
+
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator:
         """A connection on which each statement commits by itself."""
@@ -75,7 +95,7 @@ def _even_ranges(rows_per_day: list[tuple[date, int]], connections: int) -> list
 class JdbcTable:
     """A database table that is read and written over several connections at once.
 
-    All comparing and grouping happens in Spark, so text compares exactly whatever the database's collation.
+    The database narrows and groups rows, but Spark has the last word, so text compares exactly under any collation.
     `column_names` says what the database calls those columns of the schema that have another name there.
     """
 
@@ -101,13 +121,31 @@ class JdbcTable:
         # Spark pushes no filter through a function, which keeps text away from the database's collation.
         return rows.withColumns({name: F.substr(name, F.lit(1)) for name, kind in rows.dtypes if kind == "string"})
 
-    def snapshot(self, needed: Narrowing | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The `needed` rows and columns, fetched once into shared storage so that a job need not come back."""
-        return materialize(needed(self.read()) if needed else self.read())
+    def snapshot(self, needed: Narrowing | None = None, among: Lookup | None = None) -> DataFrame:
+        """The `needed` rows and columns, fetched once into shared storage so that a job need not come back.
+
+        The keys of `among` are sent to the database, which keeps the rows of all others.
+        """
+        with self._only(among) as table:
+            return materialize(needed(table.read()) if needed else table.read())
+
+    def file_names(self, among: Lookup | None = None) -> DataFrame:
+        """The distinct file names. No row is fetched."""
+        return self._distinct(["filename"], among)
+
+    def order_files(self, among: Lookup | None = None) -> DataFrame:
+        """The distinct pairs of order and file name. No row is fetched."""
+        return self._distinct(["po_number", "filename"], among)
 
-    def file_names(self) -> DataFrame:
-        """The `filename` of every row. No other column is fetched."""
-        return self.read().select("filename")
+    def file_sizes(self) -> DataFrame:
+        """Each `filename` with its number of `rows` and their `latest_date`. No row is fetched."""
+        return self._grouped(["filename"])
+
+    def latest(self, column: str) -> str | None:
+        """The greatest value of a date column, which the database works out."""
+        (day,) = self._columns(column)
+        greatest = self._query(f"SELECT MAX({day}) AS latest FROM {self.name}")
+        return greatest.selectExpr("string(date(latest))").first()[0]
 
     def append(self, rows: DataFrame, attempts: int = 3) -> DataFrame:
         """Add all of `rows` or none of them, and return them.
@@ -115,32 +153,91 @@ class JdbcTable:
         Each Spark task commits on its own, and a retried task may commit twice. So the tasks fill a staging
         table, and once its row count is right a single statement copies it over.
         """
-        rows = materialize(storable(conform(rows, self.schema)))
-        expected = rows.count()
-        columns = ", ".join(self._quoted(*map(self._stored_name, rows.columns)))
+        rows, expected = materialize_measuring(storable(conform(rows, self.schema)), rows="count(*)")
+        columns = ", ".join(self._columns(*rows.columns))
         for _ in range(attempts):
-            staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-            self._write(rows.limit(0), staging, "error")
-            try:
-                self._write(rows, staging, "append")
-                if self._select(f"SELECT COUNT(*) AS n FROM {staging}") == [(expected,)]:
+            with self._staged(rows) as staging:
+                if self._query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0] == expected["rows"]:
                     copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
                     self.database.execute(self.spark, copy)
                     return rows
-            finally:
-                self.database.execute(self.spark, f"DROP TABLE {staging}")
         raise RuntimeError(f"staged rows for {self.name} were repeated or lost in {attempts} attempts")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.database.properties}
+    @contextmanager
+    def _staged(self, rows: DataFrame, **options: str) -> Iterator[str]:
+        """The name of a new table in the database that holds `rows` for as long as the context lasts."""
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        self._write(rows.limit(0), staging, "error", **options)
+        try:
+            self._write(rows, staging, "append")
+            yield staging
+        finally:
+            self.database.execute(self.spark, f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _only(self, among: Lookup | None) -> Iterator["JdbcTable"]:
+        """A view of the rows that have one of these keys by the database's collation. Null is a key like any other."""
+        if among is None:
+            yield self
+            return
+        (name,), is_derby = among.stored.columns, self.database.kind == "derby"
+        (key,), types = self._columns(name), {"createTableColumnTypes": f"`{self._stored_name(name)}` {_DERBY_TEXT}"}
+        with self._staged(among.stored.dropna().distinct(), **types if is_derby else {}) as keys:
+            if is_derby:
+                self.database.execute(self.spark, f"CREATE INDEX {keys}_key ON {keys} ({key})")
+            is_wanted = f"EXISTS (SELECT 1 FROM {keys} k WHERE k.{key} = {self._comparable(f't.{key}')})"
+            view = f"SELECT t.* FROM {self.name} t WHERE {is_wanted}"
+            if not among.stored.where(f"{name} IS NULL").isEmpty():
+                view += f" UNION ALL SELECT * FROM {self.name} WHERE {key} IS NULL"
+            yield replace(self, name=f"({view}) wanted")
+
+    def _comparable(self, text: str) -> str:
+        return f"CAST({text} AS {_DERBY_TEXT})" if self.database.kind == "derby" else text
+
+    @cached_property
+    def _exact_text(self) -> str | None:
+        """SQL with `{}` for a text, by which the database tells it from all others; None if there is no known way."""
+        known = self.spark.conf.get(EXACT_TEXT_SETTING, None) or _EXACT_TEXT.get(self.database.kind)
+        if known or self.database.kind != "derby":
+            return known
+        setting = "SYSCS_UTIL.SYSCS_GET_DATABASE_PROPERTY('derby.database.collation')"
+        (collation,) = self._query(f"SELECT {setting} AS c FROM SYSIBM.SYSDUMMY1").first()
+        # Derby's default collation overlooks nothing but trailing spaces.
+        return "LENGTH({})" if collation in (None, "UCS_BASIC") else None
+
+    def _grouped(self, names: list[str]) -> DataFrame:
+        """The `rows` and `latest_date` per value of some text columns.
+
+        A database that cannot group text exactly hands over these columns and the date, and Spark groups them.
+        """
+        if self._exact_text is None:
+            return self.read().groupBy(*names).agg(*named(rows="count(*)", latest_date=f"max({self._date_column})"))
+        *texts, day = self._columns(*names, self._date_column)
+        keys = [*map(self._comparable, texts), *map(self._exact_text.format, texts)]
+        aliases = ", ".join(f"k{place}" for place in range(len(keys)))
+        aliased = ", ".join(f"{key} AS k{place}" for place, key in enumerate(keys))
+        keyed = f"SELECT {aliased}, {day} AS d FROM {self.name}"
+        groups = self._query(f"SELECT {aliases}, COUNT(*) AS n, MAX(d) AS d FROM ({keyed}) keyed GROUP BY {aliases}")
+        values = (f"substr(k{place}, 1) AS {name}" for place, name in enumerate(names))
+        return groups.selectExpr(*values, "bigint(n) AS rows", "date(d) AS latest_date")
+
+    def _distinct(self, names: list[str], among: Lookup | None) -> DataFrame:
+        with self._only(among) as table:
+            return materialize(table._grouped(names).select(*names))
+
+    def _write(self, rows: DataFrame, table: str, mode: str, **more: str) -> None:
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.database.properties, **more}
         rows.toDF(*map(self._stored_name, rows.columns)).write.jdbc(self.database.url, table, mode, options)
 
+    @property
+    def _date_column(self) -> str:
+        return next(column.name for column in self.schema if column.dataType == schemas.DATE)
+
     def _parts(self) -> list[str]:
         """Conditions that together cover every row once: ranges of dates, and peak days split by quantity."""
-        (declared,) = (column.name for column in self.schema if column.dataType == schemas.DATE)
-        day, quantity = self._quoted(self._stored_name(declared), self._stored_name("quantity"))
-        per_day = self._select(f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}")
-        ranges = _even_ranges(per_day, self.connections)
+        day, quantity = self._columns(self._date_column, "quantity")
+        per_day = self._query(f"SELECT {day}, COUNT(*) AS n FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}")
+        ranges = _even_ranges(per_day.collect(), self.connections)
         cuts = [f"{{d '{first.isoformat()[:10]}'}}" for first, _ in ranges[1:]]
         between = [f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)]
         dates = [f"({day} < {cuts[0]} OR {day} IS NULL)", *between, f"{day} >= {cuts[-1]}"] if cuts else ["1 = 1"]
@@ -152,15 +249,16 @@ class JdbcTable:
             for share in range(shares)
         ]
 
-    def _quoted(self, *names: str) -> list[str]:
+    def _columns(self, *names: str) -> list[str]:
+        """Columns of the schema, named and quoted as the database wants them."""
         with self.database.connect(self.spark) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        return [f"{quote}{name}{quote}" for name in names]
+        return [f"{quote}{self._stored_name(name)}{quote}" for name in names]
 
-    def _select(self, aggregate: str) -> list[tuple]:
-        """The rows of a query that gives at most one per calendar day."""
-        reader = self.spark.read.format("jdbc").options(**self.database.properties)
-        return reader.options(url=self.database.url, query=aggregate).load().collect()
+    def _query(self, query: str) -> DataFrame:
+        """The result of a query that runs in the database, over one connection."""
+        reader = self.spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.database.properties})
+        return reader.options(url=self.database.url, query=query).load()
 
 
 def with_database_tables(

@@ -4,6 +4,7 @@ Spark's own file sources do not fit an inbox: they give no row for an empty file
 and never read a path again once a stream has seen it, although suppliers re-send names. Here the folder itself
 is the queue. Whatever lies in it is still to be done, and a file leaves it only by being archived.
 
+A stream lists the folder once per trigger and stores that listing, which its offset names.
 Files are read and moved by the executors, on any file system that PyArrow supports.
 """
 
@@ -15,7 +16,7 @@ from fnmatch import fnmatchcase
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -25,6 +26,7 @@ from billsieve.storage import absolute_path
 _COLUMNS = pa.schema(
     {"filename": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "text": pa.string(), "size_bytes": pa.int64()}
 )
+_LISTING = pa.schema({"filename": pa.string()})
 
 # A task reads about this many bytes, with opening a file counted as a fixed cost.
 _BYTES_PER_TASK = 64 * 2**20
@@ -45,26 +47,23 @@ class _Sweep:
         self.location = options["path"]
         self.glob = options["glob"].replace("[", "[[]")
 
-    def waiting_files(self) -> list[fs.FileInfo]:
+    def sweep(self) -> list[list[str]]:
+        """The names of all waiting files, in one list per task."""
         filesystem, folder = open_folder(self.location)
-        entries = filesystem.get_file_info(fs.FileSelector(folder))
-        return [entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, self.glob)]
-
-    @staticmethod
-    def share_out(files: list[fs.FileInfo]) -> list[InputPartition]:
-        tasks, load = [[]], 0
-        for file in files:
-            if load >= _BYTES_PER_TASK:
-                tasks.append([])
-                load = 0
-            tasks[-1].append(file.base_name)
-            load += file.size + _BYTES_PER_OPEN
-        return [InputPartition(names) for names in tasks]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        tasks, load = [], _BYTES_PER_TASK
+        for entry in filesystem.get_file_info(fs.FileSelector(folder)):
+            if entry.is_file and fnmatchcase(entry.base_name, self.glob):
+                if load >= _BYTES_PER_TASK:
+                    tasks.append([])
+                    load = 0
+                tasks[-1].append(entry.base_name)
+                load += entry.size + _BYTES_PER_OPEN
+        return tasks
+
+    def read_files(self, names: list[str]) -> Iterator[pa.RecordBatch]:
         filesystem, folder = open_folder(self.location)
         rows = []
-        for file in filesystem.get_file_info([f"{folder}/{name}" for name in partition.value]):
+        for file in filesystem.get_file_info([f"{folder}/{name}" for name in names]):
             if not file.is_file:
                 continue
             with filesystem.open_input_stream(file.path, compression=None) as stream:
@@ -76,26 +75,54 @@ class _Sweep:
 
 class _BatchReader(_Sweep, DataSourceReader):
     def partitions(self) -> list[InputPartition]:
-        return self.share_out(self.waiting_files())
+        return [InputPartition(names) for names in self.sweep() or [[]]]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return self.read_files(partition.value)
 
 
 class _StreamReader(_Sweep, DataSourceStreamReader):
-    """Starts a batch of all files whenever some are waiting. Offsets only tell sweeps apart; they hold no names."""
+    """Starts a batch of all files whenever some are waiting.
+
+    Their names go to a Parquet file with one row group per task, and the offset names that file. So offsets stay
+    small however many files wait, and a batch that is repeated covers the same files.
+    """
 
     def __init__(self, options: dict[str, str]):
         super().__init__(options)
-        self.offset = {"sweep": 0}
+        self.listings = options["listings"]
+        self.offset = self.initialOffset()
+        self.written: set[str] = set()
 
     def initialOffset(self) -> dict:
-        return {"sweep": 0}
+        return {"listing": None, "tasks": 0}
 
     def latestOffset(self) -> dict:
-        if self.waiting_files():
-            self.offset = {"sweep": time.time_ns()}
+        if tasks := self.sweep():
+            filesystem, folder = open_folder(self.listings)
+            filesystem.create_dir(folder)
+            listing = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}.parquet"
+            with parquet.ParquetWriter(f"{folder}/{listing}", _LISTING, filesystem) as writer:
+                for names in tasks:
+                    writer.write_table(pa.table([names], schema=_LISTING))
+            self.written.add(listing)
+            self.offset = {"listing": listing, "tasks": len(tasks)}
         return self.offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return self.share_out(self.waiting_files())
+        return [InputPartition((end["listing"], task)) for task in range(end.get("tasks", 0))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        (filesystem, folder), (listing, task) = open_folder(self.listings), partition.value
+        with parquet.ParquetFile(f"{folder}/{listing}", filesystem=filesystem) as stored:
+            return self.read_files(stored.read_row_group(task)["filename"].to_pylist())
+
+    def commit(self, end: dict) -> None:
+        """Remove the listing of a finished batch, if this reader wrote it."""
+        filesystem, folder = open_folder(self.listings)
+        for listing in self.written & {end.get("listing")}:
+            filesystem.delete_file(f"{folder}/{listing}")
+            self.written.remove(listing)
 
 
 class InboxSource(DataSource):
@@ -121,10 +148,14 @@ def read_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> Dat
     return spark.read.format(InboxSource.name()).load(absolute_path(spark, inbox), glob=glob)
 
 
-def stream_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> DataFrame:
-    """`read_inbox` as a stream. A batch holds every waiting file, so a file comes again until it is archived."""
+def stream_inbox(spark: SparkSession, inbox: str, listings: str, glob: str = INVOICE_GLOB) -> DataFrame:
+    """`read_inbox` as a stream. A batch holds every waiting file, so a file comes again until it is archived.
+
+    `listings` is a folder that all executors can reach and that lasts as long as the stream's checkpoint.
+    """
     spark.dataSource.register(InboxSource)
-    return spark.readStream.format(InboxSource.name()).load(absolute_path(spark, inbox), glob=glob)
+    reader = spark.readStream.format(InboxSource.name())
+    return reader.load(absolute_path(spark, inbox), glob=glob, listings=absolute_path(spark, listings))
 
 
 def archive_files(files: DataFrame, inbox: str, archive: str) -> int:

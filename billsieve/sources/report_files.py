@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from billsieve.functions.sql import named
 from billsieve.operators.reconcile import Findings, order_files
 from billsieve.operators.report import HEADINGS, REPORT, lay_out
-from billsieve.operators.skew import key_set, restrict
+from billsieve.operators.skew import in_one_task_if_few, key_set, restrict
 from billsieve.schemas import schema
 from billsieve.sources.tables import no_rows
-from billsieve.storage import glob_paths, materialize
+from billsieve.storage import glob_paths, materialize, materialize_measuring
 
 # A spreadsheet holds a little over a million rows.
 ROWS_PER_FILE = 1_000_000
@@ -31,10 +31,9 @@ def write_report(findings: Findings | DataFrame, path: str, rows_per_file: int =
     Every file has the headings, and the files follow each other in the order of their names.
     """
     narrow, file_list = findings if isinstance(findings, Findings) else (findings, F.col("filename"))
-    report = Findings(materialize(lay_out(narrow)), file_list)
-    rows = report.rows.count()
-    if rows:
-        writer = report.ordered().toDF(*HEADINGS.values()).write
+    laid_out, measured = materialize_measuring(lay_out(narrow), rows="count(*)")
+    if rows := measured["rows"]:
+        writer = Findings(in_one_task_if_few(laid_out, rows), file_list).ordered().toDF(*HEADINGS.values()).write
         writer.option("maxRecordsPerFile", rows_per_file).csv(path, **_CSV)
     return rows
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from billsieve import schemas
 from billsieve.sources.tables import ParquetTable, Table
+from billsieve.storage import read_note, write_note
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,16 @@ class Store:
     ) -> "Store":
         """The store under `root`. A history is Parquet data that a table starts out with; it is remembered."""
 
-        def table(name: str, schema: StructType, *key: str, sort_by: tuple[str, ...] = ()) -> ParquetTable:
-            return ParquetTable(spark, f"{root}/{name}", schema, key, sort_by=sort_by)
+        def table(name: str, schema: StructType, *key: str, **layout: tuple[str, ...]) -> ParquetTable:
+            return ParquetTable(spark, f"{root}/{name}", schema, key, **layout)
 
-        lines = table("invoice_lines", schemas.INVOICE_LINES, "filename", sort_by=("invoice_date", "filename"))
-        receipts = table("po_receipts", schemas.PO_RECEIPTS, *schemas.RECEIPT_LINE)
+        def quarantine(name: str, schema: StructType, *key: str) -> ParquetTable:
+            return table(name, schema, *schemas.DELIVERY, *key, sort_by=("filename",), indexed=("filename",))
+
+        by_day = {"sort_by": ("invoice_date", "filename"), "registered": ("filename", "po_number")}
+        lines = table("invoice_lines", schemas.INVOICE_LINES, "filename", **by_day)
+        receipt_key = read_note(spark, f"{root}/po_receipts/key.txt").split() or schemas.RECEIPT_LINE
+        receipts = table("po_receipts", schemas.PO_RECEIPTS, *receipt_key)
         if invoice_history:
             lines.start_from(invoice_history)
         if receipt_history:
@@ -48,8 +54,8 @@ class Store:
             root=root,
             invoice_lines=lines,
             po_receipts=receipts,
-            invoice_quarantine=table("invoice_quarantine", schemas.INVOICE_QUARANTINE, *schemas.DELIVERY),
-            receipt_quarantine=table("receipt_quarantine", schemas.RECEIPT_QUARANTINE, *schemas.DELIVERY, "row_no"),
+            invoice_quarantine=quarantine("invoice_quarantine", schemas.INVOICE_QUARANTINE),
+            receipt_quarantine=quarantine("receipt_quarantine", schemas.RECEIPT_QUARANTINE, "row_no"),
             findings=table("findings", schemas.FINDINGS, "po_number"),
             ledger=table("ledger", schemas.LEDGER),
             invoice_loads=table("invoice_loads", schemas.LOAD_LOG),
@@ -58,3 +64,13 @@ class Store:
             receipt_journal=table("receipt_journal", schemas.JOURNAL, *schemas.DELIVERY, "run_no"),
             run_log=table("run_log", schemas.RUN_LOG),
         )
+
+    @classmethod
+    def open_for_copies(cls, spark: SparkSession, root: str) -> "Store":
+        """A store whose receipts, like its invoice lines, are replaced by whole files. That is remembered."""
+        store = cls.open(spark, root)
+        if store.po_receipts.key != ("filename",):
+            if store.invoice_lines.exists() or store.po_receipts.exists():
+                raise ValueError(f"{root} has rows of its own, which copies would replace")
+            write_note(spark, f"{store.po_receipts.path}/key.txt", "filename")
+        return cls.open(spark, root)

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from billsieve import schemas
-from billsieve.functions.sql import literal, named
-from billsieve.sources.buckets import BucketLookup
-from billsieve.storage import MARK_SUCCESS, absolute_path, glob_paths, read_note, stored_bytes, write_note
+from billsieve.functions.sql import literal, named, stack
+from billsieve.operators.skew import Lookup
+from billsieve.sources import derived, pruning
+from billsieve.storage import (
+    MARK_SUCCESS,
+    absolute_path,
+    claim_folder,
+    glob_paths,
+    read_note,
+    stored_bytes,
+    write_note,
+)
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -41,22 +50,28 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table(Protocol):
-    """What a load needs from its target. Implement it to keep the tables in another system."""
+    """What the jobs need from the two stored tables. Implement it to keep them in another system.
+
+    `among` is one column of keys. It lets a table leave out the rows with other keys, but does not oblige it to.
+    """
 
     def read(self) -> DataFrame:
         """All rows of the table."""
 
-    def snapshot(self, needed: Narrowing | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, cheap to scan several times.
-
-        What `needed` would leave out may be missing, and so may rows whose value is not in the one column of `among`.
-        """
+    def snapshot(self, needed: Narrowing | None = None, among: Lookup | None = None) -> DataFrame:
+        """The `needed` rows and columns as they are now, cheap to scan several times."""
 
-    def file_names(self) -> DataFrame:
+    def file_names(self, among: Lookup | None = None) -> DataFrame:
         """Every `filename` in the table, at least once."""
 
+    def order_files(self, among: Lookup | None = None) -> DataFrame:
+        """Every pair of `po_number` and `filename` in the table, at least once."""
+
+    def latest(self, column: str) -> str | None:
+        """The greatest value of a date column as ISO text, or None if there is none."""
+
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add all of `rows` or none of them, and return what was added."""
+        """Add all of `rows` or none of them, and return what was added. The rows are not shuffled."""
 
 
 class _Batch(NamedTuple):
@@ -64,6 +79,9 @@ class _Batch(NamedTuple):
     mode: str
     folder: str
     size: int
+    # Only a compaction has these: files of earlier batches that now belong to it, and whether the history is gone.
+    adopted: Sequence[str] = ()
+    ends_history: bool = False
 
 
 class _Head(NamedTuple):
@@ -84,7 +102,8 @@ class ParquetTable:
     the note `head.json` names the batches that count. So reading and writing do not slow down with the table's age.
 
     `key` says which rows `replace` and `append_missing` take to be the same. Each file is sorted by `sort_by`,
-    so that filters on those columns skip most of it.
+    so that filters on those columns skip most of it, and has Bloom filters on the `indexed` columns. The table's
+    register lists the values of the `registered` columns.
     """
 
     spark: SparkSession
@@ -93,8 +112,9 @@ class ParquetTable:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
+    registered: tuple[str, ...] = ("filename",)
     merge_from: int = 16
-    bucket_bytes: int = 2**24
 
     def start_from(self, history: str) -> None:
         """Let a new table start as a copy of existing Parquet data, which is read in place and never changed."""
@@ -112,51 +132,68 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not show in the returned frame."""
-        batches = self._head().batches
-        return self._without_replaced(self._read_with(self._history_under(batches), batches), batches)
-
-    def snapshot(self, needed: Narrowing | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Like `read`, since completed batches never change and scans skip what they do not need.
+        return self._current(self._head().batches)
 
-        Of a large history or batch, only the buckets that can hold the values of `among` are read. They come from a
-        copy in buckets of about `bucket_bytes`, which is made when it is first of use.
-        """
-        if among is None:
-            return self.read()
-        batches, lookup = self._head().batches, BucketLookup(f"{self.path}/buckets", among, self.bucket_bytes)
-        history, scanned, buckets = self._history_under(batches), [], []
-        if history and lookup.pays_off(size := stored_bytes(self.spark, history)):
-            history, buckets = "", lookup.folders("history", size, partial(self._read_with, history, []))
-        for batch in batches:
-            if lookup.pays_off(batch.size):
-                buckets += lookup.folders(f"batch-{batch.number}", batch.size, partial(self._read_batches, [batch]))
-            else:
-                scanned.append(batch)
-        rows = self._read_with(history, scanned)
-        if buckets:
-            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*buckets))
-        return self._without_replaced(rows, batches)
+    def snapshot(self, needed: Narrowing | None = None, among: Lookup | None = None) -> DataFrame:
+        """Like `read`, since completed batches never change and scans skip what they do not need."""
+        rows = pruning.skip_others(self.read(), among)
+        return needed(rows) if needed else rows
 
     def read_written(self) -> DataFrame:
         """The current rows that were written to this table, leaving out those that it started from."""
         batches = self._head().batches
-        return self._without_replaced(self._read_batches(batches), batches)
+        return self._without_replaced(self._scan("", batches), batches)
+
+    def read_with_files(self, superseded: bool = False) -> DataFrame:
+        """The rows, on request also replaced ones, with the `_batch`, `_file` and `_file_size` that hold them."""
+        batches = self._head().batches
+        place = "_metadata.file_path AS _file", "_metadata.file_size AS _file_size"
+        rows = self._scan(self._history_under(batches), batches, *place).withColumn("_batch", F.col("batch"))
+        return self._without_replaced(rows, [] if superseded else batches)
+
+    def parts(self, as_written: bool = False) -> derived.Parts:
+        """The table as parts that never change: the history under zero, and each batch under its number.
 
-    def file_names(self) -> DataFrame:
-        """Every `filename` in the table, from a register to which each batch is added once, when first asked for."""
+        Unless the rows are wanted `as_written`, replaced or not, all up to the last replacement is one part, under
+        the negative of that number.
+        """
+        batches, parts, settled = self._head().batches, {}, 0
+        if not as_written:
+            settled = max((place for place, batch in enumerate(batches, 1) if batch.mode == "replace"), default=0)
+        if settled:
+            parts[-batches[settled - 1].number] = partial(self._current, batches[:settled])
+        elif history := self._history_under(batches):
+            parts[0] = partial(self._scan, history, [])
+        return parts | {batch.number: partial(self._scan, "", [batch]) for batch in batches[settled:]}
+
+    def register(self, among: Lookup | None = None) -> DataFrame:
+        """The values of the `registered` columns, each at least once, with their numbers of `rows`.
+
+        A part is entered once, by the first load or run after its write, so asking never reads older rows.
+        """
+        # Keys can be withdrawn from a register only if it has their columns.
+        has_key = set(self.key) <= set(self.registered)
+        write = partial(derived.write_register, columns=self.registered)
+        folders = derived.folders(self.spark, f"{self.path}/register", self.parts(as_written=has_key), write)
+        fields = [*(self.schema[name] for name in self.registered), StructField("rows", schemas.BIGINT)]
+        entries = pruning.skip_others(self._read_folders("register", fields, folders), among)
+        return self._without_replaced(entries, self._head().batches if has_key else [])
+
+    def file_names(self, among: Lookup | None = None) -> DataFrame:
+        """Every `filename` in the table, from its register."""
+        return self.register(among).select("filename")
+
+    def order_files(self, among: Lookup | None = None) -> DataFrame:
+        """Every pair of `po_number` and `filename`, from the register if that has both."""
+        rows = self.register(among) if "po_number" in self.registered else self.snapshot(among=among)
+        return rows.select("po_number", "filename")
+
+    def latest(self, column: str) -> str | None:
+        """The greatest value of a date column. Only the footers are read, and the row groups that hold that value."""
         batches = self._head().batches
-        sources = {batch.number: f"{self.path}/{batch.folder}" for batch in batches}
-        if history := self._history_under(batches):
-            sources[0] = history
-        # A register cannot tell which names have lost all their rows under some other key.
-        if not sources or self.key != ("filename",) and any(batch.mode == "replace" for batch in batches):
-            return self.read().select("filename")
-        registers = {f"{self.path}/names/batch={number}": source for number, source in sources.items()}
-        for register, source in registers.items():
-            if not glob_paths(self.spark, f"{register}/_SUCCESS"):
-                names = self.spark.read.schema("filename string").parquet(source).select("filename").distinct()
-                names.write.options(**MARK_SUCCESS).parquet(register, mode="append")
-        return self._without_replaced(self._read_folders("names", ["filename"], list(registers)), batches)
+        paths = [self._history_under(batches), *(f"{self.path}/{batch.folder}" for batch in batches)]
+        paths += [self._located(file) for batch in batches for file in batch.adopted]
+        return pruning.greatest(self.read(), column, [path for path in paths if path]).value
 
     def current_folders(self) -> list[str]:
         """The folders of the batches that count. All others under `rows` are superseded or were never finished."""
@@ -171,10 +208,13 @@ class ParquetTable:
         """Add a single row, such as a log entry."""
         self.append(one_row(self.spark, **values))
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key the table does not hold yet, so that repeating the call adds nothing."""
+    def append_missing(self, rows: DataFrame, among: Lookup | None = None) -> DataFrame:
+        """Add the rows whose key the table does not hold yet, so that repeating the call adds nothing.
+
+        `among` has all values that the rows have in one column of the key. It spares reading the other keys.
+        """
         if self.exists():
-            rows = rows.join(self.read().select(*self.key), list(self.key), "left_anti")
+            rows = rows.join(self.snapshot(among=among).select(*self.key), list(self.key), "left_anti")
         return self.append(rows)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -189,21 +229,32 @@ class ParquetTable:
         """Make `rows` the whole table."""
         return self._write(rows, "overwrite")
 
-    def compact(self) -> None:
-        """Rewrite the whole table as one batch if it consists of several."""
-        if len(self._head().batches) > 1:
-            self.overwrite(self.read().hint("rebalance", *self.partition_by))
+    def rewrite(
+        self, rows: DataFrame, batches: list[int], files: list[str], check: Callable[[DataFrame], None]
+    ) -> None:
+        """Make the table consist of `rows`, some whole `batches` and some `files` of others, none with replaced rows.
+
+        `check` is given the rows as read back before the change counts. If it raises, the table stays as it was.
+        """
+        number = self._head().last + 1
+        folder = self._write_folder(rows, number, "compact", dict.fromkeys(MARK_SUCCESS, "false"))
+        check(self._read_folders("rows", self.schema.fields, [folder]).drop("batch"))
+        own = absolute_path(self.spark, self.path) + "/"
+        write_note(self.spark, f"{folder}/_kept.json", json.dumps([batches, [f.removeprefix(own) for f in files]]))
+        write_note(self.spark, f"{folder}/_SUCCESS", "")
+        self._note_head()
 
     def _merge_small_batches(self) -> None:
         """Merge the latest batches back to one that outweighs them all, so each row is rewritten only a few times."""
         tail, size = [], 0
         for batch in reversed(self._head().batches):
-            if batch.size > _LARGE_BATCH_BYTES or len(tail) > 1 and batch.size > max(size, _SMALL_BATCH_BYTES):
+            outweighs = len(tail) > 1 and batch.size > max(size, _SMALL_BATCH_BYTES)
+            if outweighs or batch.size > _LARGE_BATCH_BYTES or batch.mode == "compact":
                 break
             tail.insert(0, batch)
             size += batch.size
         if len(tail) >= self.merge_from:
-            rows = self._without_replaced(self._read_batches(tail), tail).hint("rebalance", *self.partition_by)
+            rows = self._without_replaced(self._scan("", tail), tail).hint("rebalance", *self.partition_by)
             if tail[0].mode == "overwrite":
                 self._write(rows, "overwrite")
             else:
@@ -214,19 +265,28 @@ class ParquetTable:
         number = self._head().last + 1
         if withdrawn is not None:
             withdrawn.select(*self.key).distinct().write.parquet(f"{self.path}/replaced/batch={number}")
+        self._write_folder(rows, number, mode, MARK_SUCCESS)
+        return self._scan("", self._note_head().batches[-1:]).drop("batch")
+
+    def _write_folder(self, rows: DataFrame, number: int, mode: str, options: dict[str, str]) -> str:
+        folder = f"{self.path}/rows/batch={number}/mode={mode}"
+        claim_folder(self.spark, folder)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = conform(rows, self.schema).write.options(**MARK_SUCCESS)
-        writer.parquet(f"{self.path}/rows/batch={number}/mode={mode}", partitionBy=list(self.partition_by) or None)
-        head = self._head()
-        write_note(self.spark, f"{self.path}/head.json", json.dumps(head))
-        return self._read_batches(head.batches[-1:]).drop("batch")
+        writer = conform(rows, self.schema).write.options(**options, **pruning.bloom_filters(*self.indexed))
+        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
+        return folder
 
     def _history(self) -> str:
         return read_note(self.spark, f"{self.path}/history.txt")
 
     def _history_under(self, batches: list[_Batch]) -> str:
-        return "" if batches and batches[0].mode == "overwrite" else self._history()
+        return "" if any(batch.mode == "overwrite" or batch.ends_history for batch in batches) else self._history()
+
+    def _note_head(self) -> _Head:
+        head = self._head()
+        write_note(self.spark, f"{self.path}/head.json", json.dumps(head))
+        return head
 
     def _head(self) -> _Head:
         """The note, brought up to date from the folders. These are listed in full only if the note is lost."""
@@ -244,31 +304,48 @@ class ParquetTable:
         batches = [_Batch(*batch) for batch in noted]
         found = (re.search(r"rows/batch=(\d+)/mode=(\w+)(?:-from-(\d+))?(?=/_SUCCESS$)", marker) for marker in markers)
         for match in sorted(found, key=lambda match: int(match[1])):
-            supersedes_from = 0 if match[2] == "overwrite" else int(match[3] or match[1])
-            batches = [batch for batch in batches if batch.number < supersedes_from]
-            size = stored_bytes(self.spark, f"{self.path}/{match[0]}")
-            batches.append(_Batch(int(match[1]), match[2], match[0], size))
+            new = _Batch(int(match[1]), match[2], match[0], stored_bytes(self.spark, f"{self.path}/{match[0]}"))
+            kept = range(0 if new.mode == "overwrite" else int(match[3] or new.number))
+            if new.mode == "compact":
+                kept, files = json.loads(read_note(self.spark, f"{self.path}/{new.folder}/_kept.json"))
+                new = new._replace(adopted=files, ends_history=0 not in kept)
+                batches = [batch._replace(mode="append") for batch in batches]
+            batches = [*(batch for batch in batches if batch.number in kept), new]
         return _Head(last, batches)
 
-    def _read_folders(self, parent: str, columns: list[str], folders: list[str]) -> DataFrame:
-        schema = StructType([*(self.schema[name] for name in columns), _BATCH])
-        if not folders:
+    def _located(self, file: str) -> str:
+        return f"{self.path}/{file}" if file.startswith("rows/") else file
+
+    def _read_folders(self, parent: str, fields: list[StructField], paths: list[str], *extra: str) -> DataFrame:
+        schema = StructType([*fields, _BATCH])
+        if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{parent}")
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        return reader.parquet(*paths).selectExpr(*schema.names, *extra)
 
-    def _read_batches(self, batches: list[_Batch]) -> DataFrame:
-        return self._read_folders("rows", self.schema.names, [f"{self.path}/{batch.folder}" for batch in batches])
+    def _scan(self, history: str, batches: list[_Batch], *extra: str) -> DataFrame:
+        """The rows as they were written, with the number of their `batch` and `extra` SQL over the scan."""
+
+        def files(paths: list[str], base: str, number: int) -> DataFrame:
+            within = {"basePath": base} if all(path.startswith(f"{base}/") for path in paths) else {}
+            rows = self.spark.read.schema(self.schema).options(**within).parquet(*paths)
+            return rows.selectExpr(*self.schema.names, f"{number} AS batch", *extra)
+
+        scans = [files([history], history, 0)] if history else []
+        for batch in batches:
+            if own := [self._located(file) for file in batch.adopted if file.startswith("rows/")]:
+                scans.append(files(own, f"{self.path}/rows", batch.number))
+            if foreign := [file for file in batch.adopted if not file.startswith("rows/")]:
+                scans.append(files(foreign, self._history(), batch.number))
+        folders = [f"{self.path}/{batch.folder}" for batch in batches]
+        return stack(*scans, self._read_folders("rows", self.schema.fields, folders, *extra))
 
-    def _read_with(self, history: str, batches: list[_Batch]) -> DataFrame:
-        rows = self._read_batches(batches)
-        if history:
-            rows = self.spark.read.schema(self.schema).parquet(history).selectExpr("*", "0 AS batch").unionByName(rows)
-        return rows
+    def _current(self, batches: list[_Batch]) -> DataFrame:
+        return self._without_replaced(self._scan(self._history_under(batches), batches), batches)
 
     def _withdrawn(self, batches: list[_Batch]) -> DataFrame | None:
         folders = [f"{self.path}/replaced/batch={batch.number}" for batch in batches if batch.mode == "replace"]
-        return self._read_folders("replaced", list(self.key), folders) if folders else None
+        return self._read_folders("replaced", [self.schema[name] for name in self.key], folders) if folders else None
 
     def _without_replaced(self, rows: DataFrame, batches: list[_Batch]) -> DataFrame:
         if (keys := self._withdrawn(batches)) is not None:

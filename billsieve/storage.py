@@ -14,6 +14,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Writer options that make Spark put `_SUCCESS` in a finished folder, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The folders that this process has made, which are all that it may ever remove.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +57,31 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def files_under(spark: SparkSession, folder: str) -> list[str]:
+    """The files in a folder and below it, without markers and notes."""
+    filesystem, location = _locate(spark, folder)
+    found, paths = filesystem.listFiles(location, True), []
+    while found.hasNext():
+        paths.append(found.next().getPath().toString())
+    return [path for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
+
+
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """Note that this process is about to make `folder`, which must not exist."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.exists(location):
+        raise FileExistsError(folder)
+    _own_folders.add(filesystem.makeQualified(location).toString())
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process has made, or a file in one. Any other path is left as it is."""
+    filesystem, location = _locate(spark, path)
+    steps = filesystem.makeQualified(location).toString().split("/")
+    is_own = any("/".join(steps[:depth]) in _own_folders for depth in range(len(steps) + 1))
+    return is_own and filesystem.delete(location, True)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -89,7 +117,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measuring[T](rows: DataFrame, write: Callable[[DataFrame], T], **aggregates: str) -> tuple[T, dict]:
+def measuring[T](rows: DataFrame, write: Callable[[DataFrame], T], /, **aggregates: str) -> tuple[T, dict]:
     """What `write` returns, and SQL aggregates over the rows that it wrote. They cost no job and no second pass.
 
     `write` must not shuffle the rows. Spark counts each task of a job's last stage once, however often it runs, but
@@ -99,7 +127,7 @@ def measuring[T](rows: DataFrame, write: Callable[[DataFrame], T], **aggregates:
     return write(rows.observe(observation, *named(**aggregates))), observation.get
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """`materialize`, and SQL aggregates over the rows that are worked out on the way."""
     return measuring(rows, materialize, **aggregates)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billsieve import schemas
+from billsieve.storage import glob_paths
 
 
 def invoice_feed(spark: SparkSession, folder: str, **options: object) -> DataFrame:
@@ -18,6 +19,15 @@ def receipt_feed(spark: SparkSession, folder: str, **options: object) -> DataFra
     return spark.readStream.schema(schemas.RECEIPT_EXPORTS).options(**options).parquet(folder)
 
 
+def was_interrupted(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the stream of a checkpoint has begun a batch that it did not finish."""
+    begun, finished = (
+        max((int(path.rpartition("/")[2]) for path in glob_paths(spark, f"{checkpoint}/{log}/[0-9]*")), default=-1)
+        for log in ("offsets", "commits")
+    )
+    return begun > finished
+
+
 def start(
     stream: DataFrame, on_batch: Callable[[DataFrame], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

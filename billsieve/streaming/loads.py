@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from billsieve import schemas
 from billsieve.functions.sql import stack
 from billsieve.operators import documents
-from billsieve.operators.reconcile import needed_lines, reconcile
-from billsieve.operators.skew import key_set, restrict
+from billsieve.operators.skew import Lookup
 from billsieve.plans import ingest
+from billsieve.plans.order_sums import month_end_findings
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
 from billsieve.sources.store import Store
-from billsieve.storage import materialize, read_note, write_note
-from billsieve.streaming.feeds import start
+from billsieve.storage import read_note, write_note
+from billsieve.streaming.feeds import start, was_interrupted
 
 
 def start_ingest(
@@ -35,8 +35,15 @@ def watch_inbox(
     glob: str = INVOICE_GLOB,
 ) -> StreamingQuery:
     """Load the files that land in a folder and move each to the archive, also when its name came before."""
-    files = stream_inbox(spark, inbox, glob)
-    return start(files, lambda batch: ingest.ingest_and_archive(batch, store, inbox, archive, glob), checkpoint, every)
+    files = stream_inbox(spark, inbox, f"{checkpoint}/listings", glob)
+
+    def on_batch(batch: DataFrame) -> None:
+        ingest.ingest_and_archive(batch, store, inbox, archive, glob)
+
+    # Without `every` Spark runs a single batch, which must not be just the repeat of one that was cut short.
+    if not every and was_interrupted(spark, checkpoint):
+        start(files, on_batch, checkpoint).awaitTermination()
+    return start(files, on_batch, checkpoint, every)
 
 
 def start_reconcile(
@@ -50,21 +57,14 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Load both streams and keep `store.findings` equal to the month-end findings over all loaded rows.
 
-    A finding depends only on the rows of its own order, so each batch recomputes just the orders that it names, and
-    reads only their buckets of a large table. The orders are taken from the batch, not from what it appended: when a
+    A finding depends only on the rows of its own order, so each batch recomputes just the orders that it names, from
+    their stored sums (see `plans.order_sums`). The orders are taken from the batch, not from what it appended: when a
     batch is repeated after a stop it appends nothing, but its findings may not have been written yet.
 
     All findings are worked out at the first start, and again when the job is started with another date or rules.
     """
     spark = files.sparkSession
 
-    def current_findings(orders: DataFrame | None = None) -> DataFrame:
-        lines = store.invoice_lines.snapshot(lambda rows: needed_lines(rows, as_of, rules), among=orders)
-        receipts = store.po_receipts.snapshot(among=orders)
-        if orders is not None:
-            lines, receipts = (materialize(restrict(rows.drop("description"), orders)) for rows in (lines, receipts))
-        return reconcile(lines, receipts, as_of, month_end=True, rules=rules)
-
     def on_batch(batch: DataFrame) -> None:
         new_files = batch.where("row_no IS NULL").select(*schemas.EDI_FILES.names)
         new_rows = batch.where("row_no IS NOT NULL").select(*schemas.RECEIPT_EXPORTS.names)
@@ -72,13 +72,15 @@ def start_reconcile(
             spark, lambda: ingest.ingest_invoices(new_files, store), lambda: ingest.load_receipts(new_rows, store)
         )
         billed = documents.headers(new_files).where("is_last").select("po_number")
-        orders = key_set(billed.union(new_rows.select("po_number")), "po_number")
-        store.findings.replace(current_findings(orders), keys=orders)
+        orders = Lookup.of(billed.union(new_rows.select("po_number")).dropna().distinct())
+        store.findings.replace(month_end_findings(spark, store, as_of, rules, orders), keys=orders.stored)
 
     basis, basis_note = f"{as_of} {rules}", f"{store.findings.path}/basis.txt"
     if read_note(spark, basis_note) != basis:
         write_note(spark, basis_note, "")
-        store.findings.overwrite(current_findings())
+        store.findings.overwrite(month_end_findings(spark, store, as_of, rules))
+        # This registers the stored receipts now, so that no batch has to read them.
+        store.po_receipts.file_names()
         write_note(spark, basis_note, basis)
 
     return start(stack(documents.invoice_files(files), export_rows), on_batch, checkpoint, every)

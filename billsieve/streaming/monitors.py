@@ -14,7 +14,7 @@ from billsieve.functions.sql import literal, named, stack
 from billsieve.operators import documents
 from billsieve.operators.skew import salted_join
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
-from billsieve.schemas import BIGINT, DATE, DELIVERY, STRING, TIMESTAMP, schema
+from billsieve.schemas import BIGINT, DELIVERY, STRING, TIMESTAMP, schema
 from billsieve.sources.tables import ParquetTable
 from billsieve.storage import materialize
 from billsieve.streaming.feeds import start

@@ -1,9 +1,10 @@
 """Builders for small made-up inputs, and ways to compare results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -133,3 +134,45 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after running it, with adaptive execution's final choices."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _steps(plan) -> Iterator:
+    yield plan
+    if "AdaptiveSparkPlan" in plan.nodeName():
+        yield from _steps(plan.executedPlan())
+    elif "QueryStage" in plan.nodeName():
+        yield from _steps(plan.plan())
+    for place in range(plan.children().size()):
+        yield from _steps(plan.children().apply(place))
+
+
+def _metric(result: DataFrame, step: str, metric: str) -> int:
+    result.collect()
+    steps = _steps(result._jdf.queryExecution().executedPlan())
+    return sum(one.metrics().apply(metric).value() for one in steps if one.nodeName().startswith(step))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the Parquet scans of a query hand on, which leaves out those of skipped row groups."""
+    return _metric(result, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows all shuffles of a query move."""
+    return _metric(result, "Exchange", "shuffleRecordsWritten")
+
+
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs `action` starts, from any thread."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def make_unreadable(folder: Path) -> None:
+    """Overwrite the data pages of a test's own Parquet files with made-up bytes. Their footers stay readable."""
+    for file in folder.rglob("*.parquet"):
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:])

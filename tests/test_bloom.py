@@ -1,6 +1,6 @@
 import pytest
 
-from billsieve.operators.bloom import BloomFilter
+from billsieve.operators.bloom import SIZE_SETTING, BloomFilter
 from billsieve.operators.skew import Lookup
 from tests.helpers import assert_rows, executed_plan, frame
 
@@ -10,8 +10,9 @@ def orders(spark, start: int, stop: int):
 
 
 @pytest.mark.parametrize(("max_bytes", "others"), [(2**20, range(1, 1000)), (10_000, range(25_000, 40_000))])
-def test_every_key_passes_and_few_others(spark, max_bytes, others):
-    sift = BloomFilter(orders(spark, 0, 20_000), 20_000, max_bytes).sift
+def test_every_key_passes_and_few_others(spark, configure, max_bytes, others):
+    configure({SIZE_SETTING: str(max_bytes)})
+    sift = BloomFilter(orders(spark, 0, 20_000), 20_000).sift
     assert sift(orders(spark, 0, 20_000)).count() == 20_000
     assert sift(orders(spark, 20_000, 120_000)).count() in others
 
@@ -29,4 +30,5 @@ def test_a_lookup_narrows_exactly_then_by_a_filter_and_then_not_at_all(spark, co
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     assert 5000 < wanted.narrow(table).count() < 5500
     assert "SortMergeJoin" not in executed_plan(wanted.narrow(table))
-    assert wanted.narrow(table, max_filter_bytes=1000) is table
+    configure({SIZE_SETTING: "1000"})
+    assert wanted.narrow(table) is table

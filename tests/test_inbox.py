@@ -1,7 +1,10 @@
+import json
+
 import pytest
+from pyarrow import parquet
 
 from billsieve.plans.ingest import LoadSummary, drain_inbox
-from billsieve.sources.inbox import archive_files, read_inbox
+from billsieve.sources.inbox import InboxSource, archive_files, read_inbox
 from billsieve.storage import materialize
 from billsieve.streaming.loads import watch_inbox
 from tests.helpers import Stopped, assert_rows, invoice
@@ -99,3 +102,43 @@ def test_a_single_watch_drains_more_files_than_one_task_holds(spark, store, inbo
     watch_inbox(spark, str(inbox), str(archive), store, str(tmp_path / "checkpoint")).awaitTermination()
     assert contents(inbox) == {}
     assert store.invoice_lines.read().count() == 2500
+    offset = json.loads((tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[-1])
+    (listing,) = (tmp_path / "checkpoint" / "listings").iterdir()
+    assert offset == {"listing": listing.name, "tasks": 2} and len(parquet.read_table(listing)) == 2500
+
+
+def test_a_trigger_lists_the_folder_once_and_its_offset_names_that_listing(inbox, tmp_path):
+    def new_reader():
+        options = {"path": str(inbox), "glob": "810_*.txt", "listings": str(tmp_path / "listings")}
+        return InboxSource(options).streamReader(None)
+
+    def names(reader, offset: dict) -> list[str]:
+        batches = (batch for part in reader.partitions({}, offset) for batch in reader.read(part))
+        return sorted(name for batch in batches for name in batch["filename"].to_pylist())
+
+    reader, restarted = new_reader(), new_reader()
+    assert reader.latestOffset() == reader.initialOffset()
+    for name in ODD_NAMES:
+        (inbox / name).write_text("")
+    offset = reader.latestOffset()
+    (inbox / "810_later.txt").write_text("")
+    assert names(reader, offset) == names(restarted, offset) == sorted(ODD_NAMES)
+
+    restarted.commit(offset)
+    assert len(contents(tmp_path / "listings")) == 1
+    reader.commit(offset)
+    assert contents(tmp_path / "listings") == {}
+    assert "810_later.txt" in names(reader, reader.latestOffset())
+
+
+def test_a_single_watch_after_a_stop_also_takes_what_landed_since(spark, store, inbox, archive, stop_before_writing):
+    def watch():
+        watch_inbox(spark, str(inbox), str(archive), store, f"{store.root}/checkpoint").awaitTermination()
+
+    (inbox / "810_1.txt").write_text(invoice(1))
+    with stop_before_writing(store.invoice_lines), pytest.raises(Exception, match="Stopped"):
+        watch()
+    (inbox / "810_2.txt").write_text(invoice(2))
+    watch()
+    assert contents(inbox) == {}
+    assert_rows(store.invoice_lines.read().select("quantity"), [(1,), (2,)])

@@ -52,12 +52,13 @@ def test_a_large_load_shuffles_only_the_items_of_resent_names(spark, files, stor
 
     assert shuffles_items(files)
     assert not shuffles_items(files.where("filename <> '810_fixed.txt'"))
-    latest = loading.latest_lines(documents.parse(files.union(files))).select("quantity")
+    latest = documents.lines(loading.latest_deliveries(documents.parse(files.union(files)))).select("quantity")
     assert_rows(latest, [(1,), (4,), (5,), (6,)])
 
 
 def test_a_load_with_too_many_contested_names_to_broadcast(files, store, like_a_cluster):
-    ingest.ingest_invoices(files, store)
+    assert ingest.ingest_invoices(files, store) == LoadSummary(7, 2, 2, 3)
+    assert ingest.ingest_invoices(files, store) == LoadSummary(7, 2, 0, 0)
     assert_loaded_once(store)
 
 
@@ -86,7 +87,7 @@ def test_reloading_replaces_whole_files_and_can_be_repeated(spark, files, store)
     store.invoice_lines.append(lines(spark, {"filename": "810_empty.txt"}))
     expected = [("810_stored.txt", 1), ("810_fixed.txt", 4), ("810_sto_ed.txt", 5), ("810_empty.txt", 10)]
     for _ in range(2):
-        ingest.reload_invoices(files, store)
+        assert ingest.reload_invoices(files, store) == LoadSummary(7, 2, 3, 3)
         assert_rows(store.invoice_lines.read().select("filename", "quantity"), expected)
 
 
@@ -118,5 +119,5 @@ def test_a_restated_order_line_replaces_its_earlier_state(spark, store):
         {"received": "x", "sku": "B"},
     )
     for _ in range(2):
-        ingest.upsert_receipts(rows, store)
+        assert ingest.upsert_receipts(rows, store) == LoadSummary(2, 1, 1, 2)
         assert_rows(store.po_receipts.read().select("sku", "received"), [("A", 2), (None, 3), ("B", 10)])

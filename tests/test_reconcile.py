@@ -3,8 +3,10 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from billsieve.operators import discrepancies
+from billsieve.operators import bloom, discrepancies
+from billsieve.operators import reconcile as reconcile_module
 from billsieve.operators.reconcile import (
     LONG_FILE_LIST,
     find_discrepancies,
@@ -15,7 +17,7 @@ from billsieve.operators.reconcile import (
 from billsieve.queries import reconciliation
 from billsieve.rules import Label, Rules, today
 from billsieve.schemas import FINDINGS
-from tests.helpers import AS_OF, DAY, assert_rows, executed_plan, lines, receipts, rows_of
+from tests.helpers import AS_OF, DAY, assert_rows, executed_plan, lines, receipts, rows_of, rows_shuffled
 
 PART_RECEIVED = {"received": 8, "remaining": 2}
 OVER_RECEIVED = {"received": 12, "remaining": -2}
@@ -147,7 +149,8 @@ def test_partitioning_changes_nothing(odd):
 
 
 def test_plan_for_large_tables_pushes_filters_and_has_only_equi_joins(spark, odd_folder, like_a_cluster, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    # As for more due orders than even a Bloom filter can hold.
+    configure({"spark.sql.maxMetadataStringLength": "2000", bloom.SIZE_SETTING: "0"})
     plan = executed_plan(reconciliation.reconcile_month_end(spark, odd_folder))
     assert "GreaterThanOrEqual(invoice_date,2020-01-01)" in plan
     assert "EqualTo(doc_type,DI)" in plan
@@ -164,3 +167,25 @@ def test_the_list_of_an_order_with_very_many_files_stays_out_of_the_sort(spark):
     assert_rows(findings.rows.select("filename"), [(None,), (None,), ("810_1.txt",)])
     listed = [(row.po_number, row.sku, row.filename.count(", ")) for row in findings.ordered().collect()]
     assert listed == [("PO1", "A", 50_000), ("PO1", "B", 50_000), ("PO2", "A", 0)]
+
+
+def test_receipts_of_other_orders_stay_out_of_the_shuffle_without_a_broadcast_of_the_due_ones(spark, like_a_cluster):
+    def for_orders(row, count: int):
+        return row.withColumn("po_number", F.expr(f"explode(CAST(sequence(1, {count}) AS array<string>))"))
+
+    pairs = month_end_pairs(for_orders(lines(spark, {}), 500), for_orders(receipts(spark, {}), 50_000), AS_OF)
+    assert pairs.where("matched").count() == pairs.count() == 500
+    assert rows_shuffled(pairs) < 5000
+
+
+@pytest.mark.parametrize("filter_bytes", ["0", "64"])
+def test_no_file_list_is_built_for_an_order_that_is_not_due(odd, configure, monkeypatch, filter_bytes):
+    old = odd.spark.range(5000).selectExpr("concat('old', id) AS po_number", "'810_old.txt' AS filename")
+    history = odd.invoice_lines.unionByName(old, allowMissingColumns=True)
+    expected = rows_of(reconcile(history, odd.po_receipts, AS_OF, month_end=True))
+
+    gathered, gather = [], reconcile_module.files_per_order
+    monkeypatch.setattr(reconcile_module, "files_per_order", lambda names: gathered.append(names) or gather(names))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", bloom.SIZE_SETTING: filter_bytes})
+    assert_rows(reconcile(history, odd.po_receipts, AS_OF, month_end=True), expected)
+    assert gathered[0].where("po_number LIKE 'old%'").isEmpty()

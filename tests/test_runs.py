@@ -5,6 +5,7 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from billsieve import cli
@@ -12,10 +13,25 @@ from billsieve.operators.report import HEADINGS, REPORT, lay_out, with_run_statu
 from billsieve.plans.journal import read_journal
 from billsieve.plans.ledger import update_ledger
 from billsieve.plans.run import Inboxes, run
+from billsieve.queries import runs
 from billsieve.rules import Label
 from billsieve.schemas import FINDINGS
 from billsieve.sources.report_files import read_numbered_report, read_report, write_report
-from tests.helpers import AS_OF, Stopped, assert_rows, deliveries, export_rows, frame, invoice, lines, receipts, rows_of
+from tests.helpers import (
+    AS_OF,
+    LINE,
+    Stopped,
+    assert_rows,
+    deliveries,
+    export_rows,
+    frame,
+    invoice,
+    jobs_started,
+    lines,
+    make_unreadable,
+    receipts,
+    rows_of,
+)
 
 
 def csv_files(folder: str) -> list[list[list[str]]]:
@@ -130,3 +146,29 @@ def test_runs_count_only_what_they_drain_also_after_a_stop(spark, store, tmp_pat
             (3, "EDI", "810_late.txt", 2, 1, "FINDINGS_STALE_INPUT"),
         ],
     )
+
+
+def test_a_daily_run_starts_few_jobs(spark, sample_root):
+    assert jobs_started(spark, lambda: runs.daily_run(spark, str(sample_root / "sf0.01")).collect()) <= 45
+
+
+def test_a_daily_run_reads_no_invoice_line_older_than_its_window(spark, store, tmp_path):
+    old = {"filename": "810_old.txt", "invoice_date": LINE["invoice_date"] - timedelta(days=1)}
+    (tmp_path / "history").mkdir()
+    pq.write_table(lines(spark, old).toArrow(), tmp_path / "history" / "lines.parquet")
+    store.invoice_lines.start_from(str(tmp_path / "history"))
+    store.po_receipts.append(receipts(spark, {}))
+    assert run(spark, Inboxes(), store, AS_OF).findings == 0
+
+    make_unreadable(tmp_path / "history")
+    deliveries(spark, ("810_new.txt", 1, invoice(12))).write.parquet(str(tmp_path / "inbox"))
+    report = read_report(spark, run(spark, Inboxes(str(tmp_path / "inbox")), store, AS_OF).report)
+    assert rows_of(report, "finding", "filename") == [(Label.OVERAGE, "810_new.txt, 810_old.txt")]
+
+
+def test_a_run_with_folded_keys_finds_receipts_and_files_under_other_spellings(spark, store, like_a_cluster):
+    charge = {"po_number": "po1 ", "sku": "0", "filename": "810_2.txt"}
+    store.invoice_lines.append(lines(spark, {"quantity": 12}, charge))
+    store.po_receipts.append(receipts(spark, {"po_number": "Po1"}))
+    report = read_report(spark, run(spark, Inboxes(), store, AS_OF, fold_keys=True).report)
+    assert rows_of(report, "finding", "filename") == [(Label.OVERAGE, "810_1.txt, 810_2.txt")]
