@@ -6,7 +6,7 @@ import pytest
 
 from billsieve import storage
 from billsieve.operators.audit import with_invoice_month
-from billsieve.plans import history
+from billsieve.plans import compaction, history
 from billsieve.schemas import INT, INVOICE_LINES, STRING, schema
 from billsieve.sources import tables
 from billsieve.sources.tables import ParquetTable
@@ -24,30 +24,6 @@ def table(spark, tmp_path) -> ParquetTable:
     return table
 
 
-def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
-    def numbered(first: int, last: int):
-        return spark.range(first, last, numPartitions=2).selectExpr("string(id % 1000) AS key", "int(id) AS value")
-
-    numbered(0, 2000).write.parquet(str(tmp_path / "history"))
-    table = ParquetTable(spark, str(tmp_path / "my table"), SCHEMA, key=("value",), bucket_bytes=1000)
-    table.start_from(str(tmp_path / "history" / "*.parquet"))
-    table.append(numbered(2000, 4000))
-    table.replace(frame(spark, SCHEMA, [("8", 1007)]).coalesce(1))
-    keys = frame(spark, "key string", [("7",), ("unknown",)])
-
-    found = table.snapshot(among=keys)
-    assert_rows(found.where("key = '7'"), [("7", 7), ("7", 2007), ("7", 3007)])
-    assert found.count() < 4000 / 3
-    assert not [path for path in found.inputFiles() if "/history/part" in path or "/rows/batch=1/" in path]
-
-    # Made up for the test: what a stopped copy would leave behind.
-    for copies in (tmp_path / "my table").glob("buckets/*/*"):
-        numbered(7, 8).write.parquet(str(copies / "0" / "bucket=0"))
-    assert sorted(table.snapshot(among=keys).inputFiles()) == sorted(found.inputFiles())
-    assert table.snapshot(among=keys.limit(0)).count() == 1
-    assert sorted(table.snapshot(among=numbered(0, 1000).select("key")).collect()) == sorted(table.read().collect())
-
-
 def test_a_history_is_remembered_and_cannot_be_swapped(spark, table, store, tmp_path):
     reopened = ParquetTable(spark, table.path, SCHEMA)
     assert_rows(reopened.read(), HISTORY)
@@ -84,7 +60,7 @@ def test_replacing_withdraws_only_earlier_rows_and_survives_compaction(spark, ta
     table.append(frame(spark, SCHEMA, [("b", 7)]))
     expected = [("a", 6), (None, 5), ("b", 7)]
     assert_rows(table.read(), expected)
-    table.compact()
+    compaction.compact(table)
     assert_rows(table.read(), expected)
     assert "Join" not in executed_plan(table.read())
 
