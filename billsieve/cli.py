@@ -1,4 +1,4 @@
-"""The command line: `run` does one daily run or month-end close, `watch` loads an inbox folder continuously."""
+"""The command line: the daily run or month-end close, the continuous load, and the upkeep of the tables."""
 
 import argparse
 import json
@@ -8,12 +8,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from billsieve.plans import compaction
 from billsieve.plans.ledger import update_ledger
 from billsieve.plans.run import Inboxes, run
+from billsieve.plans.sync import sync_tables
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, MONTH_END_SWITCH, Rules
 from billsieve.session import build_session
-from billsieve.sources.database import Database, with_database_tables
+from billsieve.sources.database import SETTINGS_PREFIX, Database, with_database_tables
 from billsieve.sources.store import Store
+from billsieve.sources.tables import ParquetTable
 from billsieve.streaming.loads import watch_inbox
 
 
@@ -47,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--invoices", required=True, help="folder of invoice files")
     watch.add_argument("--archive", required=True, help="folder to which they are moved")
     watch.add_argument("--every", help="such as '1 minute'; without it, load what is there and stop")
+
+    compact = commands.add_parser("compact", parents=[common], help="merge small files and drop replaced rows")
+    compact.set_defaults(action=_compact)
+    compact.add_argument("--small-bytes", type=int, default=compaction.SMALL_BYTES, help="larger files are left alone")
+
+    sync = commands.add_parser("sync", parents=[common], help="bring copies of the database's tables up to date")
+    sync.set_defaults(action=_sync)
+    sync.add_argument("--copies", required=True, help="root folder of another store, which holds the copies")
     return parser
 
 
@@ -73,6 +84,20 @@ def _watch(spark: SparkSession, store: Store, options: argparse.Namespace) -> No
     job.awaitTermination()
 
 
+def _compact(spark: SparkSession, store: Store, options: argparse.Namespace) -> None:
+    for name, table in vars(store).items():
+        if isinstance(table, ParquetTable) and table.exists():
+            summary = asdict(compaction.compact(table, options.small_bytes))
+            print(json.dumps({"table": name, **summary, "superseded": compaction.superseded_paths(table)}))
+
+
+def _sync(spark: SparkSession, store: Store, options: argparse.Namespace) -> None:
+    if isinstance(store.invoice_lines, ParquetTable):
+        raise SystemExit(f"there is no database to copy from: set {SETTINGS_PREFIX}url")
+    for name, summary in sync_tables(spark, store, options.copies).items():
+        print(json.dumps({"table": name, **asdict(summary)}))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out the command in `arguments`, by default those of the process."""
     options = _parser().parse_args(arguments)

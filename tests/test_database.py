@@ -1,21 +1,31 @@
 """The stored tables in a database. Spark's bundled Derby runs in memory inside the test's JVM; no server starts."""
 
+import json
 import uuid
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from billsieve.operators.reconcile import needed_lines, reconcile
-from billsieve.plans import ingest
-from billsieve.sources.database import Database, with_database_tables
-from tests.helpers import AS_OF, assert_rows, deliveries, executed_plan, invoice, lines, rows_of
+from billsieve import cli
+from billsieve.operators.reconcile import reconcile
+from billsieve.operators.rollups import month_end_window
+from billsieve.operators.skew import Lookup
+from billsieve.plans import ingest, order_sums
+from billsieve.plans.run import stored_findings
+from billsieve.plans.sync import SyncSummary, sync_table
+from billsieve.sources.database import Database, JdbcTable, with_database_tables
+from billsieve.sources.store import Store
+from tests.helpers import AS_OF, Stopped, assert_rows, deliveries, executed_plan, invoice, lines, receipts, rows_of
+
+CASE_BLIND = ";territory=en_US;collation=TERRITORY_BASED:PRIMARY"
+under_both_collations = pytest.mark.parametrize("stored", ["", CASE_BLIND], indirect=True, ids=["exact", "case-blind"])
 
 
 @pytest.fixture
-def stored(spark, store):
+def stored(spark, store, request):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+    database = Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true{getattr(request, 'param', '')}")
     return with_database_tables(store, spark, database, "billed", "received", date_column="date")
 
 
@@ -45,9 +55,10 @@ def test_findings_equal_those_over_files(odd, stored):
     stored.invoice_lines.append(odd.invoice_lines)
     stored.po_receipts.append(odd.po_receipts)
     assert stored.invoice_lines.read().selectExpr("spark_partition_id()").distinct().count() > 1
-    needed = stored.invoice_lines.snapshot(lambda rows: needed_lines(rows, AS_OF))
-    from_database = reconcile(needed, stored.po_receipts.snapshot(), AS_OF, month_end=True)
-    assert_rows(from_database, rows_of(reconcile(odd.invoice_lines, odd.po_receipts, AS_OF, month_end=True)))
+    for month_end in (False, True):
+        expected = rows_of(reconcile(odd.invoice_lines, odd.po_receipts, AS_OF, month_end))
+        assert_rows(stored_findings(stored, AS_OF, month_end).whole(), expected)
+    assert_rows(order_sums.month_end_findings(odd.spark, stored, AS_OF), expected)
 
 
 def test_a_second_load_appends_nothing(spark, stored):
@@ -75,7 +86,8 @@ def test_rows_that_a_retried_task_stages_twice_never_reach_the_table(spark, stor
 
 def test_dates_and_columns_are_chosen_in_the_database_but_text_is_compared_in_spark(stored, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"})
-    plan = executed_plan(needed_lines(stored.invoice_lines.read(), AS_OF).where("po_number = 'PO1'"))
+    due = month_end_window(stored.invoice_lines.read(), AS_OF).drop("description")
+    plan = executed_plan(due.where("po_number = 'PO1'"))
     assert "GreaterThanOrEqual(date,2020-01-01)" in plan
     assert "EqualTo(po_number" not in plan and "description" not in plan
 
@@ -88,3 +100,66 @@ def test_settings_rename_columns_and_a_peak_day_is_read_over_all_connections(spa
     assert "line_amount" in spark.read.jdbc(table.database.url, table.name).columns
     assert table.read().selectExpr("spark_partition_id()").distinct().count() == 3
     assert_rows(table.read(), rows_of(one_day))
+
+
+NAMES = ["r1.csv", "r1.csv", "R1.CSV", "r1.csv ", "", " ", "it's ré😀.csv", None]
+
+
+@under_both_collations
+def test_names_and_their_sizes_are_exact_under_any_collation(spark, stored):
+    stored.po_receipts.append(receipts(spark, *({"filename": name} for name in NAMES)))
+    assert_rows(stored.po_receipts.file_names(), [(name,) for name in set(NAMES)])
+    assert_rows(stored.po_receipts.file_sizes(), [(name, NAMES.count(name), date(2020, 1, 31)) for name in set(NAMES)])
+
+
+def test_names_the_latest_date_and_the_choice_of_orders_are_left_to_the_database(spark, stored, monkeypatch):
+    assert stored.po_receipts.latest("receipt_date") is None
+    stored.po_receipts.append(receipts(spark, {}, {"po_number": "PO2", "receipt_date": None}, {"po_number": None}))
+    due = Lookup.of(lines(spark, {}, {"po_number": "unknown"}).select("po_number"))
+    assert rows_of(stored.po_receipts.snapshot(among=due), "po_number") == [("PO1",)]
+
+    monkeypatch.delattr(JdbcTable, "read")
+    assert stored.po_receipts.latest("receipt_date") == "2020-01-31"
+    assert rows_of(stored.po_receipts.file_names()) == [("r1.csv",)]
+    assert rows_of(stored.po_receipts.order_files(due)) == [("PO1", "r1.csv")]
+
+
+@under_both_collations
+def test_a_sync_fetches_only_files_that_are_new_or_have_changed_in_size(spark, stored, tmp_path, stop_before_writing):
+    source, copies = stored.po_receipts, str(tmp_path / "copies")
+
+    def sync() -> SyncSummary:
+        summary = sync_table(source, Store.open_for_copies(spark, copies).po_receipts)
+        assert_rows(Store.open(spark, copies).po_receipts.read(), rows_of(source.read()))
+        return summary
+
+    assert sync() == SyncSummary(0, None, 0, 0, 0)
+    source.append(receipts(spark, *({"filename": name, "quantity": place} for place, name in enumerate(NAMES))))
+    assert sync() == SyncSummary(7, "2020-01-31", 7, 8, 8)
+
+    new_file = {"filename": "new", "receipt_date": AS_OF}
+    source.append(receipts(spark, {"filename": "R1.CSV"}, {"filename": None}, new_file))
+    source.database.execute(spark, 'DELETE FROM received WHERE "quantity" = 4')
+    with stop_before_writing(Store.open(spark, copies).po_receipts), pytest.raises(Stopped):
+        sync()
+    assert sync() == SyncSummary(7, "2020-02-02", 3, 5, 10)
+    assert sync() == SyncSummary(7, "2020-02-02", 0, 0, 10)
+
+
+def test_the_sync_command_fills_copies_that_a_reconciliation_reads(spark, stored, configure, tmp_path, capsys):
+    stored.invoice_lines.append(lines(spark, {"quantity": 12}))
+    stored.po_receipts.append(receipts(spark, {}))
+    command = ["sync", f"--store={stored.root}", f"--copies={tmp_path}/copies"]
+    with pytest.raises(SystemExit, match="no database"):
+        cli.main(command)
+    configure({"spark.billsieve.jdbc.url": stored.invoice_lines.database.url})
+    cli.main([*command, "--invoice-table=billed", "--receipt-table=received", "--date-column=date"])
+    assert [json.loads(line)["rows_fetched"] for line in capsys.readouterr().out.splitlines()] == [1, 1]
+    findings = stored_findings(Store.open(spark, f"{tmp_path}/copies"), AS_OF).whole()
+    assert rows_of(findings, "edi_qty", "po_received") == [(12, 10)]
+
+
+def test_a_store_with_rows_of_its_own_is_refused_as_a_copy(spark, store):
+    store.invoice_lines.append(lines(spark, {}))
+    with pytest.raises(ValueError, match="rows of its own"):
+        Store.open_for_copies(spark, store.root)
