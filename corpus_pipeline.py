@@ -3,6 +3,7 @@
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's tables, and works on all
 rows of `docs`. All but the last return the columns that they were given, whatever those are. Null and empty texts
 count as clean, and as copies of each other. Of repeated rows one survives the second stage. No rows in, no rows out.
+A very long text goes through every stage whole, with memory in proportion to its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
