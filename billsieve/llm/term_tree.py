@@ -3,14 +3,15 @@
 Terms are numbered by falling document frequency, and a document is the path of its terms in that order (Han, Pei and
 Yin, 2000), so documents share the path of their common terms. Chains without a fork are one node. Every node knows
 the greatest frequency of each term and the least length factor in its subtree, which bound all scores there, and at
-a leaf that bound is the document's score.
+a leaf that bound is the document's score. A header table leads from each term to the nodes that have it.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from billsieve.llm.batches import offsets, places_in, ranges
+from billsieve.llm.batches import offsets, ranges
 
 _NODES_AT_FIRST = 8
 _NODES_AT_ONCE = 128
@@ -73,16 +74,28 @@ class TermTree:
 
         entries = np.concatenate(maxima)
         self.leaves, self.root = len(paths), len(children) - 1
-        self.keys = np.repeat(np.arange(len(maxima)) << 32, [len(row) for row in maxima]) | entries >> 32
-        self.tf_max = np.append(entries & _LOW, 0)
+        self.header = offsets(np.bincount(entries >> 32))
+        by_term = np.argsort((entries >> 32).astype(np.min_scalar_type(len(self.header))), kind="stable")
+        nodes = np.arange(len(maxima), dtype=np.min_scalar_type(len(maxima)))
+        self.holders, self.tf_max = np.repeat(nodes, [len(row) for row in maxima])[by_term], entries[by_term] & _LOW
         self.least_m, self.least_id = np.array(least_m), np.array(least_id)
         self.child_bounds = offsets([len(below) for below in children])
         self.children = np.array([child for below in children for child in below], np.int64)
 
-    def bounds(self, nodes: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each node, a score for these terms that no document under it exceeds."""
-        tf = self.tf_max[places_in(self.keys, nodes[:, None] << 32 | terms)]
-        return (1_000_000_000 * tf // (1000 * tf + 20 * self.least_m[nodes, None])) @ weights
+    def bounding(self, terms: np.ndarray, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from nodes to the scores for these terms that no document under them exceeds."""
+        starts, stops = self.header.take([terms, terms + 1], mode="clip")
+        entries = ranges(starts, stops - starts)
+        holders, weights = self.holders[entries], np.repeat(weights, stops - starts)
+        by_node, counts = np.argsort(holders, kind="stable"), np.bincount(holders, minlength=self.root + 1)
+        firsts = offsets(counts)
+
+        def bounds(nodes: np.ndarray) -> np.ndarray:
+            own = by_node[ranges(firsts[nodes], counts[nodes])]
+            tf, m = self.tf_max[entries[own]], np.repeat(self.least_m[nodes], counts[nodes])
+            return np.diff(offsets(weights[own] * (10**9 * tf // (1000 * tf + 20 * m)))[offsets(counts[nodes])])
+
+        return bounds
 
     def search(self, terms: np.ndarray, weights: np.ndarray, best: Ranking, k: int) -> Ranking:
         """`best` with this tree's documents taken into account, by depth-first branch and bound.
@@ -90,9 +103,9 @@ class TermTree:
         The most promising branches are on top of the stack. A subtree is skipped if even its bound, with its least
         doc_id, would not be among the best `k`. Once there are that many to beat, several are opened at once.
         """
-        nodes, stack = np.array([self.root]), np.empty((2, 0), np.int64)
+        nodes, stack, bounds_of = np.array([self.root]), np.empty((2, 0), np.int64), self.bounding(terms, weights)
         while len(nodes) or stack.size:
-            bounds = self.bounds(nodes, terms, weights)
+            bounds = bounds_of(nodes)
             is_open = best.admits(bounds, self.least_id[nodes], k)
             if (found := is_open & (nodes < self.leaves)).any():
                 best = best.with_more(bounds[found], self.least_id[nodes[found]], k)

@@ -54,14 +54,14 @@ def test_bounds_skip_most_of_the_tree(monkeypatch):
     random = Random(1)
     paths = [sorted({int(200 ** random.random()) for _ in range(30)}) for _ in range(5000)]
     tree, visited = tree_of(paths), []
-    bounds = tree.bounds
-    monkeypatch.setattr(tree, "bounds", lambda nodes, *query: visited.extend(nodes) or bounds(nodes, *query))
     terms, weights = np.array([1, 150, 170]), np.array([1, 900, 900])
+    bounds = tree.bounding(terms, weights)
+    monkeypatch.setattr(tree, "bounding", lambda *_: lambda nodes: visited.extend(nodes) or bounds(nodes))
     best = tree.search(terms, weights, Ranking(), 3)
     by_score = sorted(range(5000), key=lambda doc: (-len({150, 170} & set(paths[doc])), 1 not in paths[doc], doc))
     assert best.doc_ids.tolist() == by_score[:3]
     # No search can avoid the children of the forks whose bounds reach the last score.
-    promising = bounds(np.arange(tree.root + 1), terms, weights) >= best.scores[-1]
+    promising = bounds(np.arange(tree.root + 1)) >= best.scores[-1]
     assert len(visited) < 1.5 * np.diff(tree.child_bounds)[promising].sum() < tree.root / 4
 
 
