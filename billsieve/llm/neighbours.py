@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from billsieve.functions.sql import named
 from billsieve.storage import materialize
 
-_ESTIMATES_AT_ONCE = 2**22
+# A query is rounded to so many bits per coordinate, which adds about a fiftieth to the error.
+_QUERY_BITS = 4
 _BLOCK_BYTES = 2**27
 # In smaller blocks the error bounds would spare few exact scores.
 _MIN_BLOCK_ROWS = 8192
@@ -66,15 +67,22 @@ class Quantizer:
         return np.packbits(directions > 0, axis=1), radius / (alignment * np.sqrt(bits)), error
 
     def estimates(self, queries: np.ndarray, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its estimated inner products with a block of the index, and their standard errors."""
-        codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(len(block), -1)
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        scale, error = block["scale"].to_numpy(), block["error"].to_numpy()
-        for some in np.array_split(queries, ceil(len(queries) * len(block) / _ESTIMATES_AT_ONCE)):
-            directions, lengths = self.directions(some)
-            products = directions.astype(np.float32) @ signs.T
-            for product, length, to_centre in zip(products, lengths, some @ self.centre, strict=True):
-                yield to_centre + length * scale * product, length * error
+        """For each query, its estimated inner products with a block of the index, and their standard errors.
+
+        The codes stay packed. The query is cut into bit planes, so a product is a few ANDs and bit counts.
+        """
+        codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint64).reshape(len(block), -1).T.copy()
+        ones, scale, error = np.bitwise_count(codes).sum(axis=0), block["scale"].to_numpy(), block["error"].to_numpy()
+        for query in queries:
+            (direction,), (length,) = self.directions(query[None])
+            low, step = direction.min(), np.ptp(direction) / (2**_QUERY_BITS - 1)
+            levels = np.rint((direction - low) / (step or 1)).astype(np.uint8)
+            over_ones = 0
+            for bit in range(_QUERY_BITS):
+                plane = np.packbits(levels >> bit & 1).view(np.uint64)[:, None]
+                over_ones += np.bitwise_count(codes & plane).sum(axis=0, dtype=np.uint32) << bit
+            product = 2 * low * ones + 2 * step * over_ones - (low + step * levels).sum()
+            yield query @ self.centre + length * scale * product, length * error
 
 
 @dataclass(frozen=True)
@@ -142,8 +150,8 @@ def rows_per_block(quantizer: Quantizer, estimates: int, cores: int) -> int:
     Each side is copied once per block of the other, so blocks twice as large halve the shuffle.
     """
     width, bits = quantizer.rotation.shape
-    # A task holds each vector in floats and in doubles, and its signs in floats.
-    fitting = max(1, _BLOCK_BYTES // (12 * width + 4 * bits))
+    # A task holds each vector in floats and in doubles, and a few copies of its code.
+    fitting = max(1, _BLOCK_BYTES // (12 * width + bits))
     return min(fitting, max(_MIN_BLOCK_ROWS, isqrt(estimates // (_TASKS_PER_CORE * cores))))
 
 
