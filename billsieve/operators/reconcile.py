@@ -94,14 +94,14 @@ def find_discrepancies(
         due = rollups.latest_day_only(rollups.daily_window(lines, as_of, rules), receipts)
     orders = due_orders(due, rules)
     pairs = match_receipts(due, orders.narrow(receipts), rules)
-    return findings_among(pairs, orders.restrict(lines) if list_files else None, as_of, rules)
+    return findings_among(pairs, orders.restrict(lines, order_files) if list_files else None, as_of, rules)
 
 
 def findings_among(pairs: DataFrame, files: DataFrame | None, as_of: date, rules: Rules = DEFAULT_RULES) -> Findings:
-    """The pairs that are reported. `files` has every `filename` of their `po_number`, or is None to list none."""
+    """The pairs that are reported. `files` are the `order_files` of their orders, or None to list no files."""
     reported = money.as_doubles(discrepancies.reported(pairs, as_of, rules))
     if files is not None:
-        rows, file_list = _with_file_lists(reported, files_per_order(order_files(files)))
+        rows, file_list = _with_file_lists(reported, files_per_order(files))
     else:
         rows, file_list = reported.select("*", *named(filename="string(NULL)")), F.col("filename")
     columns = (f"string({name}) AS {name}" if "_date" in name else name for name in FINDINGS.names)

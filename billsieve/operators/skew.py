@@ -1,7 +1,7 @@
 """Joins and running totals that stay parallel when one key holds a large share of the rows."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import isqrt
@@ -144,9 +144,13 @@ class Lookup:
         """
         return restrict(table, self.rows) if self.is_small else BloomFilter(self.stored, self.count).sift(table)
 
-    def restrict(self, table: DataFrame) -> DataFrame:
-        """Exactly the rows of `table` that agree with one of these. Only what `narrow` leaves is shuffled."""
-        return restrict(table if self.is_small else self.narrow(table), self.rows)
+    def restrict(self, table: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Exactly the rows of `table` that agree with one of these, after `reduce`, which must keep the keys apart.
+
+        Only what `narrow` and then `reduce` leave is ever shuffled.
+        """
+        narrowed = reduce(self.narrow(table))
+        return narrowed if self.is_small else restrict(narrowed, self.rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billsieve.functions.sql import literal
 from billsieve.operators import rollups
 from billsieve.operators.matching import match_groups
-from billsieve.operators.reconcile import findings_among
+from billsieve.operators.reconcile import findings_among, order_files
 from billsieve.operators.skew import Lookup
 from billsieve.plans.ingest import side_by_side
 from billsieve.rules import DEFAULT_RULES, Rules, month_end_start
@@ -51,10 +51,8 @@ class OrderSums:
             sums = pruning.skip_others(self._bucketed(self.table), orders)
         else:
             sums = self.table.snapshot(self.summarize, orders)
-        if orders is None:
-            return rollups.merge_sums(sums, self.keys)
-        merged = rollups.merge_sums(orders.narrow(sums), self.keys)
-        return merged if orders.is_small else merged.join(orders.rows, "po_number", "left_semi")
+        merge = partial(rollups.merge_sums, keys=self.keys)
+        return merge(sums) if orders is None else orders.restrict(sums, merge)
 
     @cached_property
     def _name(self) -> str:
@@ -126,4 +124,4 @@ def month_end_findings(
     reads = [partial(sums[0].groups, orders), lambda: Lookup.of(sums[1].groups(orders))]
     billed, received, files = side_by_side(spark, *reads, partial(store.invoice_lines.order_files, orders))
     pairs = match_groups(billed, received.stored, rules, few_receipts=received.is_small)
-    return findings_among(pairs, orders.restrict(files), as_of, rules).whole()
+    return findings_among(pairs, orders.restrict(files, order_files), as_of, rules).whole()

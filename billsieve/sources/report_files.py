@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billsieve.functions.sql import named
 from billsieve.operators.reconcile import Findings, order_files
 from billsieve.operators.report import HEADINGS, REPORT, lay_out
-from billsieve.operators.skew import in_one_task_if_few, key_set, restrict
+from billsieve.operators.skew import fits_broadcast, key_set, restrict, row_bytes
 from billsieve.schemas import schema
 from billsieve.sources.tables import no_rows
 from billsieve.storage import glob_paths, materialize, materialize_measuring
@@ -31,9 +31,14 @@ def write_report(findings: Findings | DataFrame, path: str, rows_per_file: int =
     Every file has the headings, and the files follow each other in the order of their names.
     """
     narrow, file_list = findings if isinstance(findings, Findings) else (findings, F.col("filename"))
-    laid_out, measured = materialize_measuring(lay_out(narrow), rows="count(*)")
+    laid_out = lay_out(narrow)
+    sizes = {"rows": "count(*)", "size": f"sum({row_bytes(laid_out)})", "unlisted": "count_if(filename IS NULL)"}
+    laid_out, measured = materialize_measuring(laid_out, **sizes)
     if rows := measured["rows"]:
-        writer = Findings(in_one_task_if_few(laid_out, rows), file_list).ordered().toDF(*HEADINGS.values()).write
+        # A small report becomes one file. Long file lists that are still to be filled in could make it any size.
+        if fits_broadcast(laid_out, measured["size"]) and not measured["unlisted"]:
+            laid_out = laid_out.coalesce(1)
+        writer = Findings(laid_out, file_list).ordered().toDF(*HEADINGS.values()).write
         writer.option("maxRecordsPerFile", rows_per_file).csv(path, **_CSV)
     return rows
 
