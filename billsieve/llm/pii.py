@@ -1,11 +1,10 @@
 """Personal data in text: known shapes by pattern, and the rest by a skip-chain conditional random field.
 
-The field (Sutton and McCallum, 2004) has a node for each token that is capitalised, holds a digit, is part of
-an e-mail address, or follows a cue such as "my name is". Other tokens, and stuttered words, are
-fixed as no entity and serve as context. Chain edges join neighbours. Skip edges join repeated and similar tokens
-of any length anywhere in a document, and all edges of one kind share their potentials.
-Loopy message passing then carries a label from a mention that shows what it is, such as
-"Dr. Okafor" or okafor@example.org, to the mentions that do not.
+The field (Sutton and McCallum, 2004) has a node for each token that is capitalised, holds a digit, is part of an
+e-mail address, or follows a cue such as "my name is". Other tokens, and stuttered words, are fixed as no entity and
+serve as context. Chain edges join neighbours. Skip edges join repeated and similar tokens of any length anywhere in a
+document, and all edges of one kind share their potentials. Loopy message passing then carries a label from a mention
+that shows what it is, such as "Dr. Okafor" or okafor@example.org, to the mentions that do not.
 """
 
 import unicodedata
