@@ -1,7 +1,9 @@
 """Answering from what Parquet files say about their row groups, so that most of them are never read."""
 
+from contextlib import suppress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,9 @@ def _footer_session(spark: SparkSession) -> SparkSession:
     """A session like this one that pushes aggregates down. The caller's own settings stay as they are."""
     sibling = spark.newSession()
     for key, value in (spark.conf.getAll | _FOOTER_SETTINGS).items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # Settings of the whole application are refused, and hold anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 

@@ -9,6 +9,7 @@ import pytest
 from billsieve.operators.skew import MAX_LISTED_KEYS, Lookup
 from billsieve.plans import ingest
 from billsieve.queries import reconciliation
+from billsieve.session import build_session
 from billsieve.sources import pruning
 from billsieve.sources.tables import ParquetTable
 from tests.helpers import assert_rows, deliveries, executed_plan, frame, hour, invoice, lines, receipts, rows_scanned
@@ -61,6 +62,7 @@ def test_odd_names_and_more_than_can_be_spelled_out_are_still_recognised(spark,
 
 
 def test_the_latest_date_comes_from_the_footers_and_leaves_the_session_alone(spark, sample_root):
+    build_session(settings={"spark.task.maxFailures": "3"})
     before = spark.conf.getAll
     latest = reconciliation.latest_receipt_date(spark, str(sample_root / "sf0.1"))
     assert "PushedAggregation: [MAX(receipt_date)]" in executed_plan(latest)

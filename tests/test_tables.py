@@ -123,6 +123,10 @@ def test_without_a_setting_the_shared_folder_lies_in_the_warehouse(spark, monkey
     assert [storage.shared_folder(spark)] == chosen
     assert chosen[0].startswith(f"file:{tmp_path}/")
 
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.warns(UserWarning, match=storage.CHECKPOINT_SETTING):
+        storage.shared_folder(spark)
+
 
 def test_many_writes_leave_few_folders_to_list_and_read(spark, table, monkeypatch):
     table, expected = replace(table, merge_from=4), list(HISTORY)
