@@ -4,6 +4,7 @@ Only files that are small or hold replaced rows are rewritten. The new files cou
 read back, equal those of the rows that went in, so a compaction that stops or goes wrong changes nothing.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,10 +30,10 @@ class DataFile(NamedTuple):
 
     batch: int
     uri: str
-    size: int
-    partition: str
-    rows: int
-    current_rows: int
+    size: int = 0
+    partition: str = ""
+    rows: int = 0
+    current_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,19 @@ class CompactionSummary:
 
 
 def data_files(table: ParquetTable) -> list[DataFile]:
-    """The files that a scan of the table reads rows from. Only a table with replaced rows has its key column read."""
+    """The files that a scan of the table reads. Only a table with replaced rows has its key columns read for this."""
     if not table.exists():
         return []
-    place = ["_batch", "_file", "_file_size", F.struct(F.lit(0), *table.partition_by).cast("string").alias("partition")]
+    place = ["_batch", "_file", "_file_size", F.concat_ws("/", *table.partition_by).alias("partition")]
     stored = table.read_with_files(superseded=True).groupBy(*place).agg(*named(rows="count(*)"))
     current = table.read_with_files().groupBy(*place).agg(*named(current_rows="count(*)"))
     counts = named(rows="sum(rows)", current_rows="nvl(sum(current_rows), 0)")
-    return [DataFile(*row) for row in stack(stored, current).groupBy(*stored.columns[:-1]).agg(*counts).collect()]
+    files = [DataFile(*row) for row in stack(stored, current).groupBy(*stored.columns[:-1]).agg(*counts).collect()]
+    # A load that added nothing leaves a file without rows.
+    for uri in {uri.replace(":///", ":/", 1) for uri in stored.inputFiles()} - {file.uri for file in files}:
+        written = re.match(r"/rows/batch=(\d+)", unquote(uri).removeprefix(absolute_path(table.spark, table.path)))
+        files.append(DataFile(int(written[1]) if written else 0, uri))
+    return files
 
 
 def control_totals(rows: DataFrame) -> dict:
@@ -80,7 +86,7 @@ def _rewrite(table: ParquetTable, files: list[DataFile], chosen: list[DataFile],
         if (found := control_totals(written)) != expected:
             raise ControlTotalsError(f"{table.path} is left as it was: rewriting {expected} gave {found}")
 
-    outputs = sum(file.size * file.current_rows // file.rows for file in chosen) // target_bytes
+    outputs = sum(file.size * file.current_rows // file.rows for file in chosen if file.rows) // target_bytes
     # The hash comes last, and splits a day or a partition that is too large for one file.
     order = [*table.partition_by, *table.sort_by, F.xxhash64(*rows.columns)]
     touched, rewritten = {file.batch for file in chosen}, set(chosen)

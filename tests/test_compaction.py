@@ -27,14 +27,14 @@ def snapshot_of(folder: str) -> dict[Path, int]:
 
 @pytest.fixture(params=[(), ("part",)], ids=["plain", "partitioned"])
 def worn(spark, tmp_path, request) -> ParquetTable:
-    """A history and a batch of two tasks each, a large batch, small ones, and two replaced rows in large files."""
+    """A history and a batch of two tasks each, a large batch, small and empty ones, and two replaced rows."""
     numbered(spark, 0, 6000, files=2).write.parquet(str(tmp_path / "old rows"), partitionBy=request.param or None)
     table = ParquetTable(spark, str(tmp_path / "my table"), SCHEMA, key=("key",), partition_by=request.param)
     table.start_from(str(tmp_path / "old rows"))
     table.append(numbered(spark, 10_000, 6000, files=2))
     table.append(numbered(spark, 20_000, 3000))
-    for _ in range(2):
-        table.append(numbered(spark, 30_000, 4))
+    for count in (4, 4, 0):
+        table.append(numbered(spark, 30_000, count))
     table.replace(numbered(spark, 0, 1).union(numbered(spark, 10_000, 1)).selectExpr("key", "NULL AS value", "part"))
     return table
 
@@ -46,7 +46,7 @@ def test_only_small_files_and_those_with_replaced_rows_are_rewritten_and_only_on
     assert (summary.files_rewritten, summary.rows_dropped) == (len(files) - len(sound), 2)
 
     after = data_files(worn)
-    assert len(sound) == 3 * 2 ** len(worn.partition_by) and sound < {file.uri for file in after}
+    assert len(sound) == 5 * 2 ** len(worn.partition_by) - 2 and sound < {file.uri for file in after}
     assert sum(file.rows for file in after) == len(rows)
     small = [file.partition for file in after if file.size < SMALL]
     assert len(small) == len(set(small))
