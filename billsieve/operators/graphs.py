@@ -9,27 +9,32 @@ from pyspark.sql import DataFrame
 from billsieve.functions import text, x12
 from billsieve.functions.sql import named
 from billsieve.operators import documents
-from billsieve.operators.skew import spread_join
+from billsieve.operators.skew import Lookup, in_fitting_tasks, spread_join
 from billsieve.rules import DEFAULT_RULES, Rules
 from billsieve.storage import materialize
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _least_neighbours(edges: DataFrame, count: int) -> DataFrame:
+    return in_fitting_tasks(edges.groupBy("high").agg(*named(least="min(low)")), count)
+
+
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Move every edge's lower end to that end's own least neighbour."""
-    least = edges.groupBy("high").agg(*named(least="min(low)")).withColumnRenamed("high", "low")
+    least = _least_neighbours(edges, count).withColumnRenamed("high", "low")
     return spread_join(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Tie every node and all its lower neighbours to the least of them."""
-    least = edges.groupBy("high").agg(*named(least="min(low)"))
+    least = _least_neighbours(edges, count)
     return spread_join(edges, least, ["high"]).selectExpr("IF(low = least, high, low) AS high", "least AS low")
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, count: int) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour at all."""
     ends = edges.selectExpr("inline(array(struct(high AS node, 1 AS lower), struct(low AS node, 0 AS lower)))")
-    return ends.groupBy("node").agg(*named(is_inner="sum(lower) > 0 AND count(*) > 1")).where("is_inner").isEmpty()
+    nodes = ends.groupBy("node").agg(*named(is_inner="sum(lower) > 0 AND count(*) > 1"))
+    return in_fitting_tasks(nodes.where("is_inner"), count).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,10 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the large-star, small-star method of Kiveris et al. (SoCC 2014). A node's neighbours are only ever
     reduced to their minimum, never gathered, and the number of edges never grows.
     """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges
+    graph = Lookup.of(edges.distinct())
+    while not _are_stars(graph.stored, count := graph.count):
+        graph = Lookup.of(in_fitting_tasks(_small_star(_large_star(graph.stored, count), count).distinct(), count))
+    return graph.stored
 
 
 def linked_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

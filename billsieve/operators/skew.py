@@ -78,9 +78,12 @@ def in_one_task_if_few(rows: DataFrame, count: int) -> DataFrame:
     return rows.coalesce(1) if count <= FEW_ROWS else rows
 
 
-def in_fitting_tasks(stored: DataFrame, count: int) -> DataFrame:
-    """Stored rows of a known `count`, read by no more tasks than they are worth, however many wrote them."""
-    return stored.coalesce(max(stored.sparkSession.sparkContext.defaultParallelism, count // FEW_ROWS))
+def in_fitting_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """`rows` from a step that reads at most `count`, in no more tasks than that is worth, but in one per core.
+
+    A job's number of partitions suits its largest table, and is far too high for the small ones derived from it.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // FEW_ROWS))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
