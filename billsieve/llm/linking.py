@@ -2,7 +2,7 @@
 
 A task floods a tile of members and reports only a spanning forest, so a group of n near copies takes about n
 comparisons and gives n links. A group too large for one tile is dealt out over several, with a few pivots copied to
-all. Whatever reaches the commonest pivot is the group's core and needs no more comparing within itself. Only the
+all. Whatever reaches their largest cluster is the group's core and needs no more comparing within itself. Only the
 other members then meet each other and the core, so no connection is missed.
 """
 
@@ -12,11 +12,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from billsieve.functions.sql import named, stack
+from billsieve.functions.sql import named
 from billsieve.llm.corpus import stored
-from billsieve.operators.skew import Lookup, spread_join
-from billsieve.storage import materialize
+from billsieve.operators.skew import Lookup, in_fitting_tasks, spread_join
+from billsieve.storage import measuring
 
 # Given a tile, a test of one member against some others, all by their places in the tile.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -56,37 +57,43 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _flood_tiles(placed: DataFrame, payload: list[str], matcher: Matcher) -> DataFrame:
-    """Each `node` that is connected with an earlier one of its tile, with the first such as `root`. Pivots go first."""
+    """Each `node` that is connected with a lower one, with the least `root` that it reaches in its tile.
+
+    Of a group that `is_dealt` out, all members are given, with their payload and whether they are `in_core`.
+    """
 
     def flood_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            tiles, nodes = rows["tile"].to_numpy(), rows["node"].to_numpy()
-            bounds = [0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(tiles)]
-            roots = nodes[np.concatenate([a + flood(b - a, matcher(rows[a:b])) for a, b in pairwise(bounds)])]
-            yield pa.record_batch({"group": rows["group"], "node": nodes, "root": roots}).filter(roots != nodes)
-
-    tiles = placed.repartition("tile").sortWithinPartitions("tile", "is_plain", "node")
-    return tiles.select("tile", "group", "node", *payload).mapInArrow(flood_tiles, "group long, node long, root long")
-
-
-def _outsider_tiles(members: DataFrame, reached: DataFrame, load: str) -> DataFrame:
+            tiles, groups, nodes, known_roots, is_pivot, is_dealt = map(np.asarray, rows.drop_columns(payload).columns)
+            roots, leaders, in_core = known_roots.copy(), np.arange(len(rows)), np.zeros(len(rows), bool)
+            for start, stop in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(rows)]):
+                linked = matcher(rows[start:stop])
+                firsts = flood(stop - start, linked)
+                leaders[start:stop] = start + firsts
+                if is_pivot[start]:
+                    anchor = np.bincount(flood(np.count_nonzero(is_pivot[start:stop]), linked)).argmax()
+                    in_core[start:stop] = firsts == firsts[anchor]
+            np.minimum.at(roots, leaders, known_roots)
+            roots = roots[leaders]
+            kept = rows.select(payload).take(pa.array(np.arange(len(rows)), mask=~is_dealt))
+            columns = [groups, nodes, roots, in_core, is_dealt, *kept.columns]
+            yield pa.record_batch(columns, names=list(types)).filter((roots != nodes) | is_dealt)
+
+    types = dict(placed.selectExpr("group", "node", "root", "is_dealt AS in_core", "is_dealt", *payload).dtypes)
+    tiles = placed.select("tile", "group", "node", "root", "is_pivot", "is_dealt", *payload).repartition("tile")
+    tiles = tiles.sortWithinPartitions("tile", F.desc("is_pivot"), "node")
+    return tiles.mapInArrow(flood_tiles, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+
+
+def _outsider_tiles(dealt: DataFrame, parts: DataFrame) -> DataFrame:
     """Tiles in which every part of a group's outsiders meets every other part, and every part of its core."""
-    sizes = reached.groupBy("group", "root").count()
-    roots = sizes.groupBy("group").agg(*named(root="max(struct(count, root)).root"))
-    core = stack(spread_join(reached, roots, ["group", "root"], "left_semi"), roots.selectExpr("group", "root AS node"))
-    core = core.select("group", "node").distinct().selectExpr("*", "true AS in_core")
-    members = materialize(members.join(core, ["group", "node"], "left"))
-    parts = named(
-        outer_parts=f"ceil(sum({load}) FILTER (WHERE in_core IS NULL))",
-        core_parts=f"nvl(ceil(sum({load}) FILTER (WHERE in_core)), 1)",
-    )
-    parts = members.groupBy("group").agg(*parts).where("outer_parts > 0")
     meetings = named(
         own="IF(in_core, outer_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), outer_parts))",
         other="explode(sequence(0, outer_parts + IF(in_core, 0, core_parts) - 1))",
     )
-    tile = named(tile="xxhash64(group, least(own, other), greatest(own, other))", is_plain="in_core IS NULL")
-    return spread_join(members, parts, ["group"]).select("*", *meetings).where("own <> other").select("*", *tile)
+    tile = named(tile="xxhash64(group, least(own, other), greatest(own, other))", is_pivot="false", is_dealt="false")
+    met = spread_join(dealt.drop("is_dealt"), parts, ["group"]).select("*", *meetings)
+    return met.where("own <> other").select("*", *tile)
 
 
 def spanning_links(members: DataFrame, matcher: Matcher, size: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -96,16 +103,25 @@ def spanning_links(members: DataFrame, matcher: Matcher, size: str, tile_rows: i
     many bytes they take. `tile_rows` bounds what a task compares at once and never changes the result.
     """
     payload = [name for name in members.columns if name not in ("group", "node")]
-    members, load = stored(members), f"greatest({1 / tile_rows}D, ({size}) / {_TILE_BYTES})"
-    groups = members.groupBy("group").agg(*named(members="count(*)", parts=f"ceil(sum({load}))"))
-    large = Lookup.of(groups.where("parts > 1"))
-
-    is_plain = named(is_plain=f"parts IS NULL OR pmod(xxhash64(group, node), members) >= {_PIVOTS}")
-    part = named(part="explode(IF(is_plain, array(pmod(xxhash64(node), parts)), sequence(0, parts - 1)))")
-    placed = spread_join(members, large.rows, ["group"], "left").select("*", *is_plain).select("*", *part)
-    reached = _flood_tiles(placed.select("*", *named(tile="xxhash64(group, part)")), payload, matcher)
+    members, measured = measuring(members, stored, count="count(*)")
+    load = f"greatest({1 / tile_rows}D, ({size}) / {_TILE_BYTES})"
+    groups = members.groupBy("group").agg(*named(members="count(*)", least="min(node)", parts=f"ceil(sum({load}))"))
+    large = Lookup.of(in_fitting_tasks(groups.where("parts > 1"), **measured))
+
+    is_pivot = f"nvl(node = least OR pmod(xxhash64(group, node), members) < {_PIVOTS}, false)"
+    part = f"explode(IF({is_pivot}, sequence(0, parts - 1), array(pmod(xxhash64(node), parts))))"
+    placed = spread_join(members, large.rows, ["group"], "left")
+    placed = placed.select("*", *named(is_pivot=is_pivot, is_dealt="parts IS NOT NULL", part=part))
+    reached = _flood_tiles(placed.select("*", *named(tile="xxhash64(group, part)", root="node")), payload, matcher)
     if large.count:
-        reached, keys = materialize(reached), large.rows.select("group")
-        crowded, dealt = (spread_join(rows, keys, ["group"], "left_semi") for rows in (members, reached))
-        reached = reached.union(_flood_tiles(_outsider_tiles(crowded, dealt, load), payload, matcher))
-    return reached.selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
+        reached = stored(reached)
+        parts = named(
+            outer_parts=f"ceil(sum({load}) FILTER (WHERE NOT in_core))",
+            core_parts=f"nvl(ceil(sum({load}) FILTER (WHERE in_core)), 1)",
+        )
+        dealt = reached.where("is_dealt")
+        parts = in_fitting_tasks(dealt.groupBy("group").agg(*parts), **measured)
+        unfinished = Lookup.of(parts.where("outer_parts > 0"))
+        if unfinished.count:
+            reached = reached.union(_flood_tiles(_outsider_tiles(dealt, unfinished.rows), payload, matcher))
+    return reached.where("node <> root").selectExpr("node AS high", "root AS low")

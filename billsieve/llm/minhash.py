@@ -175,13 +175,11 @@ def hamming_crowds(signatures: DataFrame, radius: int, tile_rows: int = TILE_ROW
     buckets = entries.groupBy("key").agg(*named(group="min(node)", size="count(*)"))
     shared = Lookup.of(buckets.where("size > 1").drop("size"))
     likely = never_broadcast(BloomFilter(shared.stored.select("key"), shared.count).sift(entries))
-    members = spread_join(likely, shared.rows, ["key"]).select("group", "node").distinct().join(signatures, "node")
+    members = spread_join(likely, shared.rows, ["key"]).select("group", "node").repartition("node").distinct()
+    members = members.join(signatures.select("node", "signature"), "node")
     links = spanning_links(members, partial(_within_radius, radius), "8 * size(signature)", tile_rows)
-    return _with_roots(connected_components(links))
-
-
-def _with_roots(stars: DataFrame) -> DataFrame:
-    return stars.selectExpr("explode(array(high, low)) AS node", "low AS group").distinct()
+    ends = connected_components(links).selectExpr("explode(array(high, low)) AS node", "low")
+    return ends.groupBy("node").agg(*named(group="min(low)"))
 
 
 def near_duplicates(docs: DataFrame, scheme: Scheme | None = None, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -198,11 +196,11 @@ def near_duplicates(docs: DataFrame, scheme: Scheme | None = None, tile_rows: in
     sketched = texts.select("doc_id", "source", _sketch(scheme).alias("sketch")).select("doc_id", "source", "sketch.*")
     rows = stored(sketched.withColumn("node", F.monotonically_increasing_id()))
     digest = ["digest_a", "digest_b"]
-    sets = stored(rows.where("n_shingles > 0").groupBy(*digest).agg(*named(node="min(node)", first="min(doc_id)")))
+    chosen = named(one="min_by(struct(node, doc_id, source, signature), node)", first="min(doc_id)")
+    sets = stored(rows.where("n_shingles > 0").groupBy(*digest).agg(*chosen).select(*digest, "first", "one.*"))
 
-    signatures = rows.select("node", "signature").join(sets, "node", "left_semi")
-    crowds = hamming_crowds(stored(signatures), scheme.radius, tile_rows)
-    wanted = Lookup.of(crowds.join(rows, "node").selectExpr("source", "doc_id AS wanted_id", "group", "node"))
+    crowds = hamming_crowds(sets, scheme.radius, tile_rows)
+    wanted = Lookup.of(crowds.join(sets, "node").selectExpr("source", "doc_id AS wanted_id", "group", "node"))
     likely = BloomFilter(wanted.stored.select("source"), wanted.count).sift(texts)
     fetched = spread_join(likely, wanted.rows, ["source"], where="doc_id <=> wanted_id")
     members = fetched.select("group", "node", _full_set(scheme).alias("shingles"))
