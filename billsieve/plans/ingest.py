@@ -80,7 +80,7 @@ def _load_invoices(files: DataFrame, store: Store, glob: str, load: Callable[[_S
     """Parse every invoice file once, hand the deliveries to `load` and quarantine the rejected ones."""
     parsed = documents.parse(use_all_cores(documents.invoice_files(files, glob))).drop("document", "sections")
     verdict = named(has_rejects="reject_reason IS NOT NULL", usable_rows=f"IF({loading.LOADABLE}, size(items), 0)")
-    inbox = _Screened.of(parsed.select("*", *verdict))
+    inbox = while_registering(store.invoice_lines, partial(_Screened.of, parsed.select("*", *verdict)))
     rejects = documents.rejects(inbox.deliveries.where("has_rejects"))
     return inbox.carry_out(partial(load, inbox), rejects, store.invoice_quarantine, store.invoice_loads)
 
@@ -173,3 +173,8 @@ def side_by_side[T](spark: SparkSession, *loads: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(loads)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]
     return [load.result() for load in running]
+
+
+def while_registering[T](table: Table, work: Callable[[], T]) -> T:
+    """Do `work`, and meanwhile bring the table's register up to date if it has one."""
+    return side_by_side(table.spark, work, table.register)[0] if isinstance(table, ParquetTable) else work()

@@ -4,7 +4,9 @@ import uuid
 import warnings
 from collections.abc import Callable
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from billsieve.functions.sql import named
@@ -18,9 +20,16 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _own_folders: set[str] = set()
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and configuration. Looking them up takes more calls to the JVM than most uses of them."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
