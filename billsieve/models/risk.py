@@ -94,7 +94,8 @@ def train(labelled: DataFrame, path: str) -> PipelineModel:
     regression = LogisticRegression(weightCol="weight", family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
     model = Pipeline(stages=[hasher, regression]).fit(materialize(examples))
     model.save(path)
-    return model
+    # As fitted, the model refers to the session, which cannot be sent to tasks once it has observed a query.
+    return load(path)
 
 
 def load(path: str) -> PipelineModel:
