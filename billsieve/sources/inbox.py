@@ -12,16 +12,18 @@ import re
 import time
 import uuid
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
+from fnmatch import translate
+from itertools import batched
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs, parquet
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from billsieve.rules import INVOICE_GLOB
-from billsieve.storage import absolute_path
+from billsieve.sources.folders import folder_at, open_folder
+from billsieve.storage import absolute_path, materialize
 
 _COLUMNS = pa.schema(
     {"filename": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "text": pa.string(), "size_bytes": pa.int64()}
@@ -32,12 +34,12 @@ _LISTING = pa.schema({"filename": pa.string()})
 _BYTES_PER_TASK = 64 * 2**20
 _BYTES_PER_OPEN = 32 * 2**10
 
+# A task that opens no file takes this many.
+_NAMES_PER_TASK = 20_000
 
-def open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and path of a folder that is named the way Spark names it."""
-    if "://" in location and not location.startswith("file:"):
-        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-    return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", location)
+
+def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([[row[place] for row in rows] for place in range(len(_COLUMNS))], schema=_COLUMNS)
 
 
 class _Sweep:
@@ -45,32 +47,28 @@ class _Sweep:
 
     def __init__(self, options: dict[str, str]):
         self.location = options["path"]
-        self.glob = options["glob"].replace("[", "[[]")
+        self.pattern = re.compile(translate(options["glob"].replace("[", "[[]")))
 
     def sweep(self) -> list[list[str]]:
         """The names of all waiting files, in one list per task."""
-        filesystem, folder = open_folder(self.location)
         tasks, load = [], _BYTES_PER_TASK
-        for entry in filesystem.get_file_info(fs.FileSelector(folder)):
-            if entry.is_file and fnmatchcase(entry.base_name, self.glob):
+        with folder_at(self.location) as folder:
+            for name, size in folder.sizes(self.pattern.match):
                 if load >= _BYTES_PER_TASK:
                     tasks.append([])
                     load = 0
-                tasks[-1].append(entry.base_name)
-                load += entry.size + _BYTES_PER_OPEN
+                tasks[-1].append(name)
+                load += size + _BYTES_PER_OPEN
         return tasks
 
     def read_files(self, names: list[str]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = open_folder(self.location)
         rows = []
-        for file in filesystem.get_file_info([f"{folder}/{name}" for name in names]):
-            if not file.is_file:
-                continue
-            with filesystem.open_input_stream(file.path, compression=None) as stream:
-                content = stream.read()
-            values = file.base_name, file.mtime_ns // 1000, content.decode(errors="replace"), len(content)
-            rows.append(dict(zip(_COLUMNS.names, values, strict=True)))
-        yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
+        with folder_at(self.location) as folder:
+            for name in names:
+                if state := folder.state(name):
+                    content = folder.read(name)
+                    rows.append((name, state.changed_at, content.decode(errors="replace"), len(content)))
+        yield _record_batch(rows)
 
 
 class _BatchReader(_Sweep, DataSourceReader):
@@ -81,6 +79,20 @@ class _BatchReader(_Sweep, DataSourceReader):
         return self.read_files(partition.value)
 
 
+class _ListingReader(_Sweep, DataSourceReader):
+    """Opens no file and leaves `text` null. The tasks look up the times and sizes."""
+
+    def partitions(self) -> list[InputPartition]:
+        with folder_at(self.location) as folder:
+            tasks = list(batched(filter(self.pattern.match, folder.names()), _NAMES_PER_TASK))
+        return [InputPartition(names) for names in tasks or [()]]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        with folder_at(self.location) as folder:
+            states = [(name, folder.state(name)) for name in partition.value]
+        yield _record_batch([(name, state.changed_at, None, state.size) for name, state in states if state])
+
+
 class _StreamReader(_Sweep, DataSourceStreamReader):
     """Starts a batch of all files whenever some are waiting.
 
@@ -136,7 +148,7 @@ class InboxSource(DataSource):
         return "filename STRING, arrived_at TIMESTAMP, text STRING, size_bytes BIGINT"
 
     def reader(self, schema) -> DataSourceReader:
-        return _BatchReader(self.options)
+        return _ListingReader(self.options) if self.options.get("texts") == "false" else _BatchReader(self.options)
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         return _StreamReader(self.options)
@@ -148,6 +160,13 @@ def read_inbox(spark: SparkSession, inbox: str, glob: str = INVOICE_GLOB) -> Dat
     return spark.read.format(InboxSource.name()).load(absolute_path(spark, inbox), glob=glob)
 
 
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """`read_inbox` without the `text`, so that no file is opened."""
+    spark.dataSource.register(InboxSource)
+    reader = spark.read.format(InboxSource.name())
+    return reader.load(absolute_path(spark, folder), glob=glob, texts="false").drop("text")
+
+
 def stream_inbox(spark: SparkSession, inbox: str, listings: str, glob: str = INVOICE_GLOB) -> DataFrame:
     """`read_inbox` as a stream. A batch holds every waiting file, so a file comes again until it is archived.
 
@@ -163,28 +182,36 @@ def archive_files(files: DataFrame, inbox: str, archive: str) -> int:
 
     A file that has changed since it was read stays for the next sweep, and one that is gone already is passed
     over, so a task can be retried. An archived file of the same name makes way, into `<archive>-superseded`.
+
+    A move locks both folders, also against looking for a name that is not there. So all names are looked up in the
+    archive first, while the tasks do not have to wait for each other. One job at a time may fill an archive.
     """
     inbox, archive = (absolute_path(files.sparkSession, folder) for folder in (inbox, archive))
     if inbox == archive or urlsplit(inbox).scheme != urlsplit(archive).scheme:
         raise ValueError("the archive must be another folder on the inbox's file system")
 
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with folder_at(archive, create=True) as target:
+            for batch in batches:
+                taken = [target.state(name) is not None for name in batch["filename"].to_pylist()]
+                yield batch.append_column("is_taken", pa.array(taken, pa.bool_()))
+
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, source = open_folder(inbox)
-        target = open_folder(archive)[1]
-        superseded = f"{target}-superseded/{uuid.uuid4().hex}"
-        filesystem.create_dir(target)
-        for batch in batches:
-            moved = []
-            for name, read_at, size in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                waiting, archived = filesystem.get_file_info([f"{source}/{name}", f"{target}/{name}"])
-                unchanged = waiting.is_file and (waiting.mtime_ns // 1000, waiting.size) == (read_at, size)
-                if unchanged:
-                    if archived.is_file:
-                        filesystem.create_dir(superseded)
-                        filesystem.move(archived.path, f"{superseded}/{name}")
-                    filesystem.move(waiting.path, archived.path)
-                moved.append(unchanged or not waiting.is_file)
-            yield batch.filter(moved)
+        superseded = f"{archive}-superseded/{uuid.uuid4().hex}"
+        with folder_at(inbox) as source, folder_at(archive) as target:
+            for batch in batches:
+                moved = []
+                for name, read_at, size, is_taken in zip(*batch.to_pydict().values(), strict=True):
+                    waiting = source.state(name)
+                    unchanged = waiting == (read_at, size)
+                    if unchanged:
+                        if is_taken and target.state(name):
+                            with folder_at(superseded, create=True) as aside:
+                                target.move(name, aside)
+                        source.move(name, target)
+                    moved.append(unchanged or waiting is None)
+                yield batch.filter(moved)
 
     names = files.selectExpr("filename", "unix_micros(arrived_at) AS read_at", "size_bytes")
+    names = materialize(names.mapInArrow(look_up, f"{names.schema.toDDL()}, is_taken BOOLEAN"))
     return names.mapInArrow(move, names.schema).count()

@@ -3,11 +3,12 @@ import json
 import pytest
 from pyarrow import parquet
 
-from billsieve.plans.ingest import LoadSummary, drain_inbox
-from billsieve.sources.inbox import InboxSource, archive_files, read_inbox
+from billsieve.plans.ingest import LoadSummary, drain_inbox, ingest_and_archive
+from billsieve.sources.folders import Folder, folder_at
+from billsieve.sources.inbox import InboxSource, archive_files, list_files, read_inbox
 from billsieve.storage import materialize
 from billsieve.streaming.loads import watch_inbox
-from tests.helpers import Stopped, assert_rows, invoice
+from tests.helpers import Stopped, assert_rows, invoice, rows_of
 
 ODD_NAMES = ["810_a b.txt", "810_a+b.txt", "810_a%20b.txt", "810_a:b.txt", "810_[é*].txt"]
 
@@ -142,3 +143,41 @@ def test_a_single_watch_after_a_stop_also_takes_what_landed_since(spark, store,
     watch()
     assert contents(inbox) == {}
     assert_rows(store.invoice_lines.read().select("quantity"), [(1,), (2,)])
+
+
+def test_files_that_many_tasks_read_are_stored_in_few(spark, store, inbox, archive, like_a_cluster):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(20 * cores):
+        (inbox / f"810_{number}.txt").write_text(invoice(1))
+    ingest_and_archive(read_inbox(spark, str(inbox)).repartition(4 * cores), store, str(inbox), str(archive))
+    assert len(contents(archive)) == store.invoice_lines.read().count() == 20 * cores
+    assert len(store.invoice_lines.read().inputFiles()) <= cores
+
+
+def test_listing_gives_the_names_times_and_sizes_that_reading_does(spark, inbox):
+    assert list_files(spark, str(inbox)).isEmpty()
+    for size, name in enumerate([*ODD_NAMES, ".hidden", "two\nlines"]):
+        (inbox / name).write_text("é" * size)
+    (inbox / "810_folder.txt").mkdir()
+    read = rows_of(read_inbox(spark, str(inbox), "*").drop("text"))
+    assert len(read) == 7
+    assert_rows(list_files(spark, str(inbox)), read)
+
+
+def test_a_mounted_folder_behaves_like_one_on_any_other_file_system(inbox, archive):
+    (inbox / "810_folder.txt").mkdir()
+    with folder_at(str(inbox)) as source, folder_at(str(archive), create=True) as target:
+        general = [Folder(folder.filesystem, folder.path) for folder in (source, target)]
+        for writer, destination in ((source, target), general):
+            for name in ODD_NAMES:
+                writer.write(name, b"longer at first")
+                writer.write(name, b"abc")
+            for reader in (source, general[0]):
+                assert sorted(reader.names()) == sorted(ODD_NAMES)
+                assert list(reader.sizes(lambda name: ":" in name)) == [("810_a:b.txt", 3)]
+                assert reader.state("810_folder.txt") is reader.state("810_missing.txt") is None
+                for name in ODD_NAMES:
+                    assert (reader.read(name), reader.state(name)) == (b"abc", writer.state(name))
+            for name in ODD_NAMES:
+                writer.move(name, destination)
+            assert (contents(inbox), contents(archive)) == ({}, dict.fromkeys(ODD_NAMES, b"abc"))
