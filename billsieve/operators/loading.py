@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from billsieve.functions import text
 from billsieve.functions.sql import first_match, named, stack
 from billsieve.operators import documents
+from billsieve.operators.bloom import BloomFilter
 from billsieve.operators.skew import Lookup, key_set, looks_small, restrict, spread_join
 from billsieve.rules import INVOICE_GLOB
 from billsieve.schemas import DELIVERY, INVOICE_LINES
@@ -38,9 +39,9 @@ def new_files_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def _one_delivery_per_name(parsed: DataFrame, pick: str, taken: DataFrame | None = None) -> DataFrame:
     """For each name that is not `taken`, the loadable delivery that `pick` chooses by time.
 
-    The names are counted first, so that only the items of re-sent ones are shuffled. If there are few deliveries,
-    or too many contested names to broadcast, all are shuffled once instead. A taken name then enters as a claim
-    without time or items, which sorts first and so keeps all deliveries out.
+    The names are counted first, so that only the items of re-sent ones are shuffled. Contested names that are too many
+    to broadcast are picked out by a Bloom filter, and if there are few deliveries, all are shuffled once. A taken name
+    then enters as a claim without time or items, which sorts first and so keeps all deliveries out.
     """
 
     def one_per_name(claims: DataFrame) -> DataFrame:
@@ -56,6 +57,8 @@ def _one_delivery_per_name(parsed: DataFrame, pick: str, taken: DataFrame | None
             sole = spread_join(loadable, contested.rows, ["filename"], "left_anti")
             resent = restrict(loadable, contested.rows.where("claims = deliveries").select("filename"))
             return stack(sole, one_per_name(resent))
+        names = BloomFilter(contested.stored.select("filename"), contested.count)
+        return stack(names.stopped(loadable), one_per_name(names.sift(claims)).where("items IS NOT NULL"))
     return one_per_name(claims).where("items IS NOT NULL")
 
 

@@ -78,7 +78,7 @@ def _worth_rewriting(files: list[DataFile], small_bytes: int) -> list[DataFile]:
 
 
 def _rewrite(table: ParquetTable, files: list[DataFile], chosen: list[DataFile], target_bytes: int) -> None:
-    listed = ", ".join(literal(file.uri) for file in chosen)
+    listed = ", ".join(literal(file.uri) for file in chosen if file.current_rows) or "NULL"
     rows = table.read_with_files().where(f"_file IN ({listed})").select(*table.schema.names)
     expected = control_totals(rows) | {"rows": sum(file.current_rows for file in chosen)}
 

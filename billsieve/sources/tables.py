@@ -13,7 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 from billsieve import schemas
 from billsieve.functions.sql import literal, named, stack
-from billsieve.operators.skew import Lookup
+from billsieve.operators.bloom import BloomFilter
+from billsieve.operators.skew import Lookup, looks_small
 from billsieve.sources import derived, pruning
 from billsieve.storage import (
     MARK_SUCCESS,
@@ -348,8 +349,19 @@ class ParquetTable:
         return self._read_folders("replaced", [self.schema[name] for name in self.key], folders) if folders else None
 
     def _without_replaced(self, rows: DataFrame, batches: list[_Batch]) -> DataFrame:
-        if (keys := self._withdrawn(batches)) is not None:
-            same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.key)
-            superseded = F.expr(f"{same_key} AND stored.batch < later.batch")
-            rows = rows.alias("stored").join(keys.alias("later"), superseded, "left_anti")
-        return rows.drop("batch")
+        """The rows whose key no later batch withdraws.
+
+        If those keys are too many to broadcast, a Bloom filter picks out the older rows that may have one. Only
+        these are shuffled, and not the whole table every time that it is read.
+        """
+        if (keys := self._withdrawn(batches)) is None:
+            return rows.drop("batch")
+        untouched = []
+        if not looks_small(keys):
+            is_older = F.col("batch") < max(batch.number for batch in batches if batch.mode == "replace")
+            withdrawn = BloomFilter(keys.select(*self.key), keys.count())
+            untouched = [withdrawn.stopped(rows.where(is_older)), rows.where(~is_older)]
+            rows = withdrawn.sift(rows.where(is_older))
+        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.key)
+        superseded = F.expr(f"{same_key} AND stored.batch < later.batch")
+        return stack(rows.alias("stored").join(keys.alias("later"), superseded, "left_anti"), *untouched).drop("batch")

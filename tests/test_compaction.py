@@ -105,3 +105,10 @@ def test_what_another_process_wrote_is_named_but_never_removed(spark, store, mon
     assert written.items() <= snapshot_of(f"{store.invoice_lines.path}/rows").items()
     assert not storage.remove_if_own(spark, store.root)
     assert_rows(store.invoice_lines.file_names(), [("810_1.txt",), ("810_2.txt",)])
+
+
+def test_a_table_whose_rows_were_all_withdrawn_compacts_to_none(spark, tmp_path, like_a_cluster):
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, key=("key",))
+    table.replace(numbered(spark, 0, 0), keys=table.append(numbered(spark, 0, 10)))
+    assert compact(table) == CompactionSummary(2, 0, 10)
+    assert table.read_with_files(superseded=True).isEmpty()

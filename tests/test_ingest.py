@@ -6,7 +6,18 @@ from billsieve.operators import documents, loading
 from billsieve.plans import ingest
 from billsieve.plans.ingest import LoadSummary
 from billsieve.storage import materialize
-from tests.helpers import Stopped, assert_rows, deliveries, executed_plan, export_rows, hour, invoice, lines, receipts
+from tests.helpers import (
+    Stopped,
+    assert_rows,
+    deliveries,
+    executed_plan,
+    export_rows,
+    hour,
+    invoice,
+    lines,
+    receipts,
+    rows_shuffled,
+)
 
 INBOX = [
     ("810_stored.txt", 1, invoice(1)),
@@ -121,3 +132,11 @@ def test_a_restated_order_line_replaces_its_earlier_state(spark, store):
     for _ in range(2):
         assert ingest.upsert_receipts(rows, store) == LoadSummary(2, 1, 1, 2)
         assert_rows(store.po_receipts.read().select("sku", "received"), [("A", 2), (None, 3), ("B", 10)])
+
+
+def test_names_that_come_once_are_not_shuffled_although_the_contested_ones_are_many(spark, like_a_cluster):
+    once = [(f"810_{number}.txt", 1, invoice(7)) for number in range(1000)]
+    parsed = materialize(documents.parse(documents.invoice_files(deliveries(spark, *INBOX, *once))))
+    new = loading.new_lines(parsed, lines(spark, {"filename": "810_stored.txt"}).select("filename"))
+    assert_rows(new.select("filename", "quantity"), [*LOADED[1:], *((name, 7) for name, _, _ in once)])
+    assert rows_shuffled(new) < 50

@@ -6,11 +6,12 @@ import pytest
 
 from billsieve import storage
 from billsieve.operators.audit import with_invoice_month
+from billsieve.operators.bloom import SIZE_SETTING
 from billsieve.plans import compaction, history
 from billsieve.schemas import INT, INVOICE_LINES, STRING, schema
 from billsieve.sources import tables
 from billsieve.sources.tables import ParquetTable
-from tests.helpers import assert_rows, executed_plan, frame, lines, rows_of
+from tests.helpers import assert_rows, executed_plan, frame, lines, rows_of, rows_shuffled
 
 SCHEMA = schema(key=STRING, value=INT)
 HISTORY = [("a", 1), ("a", 1), ("b", 2), (None, 3)]
@@ -158,3 +159,17 @@ def test_file_names_come_from_the_register_and_not_from_the_rows(spark, store, t
     names = store.invoice_lines.file_names()
     assert_rows(names, [("old",), ("new",)])
     assert not any("/rows/" in file or "/history/" in file for file in names.inputFiles())
+
+
+def test_reading_shuffles_only_rows_that_may_be_replaced_when_the_keys_are_many(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    numbered = [(str(number), number) for number in range(5000)]
+    table.append(frame(spark, SCHEMA, numbered))
+    table.replace(frame(spark, SCHEMA, [(None, 4), ("a", 5), ("0", 6)]))
+    table.append(frame(spark, SCHEMA, [("a", 5), ("1", 7)]))
+    table.replace(frame(spark, SCHEMA, [("0", 8), ("1", 9)]))
+    expected = [*numbered[2:], ("b", 2), (None, 4), ("a", 5), ("a", 5), ("0", 8), ("1", 9)]
+    assert_rows(table.read(), expected)
+    assert rows_shuffled(table.read()) < 100
+    configure({SIZE_SETTING: "0"})
+    assert_rows(table.read(), expected)
