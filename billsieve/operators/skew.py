@@ -107,9 +107,14 @@ def fits_broadcast(rows: DataFrame, size: int) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a plain scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate alone lets it broadcast `rows`, so that measuring them would gain nothing."""
-    return fits_broadcast(rows, int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+    return fits_broadcast(rows, estimated_bytes(rows))
 
 
 @dataclass(frozen=True)

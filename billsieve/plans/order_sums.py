@@ -14,11 +14,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.functions.sql import literal
+from billsieve.functions.sql import literal, named
 from billsieve.operators import rollups
 from billsieve.operators.matching import match_groups
 from billsieve.operators.reconcile import findings_among, order_files
-from billsieve.operators.skew import Lookup
+from billsieve.operators.skew import Lookup, estimated_bytes, looks_small, task_count
 from billsieve.plans.ingest import side_by_side
 from billsieve.rules import DEFAULT_RULES, Rules, month_end_start
 from billsieve.schemas import INVOICE_GROUP, ORDER_LINE, RECEIPT_GROUP
@@ -27,6 +27,12 @@ from billsieve.sources.store import Store
 from billsieve.sources.tables import ParquetTable, Table, no_rows
 from billsieve.storage import MARK_SUCCESS, absolute_path, read_note, write_note
 
+# The stored rows per bucket, as compressed. One task sums and sorts about a million rows without spilling.
+_BYTES_PER_BUCKET = 8 * 2**20
+
+# A bucket is crowded if it has more than so many times its share of the rows.
+_CROWDING = 2
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
@@ -42,9 +48,10 @@ class OrderSums:
     summarize: Callable[[DataFrame], DataFrame]
     keys: Sequence[str]
 
-    def groups(self, orders: Lookup | None = None) -> DataFrame:
+    def groups(self, orders: Lookup | None = None, exactly: bool = True) -> DataFrame:
         """The table's groups as they stand now: all of them, or those of some orders.
 
+        Unless these are wanted `exactly`, a few other orders may come along, which spares a shuffle if they are many.
         A table that is not kept in Parquet has no parts that stay as they are. It is asked for the orders' rows.
         """
         if isinstance(self.table, ParquetTable):
@@ -52,7 +59,9 @@ class OrderSums:
         else:
             sums = self.table.snapshot(self.summarize, orders)
         merge = partial(rollups.merge_sums, keys=self.keys)
-        return merge(sums) if orders is None else orders.restrict(sums, merge)
+        if orders is None:
+            return merge(sums)
+        return orders.restrict(sums, merge) if exactly else merge(orders.narrow(sums))
 
     @cached_property
     def _name(self) -> str:
@@ -60,20 +69,34 @@ class OrderSums:
 
     @cached_property
     def _buckets(self) -> int:
-        """One bucket per core that the cluster had at first."""
+        """Enough for the size that the table had at first, and at least one per core that the cluster had then."""
         note = f"{self.path}/_buckets.txt"
         if not read_note(self.spark, note):
-            write_note(self.spark, note, str(self.spark.sparkContext.defaultParallelism))
+            size = sum(estimated_bytes(read()) for read in self.table.parts(as_written=True).values())
+            write_note(self.spark, note, str(task_count(self.spark, size, _BYTES_PER_BUCKET)))
         return int(read_note(self.spark, note))
 
     def _forget(self) -> None:
         """Take the table out of the catalog. It is external, so its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name}")
 
+    def _crowds_a_bucket(self, rows: DataFrame) -> bool:
+        bucket = named(bucket=f"pmod(hash({', '.join(ORDER_LINE)}), {self._buckets})")
+        counts = [count for _, count in rows.groupBy(*bucket).count().collect()]
+        return max(counts, default=0) * self._buckets > _CROWDING * sum(counts)
+
+    def _sums_by_bucket(self, rows: DataFrame) -> DataFrame:
+        """The sums of `rows`, partitioned like the buckets, so that each of them is one file.
+
+        Most groups are a single row, which is smaller than its sums, so the rows are shuffled once and summed in their
+        bucket. Only if one order line has so many that its task would hold up the others are they summed beforehand.
+        """
+        if not looks_small(rows) and self._crowds_a_bucket(rows):
+            return self.summarize(rows).repartition(self._buckets, *ORDER_LINE)
+        return self.summarize(rows.repartition(self._buckets, *ORDER_LINE))
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Partitioned like the buckets, so that each of them is one file.
-        writer = self.summarize(rows).repartition(self._buckets, *ORDER_LINE).write
-        writer = writer.bucketBy(self._buckets, *ORDER_LINE).sortBy(*ORDER_LINE)
+        writer = self._sums_by_bucket(rows).write.bucketBy(self._buckets, *ORDER_LINE).sortBy(*ORDER_LINE)
         self._forget()
         writer.saveAsTable(self._name, "parquet", path=folder, **MARK_SUCCESS, **pruning.bloom_filters("po_number"))
 
@@ -119,9 +142,9 @@ def month_end_findings(
     Of the two tables, only the rows that were written since the last call are read.
     """
     sums = billed_sums(spark, store, as_of, rules), received_sums(spark, store, rules)
-    if orders is None:
-        orders = Lookup.of(sums[0].groups().select("po_number").distinct())
-    reads = [partial(sums[0].groups, orders), lambda: Lookup.of(sums[1].groups(orders))]
-    billed, received, files = side_by_side(spark, *reads, partial(store.invoice_lines.order_files, orders))
-    pairs = match_groups(billed, received.stored, rules, few_receipts=received.is_small)
-    return findings_among(pairs, orders.restrict(files, order_files), as_of, rules).whole()
+    due = orders or Lookup.of(sums[0].groups().select("po_number").distinct())
+    reads = [partial(sums[0].groups, orders, exactly=False), partial(sums[1].groups, due, exactly=False)]
+    billed, received, files = side_by_side(spark, *reads, partial(store.invoice_lines.order_files, due))
+    pairs = match_groups(billed, received, rules, few_receipts=looks_small(received))
+    # Only pairs with a file list are reported, so restricting the files also drops the orders that came along.
+    return findings_among(pairs, due.restrict(files, order_files), as_of, rules).whole()

@@ -3,11 +3,13 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from billsieve.operators.bloom import SIZE_SETTING
 from billsieve.operators.reconcile import reconcile
 from billsieve.operators.skew import Lookup
 from billsieve.plans import compaction, order_sums
 from billsieve.rules import Label
 from billsieve.sources.tables import ParquetTable
+from billsieve.storage import write_note
 from billsieve.streaming import feeds, loads
 from tests.helpers import (
     AS_OF,
@@ -89,3 +91,30 @@ def test_a_batch_of_a_thousand_orders_reads_none_of_the_stored_rows(spark, store
     rest.write.parquet(str(folders[1]), mode="append")
     expected = [(Label.OVERAGE, "810_1.txt", 2000), (Label.DUPLICATE, "810_1.txt, 810_2.txt", 1)]
     assert_rows(findings().read().groupBy("finding", "filename").count(), expected)
+
+
+def test_a_larger_table_gets_more_buckets(spark, store, monkeypatch):
+    store.po_receipts.append(for_orders(receipts(spark, {}), 3000))
+    size = sum(file.stat().st_size for file in Path(store.po_receipts.path).rglob("*.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(order_sums, "_BYTES_PER_BUCKET", size / (1.5 * cores))
+    assert order_sums.received_sums(spark, store).groups().count() == 3000
+    assert len(list(Path(store.root, "order_sums").rglob("*.parquet"))) == 2 * cores
+
+
+def test_rows_reach_their_buckets_in_one_shuffle_unless_they_would_crowd_one(spark, store, like_a_cluster):
+    spread = store.po_receipts.append(for_orders(receipts(spark, {}), 3000))
+    sums = order_sums.received_sums(spark, store)
+    write_note(spark, f"{sums.path}/_buckets.txt", "8")
+    assert rows_shuffled(sums._sums_by_bucket(spread)) == 3000
+    crowded = sums._sums_by_bucket(store.po_receipts.append(spread.withColumn("po_number", F.lit("1"))))
+    assert rows_of(crowded, "received") == [(30_000,)] and rows_shuffled(crowded) < 10
+
+
+def test_findings_are_those_of_the_orders_asked_for_although_others_pass_the_filter(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", SIZE_SETTING: "0"})
+    store.invoice_lines.append(for_orders(lines(spark, {}), 30))
+    store.po_receipts.append(for_orders(receipts(spark, {"quantity": 4, "received": 4}), 1))
+    orders = Lookup.of(for_orders(lines(spark, {}), 2).select("po_number"))
+    findings = order_sums.month_end_findings(spark, store, AS_OF, orders=orders)
+    assert_rows(findings.select("po_number", "finding"), [("1", Label.OVERAGE), ("2", Label.NOT_FOUND)])
