@@ -14,7 +14,7 @@ from billsieve.plans.order_sums import month_end_findings
 from billsieve.rules import DEFAULT_RULES, INVOICE_GLOB, Rules
 from billsieve.sources.inbox import stream_inbox
 from billsieve.sources.store import Store
-from billsieve.storage import read_note, write_note
+from billsieve.storage import materialize, read_note, write_note
 from billsieve.streaming.feeds import start, was_interrupted
 
 
@@ -66,6 +66,8 @@ def start_reconcile(
     spark = files.sparkSession
 
     def on_batch(batch: DataFrame) -> None:
+        # Every use of a batch would read all columns of both streams again, since no filter reaches its sources.
+        batch = materialize(batch)
         new_files = batch.where("row_no IS NULL").select(*schemas.EDI_FILES.names)
         new_rows = batch.where("row_no IS NOT NULL").select(*schemas.RECEIPT_EXPORTS.names)
         ingest.side_by_side(

@@ -170,6 +170,18 @@ def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The rows that all stages of `action` have `read` from files and `shuffled`, from any thread."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    return work
+
+
 def make_unreadable(folder: Path) -> None:
     """Overwrite the data pages of a test's own Parquet files with made-up bytes. Their footers stay readable."""
     for file in folder.rglob("*.parquet"):

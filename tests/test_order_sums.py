@@ -23,6 +23,7 @@ from tests.helpers import (
     receipts,
     rows_of,
     rows_shuffled,
+    work_done,
 )
 
 
@@ -93,6 +94,32 @@ def test_a_batch_of_a_thousand_orders_reads_none_of_the_stored_rows(spark, store
     assert_rows(findings().read().groupBy("finding", "filename").count(), expected)
 
 
+def test_a_batch_scans_the_sums_once_and_matches_deleted_repeated_and_null_rows(spark, store, like_a_cluster):
+    store.invoice_lines.append(lines(spark, {}, {}, {"po_number": None}, {"sku": "B", "quantity": None}))
+    odd_receipts = receipts(spark, {}, {}, {"sku": "Deleted", "received": 4}, {"po_number": None}, {"sku": None})
+    store.po_receipts.append(for_orders(receipts(spark, {}), 5000).union(odd_receipts))
+    expected = rows_of(reconcile(store.invoice_lines.read(), store.po_receipts.read(), AS_OF, month_end=True))
+    assert_rows(order_sums.month_end_findings(spark, store, AS_OF), expected)
+    # Orders from all over the sums, and too many for Parquet to skip by.
+    orders = Lookup.of(spark.range(4900, 15_000).selectExpr("IF(id = 4900, 'PO1', string(id)) AS po_number"))
+
+    def match() -> None:
+        assert_rows(order_sums.month_end_findings(spark, store, AS_OF, orders=orders), expected)
+
+    assert expected and 5000 < work_done(spark, match)["read"] < 5100
+
+
+def test_a_batch_reads_its_streams_once(spark, store, tmp_path):
+    folders = [str(tmp_path / name) for name in ("invoices", "exports")]
+    deliveries(spark, ("810_1.txt", 1, invoice(5)), ("810_2.txt", 1, None)).write.parquet(folders[0])
+    export_rows(spark, {}, {"po_number": None}).write.parquet(folders[1])
+    streams = feeds.invoice_feed(spark, folders[0]), feeds.receipt_feed(spark, folders[1])
+    job = loads.start_reconcile(*streams, store, AS_OF, str(tmp_path / "job"))
+    job.awaitTermination()
+    assert [source["numInputRows"] for source in job.recentProgress[0]["sources"]] == [2, 2]
+    assert_rows(store.findings.read().select("po_number", "finding"), [("PO1", Label.SHORTAGE)])
+
+
 def test_a_larger_table_gets_more_buckets(spark, store, monkeypatch):
     store.po_receipts.append(for_orders(receipts(spark, {}), 3000))
     size = sum(file.stat().st_size for file in Path(store.po_receipts.path).rglob("*.parquet"))
