run_status: shuffle only what the runs look at

Symptom: Replaying the schedule shuffled 588 MB for 86 MB of input.
Evidence: All receipts were shuffled twice (109 and 107 MB) before those of orders that are not due were dropped, invoice lines were summed in two shuffles (48 and 51 MB), and all export rows were shuffled (16 MB) to pick their files.
Fix: Cut receipts and exports down as they are read, by keys that measure small or by a Bloom filter of bounded size, and look up a line's runs before its only summing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 1199 s, shuffle 5.75 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5683 -> 3730 s, shuffle 39.99 -> 27.20 GB, spill 3.95 -> 0.00 GB, read 6.10 -> 6.13 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 909 -> 898 MB; with hot keys, at 1 GB of input CPU 1385 -> 770 s, shuffle 5.63 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from billsieve.functions import text
 from billsieve.functions.sql import first_match, named
-from billsieve.operators.skew import restrict
+from billsieve.operators.skew import broadcast_if_small, restrict
 from billsieve.schemas import DELIVERY, RECEIPT_EXPORTS, RECEIPT_LINE
 
 _READERS = {
@@ -49,7 +49,8 @@ def rejects(checked: DataFrame) -> DataFrame:
 def new_receipts(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to append: the valid ones of each new name's earliest delivery that has any."""
     earliest = valid(checked).groupBy("filename").agg(*named(arrived_at="min(arrived_at)"))
-    return restrict(valid(checked), earliest.join(stored.select("filename").distinct(), "filename", "left_anti"))
+    chosen = earliest.join(stored.select("filename").distinct(), "filename", "left_anti")
+    return restrict(valid(checked), broadcast_if_small(chosen))
 
 
 def latest_receipts(checked: DataFrame) -> DataFrame:
