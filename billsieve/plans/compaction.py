@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from billsieve.functions import money
-from billsieve.functions.sql import literal, named, stack
+from billsieve.functions.sql import literal, named
 from billsieve.plans.history import ControlTotalsError
 from billsieve.sources.tables import ParquetTable, no_rows
-from billsieve.storage import absolute_path, files_under, glob_paths, materialize, remove_if_own
+from billsieve.storage import absolute_path, files_under, glob_paths, materialize, remove_if_own, stored_bytes
 
 SMALL_BYTES = 32 * 2**20
 
@@ -49,25 +49,27 @@ def data_files(table: ParquetTable) -> list[DataFile]:
     """The files that a scan of the table reads. Only a table with replaced rows has its key columns read for this."""
     if not table.exists():
         return []
-    place = ["_batch", "_file", "_file_size", F.concat_ws("/", *table.partition_by).alias("partition")]
-    stored = table.read_with_files(superseded=True).groupBy(*place).agg(*named(rows="count(*)"))
-    current = table.read_with_files().groupBy(*place).agg(*named(current_rows="count(*)"))
-    counts = named(rows="sum(rows)", current_rows="nvl(sum(current_rows), 0)")
-    files = [DataFile(*row) for row in stack(stored, current).groupBy(*stored.columns[:-1]).agg(*counts).collect()]
+    place = ["_batch", "_file", "_file_size", F.concat_ws("/", *table.partition_by)]
+    files = [DataFile(*row) for row in table.rows_per_file().select(*place, "rows", "current_rows").collect()]
+    listed = table.read_with_files(superseded=True).inputFiles()
     # A load that added nothing leaves a file without rows.
-    for uri in {uri.replace(":///", ":/", 1) for uri in stored.inputFiles()} - {file.uri for file in files}:
+    for uri in {uri.replace(":///", ":/", 1) for uri in listed} - {file.uri for file in files}:
         written = re.match(r"/rows/batch=(\d+)", unquote(uri).removeprefix(absolute_path(table.spark, table.path)))
         files.append(DataFile(int(written[1]) if written else 0, uri))
     return files
 
 
-def control_totals(rows: DataFrame) -> dict:
-    """The number of rows, the sum of their hashes and, if they have them, their quantity and exact amount."""
+def _control_sums(rows: DataFrame) -> list[Column]:
     values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
     totals = {"rows": "count(*)", "hashes": f"sum(CAST(xxhash64({values}) AS DECIMAL(20, 0)))"}
     if {"quantity", "unit_price"} <= set(rows.columns):
         totals |= {"quantity": "sum(quantity)", "amount": f"sum(quantity * {money.price('unit_price')})"}
-    return rows.agg(*named(**totals)).first().asDict()
+    return named(**totals)
+
+
+def control_totals(rows: DataFrame) -> dict:
+    """The number of rows, the sum of their hashes and, if they have them, their quantity and exact amount."""
+    return rows.agg(*_control_sums(rows)).first().asDict()
 
 
 def _worth_rewriting(files: list[DataFile], small_bytes: int) -> list[DataFile]:
@@ -80,9 +82,10 @@ def _worth_rewriting(files: list[DataFile], small_bytes: int) -> list[DataFile]:
 def _rewrite(table: ParquetTable, files: list[DataFile], chosen: list[DataFile], target_bytes: int) -> None:
     listed = ", ".join(literal(file.uri) for file in chosen if file.current_rows) or "NULL"
     rows = table.read_with_files().where(f"_file IN ({listed})").select(*table.schema.names)
-    expected = control_totals(rows) | {"rows": sum(file.current_rows for file in chosen)}
+    going_in = Observation()
 
     def check(written: DataFrame) -> None:
+        expected = going_in.get | {"rows": sum(file.current_rows for file in chosen)}
         if (found := control_totals(written)) != expected:
             raise ControlTotalsError(f"{table.path} is left as it was: rewriting {expected} gave {found}")
 
@@ -92,19 +95,33 @@ def _rewrite(table: ParquetTable, files: list[DataFile], chosen: list[DataFile],
     touched, rewritten = {file.batch for file in chosen}, set(chosen)
     whole = sorted({file.batch for file in files} - touched)
     adopted = [unquote(file.uri) for file in files if file.batch in touched and file not in rewritten]
-    table.rewrite(rows.repartitionByRange(max(1, outputs), *order), whole, adopted, check)
+    # The totals are observed after the shuffle, since the sampling for its ranges would count the rows twice.
+    ranged = rows.repartitionByRange(max(1, outputs), *order).observe(going_in, *_control_sums(rows))
+    table.rewrite(ranged, whole, adopted, check)
+
+
+def _small_files_left(table: ParquetTable, kept: set[DataFile], small_bytes: int) -> int:
+    """How many small files a table has after a rewrite that `kept` some of its files. No row is read for this."""
+    written = [stored_bytes(table.spark, file) for file in files_under(table.spark, table.current_folders()[-1])]
+    return sum(size < small_bytes for size in [*written, *(file.size for file in kept)])
 
 
-def compact(table: ParquetTable, small_bytes: int = SMALL_BYTES) -> CompactionSummary:
+def compact(
+    table: ParquetTable, small_bytes: int = SMALL_BYTES, files: list[DataFile] | None = None
+) -> CompactionSummary:
     """Rewrite files until none holds replaced rows and no partition has two under `small_bytes`.
 
     Large files without replaced rows stay where they are, also those of the history, so a second call writes nothing.
-    Nothing is removed: see `retire`.
+    Nothing is removed: see `retire`. `files` are the table's `data_files`, if they are known since its last write.
     """
-    done = []
-    while chosen := _worth_rewriting(files := data_files(table), small_bytes):
+    done, files = [], files or data_files(table)
+    while chosen := _worth_rewriting(files, small_bytes):
         _rewrite(table, files, chosen, _TARGET_FACTOR * small_bytes)
         done += chosen
+        # A rewrite leaves no replaced rows, so only two small files can call for another.
+        if _small_files_left(table, set(files) - set(chosen), small_bytes) < 2:
+            break
+        files = data_files(table)
     kept_rows = sum(file.current_rows for file in done)
     return CompactionSummary(len(done), kept_rows, sum(file.rows for file in done) - kept_rows)
 
@@ -130,22 +147,28 @@ def retire(table: ParquetTable) -> list[str]:
     return [path for path in superseded_paths(table) if not remove_if_own(table.spark, path)]
 
 
-def _invoice_totals(table: ParquetTable, stage: str) -> DataFrame:
-    """One row about the table's lines, and about all files in storage that hold some, current or superseded."""
+def _invoice_totals(table: ParquetTable, stage: str, files: list[DataFile] | None = None) -> DataFrame:
+    """One row about the table's lines, and about all files in storage that hold some, current or superseded.
+
+    Storage holds the lines, the replaced rows beside them and the rows of superseded files. Each is counted once.
+    """
     lines = table.read().agg(
         *named(lines="count(*)", file_names="count(DISTINCT filename)", quantity="nvl(sum(quantity), 0)"),
         *named(amount=f"double(nvl({money.total('quantity')}, 0))"),
     )
-    files = [*map(unquote, table.read_with_files(superseded=True).inputFiles())]
-    files += [file for path in superseded_paths(table) for file in files_under(table.spark, path)]
-    stored = table.spark.read.schema(table.schema).parquet(*files) if files else no_rows(table.spark, table.schema)
-    in_storage = named(data_files=f"{len(files)}L", stored_rows=f"{stored.count()}L")
+    counted = (files or data_files(table)) if table.has_replacements() else []
+    unused = [file for path in superseded_paths(table) for file in files_under(table.spark, path)]
+    left = table.spark.read.schema(table.schema).parquet(*unused) if unused else no_rows(table.spark, table.schema)
+    other_rows = sum(file.rows - file.current_rows for file in counted) + left.count()
+    file_count = len(table.read_with_files(superseded=True).inputFiles()) + len(unused)
+    in_storage = named(data_files=f"{file_count}L", stored_rows=f"lines + {other_rows}L")
     return materialize(lines.select(*named(stage=literal(stage)), "*", *in_storage))
 
 
 def compact_invoice_table(table: ParquetTable, small_bytes: int = SMALL_BYTES) -> DataFrame:
     """`compact` and `retire` a table of invoice lines. Returns its totals 'BEFORE' and 'AFTER', read from storage."""
-    before = _invoice_totals(table, "BEFORE")
-    compact(table, small_bytes)
+    files = data_files(table)
+    before = _invoice_totals(table, "BEFORE", files)
+    compact(table, small_bytes, files)
     retire(table)
     return before.union(_invoice_totals(table, "AFTER"))

@@ -152,6 +152,31 @@ class ParquetTable:
         rows = self._scan(self._history_under(batches), batches, *place).withColumn("_batch", F.col("batch"))
         return self._without_replaced(rows, [] if superseded else batches)
 
+    def has_replacements(self) -> bool:
+        """Whether its files may hold rows that a later write has replaced."""
+        return any(batch.mode == "replace" for batch in self._head().batches)
+
+    def rows_per_file(self) -> DataFrame:
+        """The number of `rows` in each file that has any, and of the `current_rows` among them, from one scan.
+
+        If the withdrawn keys are too many to broadcast, only the rows that may have one are counted key by key.
+        """
+        batches, rows = self._head().batches, self.read_with_files(superseded=True)
+        place = ["_batch", "_file", "_file_size", *self.partition_by]
+        if (keys := self._withdrawn(batches)) is None:
+            return rows.groupBy(*place).agg(*named(rows="count(*)", current_rows="count(*)"))
+        key = F.struct(*self.key)
+        withdrawals = keys.groupBy(key.alias("_key")).agg(*named(_withdrawn_by="max(batch)"))
+        if looks_small(keys):
+            counts, withdrawals = rows.select(*place, key.alias("_key"), *named(rows="1")), F.broadcast(withdrawals)
+        else:
+            is_older = F.col("_batch") < max(batch.number for batch in batches if batch.mode == "replace")
+            marked = BloomFilter(keys.select(*self.key), keys.count()).mark(rows, "_passes")
+            doubtful_key = F.when(is_older & F.col("_passes"), key).alias("_key")
+            counts = marked.groupBy(*place, doubtful_key).agg(*named(rows="count(*)"))
+        sums = named(rows="sum(rows)", current_rows="sum(IF(_batch < _withdrawn_by, 0, rows))")
+        return counts.join(withdrawals, "_key", "left").groupBy(*place).agg(*sums)
+
     def parts(self, as_written: bool = False) -> derived.Parts:
         """The table as parts that never change: the history under zero, and each batch under its number.
 

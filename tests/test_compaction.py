@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from billsieve import cli, storage
+from billsieve.operators.bloom import SIZE_SETTING
 from billsieve.plans import compaction
 from billsieve.plans.compaction import CompactionSummary, compact, data_files, retire
 from billsieve.plans.history import ControlTotalsError
 from billsieve.schemas import INT, STRING, schema
 from billsieve.sources.tables import ParquetTable
-from tests.helpers import Stopped, assert_rows, lines, rows_of
+from tests.helpers import Stopped, assert_rows, frame, lines, rows_of, work_done
 
 SCHEMA = schema(key=STRING, value=INT, part=INT)
 SMALL = 20_000
@@ -112,3 +113,39 @@ def test_a_table_whose_rows_were_all_withdrawn_compacts_to_none(spark, tmp_path,
     table.replace(numbered(spark, 0, 0), keys=table.append(numbered(spark, 0, 10)))
     assert compact(table) == CompactionSummary(2, 0, 10)
     assert table.read_with_files(superseded=True).isEmpty()
+
+
+@pytest.mark.parametrize("threshold, filter_bytes", [("10m", "1000"), ("-1", "1000"), ("-1", "0")])
+def test_files_are_counted_with_null_and_repeated_keys(spark, tmp_path, configure, threshold, filter_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold, SIZE_SETTING: filter_bytes})
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, key=("key", "part"))
+
+    def keyed(*keys: tuple):
+        return frame(spark, SCHEMA, [(key, 1, part) for key, part in keys]).coalesce(1)
+
+    table.append(keyed(("a", 1), ("a", 1), ("a", None), (None, 1), (None, None), ("b", 1)))
+    table.replace(keyed(("a", 1), (None, None)))
+    table.replace(keyed((None, None), (None, None)), keys=keyed((None, None), ("a", None), ("c", 1)))
+    table.append(keyed(("a", None)))
+    counts = sorted((file.batch, file.rows, file.current_rows) for file in data_files(table))
+    assert counts == [(1, 6, 2), (2, 2, 1), (3, 2, 2), (4, 1, 1)]
+
+
+def test_an_invoice_table_is_compacted_and_measured_in_few_scans(spark, store, like_a_cluster):
+    table, totals = store.invoice_lines, []
+    names = "explode(transform(sequence(0, 4999), n -> string(n div 2))) AS filename"
+    table.append(lines(spark, {}).drop("filename").selectExpr("*", names).coalesce(1))
+    table.replace(lines(spark, {"filename": "7", "quantity": None}, {"filename": None}).coalesce(1))
+    work = work_done(spark, lambda: totals.extend(rows_of(compaction.compact_invoice_table(table))))
+    unchanged = (5000, 2500, 49_990, 124_975.0)
+    assert totals == [("BEFORE", *unchanged, 2, 5002), ("AFTER", *unchanged, 1, 5000)]
+    # The files' counts, the totals before and the rewrite take five scans. The check and the totals after take two.
+    assert work["read"] < 7.1 * 5000
+
+
+def test_superseded_files_that_stay_in_storage_count_as_stored(spark, store, monkeypatch):
+    for name in ("810_1.txt", "810_2.txt"):
+        store.invoice_lines.append(lines(spark, {"filename": name}).coalesce(1))
+    monkeypatch.setattr(storage, "_own_folders", set())
+    totals = compaction.compact_invoice_table(store.invoice_lines).select("stage", "lines", "data_files", "stored_rows")
+    assert_rows(totals, [("BEFORE", 2, 2, 2), ("AFTER", 2, 3, 4)])
